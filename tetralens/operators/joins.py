@@ -1,0 +1,53 @@
+"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tetralens.operators.frames import estimated_bytes
+
+# Below this size Spark broadcasts a side of its own accord, and no key can overload a task.
+SMALL_SIDE_BYTES = 10 * 2**20
+MIN_HOT_ROWS = 100_000
+# The sketch reports this many keys; any other key holds under a thousandth of the rows.
+_SKETCHED_KEYS = 1_000
+
+
+def lookup_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key, of the same key types.
+
+    If both sides are large, a pass over the keys of ``rows`` looks for hot ones. Their rows are
+    dealt over many tasks by a salt, and only their table rows are copied to each. The salt is a
+    hash of the row, so a repeated task deals the same way; aggregate identical rows beforehand.
+
+    Adaptive execution would split such keys too, but not where a side comes straight out of an
+    aggregation, as lookup tables mostly do.
+    """
+    if min(estimated_bytes(rows), estimated_bytes(table)) <= SMALL_SIDE_BYTES:
+        return rows.join(table, list(keys), how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_hashes = _hot_key_hashes(rows, keys, partitions)
+    if not hot_hashes:
+        return rows.join(table, list(keys), how)
+    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), 4 * partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
+    """The hashes of the keys that would by themselves fill over half of an average partition."""
+    total, frequent = (
+        rows.select(F.xxhash64(*keys).alias("key"))
+        .selectExpr("count(*)", f"approx_top_k(key, {_SKETCHED_KEYS})")
+        .first()
+    )
+    threshold = max(MIN_HOT_ROWS, total / (2 * partitions))
+    return [key for key, count in frequent if count > threshold]
