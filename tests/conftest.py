@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import settings
+from tetralens.operators import skew
 from tetralens.session import build_session
 from tetralens.sources.catalog import scratch_database
 
@@ -42,3 +44,12 @@ def data_dir(data_root: Path) -> str:
 @pytest.fixture
 def database(spark: SparkSession) -> str:
     return scratch_database(spark)
+
+
+@pytest.fixture
+def large_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Make small inputs take the paths of huge ones: no broadcasts, and hot keys split."""
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -4,14 +4,18 @@ import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tetralens.classify.models import LEARNERS
 from tetralens.forum.schema import LAYOUTS
 from tetralens.operators.frames import literal_frame
 
+SMALL_LEARNERS = {name: partial(learner, trees=8) for name, learner in LEARNERS.items()}
+
 _DUCKDB_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -44,7 +48,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
     return connection
 
 
@@ -93,7 +98,7 @@ def _same(value: object, other: object) -> bool:
 def _sort_key(row: tuple) -> list[str]:
     def text(value: object) -> str:
         if isinstance(value, float) and math.isfinite(value):
-            value = round(value, 6)
+            value = round(float(value), 6)
             return repr(int(value) if value.is_integer() else value)
         return repr(value)
 

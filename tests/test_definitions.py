@@ -1,18 +1,18 @@
 """Every report that has a SQL statement returns what that statement does."""
 
-from importlib import import_module
 from importlib.resources import files
 
 import pytest
 
 from tests.support import assert_matches_sql
 from tetralens.definitions import definition
+from tetralens.reports import PACKAGES, reports_of
 
 DEFINED_REPORTS = {
-    f"{package}/{statement.stem}": report
-    for package in ("forum", "plans", "reviews", "causal", "classify")
-    for statement in sorted(files(f"tetralens.{package}").joinpath("sql").iterdir())
-    if (report := getattr(import_module(f"tetralens.{package}.queries"), statement.stem, None))
+    f"{package}/{name}": report
+    for package in PACKAGES
+    for name, report in reports_of(package).items()
+    if files(f"tetralens.{package}").joinpath("sql", f"{name}.sql").is_file()
 }
 
 

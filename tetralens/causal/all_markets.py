@@ -11,7 +11,7 @@ from tetralens.causal.market_pair import (
     with_log_spend,
 )
 from tetralens.functions.numeric import indicator, standard_error
-from tetralens.operators.joins import lookup_join
+from tetralens.operators.skew import lookup_join
 from tetralens.operators.panel import against_anchors, two_way_fixed_effects
 from tetralens.operators.ranking import with_standing
 from tetralens.sources.scratch import materialize

@@ -8,6 +8,7 @@ chosen in turn, each from a bias estimated at the one before.
 import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ MIN_POINTS_PER_SIDE = 6
 # The rule of thumb for a triangular kernel, and the interquartile range of a standard normal law.
 _PILOT_FACTOR = 2.576
 _NORMAL_IQR = 1.349
+# No fit spans more interquartile ranges than this; a wild outlier would make it singular.
+_MAX_EXTENT = 1_000
 # The order in which tasks finish moves the last bits of a sum, but not this many digits.
 _SIGNIFICANT_DIGITS = 6
 
@@ -40,11 +43,12 @@ def choose_bandwidths(noisy: DataFrame) -> Bandwidths:
     if min(n_left, n_right) < MIN_POINTS_PER_SIDE:
         return Bandwidths(n_left, n_right)
     interquartile_range, narrowest = _order_statistics(noisy, n_left, n_right)
+    extents = [min(extent, _MAX_EXTENT * max(interquartile_range, narrowest)) for extent in extents]
 
     def usable(bandwidth: float) -> float:
         return min(max(float(f"{bandwidth:.{_SIGNIFICANT_DIGITS}g}"), narrowest), max(extents))
 
-    scale = min(deviation, interquartile_range / _NORMAL_IQR)
+    scale = np.fmin(deviation, interquartile_range / _NORMAL_IQR)
     start = usable(_PILOT_FACTOR * scale * (n_left + n_right) ** -0.2)
     pilot, whole_sides = side_moments(noisy, [(start, start), tuple(extents)], order=4)
     d = usable(_balance(pilot, whole_sides, order=3, power=3, regularised=False))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tetralens.functions.quoting import sql_double
 from tetralens.operators.frames import with_columns_once
-from tetralens.operators.ordering import with_neighbours, with_row_numbers
+from tetralens.operators.ordering import with_neighbours, with_row_numbers, with_running_sums
 from tetralens.sources.scratch import materialize
 
 NEIGHBOURS = 3
@@ -42,12 +42,11 @@ def with_noise(points: DataFrame) -> DataFrame:
     """
     sided = points.withColumn("above", F.col("x") >= 0)
     numbered = with_row_numbers(sided, ["x", "y"], "place", by=["above"])
-    reach = NEIGHBOURS + 1
-    while True:
-        noisy = materialize(_noise_within(numbered, reach))
-        if noisy.where("cut_short").isEmpty():
-            return noisy.drop("cut_short")
-        reach *= 4
+    near = materialize(_neighbourhoods(numbered))
+    if not near.where("cut_short").isEmpty():
+        near = materialize(near.where("NOT cut_short").unionByName(_completed_neighbourhoods(near)))
+    noise = "try_divide(size, size - 1) * (ss + n * pow(gap / size, 2)) AS noise"
+    return near.selectExpr(*numbered.columns, noise)
 
 
 @dataclass(frozen=True)
@@ -117,15 +116,18 @@ def _hankel(sums: np.ndarray, order: int) -> np.ndarray:
     return sums[np.add.outer(np.arange(order + 1), np.arange(order + 1))]
 
 
-def _noise_within(numbered: DataFrame, reach: int) -> DataFrame:
-    """Look ``reach`` points either way; ``cut_short`` says that ties might go on beyond that."""
-    offsets = {f"_near_{index}": step for index, step in enumerate(range(-reach, reach + 1))}
-    beside = with_neighbours(numbered, "place", F.struct("x", "n", "y"), offsets, by=["above"])
+def _neighbourhoods(numbered: DataFrame) -> DataFrame:
+    """Add each point's ``radius``, the ``size`` of what lies within it and its summed ``gap`` in y.
+
+    Only a few points either way are looked at; ``cut_short`` says that ties may go on beyond them.
+    """
+    reach = NEIGHBOURS + 1
+    offsets = {f"near_{index}": step for index, step in enumerate(range(-reach, reach + 1))}
     by_distance = f"""sort_array(transform(
         array_compact(array({", ".join(offsets)})),
         near -> struct(abs(near.x - x) AS distance, near.n AS n, near.y - y AS gap)))"""
     radius = f"""aggregate(
-        _nearby,
+        nearby,
         struct(0L AS seen, 0D AS radius),
         (so_far, near) -> IF(
             so_far.seen > {NEIGHBOURS},
@@ -133,16 +135,32 @@ def _noise_within(numbered: DataFrame, reach: int) -> DataFrame:
             struct(so_far.seen + near.n AS seen, near.distance AS radius)),
         so_far -> so_far.radius + {sql_double(TIE_TOLERANCE)})"""
 
-    def within_radius(term: str) -> str:
-        return f"aggregate(_nearby, 0D, (sum, near) -> sum + IF(near.distance <= _radius, {term}, 0))"
+    def summed(term: str) -> str:
+        return f"aggregate(nearby, 0D, (sum, near) -> sum + IF(near.distance <= radius, {term}, 0))"
 
-    beside = with_columns_once(beside, _nearby=F.expr(by_distance))
-    beside = with_columns_once(beside, _radius=F.expr(radius))
-    beside = with_columns_once(
-        beside, _size=F.expr(within_radius("near.n")), _gap=F.expr(within_radius("near.n * near.gap"))
-    )
-    return beside.selectExpr(
+    beside = with_neighbours(numbered, "place", F.struct("x", "n", "y"), offsets, by=["above"])
+    beside = with_columns_once(beside, nearby=F.expr(by_distance))
+    return with_columns_once(beside, radius=F.expr(radius)).selectExpr(
         *numbered.columns,
-        "try_divide(_size, _size - 1) * (ss + n * pow(_gap / _size, 2)) AS noise",
-        f"least(x - _near_0.x, _near_{2 * reach}.x - x) <= _radius AS cut_short",
+        "radius",
+        f"{summed('near.n')} AS size",
+        f"{summed('near.n * near.gap')} AS gap",
+        f"(least(x - near_0.x, near_{2 * reach}.x - x) <= radius) IS TRUE AS cut_short",
+    )
+
+
+def _completed_neighbourhoods(near: DataFrame) -> DataFrame:
+    """Redo the points that were cut short, from running sums read at both ends of their range."""
+    unfinished = near.where("cut_short").drop("size", "gap")
+    ends = unfinished.selectExpr(
+        "above", "place", "stack(2, x - radius, -1, x + radius, 1) AS (x, edge)", "0L n", "0D total"
+    )
+    masses = near.selectExpr("above", "place", "x", "0 AS edge", "n", "n * y AS total")
+    ranges = (
+        with_running_sums(masses.union(ends), ["x", "edge", "place"], ["n", "total"], by=["above"])
+        .where("edge != 0")
+        .groupBy("above", "place")
+        .agg(F.expr("sum(edge * running_n) AS size"), F.expr("sum(edge * running_total) AS total"))
     )
+    completed = unfinished.join(ranges, ["above", "place"])
+    return completed.withColumn("gap", F.expr("total - size * y")).drop("total")

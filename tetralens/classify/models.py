@@ -56,15 +56,12 @@ class Classifier:
     @classmethod
     def fit(cls, learner: Learner, training: Samples) -> "Classifier":
         """Fit to usable samples. The same samples give the same model, however they are stored."""
-        assembler = VectorAssembler(inputCols=list(training.features), outputCol="features")
+        inputs = [sql_name(name) for name in training.features]
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         label = F.col(sql_name(training.label)).cast("double").alias("label", metadata=_TWO_CLASSES)
         key = F.col(sql_name(training.key)).alias("key")
-        row_count = training.rows.count()
-        if not row_count:
-            raise ValueError("There are no usable samples to train on")
         vectors = assembler.transform(training.rows).select(key, label, "features")
-        with training_layout(vectors, "key", row_count) as rows:
-            return cls(PipelineModel([assembler, learner().fit(rows)]))
+        return cls(PipelineModel([assembler, learner().fit(training_layout(vectors, "key"))]))
 
     @classmethod
     def load(cls, path: str) -> "Classifier":
@@ -78,7 +75,7 @@ class Classifier:
     @property
     def features(self) -> tuple[str, ...]:
         """The columns that the model reads, in its order."""
-        return tuple(self.pipeline.stages[0].getInputCols())
+        return tuple(name[1:-1].replace("``", "`") for name in self.pipeline.stages[0].getInputCols())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` of class 1 and the ``predicted`` class to rows of finite features."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tetralens.forum.schema import ANSWER, BADGE_CLASSES, EDIT_TYPES, QUESTION
 from tetralens.functions.dates import years_between
 from tetralens.functions.numeric import percent
-from tetralens.operators.sessions import with_session_start
+from tetralens.operators.sessions import sessions
 
 
 def user_activity_profile(
@@ -70,16 +70,8 @@ def cohort_retention(users: DataFrame) -> DataFrame:
 
 def edit_sessions(history: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """One row per working session: a user's history entries with no pause longer than ``gap``."""
-    entries = history.select("user_id", "creation_date", "post_history_id", "post_id").distinct()
-    return (
-        with_session_start(entries, "user_id", "creation_date", gap)
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("creation_date").alias("session_end"),
-            F.count_distinct("post_history_id").alias("actions"),
-            F.count_distinct("post_id").alias("posts_touched"),
-        )
-    )
+    counts = {"actions": "post_history_id", "posts_touched": "post_id"}
+    return sessions(history, "user_id", "creation_date", gap, counts)
 
 
 def approx_active_users(history: DataFrame, sketch_bits: int = 14) -> DataFrame:

@@ -1,79 +1,50 @@
 """Checks on the loaded tables, which show how far the headline metrics can be trusted."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tetralens.forum.schema import ANSWER, DOWN_VOTE, UP_VOTE
-from tetralens.functions.text import row_digest
-from tetralens.operators.frames import literal_frame, union_all
+from tetralens.functions.hashing import row_fingerprint
+from tetralens.functions.quoting import sql_string
+from tetralens.operators.frames import union_all
 
-# Each table's columns that point to another table, whose id is its first column.
+# Each id column, and the columns that point to it.
 FOREIGN_KEYS = {
-    "posts": {
-        "owner_user_id": "forum_users",
-        "last_editor_user_id": "forum_users",
-        "parent_id": "posts",
-        "accepted_answer_id": "posts",
-    },
-    "post_history": {"user_id": "forum_users", "post_id": "posts"},
-    "post_links": {"post_id": "posts", "related_post_id": "posts"},
-    "votes": {"post_id": "posts"},
-    "badges": {"user_id": "forum_users"},
+    "forum_users.user_id": (
+        "posts.owner_user_id",
+        "posts.last_editor_user_id",
+        "post_history.user_id",
+        "badges.user_id",
+    ),
+    "posts.post_id": (
+        "posts.parent_id",
+        "posts.accepted_answer_id",
+        "post_history.post_id",
+        "post_links.post_id",
+        "post_links.related_post_id",
+        "votes.post_id",
+    ),
 }
 
 
 def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: missing ids, repeated rows, and ids under which different rows are stored.
 
-    A table's id is its first column, an integer. Rows are compared by their SHA-256 digest, so that
-    no text is shuffled and all tables share one aggregation.
+    A table's id is its first column. Rows are compared by fingerprint, so that no text is shuffled.
     """
-    rows = union_all(_fingerprints(name, table) for name, table in tables.items())
-    versions = rows.groupBy("table_name", "id", "digest").agg(F.count("*").alias("copies"))
-    ids = versions.groupBy("table_name", "id").agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("versions")
-    )
-    audit = ids.groupBy("table_name").agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("sum(IF(id IS NULL, copies, 0)) AS null_ids"),
-        F.expr("count(id) AS distinct_ids"),
-        F.expr("sum(copies - versions) AS repeated_rows"),
-        F.expr("count_if(id IS NOT NULL AND versions > 1) AS conflicting_ids"),
-    )
-    return _with_zero_rows(audit, "table_name", list(tables))
+    return union_all(_audit_keys(name, table) for name, table in tables.items())
 
 
 def foreign_key_audit(
-    tables: Mapping[str, DataFrame], foreign_keys: Mapping[str, Mapping[str, str]] = FOREIGN_KEYS
+    tables: Mapping[str, DataFrame], foreign_keys: Mapping[str, Sequence[str]] = FOREIGN_KEYS
 ) -> DataFrame:
     """Per pointing column: how many of its values are null, found in the target, or orphaned.
 
     The inner joins of the metrics drop orphans without a trace.
     """
-    pointers, sources = [], []
-    for table, targets in foreign_keys.items():
-        sources += [f"{table}.{column}" for column in targets]
-        rows = ", ".join(f"'{table}.{name}', '{targets[name]}', {name}" for name in targets)
-        stacked = f"stack({len(targets)}, {rows}) AS (source_column, target, id)"
-        pointers.append(tables[table].selectExpr(stacked))
-    uses = union_all(pointers).groupBy("source_column", "target", "id").count()
-
-    target_names = sorted({name for targets in foreign_keys.values() for name in targets.values()})
-    known = union_all(
-        tables[name].selectExpr(f"'{name}' AS target", f"{tables[name].columns[0]} AS id")
-        for name in target_names
-    )
-    checked = uses.join(known.distinct().withColumn("found", F.lit(True)), ["target", "id"], "left")
-    orphaned = "id IS NOT NULL AND found IS NULL"
-    audit = checked.groupBy("source_column").agg(
-        F.expr("sum(IF(id IS NULL, count, 0)) AS null_rows"),
-        F.expr("sum(IF(found, count, 0)) AS matched_rows"),
-        F.expr(f"sum(IF({orphaned}, count, 0)) AS orphan_rows"),
-        F.expr(f"count_if({orphaned}) AS orphan_ids"),
-    )
-    return _with_zero_rows(audit, "source_column", sources)
+    return union_all(_audit_pointers(tables, *link) for link in foreign_keys.items())
 
 
 def post_counter_audit(posts: DataFrame, votes: DataFrame) -> DataFrame:
@@ -107,16 +78,45 @@ def post_counter_audit(posts: DataFrame, votes: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprints(name: str, table: DataFrame) -> DataFrame:
+def _audit_keys(name: str, table: DataFrame) -> DataFrame:
     id_column, *others = table.columns
-    return table.select(
-        F.lit(name).alias("table_name"),
-        F.col(id_column).alias("id"),
-        row_digest(others).alias("digest"),
+    fingerprint = row_fingerprint(others)
+    return (
+        table.withColumns(fingerprint)
+        .groupBy(F.col(id_column).alias("id"), *fingerprint)
+        .count()
+        .groupBy("id")
+        .agg(F.expr("sum(count) AS copies"), F.expr("count(*) AS versions"))
+        .selectExpr(
+            f"{sql_string(name)} AS table_name",
+            "zeroifnull(sum(copies)) AS row_count",
+            "zeroifnull(sum(copies) FILTER (WHERE id IS NULL)) AS null_ids",
+            "count(id) AS distinct_ids",
+            "zeroifnull(sum(copies - versions)) AS repeated_rows",
+            "count(id) FILTER (WHERE versions > 1) AS conflicting_ids",
+        )
     )
 
 
-def _with_zero_rows(audit: DataFrame, key: str, expected: list[str]) -> DataFrame:
-    """Empty tables yield no group, yet belong in the report."""
-    listed = literal_frame(audit.sparkSession, [(name,) for name in expected], f"{key} string")
-    return listed.join(audit, key, "left").fillna(0)
+def _audit_pointers(
+    tables: Mapping[str, DataFrame], target: str, sources: Sequence[str]
+) -> DataFrame:
+    """Count each id's uses per column in one aggregation, in which the target is column 0."""
+    mentions, uses = [], []
+    for number, name in enumerate([target, *sources]):
+        table, column = name.split(".")
+        mentions.append(tables[table].selectExpr(f"{column} AS id", f"{number} AS source"))
+        uses.append(F.expr(f"count_if(source = {number}) AS uses_{number}"))
+    orphaned = "id IS NOT NULL AND uses_0 = 0"
+    reports = [
+        f"""struct(
+            {sql_string(name)} AS source_column,
+            sum(uses_{number}) FILTER (WHERE id IS NULL) AS null_rows,
+            sum(uses_{number}) FILTER (WHERE id IS NOT NULL AND uses_0 > 0) AS matched_rows,
+            sum(uses_{number}) FILTER (WHERE {orphaned}) AS orphan_rows,
+            count_if(uses_{number} > 0 AND {orphaned}) AS orphan_ids)"""
+        for number, name in enumerate(sources, 1)
+    ]
+    per_id = union_all(mentions).groupBy("id").agg(*uses)
+    report = per_id.selectExpr(f"array({', '.join(reports)}) AS columns")
+    return report.select(F.inline("columns")).fillna(0)

@@ -12,7 +12,7 @@ from tetralens.forum.metrics import flags, questions
 from tetralens.forum.schema import ANSWER, REVISION_TYPES
 from tetralens.functions.dates import seconds_between
 from tetralens.functions.numeric import percent
-from tetralens.operators.joins import lookup_join
+from tetralens.operators.skew import lookup_join
 from tetralens.operators.ranking import exact_quantiles
 from tetralens.reviews.sentiment import is_negative, mean_score, with_sentiment
 from tetralens.sources.scratch import materialize

@@ -1,19 +1,18 @@
 """Splitting text into words, by Unicode rules rather than Java's ASCII defaults."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tetralens.functions.numeric import as_column
-from tetralens.functions.quoting import sql_name
 
-_SPACE = r"\p{IsWhite_Space}"
-_NOT_WORD_OR_SPACE = rf"[^\p{{L}}{_SPACE}\p{{N}}_]+"
-_WORD = rf"[^{_SPACE}]+"
+# Java tests a union of Unicode classes slowly, so plain letters and spaces are ruled out first.
+_NOT_WORD_OR_SPACE = rf"(?![{ascii_lowercase} ])[^\p{{L}}\p{{N}}_\p{{IsWhite_Space}}]"
+_WORD = r"\P{IsWhite_Space}+"
 # \p{Punct} is ASCII punctuation only.
-_WORD_EDGE = rf"[^{_SPACE}\p{{Punct}}]"
-_WRITTEN_WORD = rf"{_WORD_EDGE}[^{_SPACE}]*{_WORD_EDGE}"
+_WRITTEN_WORD = r"(?!\p{Punct})\P{IsWhite_Space}{2,}(?<!\p{Punct})"
 
 
 def tokenize(text: Column | str) -> Column:
@@ -37,12 +36,6 @@ def count_keywords(tokens: Column | str, keywords: Collection[str]) -> Column:
     return F.size(F.filter(tokens, lambda token: token.isin(*keywords)))
 
 
-def row_digest(columns: Iterable[str]) -> Column:
-    """A SHA-256 digest of the columns, to compare rows without moving their long texts around."""
-    values = ", ".join(f"string({sql_name(name)})" for name in columns)
-    return F.expr(f"unhex(sha2(to_json(array({values})), 256))")
-
-
 def _as_text(text: Column | str) -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit(""))
 

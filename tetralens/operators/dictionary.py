@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from tetralens.operators.frames import collect_if_small, with_columns_once
-from tetralens.operators.joins import lookup_join
+from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
 
 # A table of up to this many words, a few megabytes, travels to the tasks inside the plan.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tetralens.functions.quoting import sql_double
 from tetralens.operators.frames import collect_if_small, literal_frame, union_all
-from tetralens.operators.joins import lookup_join
+from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
 
 # Up to this many periods, their effects come from one small linear system.

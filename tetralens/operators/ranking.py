@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tetralens.functions.quoting import sql_double
-from tetralens.operators.joins import lookup_join
+from tetralens.operators.skew import lookup_join
 from tetralens.operators.ordering import with_running_sums
 from tetralens.sources.scratch import materialize
 

@@ -1,32 +1,79 @@
 """Cutting each actor's events into sessions, however many events one actor has."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tetralens.operators.joins import lookup_join
+from tetralens.operators.skew import hot_key_test, lookup_join
+from tetralens.sources.scratch import materialize
 
 
-def with_session_start(events: DataFrame, actor: str, time: str, gap: timedelta) -> DataFrame:
-    """Add ``session_start``; an event more than ``gap`` after the actor's last opens a session.
+def sessions(
+    events: DataFrame, actor: str, time: str, gap: timedelta, distinct_counts: Mapping[str, str]
+) -> DataFrame:
+    """One row per session; an event more than ``gap`` after the actor's last one opens a new one.
 
-    Time is cut into slots as long as the gap, so the events of a slot always share a session. The
-    window then runs over an actor's occupied slots, whose number is bounded by the calendar, and
-    not over the events. Events without an actor or a time are left out.
+    Returns the actor, ``session_start``, ``session_end`` and, under each name in ``distinct_counts``,
+    the number of distinct values in that id column. Events without an actor or a time are left out.
+
+    Ordinary actors take a single shuffle. The events of a very busy one, such as a system account,
+    never meet in one task, even if they all form one session.
     """
     if gap <= timedelta(0):
         raise ValueError("The session gap must be positive")
-    longest_pause = f"INTERVAL '{gap.total_seconds():.6f}' SECOND"
-    slotted = events.dropna(subset=[actor, time]).withColumn(
-        "_slot", F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {longest_pause}")
+    pause = f"INTERVAL '{gap.total_seconds():.6f}' SECOND"
+    known = events.select(actor, time, *distinct_counts.values()).where(
+        F.col(actor).isNotNull() & F.col(time).isNotNull()
     )
-    in_order = Window.partitionBy(actor).orderBy("_slot")
-    continues = F.col("_first") - F.lag("_last").over(in_order) <= F.expr(longest_pause)
+    is_busy = hot_key_test(known, [actor])
+    ordinary = known if is_busy is None else known.where(~is_busy)
+    started = ordinary.withColumn("session_start", _session_start(actor, time, time, pause))
+    summary = _summarise(started, actor, time, distinct_counts)
+    if is_busy is None:
+        return summary
+    busy = _start_by_slots(materialize(known.where(is_busy).distinct()), actor, time, pause)
+    return summary.union(_summarise(busy, actor, time, distinct_counts))
+
+
+def _session_start(actor: str, first: str, last: str, pause: str) -> Column:
+    """For spans of activity from ``first`` to ``last``, the start of the session of each."""
+    in_order = Window.partitionBy(actor).orderBy(first)
+    continues = F.col(first) - F.lag(last).over(in_order) <= F.expr(pause)
+    return F.max(F.when(continues, None).otherwise(F.col(first))).over(in_order)
+
+
+def _start_by_slots(events: DataFrame, actor: str, time: str, pause: str) -> DataFrame:
+    """Cut time into slots as long as the pause, so that the events of a slot share a session.
+
+    The window then runs over occupied slots, whose number the calendar bounds, and not over events.
+    """
+    slot = F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {pause}")
+    slotted = events.withColumn("_slot", slot)
     starts = (
         slotted.groupBy(actor, "_slot")
         .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-        .withColumn("_opens", F.when(continues, None).otherwise(F.col("_first")))
-        .select(actor, "_slot", F.max("_opens").over(in_order).alias("session_start"))
+        .withColumn("session_start", _session_start(actor, "_first", "_last", pause))
+    )
+    return lookup_join(slotted, starts, [actor, "_slot"])
+
+
+def _summarise(
+    events: DataFrame, actor: str, time: str, distinct_counts: Mapping[str, str]
+) -> DataFrame:
+    """Stack the ids: Spark's own plan for several distinct counts would shuffle the rows again."""
+    ids = F.posexplode(F.array(*distinct_counts.values())).alias("kind", "id")
+    return (
+        events.select(actor, "session_start", time, ids)
+        .groupBy(actor, "session_start", "kind", "id")
+        .agg(F.max(time).alias("session_end"))
+        .groupBy(actor, "session_start")
+        .agg(
+            F.max("session_end").alias("session_end"),
+            *[
+                F.expr(f"count(id) FILTER (WHERE kind = {kind}) AS {name}")
+                for kind, name in enumerate(distinct_counts)
+            ],
+        )
     )
-    return lookup_join(slotted, starts, [actor, "_slot"]).drop("_slot")

@@ -1,30 +1,27 @@
 """Laying rows out for MLlib's iterative learners."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tetralens.sources.scratch import checkpoint
+
 # Small inputs get a few partitions at most, since every pass of a learner pays for each task.
-_SMALL_PARTITION_ROWS, _SMALL_PARTITIONS = 4_000, 8
+_SMALL_PARTITION_ROWS, _SMALL_PARTITIONS = 1_500, 8
 _FULL_PARTITION_ROWS = 500_000
 
 
-@contextmanager
-def training_layout(rows: DataFrame, key: str, row_count: int) -> Iterator[DataFrame]:
-    """Hold rows in a layout that depends only on their keys and their number.
+def training_layout(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint rows in a layout that depends only on their unique keys.
 
     MLlib seeds its sampling per partition. With a fixed layout, a seed gives the same model whatever
     the files, the cluster or the tasks that had to be repeated.
     """
+    row_count = rows.count()
+    if not row_count:
+        raise ValueError("There are no usable rows to train on")
     partitions = max(
-        1,
         min(math.ceil(row_count / _SMALL_PARTITION_ROWS), _SMALL_PARTITIONS),
         math.ceil(row_count / _FULL_PARTITION_ROWS),
     )
-    laid_out = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
-    try:
-        yield laid_out
-    finally:
-        laid_out.unpersist()
+    return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))

@@ -7,7 +7,7 @@ text's own words, so scoring needs no shuffle and no Python worker, and works on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.functions.quoting import sql_double, sql_strings
+from tetralens.functions.quoting import sql_double, sql_name, sql_strings
 from tetralens.functions.text import written_words
 from tetralens.operators.dictionary import with_entries
 from tetralens.operators.frames import with_columns_once
@@ -62,8 +62,9 @@ def with_sentiment(
     if full_rules:
         words = with_columns_once(words, _entries=F.expr(_entries_with_phrases()))
     words = with_columns_once(words, _but=F.expr("array_position(_words, 'but') - 1"))
-    summed = with_columns_once(words, _sum=F.expr(_valence_sum(full_rules)))
-    scored = with_columns_once(summed, compound_score=_compound_score(text))
+    summed = with_columns_once(words, _sum=F.expr(_valence_sum(text, full_rules)))
+    score = f"round(_sum / sqrt(_sum * _sum + {NORMALISER}), {SCORE_DECIMALS})"
+    scored = summed.withColumn("compound_score", F.expr(score))
     labelled = scored.withColumn("sentiment_category", sentiment_category("compound_score"))
     return labelled.drop("_written", "_words", "_some_calm", "_entries", "_but", "_sum")
 
@@ -98,28 +99,38 @@ def _lexicon(word_list: DataFrame) -> DataFrame:
 
 
 def _is_shouted(word: str) -> str:
-    return f"({word} = upper({word}) AND {word} != lower({word}))"
+    return f"({word} != lower({word}) AND {word} = upper({word}))"
 
 
 def _is_emphasised(index: str) -> str:
     return f"(_some_calm AND {_is_shouted(f'_written[{index}]')})"
 
 
-def _valence_sum(full_rules: bool) -> str:
-    """SQL for the sum over the words. In its lambdas, ``i`` is a word's index."""
-    shouted = f"signum(entry.valence) * IF({_is_emphasised('i')}, {SHOUT_GAIN}D, 0D)"
-    fading = ", ".join(map(sql_double, BOOST_BY_DISTANCE))
-    boost = f"coalesce(get(_entries, i - back).boost, 0D) * array({fading})[back - 1]"
+def _valence_sum(text: str, full_rules: bool) -> str:
+    """SQL for the amplified sum over the words. In its lambdas, ``i`` is a word's index."""
+    valence = "_entries[i].valence"
+    boost = f"get(_entries, i - back).boost * {_array(BOOST_BY_DISTANCE)}[back - 1]"
     modified = f"""aggregate(
         sequence(1, {len(BOOST_BY_DISTANCE)}),
-        entry.valence + {shouted},
-        (value, back) -> (value + signum(value) * {boost}) * {_negation_factor(full_rules)})"""
+        {valence} + IF({_is_emphasised("i")}, signum({valence}) * {SHOUT_GAIN}D, 0D),
+        (value, back) -> (value + coalesce({boost} * signum(value), 0D))
+            * {_negation_factor(full_rules)})"""
     contrast = f"""CASE WHEN _but < 0 OR i = _but THEN 1D
                         WHEN i < _but THEN {BEFORE_BUT}D ELSE {AFTER_BUT}D END"""
-    valences = f"(entry, i) -> IF(entry.valence IS NULL, 0D, {modified} * {contrast})"
-    total = f"aggregate(transform(_entries, {valences}), 0D, (total, value) -> total + value)"
     # Valences that cancel out must give exactly 0, or punctuation would amplify the residue.
-    return f"round({total}, 9)"
+    return f"""aggregate(
+        filter(sequence(0, size(_entries)), i -> get(_entries, i).valence IS NOT NULL),
+        0D,
+        (total, i) -> total + {modified} * {contrast},
+        total -> IF(abs(total) < 5e-10, 0D, round(total, 9) + signum(total) * {_marks_gain(text)}))"""
+
+
+def _marks_gain(text: str) -> str:
+    def count(mark: str, at_most: int) -> str:
+        return f"(size(split({sql_name(text)}, r'\\{mark}', {at_most + 1})) - 1)"
+
+    questions = f"{_array(GAIN_BY_QUESTION_MARKS)}[{count('?', len(GAIN_BY_QUESTION_MARKS) - 1)}]"
+    return f"({EXCLAMATION_GAIN}D * {count('!', MAX_EXCLAMATIONS)} + {questions})"
 
 
 def _negation_factor(full_rules: bool) -> str:
@@ -150,31 +161,26 @@ def _entries_with_phrases() -> str:
 
     phrases = [(text, 0, entry(valence=str(value))) for text, value in IDIOM_VALENCES.items()]
     phrases += [(text, text.count(" "), entry(boost=str(-BOOST))) for text in SOFTENING_PHRASES]
-    cases, phrase_words = [], set()
+    cases = []
     for text, acting_place, acting_entry in phrases:
         words = text.split()
-        phrase_words.update(words)
-        for place in range(len(words)):
+        for place, word in enumerate(words):
             nearby = f"slice(_words, i - {place} + 1, {len(words)})"
-            found = f"i >= {place} AND {nearby} = array({sql_strings(words)})"
+            found = f"_words[i] = '{word}' AND i >= {place} AND {nearby} = array({sql_strings(words)})"
             cases.append(f"WHEN {found} THEN {acting_entry if place == acting_place else entry()}")
     louder = entry(boost=f"entry.boost + {SHOUT_GAIN}D", negator="entry.is_negator")
-    return f"""transform(_entries, (entry, i) -> CASE
-        WHEN entry.boost IS NOT NULL AND {_is_emphasised("i")} THEN {louder}
-        WHEN _words[i] NOT IN ({sql_strings(sorted(phrase_words))}) THEN entry
-        {" ".join(cases)}
-        ELSE entry END)"""
-
-
-def _compound_score(text: str) -> Column:
-    def marks(mark: str, at_most: int) -> str:
-        count = f"octet_length(`{text}`) - octet_length(replace(`{text}`, '{mark}'))"
-        return f"least({count}, {at_most})"
-
-    by_questions = f"array({', '.join(map(sql_double, GAIN_BY_QUESTION_MARKS))})"
-    gain = (
-        f"{EXCLAMATION_GAIN}D * {marks('!', MAX_EXCLAMATIONS)}"
-        f" + {by_questions}[{marks('?', len(GAIN_BY_QUESTION_MARKS) - 1)}]"
-    )
-    total = f"(_sum + signum(_sum) * ({gain}))"
-    return F.expr(f"round({total} / sqrt({total} * {total} + {NORMALISER}), {SCORE_DECIMALS})")
+    shouted_booster = f"WHEN entry.boost IS NOT NULL AND {_is_emphasised('i')} THEN {louder}"
+
+    def rewritten(*rules: str) -> str:
+        return f"transform(_entries, (entry, i) -> CASE {' '.join(rules)} ELSE entry END)"
+
+    # Few texts hold a phrase, and looking for the longest word of each is far cheaper than matching.
+    clues = sql_strings(max(text.split(), key=len) for text, _, _ in phrases)
+    return f"""IF(
+        exists(_words, word -> word IN ({clues})),
+        {rewritten(*cases, shouted_booster)},
+        {rewritten(shouted_booster)})"""
+
+
+def _array(values: tuple[float, ...]) -> str:
+    return f"array({', '.join(map(sql_double, values))})"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tetralens.operators.frames import with_columns_once
-from tetralens.operators.joins import lookup_join
+from tetralens.operators.skew import lookup_join
 from tetralens.operators.ordering import with_row_numbers
 from tetralens.operators.ranking import top_k_per_group
 from tetralens.sources.scratch import materialize

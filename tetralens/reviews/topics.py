@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tetralens.operators.frames import literal_frame
-from tetralens.operators.joins import lookup_join
+from tetralens.operators.skew import lookup_join
 from tetralens.operators.ranking import top_k_per_group
 from tetralens.operators.training import training_layout
 from tetralens.reviews.terms import Corpus
@@ -76,8 +76,8 @@ def fit_topics(corpus: Corpus, topic_count: int = 3, seed: int = 42, passes: int
     else:
         # Expectation maximisation is slower, but keeps the topic-term matrix distributed.
         learner.setParams(optimizer="em")
-    with training_layout(documents, "review_id", documents.count()) as rows:
-        return Topics(learner.fit(rows), topic_count, vocabulary, documents)
+    model = learner.fit(training_layout(documents, "review_id"))
+    return Topics(model, topic_count, vocabulary, documents)
 
 
 def _count_vectors(term_counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:

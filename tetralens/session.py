@@ -17,6 +17,7 @@ def build_session(name: str = "tetralens", **settings: str) -> SparkSession:
     defaults = {
         # Recording the Python call site of every column expression triples planning time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | settings).getOrCreate()

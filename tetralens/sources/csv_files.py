@@ -41,6 +41,13 @@ def read_text_columns(spark: SparkSession, path: str, multi_line: bool = True) -
     return spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
 
 
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Write CSV files with a header to a new folder, quoting text where needed and never trimming."""
+    df.write.csv(
+        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def profile_columns(
     text: DataFrame, missing: Collection[str] = MISSING_MARKERS
 ) -> list[ColumnProfile]:

@@ -20,8 +20,8 @@ from tetralens.functions.quoting import sql_name, sql_string, sql_strings
 from tetralens.operators.frames import with_columns_once
 from tetralens.sources.stage import feed_name, in_feeds
 
-# Every quantifier is possessive, so matching takes linear time and constant stack on any text.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+# Every repeated group is possessive, so matching takes linear time and constant stack on any text.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 
 
 @dataclass(frozen=True)
@@ -42,14 +42,14 @@ class Layout:
     def record_pattern(self) -> str:
         """Captures the next record, well-formed or not, after the header and any empty lines."""
         separator = re.escape(self.separator)
-        field = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
+        field = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^{separator}\r\n]+|\r(?!\n))*+'
         return rf"\G(?:\A[^\n]*+)?+(?:\r?\n)*+(?!\z)({field}(?:{separator}{field})*+)"
 
     @property
     def field_pattern(self) -> str:
         """Captures the next field up to its separator, and stops at a badly closed quote."""
         separator = re.escape(self.separator)
-        return rf'\G("{_INSIDE_QUOTES}"|(?!")[^{separator}]*+){separator}'
+        return rf'\G("{_INSIDE_QUOTES}"|(?!")[^{separator}]*){separator}'
 
 
 def read_records(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:

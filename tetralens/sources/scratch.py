@@ -40,3 +40,11 @@ def materialize(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     df.write.parquet(path)
     return spark.read.schema(schema or df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage on shared storage, keeping the partitions and the order within them."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tetralens.forum.feeds import typed_comments
 from tetralens.forum.metrics import flags
 from tetralens.forum.schema import COMMENT_COLUMNS, COMMENTS_FEED, OFFENSIVE_VOTE, SPAM_VOTE
+from tetralens.functions.hashing import row_fingerprint
 from tetralens.functions.parsing import parse_json_field
-from tetralens.functions.text import row_digest
 from tetralens.sources import json_arrays
 from tetralens.sources.scratch import materialize
 from tetralens.streaming.job import StreamJob
@@ -16,21 +16,22 @@ from tetralens.streaming.job import StreamJob
 def ingest_comments(job: StreamJob, files: DataFrame) -> None:
     """Type arriving comment files into the table ``comments``, each distinct comment once.
 
-    Broken files and comments without an id go to ``comment_rejects``. The state holds a digest of
-    each comment and not its text.
+    Broken files and comments without an id go to ``comment_rejects``. The state holds each comment's id and
+    fingerprint, not its text.
     """
     arrays = json_arrays.read_arrays(files, COMMENTS_FEED)
     elements = json_arrays.array_elements(arrays)
+    fingerprint = row_fingerprint(COMMENT_COLUMNS)
     comments = (
         typed_comments(elements)
         .where("comment_id IS NOT NULL")
-        .withColumn("digest", row_digest(COMMENT_COLUMNS))
-        .dropDuplicates(["digest"])
+        .withColumns(fingerprint)
+        .dropDuplicates(["comment_id", *fingerprint])
     )
     without_id = elements.where(f"{parse_json_field('v', 'comment_id', 'bigint')} IS NULL").selectExpr(
         "path", "bigint(element_no) AS record_no", "'no_id' AS reason", "to_json(v) AS raw"
     )
-    job.append("comments", comments.drop("digest"))
+    job.append("comments", comments.drop(*fingerprint))
     job.append(
         "comment_rejects",
         json_arrays.broken_files(arrays).unionByName(without_id, allowMissingColumns=True),

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tetralens.streaming.arrivals import follow_parquet
 from tetralens.streaming.upsert_table import UpsertTable
 
 # Used for the settings that the session leaves open.
@@ -14,6 +15,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 1
 
@@ -38,6 +40,17 @@ class StreamJob:
         self._start(name, rows.writeStream.format("parquet").option("path", path))
         self._readers[name] = lambda: self._spark.read.schema(rows.schema).parquet(path)
 
+    def relay(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append a stream to the table ``name``, and return that table as a stream.
+
+        Queries that share the returned stream don't each repeat the work that made its rows.
+        """
+        self.append(name, rows)
+        if "availableNow" in self._trigger:
+            # A query that runs once sees only what is there when it starts.
+            self.wait()
+        return follow_parquet(self._spark, f"{self._folder}/{name}", rows.schema)
+
     def upsert(self, name: str, aggregates: DataFrame, keys: Sequence[str]) -> None:
         """Start keeping the table ``name`` equal to a streaming aggregation."""
         table = UpsertTable(self._spark, f"{self._folder}/{name}", aggregates.schema, keys)

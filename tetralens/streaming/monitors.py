@@ -10,8 +10,11 @@ from tetralens.streaming.job import StreamJob
 
 
 def monitor_reviews(job: StreamJob, reviews: DataFrame, word_list: DataFrame) -> None:
-    """Keep the table ``restaurant_sentiment``, and append each negative review to ``complaints``."""
-    scored = with_sentiment(reviews, "review", word_list)
+    """Score arriving reviews into ``scored_reviews``, and keep ``restaurant_sentiment`` current.
+
+    Each negative review is also appended, once, to ``complaints``.
+    """
+    scored = job.relay("scored_reviews", with_sentiment(reviews, "review", word_list))
     standing = by_restaurant(scored).agg(
         *score_summary(),
         F.count_if(is_negative()).alias("complaint_count"),
