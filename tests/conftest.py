@@ -5,15 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import settings
 from tetralens.operators import skew
-from tetralens.session import build_session
+from tetralens.session import build_session, settings
 from tetralens.sources.catalog import scratch_database
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = {
+    config = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
@@ -25,7 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # No result may depend on the zone, least of all on one with daylight saving time.
         "spark.sql.session.timeZone": "America/Chicago",
     }
-    session = build_session("tetralens-tests", **settings)
+    session = build_session("tetralens-tests", **config)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

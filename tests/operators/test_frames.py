@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan
-from tetralens.operators import dictionary
-from tetralens.operators.frames import collect_if_small, literal_frame, shape, with_columns_once
+from tetralens.operators import dictionary, frames
+from tetralens.operators.frames import collect_if_small, literal_frame, with_columns_once
 from tetralens.operators.histogram import histogram
 
 
@@ -19,8 +19,10 @@ def test_collecting_is_refused_beyond_the_bound(spark):
     assert collect_if_small(spark.range(4), 3) is None
 
 
-def test_shape(spark):
-    assert_rows(shape(spark.range(3).selectExpr("id", "NULL")), [(3, 2)])
+def test_shape_and_preview(spark):
+    table = spark.range(9).selectExpr("id", "nullif(-id, -8) AS place")
+    assert_rows(frames.shape(table), [(9, 2)])
+    assert frames.preview(table, "place", 2).collect() == [(7, -7), (6, -6)]
 
 
 @pytest.mark.parametrize("max_inline_words", [100, 1], ids=["inline", "joined"])

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_rows, forum_table, write_files
 from tetralens.plans import incremental, users, warehouse
+from tetralens.session import settings
 from tetralens.sources import catalog
 
 STAGE = {
@@ -71,6 +72,23 @@ def test_the_comments_view_shows_rows_landed_later(spark, database, tmp_path):
     assert_rows(spark.table(f"{database}.structured_comments").select("comment_id"), [(1,), (1,), (3,)])
 
 
+def test_large_line_files_are_split_among_tasks(spark, database, tmp_path):
+    files = {
+        "tags.tsv": "header\r\n" + '1\t"a\t""b"\t\t\t\r\n\r\n\t\\ \t\t\t\n' * 500 + '2\t"open\n',
+        "comments.jsonl": '{"comment_id": 1}\n\n' * 500 + '{"comment_id": 2} junk',
+    }
+    folder = write_files(tmp_path, files)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        warehouse.append_line_files(spark, f"{folder}/tags.tsv", database, "tags")
+        warehouse.append_line_files(spark, f"{folder}/comments.jsonl", database, "comments")
+    tags = spark.table(f"{database}.tags")
+    assert len(tags.inputFiles()) > 5
+    assert_rows(tags.groupBy("tag_id", "tag_name").count(), [(1, 'a\t"b', 500), (None, "\\ ", 500)])
+    assert spark.table(f"{database}.comments_json").count() == 500
+    rejected = spark.table(f"{database}.stage_rejects").select("reason", "raw")
+    assert_rows(rejected, [("bad_shape", '2\t"open'), ("bad_json", '{"comment_id": 2} junk')])
+
+
 @pytest.fixture
 def user_table(spark, database):
     rows = [(1, datetime(2020, 12, 31), datetime(2021, 1, 1))] * 2 + [(None, None, None)]

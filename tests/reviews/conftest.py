@@ -1,7 +1,6 @@
 import pytest
 
-from tetralens.operators.frames import literal_frame
-from tetralens.reviews.word_list import WORD_LIST_SCHEMA
+from tests.support import word_table
 
 WORDS = [
     ("good", 2.0, None, False, False, None),
@@ -28,4 +27,4 @@ WORDS = [
 
 @pytest.fixture(scope="package")
 def word_list(spark):
-    return literal_frame(spark, WORDS, WORD_LIST_SCHEMA)
+    return word_table(spark, WORDS)

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, word_table, write_files
 from tetralens.operators.frames import literal_frame
 from tetralens.reviews import aspects, cleaning, terms, topics
 from tetralens.reviews import word_list as word_files
@@ -105,7 +105,7 @@ def test_a_word_list_is_assembled_from_text_files(spark, tmp_path):
         word_files.read_words(spark, f"{folder}/stopwords"),
         lemmas,
     )
-    assert table.dtypes == literal_frame(spark, [], word_files.WORD_LIST_SCHEMA).dtypes
+    assert table.dtypes == word_table(spark, []).dtypes
     words = {row.word: row for row in table.collect()}
     assert words["good"] == ("good", 1.9, None, False, False, None)
     assert words["not"] == ("not", None, None, True, True, None)

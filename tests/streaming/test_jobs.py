@@ -6,10 +6,9 @@ from itertools import count
 
 import pytest
 
-from tests.support import assert_rows, forum_table, write_files
+from tests.support import assert_rows, forum_table, word_table, write_files
 from tetralens.causal.tips import bin_means
 from tetralens.operators.frames import literal_frame
-from tetralens.reviews.word_list import WORD_LIST_SCHEMA
 from tetralens.sources.tables import read_table
 from tetralens.streaming import forum, monitors
 from tetralens.streaming.arrivals import follow_parquet, follow_stage
@@ -74,7 +73,7 @@ def test_complaints_are_passed_on_once(spark, deliver):
     def reviews(*rows):
         return literal_frame(spark, rows, "review_id bigint, restaurant string, review string")
 
-    words = literal_frame(spark, [("bad", -1.0, None, False, False, None)], WORD_LIST_SCHEMA)
+    words = word_table(spark, [("bad", -1.0, None, False, False, None)])
     deliver(monitors.monitor_reviews, reviews((9, "A", "bad"), (2, None, "bad")), words)
     job = deliver(monitors.monitor_reviews, reviews((3, "A", "bad"), (4, "B", None)), words)
     assert_rows(job.table("restaurant_sentiment"), [("A", 2, -0.25, 2, 9), ("B", 1, 0.0, 0, None)])

@@ -1,8 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -12,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tetralens.classify.models import LEARNERS
 from tetralens.forum.schema import LAYOUTS
+from tetralens.functions.quoting import sql_schema
 from tetralens.operators.frames import literal_frame
+from tetralens.reviews.schema import WORD_LIST_COLUMNS
+from tetralens.sources.stage import STAGE_SCHEMA
 
 SMALL_LEARNERS = {name: partial(learner, trees=8) for name, learner in LEARNERS.items()}
 
@@ -57,13 +59,17 @@ def forum_table(spark: SparkSession, feed: str, names: str, rows: Iterable[Seque
     """A forum table with the named columns filled from ``rows`` and the others null."""
     columns = LAYOUTS[feed].columns
     filled = [dict(zip(names.split(), row, strict=True)) for row in rows]
-    schema = ", ".join(f"{name} {type_name}" for name, type_name in columns.items())
-    return literal_frame(spark, [[row.get(name) for name in columns] for row in filled], schema)
+    whole = [[row.get(name) for name in columns] for row in filled]
+    return literal_frame(spark, whole, sql_schema(columns))
+
+
+def word_table(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return literal_frame(spark, rows, sql_schema(WORD_LIST_COLUMNS))
 
 
 def staged(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     rows = [(path, datetime(2025, 1, 1), content) for path, content in files.items()]
-    return literal_frame(spark, rows, "path string, modified_at timestamp_ntz, content string")
+    return literal_frame(spark, rows, STAGE_SCHEMA)
 
 
 def write_files(folder: Path, files: Mapping[str, str]) -> str:
@@ -77,18 +83,6 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _same(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, int | float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-11)

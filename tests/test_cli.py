@@ -12,6 +12,7 @@ COMMAND_LINES = [
     "warehouse stage forum",
     "validate-stage stage forum",
     "load-new stage forum.votes votes",
+    "append-lines votes.psv forum votes",
     "migrate-users forum.users",
     "upsert-users stage forum.users",
     "follow-comments stage job --interval 1minute",

@@ -1,5 +1 @@
-"""Causal studies: difference-in-differences on hotel spending, regression discontinuity on tips.
-
-Hotel spending is a panel of ``(cbsa_code, week_num, concert_week_num, total_spend)`` with one row
-per market and week. Rides are rows of ``(fare, tip)``.
-"""
+"""Difference-in-differences on hotel spending, and regression discontinuity on taxi tips."""

@@ -60,15 +60,21 @@ def event_study(spend: DataFrame) -> DataFrame:
     change over the same two weeks in the markets that had no concert.
     """
     panel = materialize(_usable_panel(spend).selectExpr("*", "event_week - 1 AS anchor"))
-    concerts, controls = panel.where("anchor IS NOT NULL"), panel.where("anchor IS NULL")
-    baselines = concerts.where("period = anchor").selectExpr("unit", "anchor", "log_spend AS base")
-    anchors = (row.anchor for row in baselines.select("anchor").distinct().toLocalIterator())
+    baselines = panel.where("period = anchor").selectExpr("unit", "anchor", "log_spend AS base")
+    concerts = panel.where("period != anchor")
+    compared_weeks = materialize(
+        panel.where("anchor IS NOT NULL")
+        .groupBy("period")
+        .agg(F.expr("bool_or(period = anchor) AS is_anchor"))
+    )
+    anchors = (row.period for row in compared_weeks.where("is_anchor").toLocalIterator())
+    controls = lookup_join(panel.where("anchor IS NULL"), compared_weeks, ["period"])
     usual_change = materialize(
         against_anchors(controls, "log_spend", anchors, "avg(log_spend - {anchor})")
     )
-    changes = lookup_join(concerts.where("period != anchor"), baselines, ["unit", "anchor"])
+    changes = lookup_join(concerts, baselines, ["unit", "anchor"])
     return (
-        lookup_join(changes, usual_change, ["period", "anchor"])
+        lookup_join(changes, usual_change, ["period", "anchor"], keys_like=concerts)
         .selectExpr("period - event_week AS relative_week", "log_spend - base - result AS gap")
         .groupBy("relative_week")
         .agg(

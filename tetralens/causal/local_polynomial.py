@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tetralens.functions.quoting import sql_double
-from tetralens.operators.frames import with_columns_once
 from tetralens.operators.ordering import with_neighbours, with_row_numbers, with_running_sums
 from tetralens.sources.scratch import materialize
 
@@ -45,7 +44,7 @@ def with_noise(points: DataFrame) -> DataFrame:
     near = materialize(_neighbourhoods(numbered))
     if not near.where("cut_short").isEmpty():
         near = materialize(near.where("NOT cut_short").unionByName(_completed_neighbourhoods(near)))
-    noise = "try_divide(size, size - 1) * (ss + n * pow(gap / size, 2)) AS noise"
+    noise = "try_divide(size, size - 1) * (ss + n * pow(try_divide(gap, size), 2)) AS noise"
     return near.selectExpr(*numbered.columns, noise)
 
 
@@ -121,31 +120,39 @@ def _neighbourhoods(numbered: DataFrame) -> DataFrame:
 
     Only a few points either way are looked at; ``cut_short`` says that ties may go on beyond them.
     """
-    reach = NEIGHBOURS + 1
-    offsets = {f"near_{index}": step for index, step in enumerate(range(-reach, reach + 1))}
-    by_distance = f"""sort_array(transform(
-        array_compact(array({", ".join(offsets)})),
-        near -> struct(abs(near.x - x) AS distance, near.n AS n, near.y - y AS gap)))"""
-    radius = f"""aggregate(
-        nearby,
-        struct(0L AS seen, 0D AS radius),
-        (so_far, near) -> IF(
-            so_far.seen > {NEIGHBOURS},
-            so_far,
-            struct(so_far.seen + near.n AS seen, near.distance AS radius)),
-        so_far -> so_far.radius + {sql_double(TIE_TOLERANCE)})"""
-
-    def summed(term: str) -> str:
-        return f"aggregate(nearby, 0D, (sum, near) -> sum + IF(near.distance <= radius, {term}, 0))"
-
-    beside = with_neighbours(numbered, "place", F.struct("x", "n", "y"), offsets, by=["above"])
-    beside = with_columns_once(beside, nearby=F.expr(by_distance))
-    return with_columns_once(beside, radius=F.expr(radius)).selectExpr(
-        *numbered.columns,
-        "radius",
-        f"{summed('near.n')} AS size",
-        f"{summed('near.n * near.gap')} AS gap",
-        f"(least(x - near_0.x, near_{2 * reach}.x - x) <= radius) IS TRUE AS cut_short",
+    own = NEIGHBOURS + 1
+    seats = range(2 * own + 1)
+
+    def radius_if_enough(first: int, last: int) -> str:
+        observations = " + ".join(f"n_{seat}" for seat in range(first, last + 1))
+        return f"IF({observations} > {NEIGHBOURS}, greatest(dx_{first}, dx_{last}), NULL)"
+
+    def sum_within_radius(name: str) -> str:
+        return " + ".join(f"IF(dx_{seat} <= radius, {name}_{seat}, 0)" for seat in seats)
+
+    offsets = {f"near_{seat}": seat - own for seat in seats}
+    terms = {"dx": "abs({0}.x - x)", "n": "double({0}.n)", "gap": "{0}.n * ({0}.y - y)"}
+    measures = [
+        f"{term.format(f'near_{seat}')} AS {name}_{seat}"
+        for seat in seats
+        for name, term in terms.items()
+    ]
+    radii = [
+        radius_if_enough(first, last)
+        for first in range(own - NEIGHBOURS, own + 1)
+        for last in range(own, first + NEIGHBOURS + 1)
+    ]
+    return (
+        with_neighbours(numbered, "place", F.struct("x", "n", "y"), offsets, by=["above"])
+        .selectExpr(*numbered.columns, *measures)
+        .selectExpr("*", f"least({', '.join(radii)}) + {sql_double(TIE_TOLERANCE)} AS radius")
+        .selectExpr(
+            *numbered.columns,
+            "radius",
+            f"{sum_within_radius('n')} AS size",
+            f"{sum_within_radius('gap')} AS gap",
+            f"(least(dx_{seats[0]}, dx_{seats[-1]}) <= radius) IS TRUE AS cut_short",
+        )
     )
 
 

@@ -6,6 +6,7 @@ from tetralens.causal import all_markets, discontinuity, tips
 from tetralens.causal.bandwidth import choose_bandwidths
 from tetralens.causal.local_polynomial import pooled_points, single_points, with_noise
 from tetralens.causal.market_pair import PANEL_ORDER, MarketPair, pair_markets
+from tetralens.causal.schema import RIDE_COLUMNS, SPEND_COLUMNS
 from tetralens.operators.frames import literal_frame
 from tetralens.sources.scratch import materialize
 from tetralens.sources.tables import read_table
@@ -48,27 +49,27 @@ def did_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def did_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-market study repeated for every concert market."""
-    return all_markets.estimates_by_market(read_table(spark, data_dir, "hotel_spend"))
+    return all_markets.estimates_by_market(_spend(spark, data_dir))
 
 
 def did_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concert effect week by week around the event, over all markets."""
-    return all_markets.event_study(read_table(spark, data_dir, "hotel_spend"))
+    return all_markets.event_study(_spend(spark, data_dir))
 
 
 def did_placebo_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The concert estimate among placebo estimates from the markets without a concert."""
-    return all_markets.placebo_estimates(read_table(spark, data_dir, "hotel_spend"))
+    return all_markets.placebo_estimates(_spend(spark, data_dir))
 
 
 def did_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """One concert effect from the whole panel, with market and week fixed effects."""
-    return all_markets.fixed_effects_estimate(read_table(spark, data_dir, "hotel_spend"))
+    return all_markets.fixed_effects_estimate(_spend(spark, data_dir))
 
 
 def rd_margin_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean tip share at each distance from the cutoff."""
-    return tips.margin_means(read_table(spark, data_dir, "tips"))
+    return tips.margin_means(_rides(spark, data_dir))
 
 
 def rd_optimal_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,13 +90,13 @@ def rd_robust_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rd_ride_level_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same inference with each ride counted once, so that rare fares weigh less."""
-    shares = tips.tip_shares(read_table(spark, data_dir, "tips"))
+    shares = tips.tip_shares(_rides(spark, data_dir))
     return discontinuity.inference_table(pooled_points(shares, "margin", "tip_pct"))
 
 
 def rd_cutoff_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jump on single rides at the real cutoff and at placebo cutoffs."""
-    shares = tips.tip_shares(read_table(spark, data_dir, "tips"))
+    shares = tips.tip_shares(_rides(spark, data_dir))
     return discontinuity.jump_by_cutoff(materialize(pooled_points(shares, "fare", "tip_pct")))
 
 
@@ -106,7 +107,7 @@ def rd_binned_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rd_bin_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean tip share of each one-dollar bin, with its standard error."""
-    return tips.bin_means(read_table(spark, data_dir, "tips"))
+    return tips.bin_means(_rides(spark, data_dir))
 
 
 def rd_side_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,16 +117,24 @@ def rd_side_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rd_fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides counted by distance from the cutoff."""
-    return tips.fare_histogram(read_table(spark, data_dir, "tips"))
+    return tips.fare_histogram(_rides(spark, data_dir))
 
 
 def approx_tip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of tip share in each one-dollar bin."""
-    return tips.bin_quartiles(read_table(spark, data_dir, "tips"))
+    return tips.bin_quartiles(_rides(spark, data_dir))
+
+
+def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "hotel_spend", SPEND_COLUMNS)
+
+
+def _rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tips", RIDE_COLUMNS)
 
 
 def _market_pair(spark: SparkSession, data_dir: str) -> MarketPair:
-    return pair_markets(read_table(spark, data_dir, "hotel_spend"))
+    return pair_markets(_spend(spark, data_dir))
 
 
 def _mean_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tetralens.forum.schema import LAYOUTS
+from tetralens.forum.schema import FEEDS, LAYOUTS
 from tetralens.plans.classifier_study import run_classifier_study
 from tetralens.plans.hotel_study import run_hotel_study
 from tetralens.plans.incremental import load_new_files
@@ -15,7 +15,7 @@ from tetralens.plans.input_profile import profile_inputs
 from tetralens.plans.review_mining import run_review_mining
 from tetralens.plans.tip_study import run_tip_study
 from tetralens.plans.users import migrate_tenure, upsert_users
-from tetralens.plans.warehouse import run_warehouse, validate_stage
+from tetralens.plans.warehouse import append_line_files, run_warehouse, validate_stage
 from tetralens.reports import all_reports
 from tetralens.reviews import word_list
 from tetralens.session import build_session
@@ -63,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("warehouse", run_warehouse, "stage", "database")
     command("validate-stage", validate_stage, "stage", "database")
     command("load-new", load_new_files, "stage", "table").add_argument("feed", choices=LAYOUTS)
+    lines = command("append-lines", append_line_files, "path", "database")
+    lines.add_argument("feed", choices=FEEDS)
     command("migrate-users", migrate_tenure, "table")
     command("upsert-users", upsert_users, "stage", "table")
     command("follow-comments", _follow_comments, "stage", "folder", interval=str)

@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tetralens.forum import activity, audits, feeds, links, metrics, threads
-from tetralens.forum.schema import COMMENTS_FEED, FEEDS
+from tetralens.forum.schema import COMMENTS_FEED, FEEDS, LAYOUTS
+from tetralens.reviews.schema import WORD_LIST_COLUMNS
 from tetralens.sources.stage import list_stage, read_stage
 from tetralens.sources.tables import read_table, table_path
 
-LOADED_TABLES = ("forum_users", "posts", "post_history", "post_links", "votes", "badges")
+# The tables that a folder holds besides ``stage_files``, and the feed whose columns each has.
+LOADED_TABLES = {
+    "forum_users": "users",
+    "posts": "posts",
+    "post_history": "post_history",
+    "post_links": "post_links",
+    "votes": "votes",
+    "badges": "badges",
+}
 
 
 def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,27 +31,27 @@ def comments_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of user profiles."""
-    return metrics.user_count(read_table(spark, data_dir, "forum_users"))
+    return metrics.user_count(_table(spark, data_dir, "forum_users"))
 
 
 def top_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest pairs of display name and reputation."""
-    return metrics.top_reputation(read_table(spark, data_dir, "forum_users"))
+    return metrics.top_reputation(_table(spark, data_dir, "forum_users"))
 
 
 def users_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users per calendar year."""
-    return metrics.users_per_year(read_table(spark, data_dir, "forum_users"))
+    return metrics.users_per_year(_table(spark, data_dir, "forum_users"))
 
 
 def recent_access_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of users seen since 1 January 2023."""
-    return metrics.recent_access_pct(read_table(spark, data_dir, "forum_users"))
+    return metrics.recent_access_pct(_table(spark, data_dir, "forum_users"))
 
 
 def veteran_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who have been active for seven years or more."""
-    users = read_table(spark, data_dir, "forum_users")
+    users = _table(spark, data_dir, "forum_users")
     return metrics.veteran_users(users.withColumn(metrics.TENURE_COLUMN, metrics.tenure()))
 
 
@@ -58,46 +67,46 @@ def gold_badge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_badge_earners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users with the most badges."""
-    return metrics.top_badge_earners(read_table(spark, data_dir, "badges"))
+    return metrics.top_badge_earners(_table(spark, data_dir, "badges"))
 
 
 def post_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span of time that the posts cover."""
-    return metrics.post_date_range(read_table(spark, data_dir, "posts"))
+    return metrics.post_date_range(_table(spark, data_dir, "posts"))
 
 
 def posts_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """New posts per calendar year."""
-    return metrics.posts_per_year(read_table(spark, data_dir, "posts"))
+    return metrics.posts_per_year(_table(spark, data_dir, "posts"))
 
 
 def accepted_answer_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of questions with an accepted answer."""
-    return metrics.accepted_answer_pct(read_table(spark, data_dir, "posts"))
+    return metrics.accepted_answer_pct(_table(spark, data_dir, "posts"))
 
 
 def no_answer_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of questions without an answer."""
-    return metrics.no_answer_pct(read_table(spark, data_dir, "posts"))
+    return metrics.no_answer_pct(_table(spark, data_dir, "posts"))
 
 
 def most_edited_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty titled posts with the most history entries."""
     return metrics.most_edited_posts(
-        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "post_history")
+        _table(spark, data_dir, "posts"), _table(spark, data_dir, "post_history")
     )
 
 
 def top_commenters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten display names that left the most notes in the post history."""
     return metrics.top_commenters(
-        read_table(spark, data_dir, "post_history"), read_table(spark, data_dir, "forum_users")
+        _table(spark, data_dir, "post_history"), _table(spark, data_dir, "forum_users")
     )
 
 
 def flagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of posts with a spam or offensive vote."""
-    return metrics.flagged_posts(read_table(spark, data_dir, "votes"))
+    return metrics.flagged_posts(_table(spark, data_dir, "votes"))
 
 
 def forum_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,73 +122,77 @@ def forum_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts whose stored counters disagree with their votes and answers."""
     return audits.post_counter_audit(
-        read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "votes")
+        _table(spark, data_dir, "posts"), _table(spark, data_dir, "votes")
     )
 
 
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record of posts, edits and badges per user."""
     names = ("forum_users", "posts", "post_history", "badges")
-    return activity.user_activity_profile(*[read_table(spark, data_dir, name) for name in names])
+    return activity.user_activity_profile(*[_table(spark, data_dir, name) for name in names])
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long users stay, by the year they joined."""
-    return activity.cohort_retention(read_table(spark, data_dir, "forum_users"))
+    return activity.cohort_retention(_table(spark, data_dir, "forum_users"))
 
 
 def edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's working sessions, cut at pauses of over 30 minutes."""
-    return activity.edit_sessions(read_table(spark, data_dir, "post_history"))
+    return activity.edit_sessions(_table(spark, data_dir, "post_history"))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct active users per month, per year and overall."""
-    return activity.approx_active_users(read_table(spark, data_dir, "post_history"))
+    return activity.approx_active_users(_table(spark, data_dir, "post_history"))
 
 
 def tag_question_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted-answer and no-answer rates per tag, matched to the staged tag list."""
     return threads.tag_question_health(
-        read_table(spark, data_dir, "posts"), _staged(spark, data_dir, "tags")
+        _table(spark, data_dir, "posts"), _staged(spark, data_dir, "tags")
     )
 
 
 def answer_delay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long questions wait for their first answer, year by year."""
-    return threads.answer_delay_by_year(read_table(spark, data_dir, "posts"))
+    return threads.answer_delay_by_year(_table(spark, data_dir, "posts"))
 
 
 def post_latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's latest title, body and tags, rebuilt from its history."""
-    return threads.post_latest_revision(read_table(spark, data_dir, "post_history"))
+    return threads.post_latest_revision(_table(spark, data_dir, "post_history"))
 
 
 def comment_sentiment_by_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tone of each post's staged comments beside its flags."""
     return threads.comment_sentiment_by_post(
         feeds.typed_comments(_staged(spark, data_dir, COMMENTS_FEED)),
-        read_table(spark, data_dir, "votes"),
-        read_table(spark, data_dir, "word_list"),
+        _table(spark, data_dir, "votes"),
+        read_table(spark, data_dir, "word_list", WORD_LIST_COLUMNS),
     )
 
 
 def duplicate_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original at the end of each duplicate question's chain."""
-    return links.duplicate_chain_roots(read_table(spark, data_dir, "post_links"))
+    return links.duplicate_chain_roots(_table(spark, data_dir, "post_links"))
 
 
 def linked_post_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of questions that links connect."""
-    return links.linked_post_groups(read_table(spark, data_dir, "post_links"))
+    return links.linked_post_groups(_table(spark, data_dir, "post_links"))
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name, LAYOUTS[LOADED_TABLES[name]].columns)
 
 
 def _decoded_badges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.decode_badge_class(read_table(spark, data_dir, "badges"))
+    return feeds.decode_badge_class(_table(spark, data_dir, "badges"))
 
 
 def _loaded_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in LOADED_TABLES}
+    return {name: _table(spark, data_dir, name) for name in LOADED_TABLES}
 
 
 def _staged(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -53,13 +53,11 @@ def answer_delay_by_year(posts: DataFrame) -> DataFrame:
         .groupBy("post_id")
         .agg(F.min("creation_date").alias("asked_at"))
     )
-    answers = (
-        posts.where(F.col("post_type_id") == ANSWER)
-        .selectExpr("parent_id AS post_id", "creation_date AS answered_at")
-        .distinct()
+    answers = posts.where(F.col("post_type_id") == ANSWER).selectExpr(
+        "parent_id AS post_id", "creation_date AS answered_at"
     )
     first_answers = (
-        lookup_join(answers, asked, ["post_id"])
+        lookup_join(answers.distinct(), asked, ["post_id"], keys_like=answers)
         .where("answered_at >= asked_at")
         .groupBy("post_id")
         .agg(F.min("answered_at").alias("answered_at"))

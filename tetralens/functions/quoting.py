@@ -1,6 +1,6 @@
 """Putting names and values safely into Spark SQL text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def sql_name(name: str) -> str:
@@ -8,6 +8,11 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_schema(columns: Mapping[str, str]) -> str:
+    """Write column names and their types as a schema."""
+    return ", ".join(f"{sql_name(name)} {type_name}" for name, type_name in columns.items())
+
+
 def sql_string(text: str) -> str:
     """Write a string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

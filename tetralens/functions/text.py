@@ -1,15 +1,13 @@
 """Splitting text into words, by Unicode rules rather than Java's ASCII defaults."""
 
 from collections.abc import Collection
-from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tetralens.functions.numeric import as_column
 
-# Java tests a union of Unicode classes slowly, so plain letters and spaces are ruled out first.
-_NOT_WORD_OR_SPACE = rf"(?![{ascii_lowercase} ])[^\p{{L}}\p{{N}}_\p{{IsWhite_Space}}]"
+_NOT_WORD_OR_SPACE = r"[^\p{L}\p{IsWhite_Space}\p{N}_]+"
 _WORD = r"\P{IsWhite_Space}+"
 # \p{Punct} is ASCII punctuation only.
 _WRITTEN_WORD = r"(?!\p{Punct})\P{IsWhite_Space}{2,}(?<!\p{Punct})"

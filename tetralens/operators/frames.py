@@ -61,3 +61,8 @@ def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
 def shape(df: DataFrame) -> DataFrame:
     """One row with ``row_count`` and ``column_count``."""
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
+
+
+def preview(df: DataFrame, order: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows along a column, since a table has no order of its own."""
+    return df.orderBy(F.asc_nulls_last(order)).limit(n)

@@ -4,8 +4,6 @@ Every pass is stored on shared storage, so a lost executor costs at most the pas
 Popular nodes are the hot keys of these joins.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,17 +46,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node, component, component_size``, where a component is named by its least node.
 
-    In each phase every node merges into a pseudo-random node near it, which shrinks the graph by a
-    constant factor whatever its shape; finished components drop out. See Łącki, Mirrokni and
-    Włodarczyk (2018), "Connected components at scale via local contractions".
+    In each phase every node merges into the node of lowest hash within two steps, and finished
+    components drop out. Hashing keeps ids that rise along a chain from slowing this down. See Łącki,
+    Mirrokni and Włodarczyk (2018), "Connected components at scale via local contractions".
     """
     remaining = materialize(_simple(edges))
     merges = []
-    for phase in count():
-        merges.append(materialize(_choose_leaders(remaining, phase)))
+    while not merges or not remaining.isEmpty():
+        merges.append(materialize(_choose_leaders(remaining)))
         remaining = materialize(_contract(remaining, merges[-1]))
-        if remaining.isEmpty():
-            break
     members = merges.pop()
     for earlier in reversed(merges):
         members = _follow_leaders(earlier, members)
@@ -73,15 +69,16 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_leaders(edges: DataFrame, phase: int) -> DataFrame:
-    """Each node picks the lowest hash among itself and its neighbours, then that node's pick."""
-    winner = f"IF(xxhash64(a, {phase}) < xxhash64(b, {phase}), a, b) AS winner"
-    picks = (
-        edges.selectExpr("explode(array(a, b)) AS node", winner)
+def _choose_leaders(edges: DataFrame) -> DataFrame:
+    lowest = F.expr("min_by(leader, xxhash64(leader)) AS leader")
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    within_one_step = (
+        arcs.selectExpr("node", "IF(xxhash64(node) < xxhash64(neighbour), node, neighbour) leader")
         .groupBy("node")
-        .agg(F.expr(f"min_by(winner, xxhash64(winner, {phase})) AS leader"))
+        .agg(lowest)
     )
-    return _follow_leaders(picks, picks)
+    offers = lookup_join(arcs, within_one_step, ["node"])
+    return offers.groupBy(F.col("neighbour").alias("node")).agg(lowest)
 
 
 def _follow_leaders(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -91,7 +88,8 @@ def _follow_leaders(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    merged = edges
     for end in ("a", "b"):
         renamed = leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}")
-        edges = lookup_join(edges, renamed, [end])
-    return _simple(edges.selectExpr("leader_a AS a", "leader_b AS b"))
+        merged = lookup_join(merged, renamed, [end], keys_like=edges)
+    return _simple(merged.selectExpr("leader_a AS a", "leader_b AS b"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tetralens.sources.scratch import materialize
 
-NEIGHBOUR_BLOCK_ROWS = 100_000
+NEIGHBOUR_BLOCK_ROWS = 10_000
 
 _RUN = ["_slice", "_group"]
 

@@ -1,5 +1,6 @@
 """Operators on panels: tables with a ``unit`` and an integer ``period``, unique on the pair."""
 
+import math
 from collections.abc import Iterable, Sequence
 from itertools import batched
 
@@ -60,35 +61,42 @@ def two_way_fixed_effects(panel: DataFrame, outcome: str, treatment: str) -> Dat
     rows = materialize(
         panel.selectExpr("unit", "period", f"double({treatment}) AS d", f"double({outcome}) AS y")
     )
-    means = rows.groupBy("unit").agg(
-        F.expr("1 / count(*) AS share"), F.avg("d").alias("mean_d"), F.avg("y").alias("mean_y")
-    )
-    within = materialize(
-        lookup_join(rows, means, ["unit"]).selectExpr(
-            "unit", "period", "share", "d != 0 AS treated", "d - mean_d AS d", "y - mean_y AS y"
-        )
-    )
+    within = materialize(_demeaned_by_unit(_without_lone_periods(rows)))
     units = materialize(
         lookup_join(within, _period_effects(within, ["d", "y"]), ["period"])
         .groupBy("unit")
         .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("count_if(treated) AS treated"),
             F.expr("sum(d * d) AS spread"),
             F.expr("regr_sxx(y - effect_y, d - effect_d) AS sxx"),
             F.expr("regr_sxy(y - effect_y, d - effect_d) AS sxy"),
         )
     )
-    identified = f"sum(sxx) > {sql_double(_FULLY_EXPLAINED)} * sum(spread)"
-    slope = units.selectExpr(f"IF({identified}, sum(sxy) / sum(sxx), NULL)").first()[0]
-    estimate = F.lit(slope).cast("double")
-    unit_score = F.col("sxy") - estimate * F.col("sxx")
-    return units.agg(
-        estimate.alias("estimate"),
-        F.try_divide(F.sqrt(F.sum(unit_score**2)), F.sum("sxx")).alias("std_error"),
-        F.zeroifnull(F.sum("rows")).alias("n_obs"),
-        F.count("*").alias("unit_count"),
-        F.zeroifnull(F.sum("treated")).alias("treated_rows"),
+    spread, sxx, sxy = units.selectExpr("sum(spread)", "sum(sxx)", "sum(sxy)").first()
+    estimate = error = None
+    if spread and sxx > _FULLY_EXPLAINED * spread:
+        estimate = sxy / sxx
+        error = math.sqrt(_total(units, f"pow(sxy - {sql_double(estimate)} * sxx, 2)")) / sxx
+    return rows.agg(
+        F.lit(estimate).cast("double").alias("estimate"),
+        F.lit(error).cast("double").alias("std_error"),
+        F.expr("count(*) AS n_obs"),
+        F.expr("count(DISTINCT unit) AS unit_count"),
+        F.expr("count_if(d != 0) AS treated_rows"),
+    )
+
+
+def _without_lone_periods(rows: DataFrame) -> DataFrame:
+    """The only row of a period is fitted exactly by its constant, and tells nothing else."""
+    shared = rows.groupBy("period").count().where("count > 1").select("period")
+    return lookup_join(rows, materialize(shared), ["period"])
+
+
+def _demeaned_by_unit(rows: DataFrame) -> DataFrame:
+    means = rows.groupBy("unit").agg(
+        F.expr("1 / count(*) AS share"), F.avg("d").alias("mean_d"), F.avg("y").alias("mean_y")
+    )
+    return lookup_join(rows, means, ["unit"]).selectExpr(
+        "unit", "period", "share", "d - mean_d AS d", "y - mean_y AS y"
     )
 
 

@@ -44,17 +44,21 @@ def lookup_join(
     table: DataFrame,
     keys: Sequence[str],
     how: Literal["inner", "left"] = "inner",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, of the same key types.
 
     If the table is too large to broadcast, the rows of hot keys are dealt over all tasks by a salt,
     and only those keys' table rows are copied to each. The salt is a hash of the row, so a repeated
-    task deals the same way; aggregate identical rows beforehand.
+    task deals the same way; aggregate identical rows beforehand. If ``rows`` is costly to compute,
+    pass as ``keys_like`` a cheaper DataFrame in which to look for the hot keys.
 
     Adaptive execution would split such keys too, but not where a side comes straight out of an
     aggregation, as lookup tables mostly do.
     """
-    is_hot = hot_key_test(rows, keys) if estimated_bytes(table) > SMALL_TABLE_BYTES else None
+    is_hot = None
+    if estimated_bytes(table) > SMALL_TABLE_BYTES:
+        is_hot = hot_key_test(rows if keys_like is None else keys_like, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)
     salts = F.when(is_hot, 4 * _shuffle_partitions(rows)).otherwise(1)

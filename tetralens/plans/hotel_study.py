@@ -4,17 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralens.causal.market_pair import CONTROL_MARKET, PANEL_ORDER, TREATED_MARKET, pair_markets
+from tetralens.causal.schema import SPEND_COLUMNS
 from tetralens.sources.csv_files import read_text_columns, select_typed
 from tetralens.sources.scratch import materialize
 from tetralens.sources.tables import ResultFolder
 
-SPEND_COLUMNS = {
-    "cbsa_code": "bigint",
-    "week_num": "bigint",
-    "concert_week_num": "bigint",
-    "total_spend": "double",
-}
-
 
 def run_hotel_study(
     spark: SparkSession,

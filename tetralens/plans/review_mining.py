@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tetralens.operators.frames import spread
 from tetralens.reviews import aspects, restaurants
 from tetralens.reviews.cleaning import with_clean_tokens
+from tetralens.reviews.schema import REVIEW_COLUMNS
 from tetralens.reviews.sentiment import POSITIVE, with_sentiment
 from tetralens.reviews.terms import build_corpus
 from tetralens.reviews.topics import fit_topics
@@ -13,8 +14,6 @@ from tetralens.session import run_concurrently
 from tetralens.sources.csv_files import read_text_columns, select_typed, with_row_key
 from tetralens.sources.tables import ResultFolder
 
-REVIEW_COLUMNS = {"review_id": "bigint", "restaurant": "string", "review": "string"}
-
 
 def run_review_mining(
     spark: SparkSession,

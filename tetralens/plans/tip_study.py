@@ -7,14 +7,13 @@ from tetralens.causal import tips
 from tetralens.causal.bandwidth import choose_bandwidths
 from tetralens.causal.discontinuity import infer_jump
 from tetralens.causal.local_polynomial import single_points, with_noise
+from tetralens.causal.schema import RIDE_COLUMNS
 from tetralens.operators.frames import literal_frame
 from tetralens.session import run_concurrently
 from tetralens.sources.csv_files import read_text_columns, select_typed
 from tetralens.sources.scratch import materialize
 from tetralens.sources.tables import ResultFolder
 
-RIDE_COLUMNS = {"fare": "double", "tip": "double"}
-
 _ESTIMATE_SCHEMA = """n_left bigint, n_right bigint, h double, b double, n_effective bigint,
     estimate double, std_error double,
     robust_p_value double, robust_ci_low double, robust_ci_high double"""

@@ -1,7 +1,7 @@
 """The forum warehouse, from staged files to published metrics.
 
-Every step replaces what it writes, so a second run, or a run after a stop at any point, ends with
-the same tables.
+Every step of a run replaces what it writes, so a second run, or a run after a stop at any point,
+ends with the same tables.
 """
 
 from collections.abc import Collection
@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralens.forum import metrics
-from tetralens.forum.feeds import feed_rows, rejects
-from tetralens.forum.schema import COMMENT_COLUMNS, COMMENTS_FEED, FEEDS
+from tetralens.forum.feeds import as_table_rows, feed_rows, rejects
+from tetralens.forum.schema import COMMENT_COLUMNS, COMMENTS_FEED, FEEDS, LAYOUTS
 from tetralens.functions.quoting import sql_name
 from tetralens.operators.frames import union_all
 from tetralens.plans.users import migrate_tenure
 from tetralens.session import run_concurrently
-from tetralens.sources.catalog import create_database, replace_table
-from tetralens.sources.json_arrays import typed_fields
+from tetralens.sources import delimited, json_arrays
+from tetralens.sources.catalog import append_rows, create_database, replace_table
 from tetralens.sources.stage import feed_name, list_stage, read_stage
 
 COMMENTS_TABLE = "comments_json"
@@ -64,12 +64,31 @@ def load_feeds(
     quarantine = partial(validate_stage, spark, stage, database, feeds)
     run_concurrently(spark, [quarantine, *[partial(load, feed) for feed in feeds]])
     if COMMENTS_FEED in feeds:
+        columns = ", ".join(json_arrays.typed_fields(COMMENT_COLUMNS))
         spark.sql(
             f"CREATE OR REPLACE VIEW {database}.{COMMENTS_VIEW} AS "
-            f"SELECT {', '.join(typed_fields(COMMENT_COLUMNS))} FROM {database}.{COMMENTS_TABLE}"
+            f"SELECT {columns} FROM {database}.{COMMENTS_TABLE}"
         )
 
 
+def append_line_files(spark: SparkSession, path: str, database: str, feed: str) -> None:
+    """Append files of any size, with one record per line, to a feed's table and the quarantine.
+
+    A staged file is read whole, because only a reader that starts at the top can tell whether a
+    line break is inside quotes. Use this for exports too large for that, with comments as JSON
+    Lines. It keeps no record of the files, so a second call appends them again.
+    """
+    if feed == COMMENTS_FEED:
+        lines = json_arrays.read_json_lines(spark, path)
+        rows, refused = json_arrays.array_elements(lines), json_arrays.broken_files(lines)
+    else:
+        records = delimited.read_line_records(spark, path, LAYOUTS[feed])
+        rows, refused = as_table_rows(records, feed), delimited.malformed_records(records)
+    create_database(spark, database)
+    append_rows(refused, f"{database}.{QUARANTINE_TABLE}")
+    append_rows(rows, f"{database}.{table_name(feed)}")
+
+
 def validate_stage(
     spark: SparkSession, stage: str, database: str, feeds: Collection[str] = FEEDS
 ) -> DataFrame:

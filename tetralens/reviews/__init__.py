@@ -1,5 +1,4 @@
 """Mining restaurant reviews for sentiment, complaints, themes and the aspects that they mention.
 
-Reviews are rows of ``(review_id, restaurant, review)``. Restaurant names compare exactly, and a
-text that was sent twice counts twice. The words come from a table, described in ``word_list``.
+Restaurant names compare exactly, and a text that was sent twice counts twice.
 """

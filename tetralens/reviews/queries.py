@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tetralens.operators.frames import spread
 from tetralens.reviews import aspects, restaurants, terms
 from tetralens.reviews.cleaning import with_clean_tokens
+from tetralens.reviews.schema import REVIEW_COLUMNS, WORD_LIST_COLUMNS
 from tetralens.reviews.sentiment import NEGATIVE, POSITIVE, with_sentiment
 from tetralens.reviews.topics import fit_topics
 from tetralens.sources.tables import read_table
@@ -96,7 +97,8 @@ def review_topic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return spread(read_table(spark, data_dir, "reviews")), read_table(spark, data_dir, "word_list")
+    reviews = spread(read_table(spark, data_dir, "reviews", REVIEW_COLUMNS))
+    return reviews, read_table(spark, data_dir, "word_list", WORD_LIST_COLUMNS)
 
 
 def _scored(spark: SparkSession, data_dir: str, full_rules: bool = False) -> DataFrame:

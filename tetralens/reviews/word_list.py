@@ -1,12 +1,4 @@
-"""The word table behind sentiment and cleaning, and how to assemble it from published lists.
-
-It has one row per lower-case word:
-
-- ``valence``: from -4 to 4, or null if the word carries no sentiment;
-- ``boost``: what the word adds to the strength of a word after it, or null;
-- ``is_negator`` and ``is_stopword``: never null;
-- ``lemma``: a noun's base form, or null if the word is its own.
-"""
+"""Assembling the word table behind sentiment and cleaning from published word lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +6,6 @@ from pyspark.sql import functions as F
 from tetralens.operators.frames import literal_frame, union_all
 from tetralens.reviews.sentiment import BOOST
 
-WORD_LIST_SCHEMA = """word string, valence double, boost double,
-    is_negator boolean, is_stopword boolean, lemma string"""
-
 # The English degree adverbs and negations of the sentiment method.
 STRENGTHENERS = """
     absolutely amazingly awfully completely considerably decidedly deeply effing enormously entirely

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(name: str = "tetralens", **settings: str) -> SparkSession:
+def build_session(name: str = "tetralens", **config: str) -> SparkSession:
     """Start or fetch a session; the cluster's own configuration supplies everything not named."""
     defaults = {
         # Recording the Python call site of every column expression triples planning time.
@@ -20,7 +21,23 @@ def build_session(name: str = "tetralens", **settings: str) -> SparkSession:
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.showConsoleProgress": "false",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | settings).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=defaults | config).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -36,15 +36,20 @@ def create_table(like: DataFrame, table: str, partition_by: str | None = None) -
     )
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Create or replace a table, fill it with ``df`` and return a scan of it.
+def append_rows(df: DataFrame, table: str) -> None:
+    """Append rows to a table by position, and create the table if need be.
 
     The table is declared before any file is written, so that an interrupted write leaves no files
     that the catalog doesn't know of and that would block the next attempt.
     """
-    drop_table(df.sparkSession, table)
     create_table(df, table)
     df.write.insertInto(table)
+
+
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Create or replace a table, fill it with ``df`` and return a scan of it."""
+    drop_table(df.sparkSession, table)
+    append_rows(df, table)
     return df.sparkSession.table(table)
 
 

@@ -12,17 +12,24 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralens.functions.parsing import TEXT_PATTERNS, parse_text
 from tetralens.functions.quoting import sql_name, sql_string, sql_strings
 from tetralens.operators.frames import with_columns_once
+from tetralens.sources.filesystem import require_input
 from tetralens.sources.stage import feed_name, in_feeds
 
 # Every repeated group is possessive, so matching takes linear time and constant stack on any text.
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 
+_UNQUOTED_FIELDS = """
+    transform(written, field -> CASE
+        WHEN field IN ('', '""') THEN NULL
+        WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+        ELSE field END)"""
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -59,30 +66,29 @@ def read_records(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     record, ``bad_shape`` if its quoting or number of fields is wrong, and ``bad_value`` if the
     field at ``field_no`` doesn't fit its type. Records and fields count from 1.
     """
-
-    def per_feed(sql: Callable[[Layout], str]) -> str:
-        branches = [f"WHEN {sql_string(feed)} THEN {sql(layouts[feed])}" for feed in layouts]
-        return f"CASE feed {' '.join(branches)} END"
-
+    cut = f"posexplode({_per_feed(layouts, _split_records)}) AS (position, raw)"
     records = (
         files.where(in_feeds(layouts))
         .withColumn("feed", feed_name())
-        .selectExpr("path", "feed", f"posexplode({per_feed(_split_records)}) AS (position, raw)")
-    )
-    records = with_columns_once(records, written=F.expr(per_feed(_split_fields)))
-    records = with_columns_once(
-        records, fields=F.expr(_UNQUOTED_FIELDS), shaped=F.expr(per_feed(_is_well_shaped))
+        .selectExpr("path", "feed", cut)
+        .selectExpr("path", "feed", "position + 1L AS record_no", "raw")
     )
-    types = per_feed(lambda layout: f"array({sql_strings(layout.columns.values())})")
-    records = with_columns_once(records, misfit=F.expr(f"IF(shaped, {_first_misfit(types)}, 0)"))
-    return records.selectExpr(
-        "path",
-        "position + 1L AS record_no",
-        "raw",
-        "fields",
-        "CASE WHEN NOT shaped THEN 'bad_shape' WHEN misfit > 0 THEN 'bad_value' END AS reason",
-        "CAST(nullif(misfit, 0) AS int) AS field_no",
+    return _check_records(records, layouts)
+
+
+def read_line_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Like ``read_records``, for files of any size in which no field holds a line break.
+
+    Spark splits such files among tasks, so a record's number isn't known and ``record_no`` is null.
+    """
+    require_input(spark, path)
+    # The CSV source, unlike the text source, can skip the header of a file that it splits. With a
+    # separator that no line holds and quoting turned off, it passes each line on whole.
+    lines = spark.read.csv(path, "raw string", sep="\n", quote="", header=True)
+    records = lines.selectExpr(
+        "_metadata.file_path AS path", "'lines' AS feed", "bigint(NULL) AS record_no", "raw"
     )
+    return _check_records(records, {"lines": layout})
 
 
 def typed_rows(records: DataFrame, layout: Layout, *keep: str) -> DataFrame:
@@ -100,11 +106,26 @@ def malformed_records(records: DataFrame) -> DataFrame:
     return rejected.select("path", "record_no", "reason", "field_no", "raw")
 
 
-_UNQUOTED_FIELDS = """
-    transform(written, field -> CASE
-        WHEN field IN ('', '""') THEN NULL
-        WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-        ELSE field END)"""
+def _check_records(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    types = _per_feed(layouts, lambda layout: f"array({sql_strings(layout.columns.values())})")
+    records = with_columns_once(records, written=F.expr(_per_feed(layouts, _split_fields)))
+    records = with_columns_once(
+        records, fields=F.expr(_UNQUOTED_FIELDS), shaped=F.expr(_per_feed(layouts, _is_well_shaped))
+    )
+    records = with_columns_once(records, misfit=F.expr(f"IF(shaped, {_first_misfit(types)}, 0)"))
+    return records.selectExpr(
+        "path",
+        "record_no",
+        "raw",
+        "fields",
+        "CASE WHEN NOT shaped THEN 'bad_shape' WHEN misfit > 0 THEN 'bad_value' END AS reason",
+        "CAST(nullif(misfit, 0) AS int) AS field_no",
+    )
+
+
+def _per_feed(layouts: Mapping[str, Layout], sql: Callable[[Layout], str]) -> str:
+    branches = [f"WHEN {sql_string(feed)} THEN {sql(layout)}" for feed, layout in layouts.items()]
+    return f"CASE feed {' '.join(branches)} END"
 
 
 def _split_records(layout: Layout) -> str:

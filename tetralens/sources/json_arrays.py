@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralens.functions.parsing import json_type, parse_json_field
 from tetralens.functions.quoting import sql_name
 from tetralens.operators.frames import with_columns_once
+from tetralens.sources.filesystem import require_input
 from tetralens.sources.stage import in_feeds
 
 # Spark offers these only as session settings. The first lets the last of two equal keys win rather
@@ -18,15 +19,6 @@ _VERBATIM_VARIANTS = {
     "spark.sql.variant.inferShreddingSchema": "false",
 }
 
-# Spark stops reading after the first JSON value, so "[1] junk" would pass. The file is therefore
-# parsed inside an outer array that ends in its checksum, which only a clean parse reaches.
-_SEALED_PARSE = """
-    from_json(
-        concat('[', content, ',[', crc32(content), ']]'),
-        'array<array<variant>>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-_SEAL_IS_INTACT = "size(sealed) = 2 AND to_json(get(sealed, 1)) = concat('[', checksum, ']')"
-
 
 def read_arrays(files: DataFrame, feed: str) -> DataFrame:
     """Parse a feed's files into ``path, content, elements``.
@@ -34,12 +26,17 @@ def read_arrays(files: DataFrame, feed: str) -> DataFrame:
     ``elements`` is null unless the whole file is one valid JSON array. This changes two ``variant``
     settings of the session, so that elements are parsed and stored as they were written.
     """
-    for setting, value in _VERBATIM_VARIANTS.items():
-        files.sparkSession.conf.set(setting, value)
-    parsed = with_columns_once(
-        files.where(in_feeds([feed])), sealed=F.expr(_SEALED_PARSE), checksum=F.crc32("content")
-    )
-    return parsed.selectExpr("path", "content", f"IF({_SEAL_IS_INTACT}, sealed[0], NULL) elements")
+    return _parse(files.where(in_feeds([feed])), "content")
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_arrays``, for files of any size with a JSON value on each line.
+
+    Spark splits such files among tasks, and each line stands for an array of its own.
+    """
+    require_input(spark, path)
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS path", "value AS content")
+    return _parse(lines, "concat('[', content, ']')")
 
 
 def array_elements(arrays: DataFrame) -> DataFrame:
@@ -85,3 +82,17 @@ def key_profile(elements: DataFrame) -> DataFrame:
     return members.groupBy("json_key", F.expr(json_type("value")).alias("json_type")).agg(
         F.count("*").alias("element_count"), F.count_distinct("path").alias("file_count")
     )
+
+
+def _parse(texts: DataFrame, array_text: str) -> DataFrame:
+    for setting, value in _VERBATIM_VARIANTS.items():
+        texts.sparkSession.conf.set(setting, value)
+    # Spark stops reading after the first JSON value, so "[1] junk" would pass. The text is
+    # therefore parsed inside an outer array ending in its checksum, which only a clean parse reaches.
+    sealed = f"""from_json(
+        concat('[', {array_text}, ',[', crc32(content), ']]'),
+        'array<array<variant>>',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+    intact = "size(sealed) = 2 AND to_json(get(sealed, 1)) = concat('[', checksum, ']')"
+    parsed = with_columns_once(texts, sealed=F.expr(sealed), checksum=F.crc32("content"))
+    return parsed.selectExpr("path", "content", f"IF({intact}, sealed[0], NULL) AS elements")

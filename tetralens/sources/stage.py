@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tetralens.operators.frames import literal_frame
 from tetralens.sources.filesystem import qualified, require_input
 
+STAGE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
+
 
 def read_stage(spark: SparkSession, location: str) -> DataFrame:
     """Read a folder of UTF-8 files, or a ``.parquet`` table into which such files were packed.
@@ -19,7 +21,7 @@ def read_stage(spark: SparkSession, location: str) -> DataFrame:
     """
     require_input(spark, location)
     if _is_packed(location):
-        return spark.read.parquet(location).select("path", "modified_at", "content")
+        return spark.read.schema(STAGE_SCHEMA).parquet(location)
     return as_staged_files(_scan_folder(spark, location), location)
 
 
@@ -37,7 +39,7 @@ def list_stage(spark: SparkSession, location: str, feeds: Collection[str]) -> Da
     require_input(spark, location)
     if _is_packed(location):
         size = F.octet_length("content").cast("bigint").alias("size_bytes")
-        files = spark.read.parquet(location).select("path", size)
+        files = read_stage(spark, location).select("path", size)
     else:
         files = _list_folder(spark, location)
     feed = F.when(in_feeds(feeds), feed_name())

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tetralens.functions.quoting import sql_schema
 from tetralens.session import run_concurrently
 from tetralens.sources.filesystem import child_names
 
@@ -14,9 +15,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the table ``name`` of a folder."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(
+    spark: SparkSession, folder: str, name: str, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read the table ``name`` of a folder. Declaring its column types saves a job to find them."""
+    reader = spark.read if columns is None else spark.read.schema(sql_schema(columns))
+    return reader.parquet(table_path(folder, name))
 
 
 class ResultFolder:

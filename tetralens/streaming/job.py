@@ -1,16 +1,16 @@
 """Running streams into stored tables, so that a stopped job resumes where it was."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tetralens.session import settings
 from tetralens.streaming.arrivals import follow_parquet
 from tetralens.streaming.upsert_table import UpsertTable
 
 # Used for the settings that the session leaves open.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,13 +24,25 @@ class StreamJob:
     """The streaming queries of one job, with their tables and checkpoints in one shared folder.
 
     Starting a job again on the same folder resumes it. Without an ``interval``, such as
-    ``"1 minute"``, it works through the input that has arrived and then ends.
+    ``"1 minute"``, it works through the input that has arrived and then ends. The first start
+    fixes ``state_partitions`` for good; it defaults to the session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+    ) -> None:
         self._spark = spark
         self._folder = folder.rstrip("/")
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self._settings = {
+            name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()
+        }
+        if state_partitions is not None:
+            self._settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         self._queries: list[StreamingQuery] = []
         self._readers: dict[str, Callable[[], DataFrame]] = {}
 
@@ -76,18 +88,6 @@ class StreamJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         checkpointed = writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
-        with _state_on_disk(self._spark):
+        # A query copies the session's settings when it starts.
+        with settings(self._spark, self._settings):
             self._queries.append(checkpointed.trigger(**self._trigger).start())
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back afterwards."""
-    unset = [setting for setting in _STATE_SETTINGS if spark.conf.get(setting, None) is None]
-    for setting in unset:
-        spark.conf.set(setting, _STATE_SETTINGS[setting])
-    try:
-        yield
-    finally:
-        for setting in unset:
-            spark.conf.unset(setting)
