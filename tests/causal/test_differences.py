@@ -25,7 +25,12 @@ def test_the_regression_uses_every_week_and_the_simple_estimate_two(spark):
     markets = pair(spark, [1, 2, 5], [1, 1, 2], [None, 3, 2])
     assert_rows(markets.two_by_two(), [(3, 2.0, 5.0, 1.0, 2.0, 2.0)])
     terms = [term[:3] for term in markets.regression().terms()]
-    expected = [("Intercept", 1, 0.125), ("post", 1, 0.375), ("treat", 0.5, 0.25), ("post:treat", 2.5, 0.75)]
+    expected = [
+        ("Intercept", 1, 0.125),
+        ("post", 1, 0.375),
+        ("treat", 0.5, 0.25),
+        ("post:treat", 2.5, 0.75),
+    ]
     assert_rows(terms, [(name, coef, math.sqrt(variance)) for name, coef, variance in expected])
 
 
@@ -41,7 +46,9 @@ def test_the_trend_gap_comes_from_the_weeks_before_the_event(spark):
     assert (gap.term, gap.coef) == ("week:treat", pytest.approx(0.4))
 
 
-@pytest.mark.parametrize(("concert", "message"), [(None, "no concert week"), (1, "0 rows in week 0")])
+@pytest.mark.parametrize(
+    ("concert", "message"), [(None, "no concert week"), (1, "0 rows in week 0")]
+)
 def test_missing_cells_fail_clearly(spark, concert, message):
     with pytest.raises(ValueError, match=message):
         pair(spark, [1, 2, 3], [1, 2, 2], [concert] * 3).two_by_two()
@@ -80,6 +87,8 @@ def test_fixed_effects_of_the_whole_panel_match_a_regression_on_dummies(spark, d
         SELECT cbsa_code, week_num, if(week_num = event_week, 1, 0), y
         FROM ({definition("causal/market_weeks")}) WHERE y IS NOT NULL""")
     markets, weeks, d, y = np.array(rows.fetchall()).T
-    design = np.column_stack([d, *[labels[:, None] == np.unique(labels) for labels in (markets, weeks)]])
+    design = np.column_stack(
+        [d, *[labels[:, None] == np.unique(labels) for labels in (markets, weeks)]]
+    )
     found = queries.did_fixed_effects(spark, data_dir).drop("std_error")
     assert_rows(found, [(np.linalg.lstsq(design, y)[0][0], len(y), len(set(markets)), d.sum())])

@@ -12,11 +12,14 @@ from tetralens.operators.frames import literal_frame
 
 
 def points(spark, x, y):
-    return pooled_points(literal_frame(spark, zip(x, y, strict=True), "x double, y double"), "x", "y")
+    return pooled_points(
+        literal_frame(spark, zip(x, y, strict=True), "x double, y double"), "x", "y"
+    )
 
 
 def curve(x):
-    return 0.02 * x**2 * np.sign(x) + 0.5 * (x >= 0) + np.random.default_rng(1).normal(0, 0.1, len(x))
+    noise = np.random.default_rng(1).normal(0, 0.1, len(x))
+    return 0.02 * x**2 * np.sign(x) + 0.5 * (x >= 0) + noise
 
 
 def neighbour_variances(x, y):
@@ -32,7 +35,8 @@ def neighbour_variances(x, y):
 def fit_weights(x, side, bandwidth, order):
     """Row k times y is the coefficient of x**k in the weighted fit on one side."""
     root_kernel = np.sqrt(np.maximum(0, 1 - abs(x) / bandwidth)) * side
-    return np.linalg.pinv(np.vander(x, order + 1, increasing=True) * root_kernel[:, None]) * root_kernel
+    powers = np.vander(x, order + 1, increasing=True)
+    return np.linalg.pinv(powers * root_kernel[:, None]) * root_kernel
 
 
 def dense_inference(x, y, h, b):
@@ -95,7 +99,9 @@ def test_inference_needs_four_points_on_each_side(spark):
 
 def test_bandwidths_match_a_dense_solution_at_any_scale_of_the_outcome(spark):
     x = np.random.default_rng(3).uniform(-10, 20, 800)
-    chosen, doubled = (choose_bandwidths(with_noise(points(spark, x, k * curve(x)))) for k in (1, 2))
+    chosen, doubled = (
+        choose_bandwidths(with_noise(points(spark, x, k * curve(x)))) for k in (1, 2)
+    )
     assert (chosen.h, chosen.b) == pytest.approx(dense_bandwidths(x, curve(x)), rel=1e-4)
     assert doubled == chosen
 
@@ -108,7 +114,8 @@ def test_bandwidths_stay_usable_beside_a_far_outlier(spark, outcome):
 
 
 def test_too_few_points_give_no_bandwidths(spark):
-    assert choose_bandwidths(with_noise(points(spark, GRID[115:], GRID[115:]))) == (5, 120, None, None)
+    five_below = with_noise(points(spark, GRID[115:], GRID[115:]))
+    assert choose_bandwidths(five_below) == (5, 120, None, None)
 
 
 def test_a_side_needs_two_distinct_points_for_a_line(spark):
@@ -125,17 +132,20 @@ def test_unusable_rides_are_left_out_and_the_band_follows_the_bins(spark):
     means = tips.margin_means(literal_frame(spark, rides, "fare double, tip double"))
     binned = tips.binned_points(means)
     assert means.count() == 8
-    assert_rows(binned.drop("margin"), [(6.0, -9, 0.0), (14.5, -1, 0.0), (15.0, 0, 0.2), (24.9, 9, 0.0)])
+    assert_rows(
+        binned.drop("margin"), [(6.0, -9, 0.0), (14.5, -1, 0.0), (15.0, 0, 0.2), (24.9, 9, 0.0)]
+    )
     one_point = tips.side_trends(binned.where("fare = 15"))
     assert_rows(one_point, [("below", 0, None, None), ("above", 1, None, None)])
 
 
 def test_quartile_estimates_are_close_in_rank(spark, data_root):
     folder = str(data_root / "sf0.1")
-    sorted_shares = open_duckdb(folder).sql(
-        f"SELECT floor(margin), list(y ORDER BY y) FROM ({definition('causal/usable_rides')}) GROUP BY 1"
-    )
-    shares, found = dict(sorted_shares.fetchall()), queries.approx_tip_quantiles(spark, folder).collect()
+    sorted_shares = open_duckdb(folder).sql(f"""
+        SELECT floor(margin), list(y ORDER BY y)
+        FROM ({definition("causal/usable_rides")}) GROUP BY 1""")
+    shares = dict(sorted_shares.fetchall())
+    found = queries.approx_tip_quantiles(spark, folder).collect()
     assert sorted(row.margin_r for row in found) == list(range(-9, 10))
     for margin, count, *quartiles in found:
         assert count == len(shares[margin])

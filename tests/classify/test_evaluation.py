@@ -15,7 +15,17 @@ def scored(spark, rows):
 
 
 def test_a_small_curve_by_hand(spark):
-    rows = [(1, 0.9), (1, 0.8), (1, 0.7), (0, 0.4), (1, 0.4), (0, 0.1), (5, 0.5), (1, None), (0, math.nan)]
+    rows = [
+        (1, 0.9),
+        (1, 0.8),
+        (1, 0.7),
+        (0, 0.4),
+        (1, 0.4),
+        (0, 0.1),
+        (5, 0.5),
+        (1, None),
+        (0, math.nan),
+    ]
     expected = [
         (0, 0, None, 0.0, 0.0),
         (1, 0, 0.9, 0.25, 0.0),
@@ -24,7 +34,9 @@ def test_a_small_curve_by_hand(spark):
         (4, 2, 0.1, 1.0, 1.0),
     ]
     assert_rows(evaluation.roc_curve(scored(spark, rows), "label", "probability"), expected)
-    whole = evaluation.roc_curve(scored(spark, rows), "label", "probability", drop_intermediate=False)
+    whole = evaluation.roc_curve(
+        scored(spark, rows), "label", "probability", drop_intermediate=False
+    )
     assert_rows(whole, [*expected, (2, 0, 0.8, 0.5, 0.0)])
 
 
@@ -55,8 +67,16 @@ def test_a_score_on_the_threshold_is_class_zero(spark):
 
 
 def test_samples_are_validated_feature_first(spark):
-    rows = [(1, 1.0, 2, 1), (2, math.nan, 2, None), (3, 1.0, None, 0), (4, 0.0, 2, None), (5, 1.0, 2, 7)]
-    samples = Samples.of(literal_frame(spark, rows, "sample_id int, `a.b` double, c int, quality int"))
+    rows = [
+        (1, 1.0, 2, 1),
+        (2, math.nan, 2, None),
+        (3, 1.0, None, 0),
+        (4, 0.0, 2, None),
+        (5, 1.0, 2, 7),
+    ]
+    samples = Samples.of(
+        literal_frame(spark, rows, "sample_id int, `a.b` double, c int, quality int")
+    )
     expected = [
         (1, "usable", [1.0, 2.0], 1),
         (2, "bad_feature", None, None),

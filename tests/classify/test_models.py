@@ -26,7 +26,9 @@ def holdout(wine):
 
 
 @pytest.mark.parametrize("model", LEARNERS)
-def test_held_out_scores_beat_the_best_feature_and_the_larger_class(wine, holdout, best_feature, model):
+def test_held_out_scores_beat_the_best_feature_and_the_larger_class(
+    wine, holdout, best_feature, model
+):
     scores = holdout.test_scores()[model]
     positives, negatives, auc = roc_auc(scores, "quality", "probability").first()
     assert positives + negatives == math.ceil(wine.usable().rows.count() / 4)
@@ -63,7 +65,9 @@ def test_cross_validation_scores_every_sample_once(wine, best_feature):
 
 @pytest.mark.parametrize("model", SMALL_LEARNERS)
 def test_one_class_and_awkward_column_names(spark, model):
-    rows = spark.range(20).selectExpr("id", "id / 2 AS `fixed.acidity`", "id AS `free so2`", "0 AS y")
+    rows = spark.range(20).selectExpr(
+        "id", "id / 2 AS `fixed.acidity`", "id AS `free so2`", "0 AS y"
+    )
     fitted = Classifier.fit(SMALL_LEARNERS[model], Samples.of(rows, "id", "y"))
     assert fitted.features == ("fixed.acidity", "free so2")
     assert fitted.score(rows).where("predicted = 0").count() == 20

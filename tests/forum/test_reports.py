@@ -33,7 +33,12 @@ def test_nulls_count_only_in_the_denominator(spark):
 def test_top_reputation_merges_equal_pairs_and_orders_by_code_point(spark):
     rows = [("ann", 9), ("ann", 9), ("Zed", 9), (None, 9), ("bob", None), ("ann", 1)]
     users = forum_table(spark, "users", "display_name reputation", rows)
-    assert metrics.top_reputation(users, 4).collect() == [("Zed", 9), ("ann", 9), (None, 9), ("ann", 1)]
+    assert metrics.top_reputation(users, 4).collect() == [
+        ("Zed", 9),
+        ("ann", 9),
+        (None, 9),
+        ("ann", 1),
+    ]
 
 
 def test_every_badge_gets_a_class(spark):
@@ -43,7 +48,15 @@ def test_every_badge_gets_a_class(spark):
 
 
 def test_repeats_on_either_side_multiply_the_edit_count(spark):
-    titles = [(1, "a"), (1, "a"), (1, "b"), (2, "no ids"), (3, "no history"), (4, None), (None, "x")]
+    titles = [
+        (1, "a"),
+        (1, "a"),
+        (1, "b"),
+        (2, "no ids"),
+        (3, "no history"),
+        (4, None),
+        (None, "x"),
+    ]
     entries = [(1, 10), (1, 10), (1, 11), (2, None), (4, 12), (None, 13)]
     found = metrics.most_edited_posts(
         forum_table(spark, "posts", "post_id title", titles),
@@ -82,7 +95,9 @@ def test_answers_older_than_their_question_do_not_count(spark):
         *[(3, 2, 1, minutes(-1)), (4, 2, 1, minutes(2.5)), (5, 2, 1, minutes(9)), (6, 2, 2, NOON)],
     ]
     posts = forum_table(spark, "posts", "post_id post_type_id parent_id creation_date", rows)
-    assert_rows(threads.answer_delay_by_year(posts), [(2020, 1, 1, 2.5, 2.5), (2021, 1, 0, None, None)])
+    assert_rows(
+        threads.answer_delay_by_year(posts), [(2020, 1, 1, 2.5, 2.5), (2021, 1, 0, None, None)]
+    )
 
 
 def test_the_latest_revision_wins_even_if_it_is_null(spark):
@@ -103,8 +118,16 @@ def test_a_question_has_one_feature_row(spark):
 
 
 def test_the_latest_duplicate_mark_counts(spark):
-    rows = [(1, 2, 3, None), (1, 9, 3, NOON), (1, 8, 3, NOON), (1, 1, 3, minutes(1)), (8, 5, 1, NOON)]
-    marks = forum_table(spark, "post_links", "post_id related_post_id link_type_id creation_date", rows)
+    rows = [
+        (1, 2, 3, None),
+        (1, 9, 3, NOON),
+        (1, 8, 3, NOON),
+        (1, 1, 3, minutes(1)),
+        (8, 5, 1, NOON),
+    ]
+    marks = forum_table(
+        spark, "post_links", "post_id related_post_id link_type_id creation_date", rows
+    )
     assert_rows(links.duplicate_chain_roots(marks), [(1, 8, 8, 1)])
 
 
@@ -113,7 +136,8 @@ def test_active_user_estimates_are_close(spark, data_root):
     exact = open_duckdb(folder).sql("""
         SELECT period, count(*), count(DISTINCT user_id)
         FROM post_history,
-        unnest([strftime(creation_date, '%Y-%m'), strftime(creation_date, '%Y'), 'all']) AS p (period)
+        unnest([strftime(creation_date, '%Y-%m'), strftime(creation_date, '%Y'), 'all'])
+            AS periods (period)
         WHERE user_id IS NOT NULL AND creation_date IS NOT NULL
         GROUP BY period ORDER BY period""")
     expected = [(*row, pytest.approx(users, rel=0.03, abs=1)) for *row, users in exact.fetchall()]

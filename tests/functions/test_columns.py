@@ -57,7 +57,12 @@ def test_seconds_ignore_daylight_saving_time(spark):
 
 
 def test_tokenize_follows_unicode(spark):
-    texts = ["Mid-range, CAFÉ!\N{NO-BREAK SPACE}a_b ½", "cafe\N{COMBINING ACUTE ACCENT} 😀 𠮷", " ", None]
+    texts = [
+        "Mid-range, CAFÉ!\N{NO-BREAK SPACE}a_b ½",
+        "cafe\N{COMBINING ACUTE ACCENT} 😀 𠮷",
+        " ",
+        None,
+    ]
     expected = [["midrange", "café", "a_b", "½"], ["cafe", "𠮷"], [], []]
     assert evaluate(spark, tokenize("x"), "string", texts) == expected
 

@@ -9,7 +9,8 @@ from tetralens.functions import distributions
 
 
 @pytest.mark.parametrize(
-    ("df", "tabulated"), [(1, 12.706205), (2, 4.302653), (10, 2.228139), (100, 1.983972), (1e7, 1.959964)]
+    ("df", "tabulated"),
+    [(1, 12.706205), (2, 4.302653), (10, 2.228139), (100, 1.983972), (1e7, 1.959964)],
 )
 def test_t_critical_values(df, tabulated):
     assert distributions.t_critical(0.95, df) == pytest.approx(tabulated, abs=1e-6)
@@ -21,13 +22,16 @@ def test_t_tails_match_their_closed_forms(t):
     assert distributions.t_two_sided(t, 2) == pytest.approx(1 - abs(t) / math.sqrt(2 + t * t))
 
 
-@pytest.mark.parametrize(("value", "df1", "df2"), [(3.708265, 3, 10), (2.695534, 3, 100), (19.0, 2, 2)])
+@pytest.mark.parametrize(
+    ("value", "df1", "df2"), [(3.708265, 3, 10), (2.695534, 3, 100), (19.0, 2, 2)]
+)
 def test_f_tails_at_tabulated_five_percent_points(value, df1, df2):
     assert distributions.f_upper_tail(value, df1, df2) == pytest.approx(0.05, abs=1e-7)
 
 
 def test_normal_tail_and_critical_value_agree():
-    assert distributions.normal_two_sided(distributions.normal_critical(0.95)) == pytest.approx(0.05)
+    critical = distributions.normal_critical(0.95)
+    assert distributions.normal_two_sided(critical) == pytest.approx(0.05)
 
 
 def test_omnibus_statistic_is_chi_squared_for_normal_samples():

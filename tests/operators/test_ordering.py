@@ -52,7 +52,9 @@ def test_neighbours_cross_block_edges(frame, groups, monkeypatch, block_rows):
     offsets = {"back": -3, "ahead": 1}
     found = ordering.with_neighbours(frame, "position", F.col("amount"), offsets, by=["team"])
     at = {(team, place): value for team in groups for place, value in enumerate(groups[team], 1)}
-    expected = [(team, place, at.get((team, place - 3)), at.get((team, place + 1))) for team, place in at]
+    expected = [
+        (team, place, at.get((team, place - 3)), at.get((team, place + 1))) for team, place in at
+    ]
     assert_rows(found.drop("amount"), expected)
 
 

@@ -112,12 +112,16 @@ def test_fixed_effects_match_a_regression_on_dummies(
     x = np.column_stack([d, dummies])
     r, u = residuals(dummies, d), residuals(x, y)
     error = math.hypot(*[(r * u)[units == unit].sum() for unit in set(units)]) / (r @ r)
-    found = panel.two_way_fixed_effects(literal_frame(spark, unbalanced_panel, PANEL_SCHEMA), "y", "d")
+    found = panel.two_way_fixed_effects(
+        literal_frame(spark, unbalanced_panel, PANEL_SCHEMA), "y", "d"
+    )
     assert_rows(found, [(np.linalg.lstsq(x, y)[0][0], error, len(y), len(set(units)), d.sum())])
 
 
 def test_a_treatment_that_hits_all_units_at_once_is_not_identified(spark):
-    rows = [(unit, period, int(period == 2), unit * period) for unit in range(5) for period in range(4)]
+    rows = [
+        (unit, period, int(period == 2), unit * period) for unit in range(5) for period in range(4)
+    ]
     frame = literal_frame(spark, rows[1:], PANEL_SCHEMA)
     assert_rows(panel.two_way_fixed_effects(frame, "y", "d"), [(None, None, 19, 5, 5)])
     assert_rows(panel.two_way_fixed_effects(frame.limit(0), "y", "d"), [(None, None, 0, 0, 0)])
@@ -127,4 +131,6 @@ def test_anchors_beyond_one_pass(spark):
     rows = [(unit, period, 0, unit * period) for unit in (1, 3) for period in range(50)]
     frame = literal_frame(spark, rows, PANEL_SCHEMA)
     found = panel.against_anchors(frame, "y", range(60), "avg(y - {anchor})")
-    assert_rows(found, [(at, anchor, 2 * (at - anchor)) for at in range(50) for anchor in range(50)])
+    assert_rows(
+        found, [(at, anchor, 2 * (at - anchor)) for at in range(50) for anchor in range(50)]
+    )

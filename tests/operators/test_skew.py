@@ -15,7 +15,9 @@ GAP = timedelta(minutes=30)
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    return spark.range(9_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    )
 
 
 @pytest.mark.usefixtures("large_scale")

@@ -33,7 +33,9 @@ def test_the_split_looks_random(spark):
         assert all(abs(share - 0.25) < 0.09 for _, share in shares)
 
 
-@pytest.mark.parametrize(("n", "sizes"), [(2, [1, 1, 0]), (9, [3, 3, 3]), (5_000, [1667, 1667, 1666])])
+@pytest.mark.parametrize(
+    ("n", "sizes"), [(2, [1, 1, 0]), (9, [3, 3, 3]), (5_000, [1667, 1667, 1666])]
+)
 def test_larger_folds_come_first(spark, n, sizes):
     counts = Counter(row.fold for row in with_folds(spark.range(n), "id", 3).collect())
     assert [counts[fold] for fold in (1, 2, 3)] == sizes

@@ -38,10 +38,17 @@ def output(tmp_path):
 def test_review_mining_agrees_with_the_single_reports(spark, data_dir, exported, output):
     word_list = read_table(spark, data_dir, "word_list")
     summary = run_review_mining(spark, exported("reviews"), output, word_list)
-    for report in (reviews.sentiment_by_restaurant, reviews.sentiment_crosstab, reviews.aspect_summary):
+    for report in (
+        reviews.sentiment_by_restaurant,
+        reviews.sentiment_crosstab,
+        reviews.aspect_summary,
+    ):
         expected = report(spark, data_dir).drop("score_rank")
         assert_rows(summary.select(expected.columns), expected.collect())
-    tables = {"complaints": reviews.negative_review_list, "aspect_mentions": reviews.aspect_mentions_long}
+    tables = {
+        "complaints": reviews.negative_review_list,
+        "aspect_mentions": reviews.aspect_mentions_long,
+    }
     for name, report in tables.items():
         assert_rows(read_table(spark, output, name), report(spark, data_dir).collect())
 
@@ -75,7 +82,9 @@ def test_the_tip_study_agrees_with_the_single_reports(spark, data_dir, exported,
     assert found[:4] == causal.rd_optimal_bandwidth(spark, data_dir).first()
     points = single_points(causal.rd_margin_means(spark, data_dir), "margin", "tip_pct")
     plain, robust = infer_jump(points, found.h, found.b)
-    assert_rows([found[4:]], [(points.where(F.abs("x") < found.h).count(), *plain[1:3], *robust[4:])])
+    assert_rows(
+        [found[4:]], [(points.where(F.abs("x") < found.h).count(), *plain[1:3], *robust[4:])]
+    )
     for name in ("margin_means", "binned_points", "side_trends", "fare_histogram"):
         expected = getattr(causal, f"rd_{name}")(spark, data_dir)
         assert_rows(read_table(spark, output, name), expected.collect())
@@ -88,7 +97,9 @@ def test_the_tip_study_only_counts_points_if_there_are_too_few(spark, tmp_path,
 
 def test_the_classifier_study_accounts_for_every_sample(spark, data_dir, exported, output):
     wine = read_table(spark, data_dir, "wine")
-    summary = run_classifier_study(spark, exported("wine"), output, learners=SMALL_LEARNERS).collect()
+    summary = run_classifier_study(
+        spark, exported("wine"), output, learners=SMALL_LEARNERS
+    ).collect()
     unusable = read_table(spark, output, "unusable_samples").count()
     expected = hold_out(Samples.of(wine), SMALL_LEARNERS)
     assert {row.model for row in summary} == set(SMALL_LEARNERS)
@@ -115,7 +126,9 @@ def test_a_stored_model_scores_the_unlabelled_samples(spark, data_dir, output):
 
 def test_profiles_count_records_and_show_the_first_rows(spark, data_dir, exported, caplog):
     with caplog.at_level("INFO", "tetralens"):
-        found = profile_inputs(spark, {name: exported(name) for name in ("reviews", "tips")}).collect()
+        found = profile_inputs(
+            spark, {name: exported(name) for name in ("reviews", "tips")}
+        ).collect()
     assert [row.inferred_kind for row in found] == "integer text text integer float float".split()
     for source, column, _, row_count, missing, _ in found:
         values = [str(row[column]) for row in read_table(spark, data_dir, source).collect()]

@@ -69,7 +69,9 @@ def test_the_comments_view_shows_rows_landed_later(spark, database, tmp_path):
     warehouse.load_feeds(spark, write_files(tmp_path, STAGE), database, ["comments"])
     late = spark.sql("""SELECT 'late', 1, parse_json('{"comment_id": 3}')""")
     late.write.insertInto(f"{database}.comments_json")
-    assert_rows(spark.table(f"{database}.structured_comments").select("comment_id"), [(1,), (1,), (3,)])
+    assert_rows(
+        spark.table(f"{database}.structured_comments").select("comment_id"), [(1,), (1,), (3,)]
+    )
 
 
 def test_large_line_files_are_split_among_tasks(spark, database, tmp_path):
@@ -127,8 +129,17 @@ def test_a_clone_is_independent_and_an_added_column_starts_null(spark, database,
 def test_an_upsert_keeps_the_latest_row_and_can_be_repeated(spark, database, tmp_path):
     table, seen = f"{database}.users", datetime(2022, 1, 1)
     loaded = [(1, "newer", seen), (2, "tied", seen), (None, "no id", seen)]
-    catalog.replace_table(forum_table(spark, "users", "user_id display_name last_access_date", loaded), table)
-    records = ["1,never seen,,,,", f"2,staged,,,,{seen}", "3,a,,,,", "3,b,,,,", ",no id,,,,", "x,,,,,"]
+    catalog.replace_table(
+        forum_table(spark, "users", "user_id display_name last_access_date", loaded), table
+    )
+    records = [
+        "1,never seen,,,,",
+        f"2,staged,,,,{seen}",
+        "3,a,,,,",
+        "3,b,,,,",
+        ",no id,,,,",
+        "x,,,,,",
+    ]
     stage = write_files(tmp_path, {"users/1.csv": "h\n" + "".join(f"{r},,,,\n" for r in records)})
 
     merged = users.upsert_users(spark, stage, table)

@@ -91,9 +91,22 @@ def test_random_texts_match_a_word_by_word_reading(spark, word_list):
     entries, rng = {row.word: row[1:4] for row in word_list.collect()}, random.Random(5)
     words = [*entries, "but", "isn't", "a", "15", "été", "😀", "😀😀"]
     words += [word.upper() for word in words] + [word.title() for word in words]
-    gaps = [" ", " ", " ", "\n", "\N{NO-BREAK SPACE}", "\N{EM SPACE}", "! ", "? ", ' "', "... ", "-"]
+    gaps = [
+        " ",
+        " ",
+        " ",
+        "\n",
+        "\N{NO-BREAK SPACE}",
+        "\N{EM SPACE}",
+        "! ",
+        "? ",
+        ' "',
+        "... ",
+        "-",
+    ]
     texts = [
-        "".join(rng.choice(words) + rng.choice(gaps) for _ in range(size % 14)) for size in range(3_000)
+        "".join(rng.choice(words) + rng.choice(gaps) for _ in range(size % 14))
+        for size in range(3_000)
     ]
     expected = [(text, squeeze(sum_word_by_word(text, entries))) for text in texts]
     assert_rows(score(spark, word_list, texts), expected)
@@ -123,6 +136,8 @@ def test_restaurant_reports(spark, word_list):
     scored, bad = with_sentiment(reviews, "review", word_list), squeeze(-2.5)
     ranking = [("B", 1, 0.0, 1), ("A", 2, bad, 2), ("a", 1, bad, 2)]
     assert restaurants.sentiment_ranking(scored).collect() == ranking
-    assert_rows(restaurants.sentiment_crosstab(scored), [("A", 2, 0, 0), ("a", 1, 0, 0), ("B", 0, 1, 0)])
+    assert_rows(
+        restaurants.sentiment_crosstab(scored), [("A", 2, 0, 0), ("a", 1, 0, 0), ("B", 0, 1, 0)]
+    )
     assert_rows(restaurants.numbered_complaints(scored, "A"), [(1, 2, "bad"), (2, 9, "bad")])
     assert restaurants.numbered_complaints(scored, "B").isEmpty()

@@ -20,7 +20,9 @@ def documents(spark, texts):
 
 def test_stop_words_go_before_lemmas_and_lemmas_apply_once(spark, word_list):
     texts = [("Don't skip the fresh bowls, café!",), ("has MONIES",), ("the",), (None,)]
-    cleaned = cleaning.with_clean_tokens(literal_frame(spark, texts, "text string"), "text", word_list)
+    cleaned = cleaning.with_clean_tokens(
+        literal_frame(spark, texts, "text string"), "text", word_list
+    )
     expected = [(6, ["dont", "skip", "bowl", "café"]), (2, ["money"]), (1, []), (0, [])]
     assert_rows(cleaned.select("token_count", "clean_tokens"), expected)
 
@@ -67,12 +69,16 @@ def themed_corpus(spark):
     return terms.build_corpus(documents(spark, [*texts, "", "unique"]))
 
 
-@pytest.mark.parametrize(("max_cells", "passes"), [(1_000, 10), (1, 30)], ids=["shared", "distributed"])
+@pytest.mark.parametrize(
+    ("max_cells", "passes"), [(1_000, 10), (1, 30)], ids=["shared", "distributed"]
+)
 def test_planted_themes_are_found(themed_corpus, monkeypatch, max_cells, passes):
     monkeypatch.setattr(topics, "MAX_SHARED_CELLS", max_cells)
     fitted = topics.fit_topics(themed_corpus, passes=passes)
     words = sorted(fitted.top_words().collect())
-    by_topic = {topic: sorted(row.term for row in words if row.topic == topic) for topic in (1, 2, 3)}
+    by_topic = {
+        topic: sorted(row.term for row in words if row.topic == topic) for topic in (1, 2, 3)
+    }
     assert sorted(by_topic.values()) == THEMES
     assert words == sorted(words, key=lambda row: (row.topic, -row.weight))
     mix = fitted.document_mix().collect()
@@ -92,7 +98,7 @@ def test_a_word_list_is_assembled_from_text_files(spark, tmp_path):
     files = {
         "lexicon": "good\t1.9\t0.9\t[2, 1]\r\n:D\t2.3\t0.9\t[3]\r\n",
         "stopwords": "not\nthe\n",
-        "nouns": "  1 a remark\n" + "".join(f"{n} n 1\n" for n in "ax axe berry goose man men".split()),
+        "nouns": "  1 a remark\nax n 1\naxe n 1\nberry n 3\ngoose n 2\nman n 9\nmen n 1\n",
         "irregular": "geese goose\nmen man\noxen ox\n",
     }
     folder = write_files(tmp_path, files)

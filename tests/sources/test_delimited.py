@@ -17,7 +17,7 @@ def read(spark, content, layout):
 
 
 def scan_records(content, separator):
-    """Read a file character by character; yields the fields of each record, or None if misquoted."""
+    """Read character by character; yields each record's fields, or None if it is misquoted."""
     text = content.partition("\n")[2]
     fields, value, state, intact, at = [], "", "start", True, 0
     while at <= len(text):

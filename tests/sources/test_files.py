@@ -37,7 +37,17 @@ def test_a_missing_input_fails_clearly(spark, tmp_path, read):
 
 
 def test_csv_text_survives_a_trip_through_files(spark, tmp_path):
-    texts = ['a "b", c', "one\ntwo\r\nthree\rfour", " padded ", "back\\", '\\"', "#x", "NA", "😀", None]
+    texts = [
+        'a "b", c',
+        "one\ntwo\r\nthree\rfour",
+        " padded ",
+        "back\\",
+        '\\"',
+        "#x",
+        "NA",
+        "😀",
+        None,
+    ]
     rows = [(str(number), text) for number, text in enumerate(texts)]
     csv_files.write_csv(literal_frame(spark, rows, "n string, text string"), str(tmp_path / "out"))
     assert_rows(csv_files.read_text_columns(spark, str(tmp_path / "out")), rows)
@@ -60,7 +70,9 @@ def test_types_are_inferred_around_missing_values(spark, tmp_path):
 def test_columns_are_picked_by_name(spark, tmp_path):
     path = write_files(tmp_path, {"input.csv": "x,extra,week\n1.5,a,23.0\nNA,b,2.5\n"})
     text = csv_files.read_text_columns(spark, path)
-    assert_rows(csv_files.select_typed(text, {"week": "bigint", "x": "double"}), [(23, 1.5), (None, None)])
+    assert_rows(
+        csv_files.select_typed(text, {"week": "bigint", "x": "double"}), [(23, 1.5), (None, None)]
+    )
     with pytest.raises(ValueError, match="fare"):
         csv_files.select_typed(text, {"fare": "double"})
 

@@ -65,7 +65,9 @@ def test_a_repeated_entry_counts_once_but_moves_the_last_update(spark, deliver):
     posts = forum_table(spark, "posts", "post_id title", [(1, "a"), (1, "b"), (2, None), (3, "c")])
     early, late = datetime(2020, 1, 1), datetime(2021, 1, 1)
     deliver(forum.track_post_updates, history((1, 7, early), (2, 8, early)), posts)
-    job = deliver(forum.track_post_updates, history((1, 7, late), (1, 9, early), (3, None, None)), posts)
+    job = deliver(
+        forum.track_post_updates, history((1, 7, late), (1, 9, early), (3, None, None)), posts
+    )
     assert_rows(job.table("post_updates"), [(1, "b", 2, late), (3, "c", 0, None)])
 
 

@@ -1,10 +1,11 @@
 """Every report that has a SQL statement returns what that statement does."""
 
+import re
 from importlib.resources import files
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from tetralens.definitions import definition
 from tetralens.reports import PACKAGES, reports_of
 
@@ -14,8 +15,26 @@ DEFINED_REPORTS = {
     for name, report in reports_of(package).items()
     if files(f"tetralens.{package}").joinpath("sql", f"{name}.sql").is_file()
 }
+SKEW_SENSITIVE = [
+    "forum/answer_delay_by_year",
+    "forum/duplicate_chain_roots",
+    "forum/edit_sessions",
+    "reviews/positive_term_matrix",
+    "causal/did_event_study",
+]
+
+# Python workers, joins of every row with every row, and windows over a whole table.
+UNSCALABLE_STEPS = r"EvalPython|Cartesian|NestedLoop|Window .*\n(.*Sort .*\n)?.*SinglePartition"
 
 
 @pytest.mark.parametrize("name", DEFINED_REPORTS)
 def test_report_matches_its_statement(spark, data_dir, name):
+    result = DEFINED_REPORTS[name](spark, data_dir)
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+    assert_matches_sql(result, definition(name), data_dir)
+
+
+@pytest.mark.usefixtures("large_scale")
+@pytest.mark.parametrize("name", SKEW_SENSITIVE)
+def test_splitting_hot_keys_changes_no_result(spark, data_dir, name):
     assert_matches_sql(DEFINED_REPORTS[name](spark, data_dir), definition(name), data_dir)

@@ -11,9 +11,9 @@ from tetralens.causal.market_pair import (
     with_log_spend,
 )
 from tetralens.functions.numeric import indicator, standard_error
-from tetralens.operators.skew import lookup_join
 from tetralens.operators.panel import against_anchors, two_way_fixed_effects
 from tetralens.operators.ranking import with_standing
+from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
 
 
@@ -94,7 +94,9 @@ def placebo_estimates(
     a permutation p-value.
     """
     event = F.lit(pair_markets(spend, treated, control).event_week).cast("bigint")
-    post, pre = (F.when(F.col("week_num") == week, F.col("log_spend")) for week in (event, event - 1))
+    post, pre = (
+        F.when(F.col("week_num") == week, F.col("log_spend")) for week in (event, event - 1)
+    )
     change = F.max(post) - F.max(pre)
     weeks, market = with_log_spend(spend), F.col("cbsa_code")
     control_change = weeks.where(market == control).agg(change).scalar()

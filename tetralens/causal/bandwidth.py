@@ -80,7 +80,9 @@ def _balance(
     Regularising counts the uncertainty of the bias as bias. Without it, two sides that happen to
     bend alike would ask for an endless bandwidth.
     """
-    variance = sum(side.bandwidth ** (2 * power + 1) * side.variance(order, power) for side in pilot)
+    variance = sum(
+        side.bandwidth ** (2 * power + 1) * side.variance(order, power) for side in pilot
+    )
     biases, uncertainty = [], 0.0
     for side, wide in zip(pilot, wider, strict=True):
         leakage = side.leakage(order, power)

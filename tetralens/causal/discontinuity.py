@@ -1,6 +1,6 @@
 """Sharp regression discontinuity: the jump in an outcome where a running variable meets a cutoff.
 
-The cutoff itself belongs to the upper side. Inputs are points, as ``local_polynomial`` defines them.
+The cutoff itself belongs to the upper side. Inputs are the points of ``local_polynomial``.
 """
 
 import math
@@ -87,11 +87,9 @@ def infer_jump(points: DataFrame, h: float, b: float) -> tuple[Inference, Infere
     if min(side.points for side in (*lines, *parabolas)) < MIN_POINTS_FOR_INFERENCE:
         return Inference("conventional"), Inference("robust")
     below, above = map(_limits, lines, parabolas)
+    weights = {name: f"IF(above, {above[name].weight}, {below[name].weight})" for name in above}
     variances = noisy.selectExpr(
-        *[
-            f"sum(noise * pow(IF(above, {above[method].weight}, {below[method].weight}), 2)) {method}"
-            for method in above
-        ]
+        *[f"sum(noise * pow({weight}, 2)) AS {method}" for method, weight in weights.items()]
     ).first()
     conventional, robust = (
         _normal_inference(method, above[method].value - below[method].value, variances[method])
@@ -126,7 +124,9 @@ def _limits(line: Moments, parabola: Moments) -> dict[str, _Limit]:
 
 def _weight_sql(side: Moments, polynomial: np.ndarray) -> str:
     u = f"x / {sql_double(side.bandwidth)}"
-    terms = " + ".join(f"{sql_double(factor)} * pow({u}, {k})" for k, factor in enumerate(polynomial))
+    terms = " + ".join(
+        f"{sql_double(factor)} * pow({u}, {k})" for k, factor in enumerate(polynomial)
+    )
     return f"greatest(1 - abs({u}), 0) * ({terms})"
 
 

@@ -35,8 +35,8 @@ def single_points(observations: DataFrame, x: str, y: str) -> DataFrame:
 def with_noise(points: DataFrame) -> DataFrame:
     """Add ``above`` (x >= 0), ``place`` (from 1 on each side) and ``noise``, and store the result.
 
-    ``noise`` sums, over a point's observations, the variance estimate J / (J + 1) * (y - m)^2. Here m
-    is the mean of the J nearest other observations on that side: three, and any that tie with the
+    ``noise`` sums, over a point's observations, the variance estimate J / (J + 1) * (y - m)^2. Here
+    m is the mean of the J nearest other observations on that side: three, and any that tie with the
     third (Abadie and Imbens 2006).
     """
     sided = points.withColumn("above", F.col("x") >= 0)
@@ -88,7 +88,9 @@ def side_moments(
     def power_sums(term: str, highest: int) -> str:
         return f"array({', '.join(f'sum({term} * pow(u, {k}))' for k in range(highest + 1))})"
 
-    widths = ", ".join(f"IF(above, {sql_double(up)}, {sql_double(down)})" for down, up in bandwidths)
+    widths = ", ".join(
+        f"IF(above, {sql_double(up)}, {sql_double(down)})" for down, up in bandwidths
+    )
     rows = (
         noisy.selectExpr("*", f"posexplode(array({widths})) AS (fit, bandwidth)")
         .where("abs(x) < bandwidth")

@@ -55,7 +55,9 @@ class MarketPair:
             for arm, market in (("treated", self.treated), ("control", self.control))
             for moment, week in (("pre", self.event_week - 1), ("post", self.event_week))
         }
-        filters = [f"cbsa_code = {market} AND week_num = {week}" for market, week in places.values()]
+        filters = [
+            f"cbsa_code = {market} AND week_num = {week}" for market, week in places.values()
+        ]
         found = self.weeks.selectExpr(
             *[f"struct(count_if({cell}), max(log_spend) FILTER (WHERE {cell}))" for cell in filters]
         ).first()

@@ -22,7 +22,8 @@ SELECT
     e AS event_week,
     if(count(near_event) = 4, sum(contrast * near_event), NULL) AS simple_estimate,
     if(count(mean) = 4 AND sum(n) > 4, sum(contrast * mean), NULL) AS regression_estimate,
-    if(count(mean) = 4 AND sum(n) > 4, sqrt(sum(sse) / (sum(n) - 4) * sum(1 / n)), NULL) AS std_error,
+    if(count(mean) = 4 AND sum(n) > 4, sqrt(sum(sse) / (sum(n) - 4) * sum(1 / n)), NULL)
+        AS std_error,
     sum(n)::BIGINT AS n_obs
 FROM cells
 GROUP BY market, e

@@ -1,4 +1,4 @@
-"""Tipping around a fare cutoff: the points that the estimators use, and the tables behind charts."""
+"""Tipping around a fare cutoff: the estimators' input, and the tables behind the charts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def margin_means(rides: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 
 
 def near_cutoff(shares: DataFrame, bin_size: float = 1, limit: float = 10) -> DataFrame:
-    """Add ``margin_r``, the margin floored to its bin, and keep the bins with |margin_r| < limit."""
+    """Add ``margin_r``, the margin floored to its bin, and keep bins with |margin_r| < limit."""
     binned = shares.withColumn("margin_r", floor_bin("margin", bin_size))
     return binned.where((F.col("margin_r") > -limit) & (F.col("margin_r") < limit))
 
@@ -79,6 +79,6 @@ def side_trends(binned: DataFrame) -> DataFrame:
 def fare_histogram(
     rides: DataFrame, cutoff: float = CUTOFF, low: float = -15, high: float = 30, bins: int = 61
 ) -> DataFrame:
-    """Rides by margin, whatever their tip. Bunching beside the cutoff points to manipulated fares."""
+    """Rides by margin, whatever their tip. Bunching beside the cutoff suggests manipulation."""
     margins = rides.select((F.col("fare") - cutoff).alias("margin"))
     return histogram(margins, "margin", low, high, bins).withColumnRenamed("count", "ride_count")

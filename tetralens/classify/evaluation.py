@@ -18,7 +18,8 @@ from tetralens.operators.frames import literal_frame, union_all
 from tetralens.operators.ordering import with_neighbours, with_row_numbers, with_running_sums
 from tetralens.session import run_concurrently
 
-_COMPARISON_SCHEMA = "model string, point_no bigint, fpr double, tpr double, auc double, legend string"
+_COMPARISON_SCHEMA = """model string, point_no bigint, fpr double, tpr double,
+    auc double, legend string"""
 
 
 def classify(score: Column | str, threshold: float = 0.5) -> Column:
@@ -29,7 +30,8 @@ def classify(score: Column | str, threshold: float = 0.5) -> Column:
 def confusion_matrix(df: DataFrame, label: str, predicted: Column | str) -> DataFrame:
     """``actual, predicted, sample_count`` for all four cells, empty ones too."""
     cell = [F.col(label).alias("actual"), as_column(predicted).alias("predicted")]
-    counts = df.where(F.col(label).isin(0, 1)).groupBy(*cell).agg(F.count("*").alias("sample_count"))
+    labelled = df.where(F.col(label).isin(0, 1))
+    counts = labelled.groupBy(*cell).agg(F.count("*").alias("sample_count"))
     cells = literal_frame(df.sparkSession, product((0, 1), (0, 1)), "actual int, predicted int")
     return cells.join(counts, ["actual", "predicted"], "left").fillna(0)
 
@@ -70,7 +72,9 @@ def roc_comparison(scored: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
-def _thresholds(df: DataFrame, label: str, score: Column | str, by: Sequence[str] = ()) -> DataFrame:
+def _thresholds(
+    df: DataFrame, label: str, score: Column | str, by: Sequence[str] = ()
+) -> DataFrame:
     actual, value = F.col(label), as_column(score).cast("double")
     tally = (
         df.where(actual.isin(0, 1) & value.isNotNull() & ~F.isnan(value))
@@ -85,7 +89,9 @@ def _curve(thresholds: DataFrame, drop_intermediate: bool = True) -> DataFrame:
     if drop_intermediate:
         step = F.struct("pos", "neg")
         ahead = with_neighbours(thresholds, "running_steps", step, {"next_step": 1})
-        thresholds = ahead.where((F.col("running_steps") == 1) | ~step.eqNullSafe(F.col("next_step")))
+        thresholds = ahead.where(
+            (F.col("running_steps") == 1) | ~step.eqNullSafe(F.col("next_step"))
+        )
     points = thresholds.selectExpr(
         "running_pos AS tp",
         "running_neg AS fp",
@@ -105,10 +111,11 @@ def _curve(thresholds: DataFrame, drop_intermediate: bool = True) -> DataFrame:
 
 def _area(thresholds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The share of positive-negative pairs in the right order, a tie counting as half."""
+    ordered_pairs = F.expr("sum(neg * (running_pos - pos / 2))")
     return thresholds.groupBy(*by).agg(
         F.expr("zeroifnull(sum(pos)) AS positives"),
         F.expr("zeroifnull(sum(neg)) AS negatives"),
-        F.expr("try_divide(sum(neg * (running_pos - pos / 2)), double(sum(pos)) * sum(neg)) AS auc"),
+        F.try_divide(ordered_pairs, F.expr("double(sum(pos)) * sum(neg)")).alias("auc"),
     )
 
 

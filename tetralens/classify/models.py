@@ -75,7 +75,9 @@ class Classifier:
     @property
     def features(self) -> tuple[str, ...]:
         """The columns that the model reads, in its order."""
-        return tuple(name[1:-1].replace("``", "`") for name in self.pipeline.stages[0].getInputCols())
+        return tuple(
+            name[1:-1].replace("``", "`") for name in self.pipeline.stages[0].getInputCols()
+        )
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` of class 1 and the ``predicted`` class to rows of finite features."""

@@ -64,7 +64,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual against predicted quality when alcohol / 21 is the score, so 10.5% is the threshold."""
+    """Actual against predicted quality for the score alcohol / 21, which turns at 10.5%."""
     wine = read_table(spark, data_dir, "wine").where(is_finite("alcohol"))
     return evaluation.confusion_matrix(wine, "quality", evaluation.classify(F.col("alcohol") / 21))
 

@@ -9,7 +9,8 @@ points AS (
     SELECT sum(pos) OVER falling::BIGINT AS tp, sum(neg) OVER falling::BIGINT AS fp, threshold
     FROM steps
     WINDOW falling AS (ORDER BY threshold DESC)
-    QUALIFY row_number() OVER falling = 1 OR [pos, neg] IS DISTINCT FROM lead([pos, neg]) OVER falling
+    QUALIFY row_number() OVER falling = 1
+        OR [pos, neg] IS DISTINCT FROM lead([pos, neg]) OVER falling
     UNION ALL
     SELECT 0, 0, NULL
 )

@@ -11,6 +11,7 @@ SELECT
     feature,
     count(*) FILTER (quality = 1) AS positives,
     count(*) FILTER (quality = 0) AS negatives,
-    (sum(mid_rank * quality) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+    (sum(mid_rank * quality) - positives * (positives + 1) / 2)
+        / nullif(positives * negatives, 0) AS auc
 FROM ranked
 GROUP BY feature

@@ -25,7 +25,9 @@ class Holdout:
     def scores(self, model: str) -> DataFrame:
         """Every sample's key, label and subset, with the model's probability and prediction."""
         scored = self.models[model].score(self.samples.rows)
-        return scored.select(self.samples.key, self.samples.label, "subset", "probability", "predicted")
+        return scored.select(
+            self.samples.key, self.samples.label, "subset", "probability", "predicted"
+        )
 
     def test_scores(self) -> dict[str, DataFrame]:
         """Each model's scores of the held-out samples."""
@@ -39,7 +41,9 @@ def hold_out(
     seed: int = 42,
 ) -> Holdout:
     """Split the usable samples, and fit each learner to the training part."""
-    split = samples.with_rows(train_test_split(samples.usable().rows, samples.key, test_share, seed))
+    split = samples.with_rows(
+        train_test_split(samples.usable().rows, samples.key, test_share, seed)
+    )
     return Holdout(split, fit_all(learners, split.where("subset = 'train'")))
 
 

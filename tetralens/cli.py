@@ -45,7 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tetralens")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *positional: str, **optional: type) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, *positional: str, **optional: type
+    ) -> argparse.ArgumentParser:
         description = inspect.getdoc(run).replace("``", "")
         added = commands.add_parser(
             name,
@@ -91,11 +93,17 @@ def _profile(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _word_list(
-    spark: SparkSession, lexicon: str, stopwords: str, nouns: str, irregular_plurals: str, output: str
+    spark: SparkSession,
+    lexicon: str,
+    stopwords: str,
+    nouns: str,
+    irregular_plurals: str,
+    output: str,
 ) -> DataFrame:
     """Assemble the word table for review mining from four text files."""
     lemmas = word_list.noun_lemmas(
-        word_list.read_words(spark, nouns), word_list.read_irregular_plurals(spark, irregular_plurals)
+        word_list.read_words(spark, nouns),
+        word_list.read_irregular_plurals(spark, irregular_plurals),
     )
     words = word_list.build_word_list(
         word_list.read_lexicon(spark, lexicon), word_list.read_words(spark, stopwords), lemmas
@@ -104,11 +112,13 @@ def _word_list(
 
 
 def _mine_reviews(spark: SparkSession, words: str, **options: str) -> DataFrame:
-    """Mine a review file for sentiment, complaints, topics and aspects, with a Parquet word table."""
+    """Mine a review file for sentiment, complaints, topics and aspects; ``words`` is Parquet."""
     return run_review_mining(spark, word_list=spark.read.parquet(words), **options)
 
 
-def _follow_comments(spark: SparkSession, stage: str, folder: str, interval: str | None = None) -> None:
+def _follow_comments(
+    spark: SparkSession, stage: str, folder: str, interval: str | None = None
+) -> None:
     """Ingest the comment files that have arrived, or with an interval keep doing so."""
     job = StreamJob(spark, folder, interval)
     ingest_comments(job, follow_stage(spark, stage))

@@ -33,7 +33,10 @@ def user_activity_profile(
         owned.select("user_id", "creation_date")
         .union(history.select("user_id", "creation_date"))
         .groupBy("user_id")
-        .agg(F.min("creation_date").alias("first_action"), F.max("creation_date").alias("last_action"))
+        .agg(
+            F.min("creation_date").alias("first_action"),
+            F.max("creation_date").alias("last_action"),
+        )
     )
     profile = users.select("user_id").dropna().distinct()
     for facts in (

@@ -124,8 +124,11 @@ def flags(votes: DataFrame, vote_types: Collection[int] = FLAG_VOTES) -> DataFra
 
 
 def _created_per_year(table: DataFrame, id_column: str, name: str) -> DataFrame:
-    counts = table.groupBy(F.year("creation_date").alias("year")).agg(F.count(id_column).alias(name))
-    return counts.orderBy(F.asc_nulls_last("year"))
+    return (
+        table.groupBy(F.year("creation_date").alias("year"))
+        .agg(F.count(id_column).alias(name))
+        .orderBy(F.asc_nulls_last("year"))
+    )
 
 
 def _share_of(rows: DataFrame, condition: Column, name: str) -> DataFrame:

@@ -8,7 +8,9 @@ WITH members AS (
     HAVING count(creation_date) > 0 AND count(last_access_date) > 0
 ),
 steps AS (
-    SELECT cohort_year, unnest(range(max(tenure) + 1)) AS years_since FROM members GROUP BY cohort_year
+    SELECT cohort_year, unnest(range(max(tenure) + 1)) AS years_since
+    FROM members
+    GROUP BY cohort_year
 )
 SELECT
     cohort_year::INTEGER AS cohort_year,

@@ -1,4 +1,5 @@
--- Every record of the delimited feeds. In a layout, i is an integer, s text, d a date, t a timestamp.
+-- Every record of the delimited feeds.
+-- In a layout, i is an integer, s text, d a date, t a timestamp.
 WITH layouts (feed, sep, types) AS (
     VALUES
         ('badges', ',', 'iisti'),
@@ -37,8 +38,10 @@ checked AS (
         well_quoted AND len(f) = len(types) AS well_shaped,
         list_position(list_transform(f, lambda x, i: x IS NULL OR CASE types[i]
             WHEN 'i' THEN regexp_full_match(x, '-?\d+') AND try_cast(x AS BIGINT) IS NOT NULL
-            WHEN 'd' THEN regexp_full_match(x, '\d{4}-\d\d-\d\d') AND try_cast(x AS DATE) IS NOT NULL
-            WHEN 't' THEN regexp_full_match(x, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
+            WHEN 'd' THEN regexp_full_match(x, '\d{4}-\d\d-\d\d')
+                AND try_cast(x AS DATE) IS NOT NULL
+            WHEN 't' THEN
+                regexp_full_match(x, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?')
                 AND try_cast(x AS TIMESTAMP) IS NOT NULL
             ELSE true
         END), false) AS misfit

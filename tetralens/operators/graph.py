@@ -47,8 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node, component, component_size``, where a component is named by its least node.
 
     In each phase every node merges into the node of lowest hash within two steps, and finished
-    components drop out. Hashing keeps ids that rise along a chain from slowing this down. See Łącki,
-    Mirrokni and Włodarczyk (2018), "Connected components at scale via local contractions".
+    components drop out. Hashing keeps ids that rise along a chain from slowing this down. See
+    Łącki, Mirrokni and Włodarczyk (2018), "Connected components at scale via local contractions".
     """
     remaining = materialize(_simple(edges))
     merges = []

@@ -45,7 +45,10 @@ def with_running_sums(
     carried = runs.select(
         *_RUN,
         *[_in_earlier_slices(name).alias(f"_earlier_{name}") for name in columns],
-        *[F.sum(name).over(Window.partitionBy("_group")).alias(f"total_{name}") for name in columns],
+        *[
+            F.sum(name).over(Window.partitionBy("_group")).alias(f"total_{name}")
+            for name in columns
+        ],
     )
     so_far = Window.partitionBy(*_RUN).orderBy("_seat").rowsBetween(Window.unboundedPreceding, 0)
     within = rows.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in columns})

@@ -24,7 +24,9 @@ _CONVERGED = 1e-22
 _FULLY_EXPLAINED = 1e-12
 
 
-def against_anchors(panel: DataFrame, value: str, anchors: Iterable[int], summary: str) -> DataFrame:
+def against_anchors(
+    panel: DataFrame, value: str, anchors: Iterable[int], summary: str
+) -> DataFrame:
     """Summarise each period against each anchor period, over the units that have both.
 
     ``summary`` is a SQL aggregate over the period's rows, in which ``{anchor}`` stands for the same
@@ -36,7 +38,10 @@ def against_anchors(panel: DataFrame, value: str, anchors: Iterable[int], summar
     for chunk in batched(anchors, _ANCHORS_PER_PASS):
         columns = {anchor: f"_anchor_{index}" for index, anchor in enumerate(chunk)}
         wide = panel.groupBy("unit").agg(
-            *[F.expr(f"max(IF(period = {at}, {value}, NULL)) {name}") for at, name in columns.items()]
+            *[
+                F.expr(f"max(IF(period = {at}, {value}, NULL)) {name}")
+                for at, name in columns.items()
+            ]
         )
         results = ", ".join(f"{at}L, {summary.format(anchor=name)}" for at, name in columns.items())
         parts.append(
@@ -51,9 +56,10 @@ def against_anchors(panel: DataFrame, value: str, anchors: Iterable[int], summar
 def two_way_fixed_effects(panel: DataFrame, outcome: str, treatment: str) -> DataFrame:
     """Regress an outcome on a treatment, one constant per unit and one per period.
 
-    Returns one row: ``estimate, std_error, n_obs, unit_count, treated_rows``. The error is clustered
-    by unit, without a small-sample correction. Estimate and error are null if the constants explain
-    the treatment fully. The panel may be unbalanced, or fall into parts that share no period.
+    Returns one row: ``estimate, std_error, n_obs, unit_count, treated_rows``. The error is
+    clustered by unit, without a small-sample correction. Estimate and error are null if the
+    constants explain the treatment fully. The panel may be unbalanced, or fall into parts that
+    share no period.
 
     Unit constants are removed by subtracting unit means, which leaves only the period constants to
     solve for (Frisch-Waugh-Lovell).
@@ -117,9 +123,10 @@ def _period_effects(within: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _solve_directly(within: DataFrame, periods: list[Row], columns: Sequence[str]) -> DataFrame:
     index = {row.period: place for place, row in enumerate(periods)}
     system = np.diag([float(row.rows) for row in periods])
-    for period, anchor, shared in against_anchors(within, "share", index, "sum({anchor})").collect():
+    overlaps = against_anchors(within, "share", index, "sum({anchor})")
+    for period, anchor, shared in overlaps.collect():
         system[index[period], index[anchor]] -= shared
-    totals = np.array([[row[name] for name in columns] for row in periods]).reshape(-1, len(columns))
+    totals = np.array([[row[name] for row in periods] for name in columns]).T
     # Scaled by the period sizes, the eigenvalues lie in [0, 1], and each connected part has a zero.
     scale = np.array([row.rows**-0.5 for row in periods])[:, None]
     eigenvalues, vectors = np.linalg.eigh(scale * system * scale.T)
@@ -160,7 +167,8 @@ def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
     """Apply the normal equations to ``direction``: demean it within units and sum it by period."""
     laid_out = lookup_join(cells, state.select("period", "direction"), ["period"])
     unit_means = laid_out.groupBy("unit").agg(F.avg("direction").alias("mean"))
-    removed = lookup_join(cells, unit_means, ["unit"]).groupBy("period").agg(F.sum("mean").alias("means"))
+    with_means = lookup_join(cells, unit_means, ["unit"])
+    removed = with_means.groupBy("period").agg(F.sum("mean").alias("means"))
     image = F.expr("rows * direction - means")
     return state.join(removed, "period").withColumn("image", image).drop("means")
 

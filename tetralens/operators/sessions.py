@@ -15,8 +15,9 @@ def sessions(
 ) -> DataFrame:
     """One row per session; an event more than ``gap`` after the actor's last one opens a new one.
 
-    Returns the actor, ``session_start``, ``session_end`` and, under each name in ``distinct_counts``,
-    the number of distinct values in that id column. Events without an actor or a time are left out.
+    Returns the actor, ``session_start``, ``session_end`` and, under each name in
+    ``distinct_counts``, the number of distinct values in that id column. Events without an actor or
+    a time are left out.
 
     Ordinary actors take a single shuffle. The events of a very busy one, such as a system account,
     never meet in one task, even if they all form one session.

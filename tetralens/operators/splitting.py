@@ -21,7 +21,9 @@ from tetralens.functions.quoting import sql_name
 _BITS_PER_PASS = 10
 
 
-def train_test_split(df: DataFrame, key: str, test_share: float = 0.25, seed: int = 42) -> DataFrame:
+def train_test_split(
+    df: DataFrame, key: str, test_share: float = 0.25, seed: int = 42
+) -> DataFrame:
     """Add ``subset``: ``test`` for exactly ceil(n * test_share) rows and ``train`` for the rest."""
     if not 0 < test_share < 1:
         raise ValueError("test_share must lie between 0 and 1")

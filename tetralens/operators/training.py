@@ -14,8 +14,8 @@ _FULL_PARTITION_ROWS = 500_000
 def training_layout(rows: DataFrame, key: str) -> DataFrame:
     """Checkpoint rows in a layout that depends only on their unique keys.
 
-    MLlib seeds its sampling per partition. With a fixed layout, a seed gives the same model whatever
-    the files, the cluster or the tasks that had to be repeated.
+    MLlib seeds its sampling per partition. With a fixed layout, a seed gives the same model
+    whatever the files, the cluster or the tasks that had to be repeated.
     """
     row_count = rows.count()
     if not row_count:

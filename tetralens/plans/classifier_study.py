@@ -43,7 +43,9 @@ def run_classifier_study(
     results.write("unusable_samples", checked.where(F.col("status") != USABLE))
 
     holdout = hold_out(samples, learners)
-    labelled = [rows.withColumn("model", F.lit(name)) for name, rows in holdout.test_scores().items()]
+    labelled = [
+        rows.withColumn("model", F.lit(name)) for name, rows in holdout.test_scores().items()
+    ]
     scores = results.write("test_scores", union_all(labelled))
     by_model = {name: scores.where(F.col("model") == name) for name in learners}
     curves = results.write("roc_curves", roc_comparison(by_model, label))
@@ -77,7 +79,9 @@ def score_unlabelled(
     Classifier.fit(learner, samples.usable()).save(model_path)
     unlabelled = samples.rows.where(F.col(samples.label).isNull())
     scored = Classifier.load(model_path).score_where_possible(unlabelled)
-    return results.write("scores", scored.select(samples.key, "scorable", "probability", "predicted"))
+    return results.write(
+        "scores", scored.select(samples.key, "scorable", "probability", "predicted")
+    )
 
 
 def read_samples(spark: SparkSession, path: str, key: str, label: str) -> Samples:

@@ -21,8 +21,8 @@ def run_hotel_study(
 
     The simple estimate uses the event week and the week before it, and the regression every week,
     so the two generally differ. Writes ``coefficients``, ``fit_summary``, ``residual_diagnostics``,
-    ``trends`` and the returned ``estimates``. Fails before writing anything unless there is an event
-    week, and both markets have exactly one row for it and for the week before.
+    ``trends`` and the returned ``estimates``. Fails before writing anything unless there is an
+    event week, and both markets have exactly one row for it and for the week before.
     """
     spend = select_typed(read_text_columns(spark, spend_csv, multi_line=False), SPEND_COLUMNS)
     results = ResultFolder(spark, output)

@@ -16,7 +16,9 @@ _PROFILE_SCHEMA = """source_name string, column_name string, column_no int, row_
     missing_count bigint, inferred_kind string"""
 
 
-def profile_inputs(spark: SparkSession, paths: Mapping[str, str], preview_rows: int = 5) -> DataFrame:
+def profile_inputs(
+    spark: SparkSession, paths: Mapping[str, str], preview_rows: int = 5
+) -> DataFrame:
     """Report the rows, missing values and inferred kind of every column of each named source.
 
     The first rows of each source are shown in the log.

@@ -32,10 +32,7 @@ def run_review_mining(
     results = ResultFolder(spark, output)
     reviews = spread(select_typed(with_row_key(text, "review_id"), REVIEW_COLUMNS))
     cleaned = with_clean_tokens(with_sentiment(reviews, "review", word_list), "review", word_list)
-    mined = results.write(
-        "scored_reviews",
-        aspects.with_aspect_counts(cleaned).withColumn("clean_review", F.array_join("clean_tokens", " ")),
-    )
+    mined = results.write("scored_reviews", aspects.with_aspect_counts(cleaned))
 
     def summarise() -> DataFrame:
         totals = restaurants.by_restaurant(mined).agg(

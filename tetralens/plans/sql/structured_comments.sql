@@ -1,7 +1,8 @@
 WITH members AS (
     SELECT
         regexp_extract((v -> 'comment_id')::VARCHAR, '^"?(-?\d+)"?$', 1) AS comment_id,
-        regexp_extract(v ->> 'creation_date', '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?$') AS created,
+        regexp_extract(v ->> 'creation_date', '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?$')
+            AS created,
         regexp_extract((v -> 'post_id')::VARCHAR, '^"?(-?\d+)"?$', 1) AS post_id,
         regexp_extract((v -> 'score')::VARCHAR, '^"?(-?\d+)"?$', 1) AS score,
         CASE WHEN json_type(v, '$.text') = 'VARCHAR' THEN v ->> 'text' END AS text,

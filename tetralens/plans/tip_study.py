@@ -1,4 +1,4 @@
-"""Whether tipping jumps at a fare cutoff, from the ride file to an estimate and its chart tables."""
+"""Whether tipping jumps at a fare cutoff, from the ride file to an estimate and chart tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ def run_tip_study(
     """Estimate the jump in tip share at bandwidths chosen from the data, and return it as one row.
 
     Writes ``margin_means``, ``binned_points``, ``side_trends``, the ``fare_histogram`` that checks
-    for manipulated fares, and the returned ``estimate``. With too few distinct fares on a side, only
-    the numbers of points are reported.
+    for manipulated fares, and the returned ``estimate``. With too few distinct fares on a side,
+    only the numbers of points are reported.
     """
     text = read_text_columns(spark, rides_csv, multi_line=False)
     results = ResultFolder(spark, output)
@@ -39,15 +39,19 @@ def run_tip_study(
         "fare_histogram": tips.fare_histogram(rides, cutoff),
     }
     points = single_points(means, "margin", "tip_pct")
-    steps = [lambda: results.write("estimate", _estimate(points)), lambda: results.write_all(charts)]
+    steps = [
+        lambda: results.write("estimate", _estimate(points)),
+        lambda: results.write_all(charts),
+    ]
     return run_concurrently(spark, steps)[0]
 
 
 def _estimate(points: DataFrame) -> DataFrame:
     chosen = choose_bandwidths(with_noise(points))
-    found = (None,) * 6
+    row = (*chosen, *[None] * 6)
     if chosen.h is not None:
         plain, robust = infer_jump(points, chosen.h, chosen.b)
-        used = points.where(F.abs("x") < chosen.h).count()
-        found = (used, plain.estimate, plain.std_error, robust.p_value, robust.ci_low, robust.ci_high)
-    return literal_frame(points.sparkSession, [(*chosen, *found)], _ESTIMATE_SCHEMA)
+        n_effective = points.where(F.abs("x") < chosen.h).count()
+        robust_test = (robust.p_value, robust.ci_low, robust.ci_high)
+        row = (*chosen, n_effective, plain.estimate, plain.std_error, *robust_test)
+    return literal_frame(points.sparkSession, [row], _ESTIMATE_SCHEMA)

@@ -36,7 +36,7 @@ _ONE_ROW_METRICS = (
 
 
 def run_warehouse(spark: SparkSession, stage: str, database: str) -> DataFrame:
-    """Load every feed, give the users their tenure, publish the metrics, and return one-row totals."""
+    """Load every feed, add the users' tenure, publish the metrics, and return a row of totals."""
     load_feeds(spark, stage, database)
     migrate_tenure(spark, f"{database}.users")
     published = publish_metrics(spark, database)

@@ -19,7 +19,7 @@ def with_clean_tokens(
     word_list: DataFrame,
     extra_stopwords: Collection[str] = DOMAIN_STOPWORDS,
 ) -> DataFrame:
-    """Add ``token_count``, the number of words in the text, and ``clean_tokens``.
+    """Add the text's ``token_count``, its ``clean_tokens``, and those joined as ``clean_review``.
 
     Stop words go first, and the rest then take their base form, in order and with repeats. So
     "bowls" survives as "bowl" although "bowl" is a stop word.
@@ -28,7 +28,8 @@ def with_clean_tokens(
     counted = tokens.withColumn("token_count", F.size("clean_tokens"))
     stopwords = _stopwords(word_list, extra_stopwords)
     kept = word_list.where(~F.col("is_stopword") & ~F.col("word").isin(*extra_stopwords))
-    return _rewrite(counted, "clean_tokens", stopwords.union(_lemmas(kept)))
+    cleaned = _rewrite(counted, "clean_tokens", stopwords.union(_lemmas(kept)))
+    return cleaned.withColumn("clean_review", F.array_join("clean_tokens", " "))
 
 
 def remove_stopwords(

@@ -41,8 +41,7 @@ def negative_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review in lower case, without punctuation or stop words, and with nouns in base form."""
-    clean_review = F.array_join("clean_tokens", " ").alias("clean_review")
-    return _cleaned(spark, data_dir).select("review_id", "token_count", clean_review)
+    return _cleaned(spark, data_dir).select("review_id", "token_count", "clean_review")
 
 
 def review_aspect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,8 @@ def aspect_mentions_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each restaurant beats or trails the market, aspect by aspect."""
-    return aspects.aspect_sentiment(aspects.with_aspect_counts(_scored_and_cleaned(spark, data_dir)))
+    counted = aspects.with_aspect_counts(_scored_and_cleaned(spark, data_dir))
+    return aspects.aspect_sentiment(counted)
 
 
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,9 @@ def with_sentiment(
     then boost, soften or negate it. Words after the first "but" outweigh those before, and
     exclamation and question marks amplify the sum.
 
-    ``full_rules`` adds the rules for phrases: idioms have a valence of their own, "kind of" softens,
-    "never so" intensifies, "least" negates unless it is "at least", and a shouted booster boosts
-    more. A text with none of these scores the same either way.
+    ``full_rules`` adds the rules for phrases: idioms have a valence of their own, "kind of"
+    softens, "never so" intensifies, "least" negates unless it is "at least", and a shouted booster
+    boosts more. A text with none of these scores the same either way.
     """
     words = with_columns_once(df, _written=written_words(text))
     words = with_columns_once(
@@ -117,12 +117,13 @@ def _valence_sum(text: str, full_rules: bool) -> str:
             * {_negation_factor(full_rules)})"""
     contrast = f"""CASE WHEN _but < 0 OR i = _but THEN 1D
                         WHEN i < _but THEN {BEFORE_BUT}D ELSE {AFTER_BUT}D END"""
+    gain = _marks_gain(text)
     # Valences that cancel out must give exactly 0, or punctuation would amplify the residue.
     return f"""aggregate(
         filter(sequence(0, size(_entries)), i -> get(_entries, i).valence IS NOT NULL),
         0D,
         (total, i) -> total + {modified} * {contrast},
-        total -> IF(abs(total) < 5e-10, 0D, round(total, 9) + signum(total) * {_marks_gain(text)}))"""
+        total -> IF(abs(total) < 5e-10, 0D, round(total, 9) + signum(total) * {gain}))"""
 
 
 def _marks_gain(text: str) -> str:
@@ -165,8 +166,8 @@ def _entries_with_phrases() -> str:
     for text, acting_place, acting_entry in phrases:
         words = text.split()
         for place, word in enumerate(words):
-            nearby = f"slice(_words, i - {place} + 1, {len(words)})"
-            found = f"_words[i] = '{word}' AND i >= {place} AND {nearby} = array({sql_strings(words)})"
+            whole = f"slice(_words, i - {place} + 1, {len(words)}) = array({sql_strings(words)})"
+            found = f"_words[i] = '{word}' AND i >= {place} AND {whole}"
             cases.append(f"WHEN {found} THEN {acting_entry if place == acting_place else entry()}")
     louder = entry(boost=f"entry.boost + {SHOUT_GAIN}D", negator="entry.is_negator")
     shouted_booster = f"WHEN entry.boost IS NOT NULL AND {_is_emphasised('i')} THEN {louder}"
@@ -174,7 +175,7 @@ def _entries_with_phrases() -> str:
     def rewritten(*rules: str) -> str:
         return f"transform(_entries, (entry, i) -> CASE {' '.join(rules)} ELSE entry END)"
 
-    # Few texts hold a phrase, and looking for the longest word of each is far cheaper than matching.
+    # Few texts hold a phrase, and looking for each one's longest word rules the rest out cheaply.
     clues = sql_strings(max(text.split(), key=len) for text, _, _ in phrases)
     return f"""IF(
         exists(_words, word -> word IN ({clues})),

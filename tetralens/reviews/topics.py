@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tetralens.operators.frames import literal_frame
-from tetralens.operators.skew import lookup_join
 from tetralens.operators.ranking import top_k_per_group
+from tetralens.operators.skew import lookup_join
 from tetralens.operators.training import training_layout
 from tetralens.reviews.terms import Corpus
 from tetralens.sources.scratch import materialize
@@ -81,12 +81,15 @@ def fit_topics(corpus: Corpus, topic_count: int = 3, seed: int = 42, passes: int
 
 
 def _count_vectors(term_counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """Build sparse vectors in their stored form, so the vocabulary is never gathered in one place."""
+    """Build sparse vectors in their stored form, without gathering the vocabulary."""
     cell = F.expr("struct(CAST(term_index AS int) AS index, CAST(term_count AS double) AS value)")
     stored = (
         lookup_join(term_counts, vocabulary, ["term"])
         .groupBy("review_id")
-        .agg(F.sum("term_count").alias("term_total"), F.sort_array(F.collect_list(cell)).alias("cells"))
+        .agg(
+            F.sum("term_count").alias("term_total"),
+            F.sort_array(F.collect_list(cell)).alias("cells"),
+        )
         .selectExpr(
             "review_id",
             "term_total",

@@ -44,7 +44,9 @@ def build_word_list(lexicon: DataFrame, stopwords: DataFrame, lemmas: DataFrame)
     ]
     parts = [
         lexicon,
-        literal_frame(lexicon.sparkSession, modifiers, "word string, boost double, negates boolean"),
+        literal_frame(
+            lexicon.sparkSession, modifiers, "word string, boost double, negates boolean"
+        ),
         stopwords.withColumn("stops", F.lit(True)),
         lemmas,
     ]
@@ -95,7 +97,9 @@ def read_words(spark: SparkSession, path: str) -> DataFrame:
 def read_irregular_plurals(spark: SparkSession, path: str) -> DataFrame:
     """Read lines of a plural and its base forms, separated by spaces."""
     fields = _split_lines(spark, path, " ")
-    return fields.selectExpr("fields[0] AS word", "explode(slice(fields, 2, size(fields))) AS lemma")
+    return fields.selectExpr(
+        "fields[0] AS word", "explode(slice(fields, 2, size(fields))) AS lemma"
+    )
 
 
 def _split_lines(spark: SparkSession, path: str, separator: str) -> DataFrame:

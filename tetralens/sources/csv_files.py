@@ -42,9 +42,13 @@ def read_text_columns(spark: SparkSession, path: str, multi_line: bool = True) -
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Write CSV files with a header to a new folder, quoting text where needed and never trimming."""
+    """Write CSV files with a header to a new folder; text is quoted as needed, never trimmed."""
     df.write.csv(
-        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        folder,
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
 
 

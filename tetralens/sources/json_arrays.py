@@ -87,8 +87,8 @@ def key_profile(elements: DataFrame) -> DataFrame:
 def _parse(texts: DataFrame, array_text: str) -> DataFrame:
     for setting, value in _VERBATIM_VARIANTS.items():
         texts.sparkSession.conf.set(setting, value)
-    # Spark stops reading after the first JSON value, so "[1] junk" would pass. The text is
-    # therefore parsed inside an outer array ending in its checksum, which only a clean parse reaches.
+    # Spark stops reading after the first JSON value, and "[1] junk" would pass. So the text is
+    # parsed inside an outer array that ends in its checksum, which only a clean parse reaches.
     sealed = f"""from_json(
         concat('[', {array_text}, ',[', crc32(content), ']]'),
         'array<array<variant>>',

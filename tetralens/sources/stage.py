@@ -68,7 +68,7 @@ def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's scans skip empty files, so the names come from its listing and only sizes from one."""
+    """A scan skips empty files, so it gives only the sizes; the names come from its listing."""
     scan = _scan_folder(spark, folder)
     listed = literal_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
     names = listed.select(_relative_path(spark, "uri", folder).alias("path"))

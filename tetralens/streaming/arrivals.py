@@ -20,14 +20,21 @@ def follow_stage(
 
 
 def follow_parquet(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
     return _follow(spark, folder, "parquet", schema, files_per_batch)
 
 
 def _follow(
-    spark: SparkSession, folder: str, file_format: str, schema: StructType | str, files_per_batch: int
+    spark: SparkSession,
+    folder: str,
+    file_format: str,
+    schema: StructType | str,
+    files_per_batch: int,
 ) -> DataFrame:
     require_input(spark, folder)
     return (

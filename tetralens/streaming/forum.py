@@ -16,8 +16,8 @@ from tetralens.streaming.job import StreamJob
 def ingest_comments(job: StreamJob, files: DataFrame) -> None:
     """Type arriving comment files into the table ``comments``, each distinct comment once.
 
-    Broken files and comments without an id go to ``comment_rejects``. The state holds each comment's id and
-    fingerprint, not its text.
+    Broken files and comments without an id go to ``comment_rejects``. The state holds each
+    comment's id and fingerprint, not its text.
     """
     arrays = json_arrays.read_arrays(files, COMMENTS_FEED)
     elements = json_arrays.array_elements(arrays)
@@ -28,7 +28,8 @@ def ingest_comments(job: StreamJob, files: DataFrame) -> None:
         .withColumns(fingerprint)
         .dropDuplicates(["comment_id", *fingerprint])
     )
-    without_id = elements.where(f"{parse_json_field('v', 'comment_id', 'bigint')} IS NULL").selectExpr(
+    comment_id = parse_json_field("v", "comment_id", COMMENT_COLUMNS["comment_id"])
+    without_id = elements.where(f"{comment_id} IS NULL").selectExpr(
         "path", "bigint(element_no) AS record_no", "'no_id' AS reason", "to_json(v) AS raw"
     )
     job.append("comments", comments.drop(*fingerprint))
@@ -61,7 +62,7 @@ def track_daily_flags(job: StreamJob, votes: DataFrame) -> None:
 
 
 def track_post_updates(job: StreamJob, history: DataFrame, posts: DataFrame) -> None:
-    """Keep the table ``post_updates``: each titled post's distinct history entries and last update."""
+    """Keep the table ``post_updates``: each titled post's distinct entries and last update."""
     titles = materialize(
         posts.where("title IS NOT NULL").groupBy("post_id").agg(F.max("title").alias("title"))
     )
@@ -71,7 +72,8 @@ def track_post_updates(job: StreamJob, history: DataFrame, posts: DataFrame) ->
         entries.select("post_id", "creation_date"), allowMissingColumns=True
     )
     counts = facts.groupBy("post_id").agg(
-        F.count("post_history_id").alias("update_count"), F.max("creation_date").alias("last_update")
+        F.count("post_history_id").alias("update_count"),
+        F.max("creation_date").alias("last_update"),
     )
     # Joined after counting: a busy post is one row by then, and titles stay out of the state.
     job.upsert("post_updates", titles.join(counts, "post_id"), ["post_id"])

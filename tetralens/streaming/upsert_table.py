@@ -17,8 +17,8 @@ class UpsertTable:
     """Rows stored by micro-batch; for each key, readers see the row of the latest batch.
 
     Files are only ever added. A batch that is replayed after a stop adds the same rows again under
-    the same number, which changes nothing. Every ``snapshot_every``-th batch stores the whole table,
-    so that a reader needs only the folders from one snapshot on; older ones may be expired.
+    the same number, which changes nothing. Every ``snapshot_every``-th batch stores the whole
+    table, so that a reader needs only the folders from one snapshot on; older ones may be expired.
     """
 
     spark: SparkSession
