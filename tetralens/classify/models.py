@@ -4,8 +4,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -94,8 +95,10 @@ class Classifier:
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's percentage of the impurity reduction, the most important first."""
-        shares = self.pipeline.stages[-1].featureImportances.toArray() * 100
-        named = zip(self.features, shares.tolist(), strict=True)
+        model = self.pipeline.stages[-1]
+        boosted = isinstance(model, GBTClassificationModel)
+        shares = _weighted_importances(model) if boosted else model.featureImportances.toArray()
+        named = zip(self.features, (100 * shares).tolist(), strict=True)
         return sorted(named, key=lambda feature: (-feature[1], feature[0]))
 
 
@@ -116,3 +119,21 @@ def importance_table(
     ]
     schema = "model string, feature string, importance double, importance_rank int"
     return literal_frame(spark, rows, schema)
+
+
+def _weighted_importances(model: GBTClassificationModel) -> np.ndarray:
+    """Each feature's share of the gains, with every tree counted by its weight in the model.
+
+    MLlib's own importances count all trees alike, although its first tree takes a full step and the
+    others a small one. That understates the strongest features, which the first tree uses up.
+    """
+    gains = np.zeros(model.numFeatures)
+    roots = [tree.rootNode() for tree in model._java_obj.trees()]
+    pending = list(zip(roots, model.treeWeights, strict=True))
+    while pending:
+        node, weight = pending.pop()
+        if node.numDescendants():
+            rows = node.impurityStats().count()
+            gains[node.split().featureIndex()] += weight * rows * node.gain()
+            pending += [(node.leftChild(), weight), (node.rightChild(), weight)]
+    return gains / (gains.sum() or 1)

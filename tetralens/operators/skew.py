@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tetralens.operators.frames import estimated_bytes
 
-# Up to this size Spark broadcasts a table of its own accord, and no key in it can overload a task.
+# No key of a table this small, and no key with fewer rows than this, can overload a task.
 SMALL_TABLE_BYTES = 10 * 2**20
 MIN_HOT_ROWS = 100_000
 
@@ -48,7 +48,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, of the same key types.
 
-    If the table is too large to broadcast, the rows of hot keys are dealt over all tasks by a salt,
+    If Spark won't broadcast the table, the rows of hot keys are dealt over all tasks by a salt,
     and only those keys' table rows are copied to each. The salt is a hash of the row, so a repeated
     task deals the same way; aggregate identical rows beforehand. If ``rows`` is costly to compute,
     pass as ``keys_like`` a cheaper DataFrame in which to look for the hot keys.
@@ -57,7 +57,7 @@ def lookup_join(
     aggregation, as lookup tables mostly do.
     """
     is_hot = None
-    if estimated_bytes(table) > SMALL_TABLE_BYTES:
+    if estimated_bytes(table) > table.sparkSession._jconf.autoBroadcastJoinThreshold():
         is_hot = hot_key_test(rows if keys_like is None else keys_like, keys)
     if is_hot is None:
         return rows.join(table, list(keys), how)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tetralens.forum.metrics import TENURE_COLUMN, tenure
 from tetralens.forum.schema import LAYOUTS
 from tetralens.sources import catalog, delimited
+from tetralens.sources.scratch import materialize
 from tetralens.sources.stage import read_stage
 
 _FEED = "users"
@@ -30,7 +31,7 @@ def upsert_users(spark: SparkSession, stage: str, table: str) -> DataFrame:
     ``<table>_without_id``. Merging the same files again changes no user's values.
     """
     catalog.recover_table(spark, table)
-    records = delimited.read_records(read_stage(spark, stage), {_FEED: _LAYOUT})
+    records = materialize(delimited.read_records(read_stage(spark, stage), {_FEED: _LAYOUT}))
     loaded = spark.table(table).select(*_LAYOUT.columns)
     staged = delimited.typed_rows(records, _LAYOUT)
     catalog.append_missing(delimited.malformed_records(records), f"{table}_rejects")

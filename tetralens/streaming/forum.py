@@ -7,7 +7,6 @@ from tetralens.forum.feeds import typed_comments
 from tetralens.forum.metrics import flags
 from tetralens.forum.schema import COMMENT_COLUMNS, COMMENTS_FEED, OFFENSIVE_VOTE, SPAM_VOTE
 from tetralens.functions.hashing import row_fingerprint
-from tetralens.functions.parsing import parse_json_field
 from tetralens.sources import json_arrays
 from tetralens.sources.scratch import materialize
 from tetralens.streaming.job import StreamJob
@@ -19,24 +18,15 @@ def ingest_comments(job: StreamJob, files: DataFrame) -> None:
     Broken files and comments without an id go to ``comment_rejects``. The state holds each
     comment's id and fingerprint, not its text.
     """
-    arrays = json_arrays.read_arrays(files, COMMENTS_FEED)
-    elements = json_arrays.array_elements(arrays)
+    parsed = job.relay("parsed_comments", _parse_comment_files(files))
     fingerprint = row_fingerprint(COMMENT_COLUMNS)
-    comments = (
-        typed_comments(elements)
-        .where("comment_id IS NOT NULL")
+    distinct = (
+        parsed.where("reason IS NULL")
         .withColumns(fingerprint)
         .dropDuplicates(["comment_id", *fingerprint])
     )
-    comment_id = parse_json_field("v", "comment_id", COMMENT_COLUMNS["comment_id"])
-    without_id = elements.where(f"{comment_id} IS NULL").selectExpr(
-        "path", "bigint(element_no) AS record_no", "'no_id' AS reason", "to_json(v) AS raw"
-    )
-    job.append("comments", comments.drop(*fingerprint))
-    job.append(
-        "comment_rejects",
-        json_arrays.broken_files(arrays).unionByName(without_id, allowMissingColumns=True),
-    )
+    job.append("comments", distinct.select(*COMMENT_COLUMNS))
+    job.append("comment_rejects", parsed.where("reason IS NOT NULL").drop(*COMMENT_COLUMNS))
 
 
 def track_daily_flags(job: StreamJob, votes: DataFrame) -> None:
@@ -77,3 +67,20 @@ def track_post_updates(job: StreamJob, history: DataFrame, posts: DataFrame) ->
     )
     # Joined after counting: a busy post is one row by then, and titles stay out of the state.
     job.upsert("post_updates", titles.join(counts, "post_id"), ["post_id"])
+
+
+def _parse_comment_files(files: DataFrame) -> DataFrame:
+    """A row per element and per broken file; ``reason`` and ``raw`` are null for good comments."""
+    elements = (
+        json_arrays.read_arrays(files, COMMENTS_FEED)
+        .selectExpr("path", "elements", "IF(elements IS NULL, content, NULL) AS broken")
+        .selectExpr("path", "broken", "posexplode_outer(elements) AS (position, v)")
+        .where("position IS NOT NULL OR broken IS NOT NULL")
+    )
+    return typed_comments(elements, "*").selectExpr(
+        *COMMENT_COLUMNS,
+        "path",
+        "coalesce(position + 1L, 0) AS record_no",
+        "IF(comment_id IS NULL, IF(broken IS NULL, 'no_id', 'bad_json'), NULL) AS reason",
+        "IF(comment_id IS NULL, coalesce(broken, to_json(v)), NULL) AS raw",
+    )
