@@ -1,6 +1,7 @@
 """The comments and reviews in this module are made up for the tests."""
 
 import os
+import time
 from datetime import date, datetime
 from itertools import count
 
@@ -82,6 +83,22 @@ def test_complaints_are_passed_on_once(spark, deliver):
     assert_rows(job.table("complaints").select("review_id"), [(2,), (3,), (9,)])
 
 
+def test_a_job_with_an_interval_keeps_following_its_input(spark, tmp_path):
+    stage = write_files(tmp_path / "stage", {"comments/1": '[{"comment_id": 1}]'})
+    job = StreamJob(spark, str(tmp_path / "job"), "200 milliseconds", state_partitions=2)
+    forum.ingest_comments(job, follow_stage(spark, stage))
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        write_files(tmp_path, {"complete": '[{"comment_id": 1}, {"comment_id": 2}]'})
+        (tmp_path / "complete").rename(f"{stage}/comments/2")
+        deadline = time.monotonic() + 120
+        while job.table("comments").count() < 2 and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        job.stop()
+    assert_rows(job.table("comments").select("comment_id"), [(1,), (2,)])
+
+
 def test_a_batch_written_but_not_committed_is_not_doubled(spark, data_dir, deliver, monkeypatch):
     rides, upsert, calls = read_table(spark, data_dir, "tips"), UpsertTable.upsert, count(1)
 

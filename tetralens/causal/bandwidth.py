@@ -90,7 +90,7 @@ def _balance(
         if regularised:
             uncertainty += 3 * leakage**2 * wide.variance(order + 1, order + 1)
     squared_bias = (biases[1] - biases[0]) ** 2 + uncertainty
-    if not squared_bias:
+    if not 0 < squared_bias < math.inf:
         return math.inf
     ratio = (2 * power + 1) * variance / (2 * (order + 1 - power) * squared_bias)
     return ratio ** (1 / (2 * order + 3))

@@ -26,5 +26,10 @@ def sql_strings(texts: Iterable[str]) -> str:
 
 
 def sql_double(value: float) -> str:
-    """Write a finite number as a double literal; a bare ``0.5`` would be a decimal."""
-    return f"({float(value)!r}D)"
+    """Write a number, even NaN or an infinity, as a double; a bare ``0.5`` would be a decimal."""
+    return f"double('{float(value)!r}')"
+
+
+def sql_doubles(values: Iterable[float]) -> str:
+    """Write comma-separated double literals."""
+    return ", ".join(sql_double(value) for value in values)

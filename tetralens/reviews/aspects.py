@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tetralens.functions.text import count_keywords
 from tetralens.reviews.restaurants import by_restaurant
-from tetralens.reviews.sentiment import is_negative, score_sum
+from tetralens.reviews.sentiment import is_negative, mean_of, score_sum
 from tetralens.sources.scratch import materialize
 
 
@@ -76,14 +76,14 @@ def aspect_sentiment(counted: DataFrame, aspects: Sequence[Aspect] = ASPECTS) ->
         )
     )
     one_row_per_aspect = totals.groupBy("business_aspect").agg(
-        F.expr("sum(score_sum) / sum(review_count) AS market_score")
+        mean_of(F.sum("score_sum"), F.sum("review_count")).alias("market_score")
     )
-    return totals.join(F.broadcast(one_row_per_aspect), "business_aspect").selectExpr(
+    return totals.join(F.broadcast(one_row_per_aspect), "business_aspect").select(
         "restaurant",
         "business_aspect",
         "review_count",
         "negative_reviews",
-        "score_sum / review_count AS avg_score",
+        mean_of(F.col("score_sum"), F.col("review_count")).alias("avg_score"),
         "market_score",
     )
 

@@ -7,36 +7,36 @@ text's own words, so scoring needs no shuffle and no Python worker, and works on
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.functions.quoting import sql_double, sql_name, sql_strings
-from tetralens.functions.text import written_words
-from tetralens.operators.dictionary import with_entries
+from tetralens.functions.quoting import sql_doubles, sql_name
 from tetralens.operators.frames import with_columns_once
+from tetralens.reviews.cues import CUE_COLUMNS, with_cues
+from tetralens.reviews.phrases import with_phrase_cues
 
 NEGATIVE, NEUTRAL, POSITIVE = CATEGORIES = ("Negative", "Neutral", "Positive")
 
 # The method's empirical weights.
-SHOUT_GAIN = 0.733
-BOOST = 0.293
 BOOST_BY_DISTANCE = (1.0, 0.95, 0.9)
-NEGATION_FACTOR = -0.74
 BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 EXCLAMATION_GAIN, MAX_EXCLAMATIONS = 0.292, 4
 GAIN_BY_QUESTION_MARKS = (0.0, 0.0, 0.36, 0.54, 0.96)
 NORMALISER = 15
 SCORE_DECIMALS = 4
 
-# The phrases of the full rule set, and the method's weights for them.
-IDIOM_VALENCES = {
-    "bad ass": 1.5,
-    "cut the mustard": 2.0,
-    "hand to mouth": -2.0,
-    "kiss of death": -1.5,
-    "the bomb": 3.0,
-    "the shit": 3.0,
-    "yeah right": -2.0,
-}
-SOFTENING_PHRASES = ("just enough", "kind of", "sort of")
-NEVER_SO_FACTOR_BY_DISTANCE = {2: 1.5, 3: 1.25}
+# The valence of word i after each of the words before it, nearest first, has had its effect.
+_MODIFIED_VALENCE = f"""aggregate(
+    sequence(1, {len(BOOST_BY_DISTANCE)}),
+    _cues[i].valence,
+    (value, back) -> IF(
+        get(_cues, i - back) IS NULL,
+        value,
+        _cues[i - back].factor * (value + signum(value)
+            * _cues[i - back].boost * array({sql_doubles(BOOST_BY_DISTANCE)})[back - 1])))"""
+
+_VALENCE_SUM = f"""aggregate(
+    filter(sequence(0, size(_cues)), i -> get(_cues, i).valence IS NOT NULL),
+    0D,
+    (total, i) -> total + {_MODIFIED_VALENCE}
+        * CASE WHEN i < _but THEN {BEFORE_BUT}D WHEN i > _but THEN {AFTER_BUT}D ELSE 1D END)"""
 
 
 def with_sentiment(
@@ -52,21 +52,18 @@ def with_sentiment(
     softens, "never so" intensifies, "least" negates unless it is "at least", and a shouted booster
     boosts more. A text with none of these scores the same either way.
     """
-    words = with_columns_once(df, _written=written_words(text))
-    words = with_columns_once(
-        words,
-        _words=F.expr("transform(_written, word -> lower(word))"),
-        _some_calm=F.expr(f"exists(_written, word -> NOT {_is_shouted('word')})"),
-    )
-    words = with_entries(words, "_words", _lexicon(word_list), "_entries")
+    cued = with_cues(df, text, word_list)
     if full_rules:
-        words = with_columns_once(words, _entries=F.expr(_entries_with_phrases()))
-    words = with_columns_once(words, _but=F.expr("array_position(_words, 'but') - 1"))
-    summed = with_columns_once(words, _sum=F.expr(_valence_sum(text, full_rules)))
-    score = f"round(_sum / sqrt(_sum * _sum + {NORMALISER}), {SCORE_DECIMALS})"
-    scored = summed.withColumn("compound_score", F.expr(score))
-    labelled = scored.withColumn("sentiment_category", sentiment_category("compound_score"))
-    return labelled.drop("_written", "_words", "_some_calm", "_entries", "_but", "_sum")
+        cued = with_phrase_cues(cued)
+    # Valences that cancel out must give exactly 0, or punctuation would amplify the residue.
+    summed = with_columns_once(cued, _sum=F.round(F.expr(_VALENCE_SUM), 9), _gain=_marks_gain(text))
+    total = "IF(_sum = 0, 0D, _sum + signum(_sum) * _gain)"
+    score = F.expr(f"round({total} / sqrt(pow({total}, 2) + {NORMALISER}), {SCORE_DECIMALS})")
+    return (
+        summed.withColumn("compound_score", score)
+        .withColumn("sentiment_category", sentiment_category("compound_score"))
+        .drop(*CUE_COLUMNS, "_but", "_sum", "_gain")
+    )
 
 
 def sentiment_category(score: str, negative: float = -0.05, positive: float = 0.05) -> Column:
@@ -81,107 +78,24 @@ def is_negative() -> Column:
 
 
 def score_sum() -> Column:
-    """Aggregate: the sum of scores, added as integers so that row order can't change a digit."""
-    scale = 10**SCORE_DECIMALS
-    return F.expr(f"sum(CAST(rint(compound_score * {scale}) AS bigint)) / {scale}")
-
-
-def mean_score() -> Column:
-    """Aggregate: the mean score."""
-    return score_sum() / F.count("compound_score")
-
-
-def _lexicon(word_list: DataFrame) -> DataFrame:
-    """The words that matter to a score. One that has a valence never modifies another."""
-    return word_list.where("valence IS NOT NULL OR boost IS NOT NULL OR is_negator").selectExpr(
-        "word", "valence", "IF(valence IS NULL, boost, NULL) AS boost", "is_negator"
-    )
+    """Aggregate: the sum of scores in units of their last decimal, exact in any row order."""
+    return F.expr(f"sum(CAST(rint(compound_score * {10**SCORE_DECIMALS}) AS bigint))")
 
 
-def _is_shouted(word: str) -> str:
-    return f"({word} != lower({word}) AND {word} = upper({word}))"
+def mean_of(total: Column, count: Column) -> Column:
+    """The mean of ``count`` scores whose ``score_sum`` is ``total``."""
+    return total / (count * 10**SCORE_DECIMALS)
 
 
-def _is_emphasised(index: str) -> str:
-    return f"(_some_calm AND {_is_shouted(f'_written[{index}]')})"
-
-
-def _valence_sum(text: str, full_rules: bool) -> str:
-    """SQL for the amplified sum over the words. In its lambdas, ``i`` is a word's index."""
-    valence = "_entries[i].valence"
-    boost = f"get(_entries, i - back).boost * {_array(BOOST_BY_DISTANCE)}[back - 1]"
-    modified = f"""aggregate(
-        sequence(1, {len(BOOST_BY_DISTANCE)}),
-        {valence} + IF({_is_emphasised("i")}, signum({valence}) * {SHOUT_GAIN}D, 0D),
-        (value, back) -> (value + coalesce({boost} * signum(value), 0D))
-            * {_negation_factor(full_rules)})"""
-    contrast = f"""CASE WHEN _but < 0 OR i = _but THEN 1D
-                        WHEN i < _but THEN {BEFORE_BUT}D ELSE {AFTER_BUT}D END"""
-    gain = _marks_gain(text)
-    # Valences that cancel out must give exactly 0, or punctuation would amplify the residue.
-    return f"""aggregate(
-        filter(sequence(0, size(_entries)), i -> get(_entries, i).valence IS NOT NULL),
-        0D,
-        (total, i) -> total + {modified} * {contrast},
-        total -> IF(abs(total) < 5e-10, 0D, round(total, 9) + signum(total) * {gain}))"""
+def mean_score() -> Column:
+    """Aggregate: the mean score."""
+    return mean_of(score_sum(), F.count("compound_score"))
 
 
-def _marks_gain(text: str) -> str:
+def _marks_gain(text: str) -> Column:
     def count(mark: str, at_most: int) -> str:
         return f"(size(split({sql_name(text)}, r'\\{mark}', {at_most + 1})) - 1)"
 
-    questions = f"{_array(GAIN_BY_QUESTION_MARKS)}[{count('?', len(GAIN_BY_QUESTION_MARKS) - 1)}]"
-    return f"({EXCLAMATION_GAIN}D * {count('!', MAX_EXCLAMATIONS)} + {questions})"
-
-
-def _negation_factor(full_rules: bool) -> str:
-    """SQL for what the word ``back`` places before word ``i`` multiplies its valence by."""
-    word, entry = "get(_words, i - back)", "get(_entries, i - back)"
-    cases = [f"WHEN {entry}.valence IS NOT NULL THEN 1D"]
-    if full_rules:
-        never_so = f"{word} = 'never' AND get(_words, i - back + 1) IN ('so', 'this')"
-        cases += [
-            f"WHEN back = {distance} AND {never_so} THEN {factor}D"
-            for distance, factor in NEVER_SO_FACTOR_BY_DISTANCE.items()
-        ]
-        least = f"{word} = 'least' AND coalesce(get(_words, i - 2), '') NOT IN ('at', 'very')"
-        cases.append(f"WHEN back = 1 AND {least} THEN {NEGATION_FACTOR}D")
-    negates = f"{entry}.is_negator OR contains({word}, 'n\\'t')"
-    return f"CASE {' '.join(cases)} WHEN {negates} THEN {NEGATION_FACTOR}D ELSE 1D END"
-
-
-def _entries_with_phrases() -> str:
-    """SQL that lets one word of each phrase stand for all of it, and silences the others.
-
-    An idiom's valence goes to its first word, where the modifiers before it reach it. A softening
-    phrase acts from its last word, next to what it softens.
-    """
-
-    def entry(valence: str = "NULL", boost: str = "NULL", negator: str = "false") -> str:
-        return f"struct(double({valence}) valence, double({boost}) boost, {negator} is_negator)"
-
-    phrases = [(text, 0, entry(valence=str(value))) for text, value in IDIOM_VALENCES.items()]
-    phrases += [(text, text.count(" "), entry(boost=str(-BOOST))) for text in SOFTENING_PHRASES]
-    cases = []
-    for text, acting_place, acting_entry in phrases:
-        words = text.split()
-        for place, word in enumerate(words):
-            whole = f"slice(_words, i - {place} + 1, {len(words)}) = array({sql_strings(words)})"
-            found = f"_words[i] = '{word}' AND i >= {place} AND {whole}"
-            cases.append(f"WHEN {found} THEN {acting_entry if place == acting_place else entry()}")
-    louder = entry(boost=f"entry.boost + {SHOUT_GAIN}D", negator="entry.is_negator")
-    shouted_booster = f"WHEN entry.boost IS NOT NULL AND {_is_emphasised('i')} THEN {louder}"
-
-    def rewritten(*rules: str) -> str:
-        return f"transform(_entries, (entry, i) -> CASE {' '.join(rules)} ELSE entry END)"
-
-    # Few texts hold a phrase, and looking for each one's longest word rules the rest out cheaply.
-    clues = sql_strings(max(text.split(), key=len) for text, _, _ in phrases)
-    return f"""IF(
-        exists(_words, word -> word IN ({clues})),
-        {rewritten(*cases, shouted_booster)},
-        {rewritten(shouted_booster)})"""
-
-
-def _array(values: tuple[float, ...]) -> str:
-    return f"array({', '.join(map(sql_double, values))})"
+    questions = count("?", len(GAIN_BY_QUESTION_MARKS) - 1)
+    by_questions = f"array({sql_doubles(GAIN_BY_QUESTION_MARKS)})[{questions}]"
+    return F.expr(f"{EXCLAMATION_GAIN}D * {count('!', MAX_EXCLAMATIONS)} + {by_questions}")

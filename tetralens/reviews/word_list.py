@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralens.operators.frames import literal_frame, union_all
-from tetralens.reviews.sentiment import BOOST
+from tetralens.reviews.cues import BOOST
 
 # The English degree adverbs and negations of the sentiment method.
 STRENGTHENERS = """
