@@ -74,6 +74,11 @@ def test_the_comments_view_shows_rows_landed_later(spark, database, tmp_path):
     )
 
 
+def test_the_files_of_a_forgotten_database_are_left_alone(spark, tmp_path):
+    with pytest.raises(FileExistsError, match="lasting catalog"):
+        catalog.create_database(spark, "forgotten", write_files(tmp_path, {"users/part": "rows"}))
+
+
 def test_large_line_files_are_split_among_tasks(spark, database, tmp_path):
     files = {
         "tags.tsv": "header\r\n" + '1\t"a\t""b"\t\t\t\r\n\r\n\t\\ \t\t\t\n' * 500 + '2\t"open\n',

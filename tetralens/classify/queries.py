@@ -9,11 +9,17 @@ from tetralens.classify.samples import Samples
 from tetralens.classify.validation import cross_validate, hold_out
 from tetralens.forum.threads import question_features
 from tetralens.functions.numeric import is_finite
+from tetralens.operators.frames import shape
 from tetralens.operators.splitting import train_test_split
 from tetralens.sources.scratch import materialize
 from tetralens.sources.tables import read_table
 
 
+def wine_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of samples and of columns, key and label included."""
+    return shape(read_table(spark, data_dir, "wine"))
+
+
 def wine_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample validated, with its feature vector apart from its label."""
     return _wine(spark, data_dir).feature_matrix()

@@ -8,8 +8,8 @@ from tetralens.operators.frames import collect_if_small, with_columns_once
 from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
 
-# A table of up to this many words, a few megabytes, travels to the tasks inside the plan.
-MAX_INLINE_WORDS = 100_000
+# A table of up to this many words, about 10 MB, travels to the tasks inside the plan.
+MAX_INLINE_WORDS = 200_000
 
 
 def with_entries(df: DataFrame, tokens: str, dictionary: DataFrame, output: str) -> DataFrame:

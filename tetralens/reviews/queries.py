@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tetralens.operators.frames import spread
+from tetralens.functions.text import tokenize
+from tetralens.operators.frames import preview, spread
 from tetralens.reviews import aspects, restaurants, terms
-from tetralens.reviews.cleaning import with_clean_tokens
+from tetralens.reviews.cleaning import lemmatize, remove_stopwords, with_clean_tokens
 from tetralens.reviews.schema import REVIEW_COLUMNS, WORD_LIST_COLUMNS
 from tetralens.reviews.sentiment import NEGATIVE, POSITIVE, with_sentiment
 from tetralens.reviews.topics import fit_topics
@@ -14,6 +15,11 @@ from tetralens.sources.tables import read_table
 _SCORE_COLUMNS = ("review_id", "compound_score", "sentiment_category")
 
 
+def review_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five reviews."""
+    return preview(read_table(spark, data_dir, "reviews", REVIEW_COLUMNS), "review_id")
+
+
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's sentiment score and category."""
     return _scored(spark, data_dir).select(*_SCORE_COLUMNS)
@@ -44,6 +50,16 @@ def review_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned(spark, data_dir).select("review_id", "token_count", "clean_review")
 
 
+def review_cleaning_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's words after every step of cleaning, for tuning the stop list and lemmas."""
+    reviews, word_list = _inputs(spark, data_dir)
+    words = F.array_join("tokens", " ")
+    steps = reviews.select("review_id", tokenize("review").alias("tokens"))
+    steps = remove_stopwords(steps.withColumn("tokenized", words), "tokens", word_list)
+    steps = lemmatize(steps.withColumn("without_stopwords", words), "tokens", word_list)
+    return steps.withColumn("lemmatized", words).drop("tokens")
+
+
 def review_aspect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's keywords for service, food and value."""
     counted = aspects.with_aspect_counts(_cleaned(spark, data_dir))

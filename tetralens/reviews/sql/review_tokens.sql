@@ -6,7 +6,7 @@ WITH tokens AS (
         regexp_replace(lower(review), '[^\p{L}\p{N}_\s\v\x85\p{Z}]', '', 'g'), '[\p{L}\p{N}_]+'
     )) WITH ORDINALITY AS cut (word, place)
 )
-SELECT review_id, place, if(
+SELECT review_id, place, word, if(
     is_stopword
         OR word IN ('poke', 'bowl', 'food', 'restaurant', 'aloha', 'paradise', 'island', 'fresh'),
     NULL,

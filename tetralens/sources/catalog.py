@@ -11,13 +11,21 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tetralens.functions.quoting import sql_name, sql_string
+from tetralens.sources.filesystem import child_names
 from tetralens.sources.scratch import scratch_folder
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create a database unless it exists."""
-    at_location = f"LOCATION {sql_string(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {at_location}")
+    """Create a database unless it exists. Files that the catalog doesn't know are never adopted."""
+    if spark.catalog.databaseExists(database):
+        return
+    folder = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+    if child_names(spark, folder):
+        raise FileExistsError(
+            f"{folder} holds files, but the catalog has no database {database}. To work on it from "
+            "more than one application, use a lasting catalog such as a Hive metastore."
+        )
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_string(folder)}")
 
 
 def scratch_database(spark: SparkSession) -> str:
