@@ -2,7 +2,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.support import assert_rows, forum_table, open_duckdb
+from tests.support import assert_rows, forum_table, open_duckdb, physical_plan
 from tetralens.forum import activity, audits, links, metrics, queries, threads
 from tetralens.forum.feeds import decode_badge_class
 
@@ -131,6 +131,20 @@ def test_the_latest_duplicate_mark_counts(spark):
     assert_rows(links.duplicate_chain_roots(marks), [(1, 8, 8, 1)])
 
 
+@pytest.mark.parametrize(
+    ("report", "pushed", "unread"),
+    [
+        (queries.gold_badge_counts, "EqualNullSafe(class_code,1)", "badge_id"),
+        (queries.no_answer_pct, "EqualTo(post_type_id,1)", "body"),
+        (queries.top_commenters, "IsNotNull(comment)", "about_me"),
+        (queries.tag_question_health, "StringStartsWith(path,tags/)", "body"),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(spark, data_dir, report, pushed, unread):
+    plan = physical_plan(report(spark, data_dir))
+    assert pushed in plan and unread not in plan
+
+
 def test_active_user_estimates_are_close(spark, data_root):
     folder = str(data_root / "sf0.1")
     exact = open_duckdb(folder).sql("""

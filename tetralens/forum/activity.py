@@ -38,7 +38,7 @@ def user_activity_profile(
             F.max("creation_date").alias("last_action"),
         )
     )
-    profile = users.select("user_id").dropna().distinct()
+    profile = users.select("user_id").where("user_id IS NOT NULL").distinct()
     for facts in (
         _distinct_ids_by_kind(owned, "post_id", "post_type_id", post_kinds),
         edits,
@@ -84,7 +84,7 @@ def approx_active_users(history: DataFrame, sketch_bits: int = 14) -> DataFrame:
     8 kB and has a standard error under 1%.
     """
     months = (
-        history.dropna(subset=["user_id", "creation_date"])
+        history.where("user_id IS NOT NULL AND creation_date IS NOT NULL")
         .groupBy(F.year("creation_date").alias("year"), F.month("creation_date").alias("month"))
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("user_id", sketch_bits).alias("users"))
     )

@@ -49,7 +49,7 @@ def answer_delay_by_year(posts: DataFrame) -> DataFrame:
     """
     asked = (
         questions(posts)
-        .dropna(subset=["post_id", "creation_date"])
+        .where("post_id IS NOT NULL AND creation_date IS NOT NULL")
         .groupBy("post_id")
         .agg(F.min("creation_date").alias("asked_at"))
     )
@@ -78,8 +78,8 @@ def answer_delay_by_year(posts: DataFrame) -> DataFrame:
 def post_latest_revision(history: DataFrame) -> DataFrame:
     """Each post's latest title, body and tags; ties in time go to the later entry."""
     entry_type = F.col("post_history_type_id")
-    revisions = history.where(entry_type.isin(*chain(*REVISION_TYPES.values()))).dropna(
-        subset=["post_id", "creation_date"]
+    revisions = history.where(entry_type.isin(*chain(*REVISION_TYPES.values()))).where(
+        "post_id IS NOT NULL AND creation_date IS NOT NULL"
     )
     version = F.struct("creation_date", "post_history_id", "text")
     latest = revisions.groupBy("post_id").agg(

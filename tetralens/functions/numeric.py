@@ -40,9 +40,11 @@ def indicator(condition: Column) -> Column:
 
 def decode(code: Column | str, labels: Mapping[int, str], default: str) -> Column:
     """The label of a numeric code; unknown and null codes get ``default``."""
-    code = as_column(code)
-    matches = [F.when(code == value, label) for value, label in labels.items()]
-    return F.coalesce(*matches, F.lit(default))
+    # In this nested, null-safe form, a filter on the first label reaches the scan as its code.
+    decoded = F.lit(default)
+    for value, label in reversed(labels.items()):
+        decoded = F.when(as_column(code).eqNullSafe(value), label).otherwise(decoded)
+    return decoded
 
 
 def standard_error(value: Column | str) -> Column:
