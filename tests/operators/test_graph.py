@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, scratch_tables
 from tetralens.operators.frames import literal_frame
 from tetralens.operators.graph import chain_roots, connected_components
 
@@ -31,8 +31,10 @@ def test_chains_of_any_length_and_rings(spark):
     chain = dict(pairwise(random.Random(1).sample(range(200), 70)))
     rings = {500: 501, 501: 500, 502: 500, 600: 601, 601: 602, 602: 600, 603: 604, 604: 601}
     pointers = chain | rings | dict.fromkeys(range(700, 730), next(iter(chain)))
+    before = scratch_tables(spark)
     found = chain_roots(literal_frame(spark, pointers.items(), "node bigint, target bigint"))
     assert_rows(found, [(node, target, *walk(pointers, node)) for node, target in pointers.items()])
+    assert len(scratch_tables(spark) - before) == 1
 
 
 def test_components_of_a_long_path_and_a_random_graph(spark):
@@ -42,8 +44,10 @@ def test_components_of_a_long_path_and_a_random_graph(spark):
         *[(rng.randrange(300), rng.randrange(300)) for _ in range(200)],
         *[(900, 900), (901, None), (2**40, 902), (902, 2**40)],
     ]
+    before = scratch_tables(spark)
     found = connected_components(literal_frame(spark, edges, "a bigint, b bigint"))
     assert_rows(found, components(edges))
+    assert len(scratch_tables(spark) - before) == 1
 
 
 @pytest.mark.usefixtures("large_scale")

@@ -9,14 +9,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tetralens.classify.models import LEARNERS
+from tetralens.classify.models import standard_learners
 from tetralens.forum.schema import LAYOUTS
 from tetralens.functions.quoting import sql_schema
 from tetralens.operators.frames import literal_frame
 from tetralens.reviews.schema import WORD_LIST_COLUMNS
 from tetralens.sources.stage import STAGE_SCHEMA
 
-SMALL_LEARNERS = {name: partial(learner, trees=8) for name, learner in LEARNERS.items()}
+SMALL_LEARNERS = {name: partial(learner, trees=8) for name, learner in standard_learners(8).items()}
 
 _DUCKDB_TYPES = {
     "BIGINT": "bigint",
@@ -72,13 +72,18 @@ def staged(spark: SparkSession, files: Mapping[str, str]) -> DataFrame:
     return literal_frame(spark, rows, STAGE_SCHEMA)
 
 
-def write_files(folder: Path, files: Mapping[str, str]) -> str:
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     for path, content in files.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content.encode())
+        (folder / path).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
 
 
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The tables that ``materialize`` has stored and that are still there."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rows"))
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

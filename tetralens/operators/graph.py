@@ -1,7 +1,7 @@
 """Following links to any depth, in a number of passes that grows with its logarithm.
 
-Every pass is stored on shared storage, so a lost executor costs at most the pass in progress.
-Popular nodes are the hot keys of these joins.
+Every pass is stored on shared storage, so a lost executor costs at most the pass in progress, and
+is freed once it is superseded. Popular nodes are the hot keys of these joins.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tetralens.operators.frames import union_all
 from tetralens.operators.skew import lookup_join
-from tetralens.sources.scratch import materialize
+from tetralens.sources.scratch import materialize, release
 
 
 def chain_roots(pointers: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def chain_roots(pointers: DataFrame) -> DataFrame:
     walks = materialize(
         pointers.selectExpr("node", "target", "target AS reached", "1L AS hops", "false AS arrived")
     )
-    finished = []
+    finished, stored = [], [walks]
     while True:
         onward = walks.selectExpr("node AS reached", "struct(reached, hops, arrived) AS onward")
         extended = lookup_join(walks.where("NOT arrived"), onward, ["reached"], "left").selectExpr(
@@ -34,11 +34,14 @@ def chain_roots(pointers: DataFrame) -> DataFrame:
         )
         latest = materialize(extended)
         walks = union_all([latest, *finished])
+        stored.append(latest)
         finished.append(latest.where("arrived"))
         if finished[-1].isEmpty():
-            return walks.selectExpr(
-                "node", "target", "IF(arrived, reached, NULL) root", "IF(arrived, hops, NULL) hops"
-            )
+            break
+    ends = ("IF(arrived, reached, NULL) AS root", "IF(arrived, hops, NULL) AS hops")
+    roots = materialize(walks.selectExpr("node", "target", *ends))
+    release(*stored)
+    return roots
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,11 +57,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not remaining.isEmpty():
         merges.append(materialize(_choose_leaders(remaining)))
-        remaining = materialize(_contract(remaining, merges[-1]))
-    members = merges.pop()
-    for earlier in reversed(merges):
+        superseded, remaining = remaining, materialize(_contract(remaining, merges[-1]))
+        release(superseded)
+    members = merges[-1]
+    for earlier in reversed(merges[:-1]):
         members = _follow_leaders(earlier, members)
     members = materialize(members)
+    release(remaining, *merges)
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )

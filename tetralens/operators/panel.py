@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tetralens.functions.quoting import sql_double
 from tetralens.operators.frames import collect_if_small, literal_frame, union_all
 from tetralens.operators.skew import lookup_join
-from tetralens.sources.scratch import materialize
+from tetralens.sources.scratch import materialize, release
 
 # Up to this many periods, their effects come from one small linear system.
 MAX_DIRECT_PERIODS = 400
@@ -146,10 +146,13 @@ def _solve_iteratively(within: DataFrame, periods: DataFrame, column: str) -> Da
     )
     tolerance = _CONVERGED * _total(within, f"{column} * {column}")
     error = _total(state, "residual * residual / rows")
+    stored: list[DataFrame] = []
     for _ in range(_MAX_ITERATIONS):
         if error <= tolerance:
             return state.selectExpr("period", f"effect AS effect_{column}")
         state = materialize(_with_image(state, cells))
+        release(*stored)
+        stored = [state]
         step = error / _total(state, "direction * image")
         state = state.withColumns(
             {

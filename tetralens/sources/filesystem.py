@@ -1,10 +1,13 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at the path, which may be a glob."""
@@ -35,12 +38,42 @@ def qualified(spark: SparkSession, path: str) -> str:
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a uniquely named folder in ``parent``; it alone is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    make_own_folder(spark, folder)
     filesystem, location = _resolve(spark, folder)
-    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return folder
 
 
+def make_own_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it exists. Only a folder made here can later be removed."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location) and filesystem.mkdirs(location):
+        _own_folders.add(folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if this process made it, and otherwise leave it alone."""
+    if folder in _own_folders:
+        filesystem, location = _resolve(spark, folder)
+        filesystem.delete(location, True)
+        filesystem.cancelDeleteOnExit(location)
+        _own_folders.discard(folder)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small, new file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def publish_folder(spark: SparkSession, draft: str, folder: str) -> None:
+    """Give a finished draft its final name."""
+    filesystem, location = _resolve(spark, draft)
+    if not filesystem.rename(location, _resolve(spark, folder)[1]):
+        raise OSError(f"Could not rename {draft} to {folder}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

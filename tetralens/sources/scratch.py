@@ -2,11 +2,22 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tetralens.sources.filesystem import new_temporary_folder
+from tetralens.sources.filesystem import new_temporary_folder, remove_own_folder
+
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this application's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,9 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tetralens-"))
+    context.setCheckpointDir(new_temporary_folder(spark, tempfile.gettempdir(), "tetralens"))
     return context.getCheckpointDir()
 
 
@@ -29,17 +40,37 @@ def scratch_folder(spark: SparkSession) -> str:
     return new_temporary_folder(spark, shared_folder(spark), "tetralens")
 
 
-def materialize(df: DataFrame, schema: StructType | None = None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, as a scratch Parquet table, and return a scan of that table.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, it lets later steps read only
-    the columns they need and tells the optimizer the true size. ``schema`` reads the table back
-    under other types with the same stored form.
+    the columns they need and tells the optimizer the true size.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(schema or df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession)
+    df.write.parquet(f"{folder}/rows")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _folder_of_table[table] = folder
+    _tables_in_scope.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned; nothing may read them afterwards."""
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            remove_own_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free, at the end of a ``with`` block, every table that this thread materialized in it."""
+    made: list[DataFrame] = []
+    token = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        release(*made)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
