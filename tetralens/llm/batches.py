@@ -1,55 +1,24 @@
 """Running NumPy code on the executors, over batches of bounded size."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tetralens.llm.files import new_file
-from tetralens.sources.filesystem import qualified
-from tetralens.sources.scratch import scratch_folder
+from tetralens.operators.python_tasks import Batches, Columns, map_batches
 
 # Work arrays are about thirty times the text that they come from.
 CHUNK_BYTES = 2**20
 
-Batches = Iterator[pa.RecordBatch]
-Columns = Sequence[pa.Array | np.ndarray | list]
-
-_supplied_contexts: WeakSet = WeakSet()
-
 
 def utf8(column: str = "text") -> Column:
     """A string column as the bytes ``text``, empty for null; invalid UTF-8 passes unharmed."""
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary").alias("text")
 
 
-def map_batches(
-    df: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
-) -> DataFrame:
-    """``mapInArrow`` for a function that yields plain columns, in the order of ``schema``."""
-    _ship_package(df.sparkSession)
-    struct = StructType.fromDDL(schema)
-    fields = to_arrow_schema(struct)
-
-    def run(batches: Batches) -> Batches:
-        # Arrow's own allocator holds on to freed memory, in every idle worker.
-        pa.set_memory_pool(pa.system_memory_pool())
-        for columns in function(batches):
-            arrays = [pa.array(c, field.type) for c, field in zip(columns, fields, strict=True)]
-            yield pa.record_batch(arrays, schema=fields)
-
-    return df.mapInArrow(run, struct)
-
-
 def map_texts(
     df: DataFrame, function: Callable[[pa.RecordBatch, list[bytes]], Columns], schema: str
 ) -> DataFrame:
@@ -120,19 +89,3 @@ def binary_column(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
 def collect_arrays(df: DataFrame) -> list[np.ndarray]:
     """The numeric columns of a DataFrame whose size is known to be bounded."""
     return [column.to_numpy() for column in df.toArrow().columns]
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Send this library to the executors, so that it need not be installed there."""
-    context, root = spark.sparkContext, Path(__file__).parents[1]
-    if context in _supplied_contexts or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in root.rglob("*.py"):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    path = qualified(spark, f"{scratch_folder(spark)}/{root.name}.zip")
-    with new_file(path) as file:
-        file.write(content.getvalue())
-    context.addPyFile(path)
-    _supplied_contexts.add(context)

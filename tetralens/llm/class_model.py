@@ -1,7 +1,7 @@
 """Scoring texts with a class-based n-gram model (Brown et al., 1992).
 
-A token's probability is that of its class after the classes before it, times that of the word in its
-class. Tokens are the words of a text, lower-cased from A to Z, and then one end mark.
+A token's probability is that of its class after the classes before it, times that of the word in
+its class. Tokens are the words of a text, lower-cased from A to Z, and then one end mark.
 
 Classes are given to *units*. Each frequent word is a unit. Any other word, seen or not, is too rare
 to be placed by its own neighbours, and shares a unit with the words that end like it.
@@ -16,11 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tetralens.llm.batches import (
-    Batches,
-    Columns,
     collect_arrays,
     list_column,
-    map_batches,
     map_texts,
     offsets_of,
     segment_sums,
@@ -32,6 +29,7 @@ from tetralens.llm.hashes import SortedHashes, hash_spans
 from tetralens.llm.tallies import partial_counts
 from tetralens.llm.word_classes import MAX_UNITS, exchange_clustering, neighbour_table
 from tetralens.llm.words import Words
+from tetralens.operators.python_tasks import Batches, Columns, map_batches
 from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
 
@@ -94,7 +92,7 @@ def fit_class_model(
 
     def unit_texts(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _, chunk in text_chunks(batches):
-            tokens, offsets = _tokens(chunk)
+            tokens, offsets = hash_tokens(chunk)
             yield shared.value.look_up(tokens)[0], offsets
 
     def bigrams(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -135,7 +133,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     def score(rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
         lexicon, assigned, class_scores = shared.value
-        tokens, offsets = _tokens(texts)
+        tokens, offsets = hash_tokens(texts)
         units, counts = lexicon.look_up(tokens)
         cells = _cells(assigned[units], offsets, class_scores.shape)
         rare_offsets = offsets_of(segment_sums(counts == 0, offsets))
@@ -169,7 +167,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def hash_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A hash per token, whose lowest bits are those of its ending, and the texts' offsets."""
     words = Words(texts, lower=True)
     ending_starts = np.maximum(words.starts, words.ends - ENDING_BYTES)
@@ -180,7 +178,8 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[Columns]:
-        return partial_counts(_tokens(chunk)[0].view(np.int64) for _, chunk in text_chunks(batches))
+        hashed = (hash_tokens(chunk) for _, chunk in text_chunks(batches))
+        return partial_counts(tokens.view(np.int64) for tokens, _ in hashed)
 
     partial = map_batches(texts, count, "word long, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))

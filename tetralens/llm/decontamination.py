@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import Columns, covered, map_texts, ranges, runs, utf8
+from tetralens.llm.batches import covered, map_texts, ranges, runs, utf8
 from tetralens.llm.documents import DOC_KEY, doc_id, doc_key, without
 from tetralens.llm.hashes import SortedHashes, mix
 from tetralens.llm.tiling import Tile, greedy_tiles
 from tetralens.llm.words import NOT_PUNCTUATION, Words
 from tetralens.operators.frames import union_all
 from tetralens.operators.ordering import with_running_sums
+from tetralens.operators.python_tasks import Columns
 from tetralens.sources.scratch import materialize
 
 MIN_TILE_WORDS = 5
@@ -121,7 +122,7 @@ def _blocks(items: DataFrame) -> list[DataFrame]:
     if total <= BLOCK_BYTES:
         return [items]
     placed = with_running_sums(sized, ["item_id", F.xxhash64("text")], ["size"])
-    placed = materialize(placed.selectExpr("*", f"(running_size - size) DIV {BLOCK_BYTES} AS block"))
+    placed = materialize(placed.selectExpr("*", f"(running_size - size) DIV {BLOCK_BYTES} block"))
     numbers = sorted(row.block for row in placed.select("block").distinct().collect())
     return [placed.where(F.col("block") == number).select(items.columns) for number in numbers]
 

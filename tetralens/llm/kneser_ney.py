@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import Columns, collect_arrays, map_texts, segment_sums
+from tetralens.llm.batches import collect_arrays, map_texts, segment_sums
 from tetralens.llm.hashes import ODD_MULTIPLIER, SortedHashes, mix
 from tetralens.llm.words import Words
 from tetralens.operators.frames import union_all
+from tetralens.operators.python_tasks import Columns
 from tetralens.sources.scratch import materialize
 
 # Below the unigrams lies a uniform distribution over this many words, seen or not.
@@ -99,9 +100,8 @@ def _adjusted_counts(texts: DataFrame, order: int) -> DataFrame:
         longer = longer.groupBy("model", *names[: 2 * n]).count()
         if n == order:
             longer = materialize(longer)
-        tables.append(
-            longer.selectExpr("model", f"{n} n", f"context_{n} context", f"ngram_{n} ngram", "count")
-        )
+        own = (f"{n} AS n", f"context_{n} AS context", f"ngram_{n} AS ngram")
+        tables.append(longer.selectExpr("model", *own, "count"))
     return union_all(tables)
 
 

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import Columns, list_column, map_batches, map_texts, utf8
+from tetralens.llm.batches import list_column, map_texts, utf8
 from tetralens.llm.documents import DOC_KEY, doc_id, doc_key, without
 from tetralens.llm.language_text import UNDETERMINED, TextModel
 from tetralens.llm.samples import place_in
+from tetralens.operators.python_tasks import Columns, map_batches
 from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
 
@@ -156,11 +157,11 @@ def _tally(rows: DataFrame, languages: list[str], *keys: str) -> DataFrame:
 def _host_table(hosts: DataFrame, languages: list[str]) -> DataFrame:
     """For each host, the soft counts of the host, of its domain and of its suffix."""
     named = hosts.where("host IS NOT NULL")
-    table = _tally(named, languages, "suffix", "domain", "host").withColumnRenamed("votes", "by_host")
+    table = _tally(named, languages, "suffix", "domain", "host")
     for level in ("domain", "suffix"):
         totals = _tally(named, languages, level).toDF(level, f"by_{level}")
         table = lookup_join(table, totals, [level], "left", keys_like=named)
-    return table.drop("suffix", "domain")
+    return table.drop("suffix", "domain").withColumnRenamed("votes", "by_host")
 
 
 def _posterior(rows: pa.RecordBatch, corpus: np.ndarray, languages: list[str]) -> np.ndarray:
@@ -171,8 +172,8 @@ def _posterior(rows: pa.RecordBatch, corpus: np.ndarray, languages: list[str]) -
 
     overall = smoothed(corpus, np.ones_like(own))
     suffixes = np.array(rows["suffix"].fill_null(""))
-    at_home = np.transpose([np.isin(suffixes, COUNTRY_SUFFIXES.get(name, ())) for name in languages])
-    prior = overall * np.where(at_home, COUNTRY_ODDS, 1)
+    at_home = [np.isin(suffixes, COUNTRY_SUFFIXES.get(name, ())) for name in languages]
+    prior = overall * np.where(at_home, COUNTRY_ODDS, 1).T
     for level in ("suffix", "domain", "host"):
         prior = smoothed(_matrix(rows[f"by_{level}"]), prior)
     declared = rows["declaration"].fill_null(-1).to_numpy()[:, None] == np.arange(len(languages))

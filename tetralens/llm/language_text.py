@@ -6,9 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tetralens.llm.batches import Batches, Columns, collect_arrays, map_batches, text_chunks
+from tetralens.llm.batches import collect_arrays, text_chunks
 from tetralens.llm.samples import labelled_sample
 from tetralens.llm.tallies import partial_counts
+from tetralens.operators.python_tasks import Batches, Columns, map_batches
 
 UNDETERMINED = "und"
 

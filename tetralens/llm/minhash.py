@@ -8,9 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import Batches, Columns, map_batches
 from tetralens.llm.forests import SpanningForest
 from tetralens.llm.hashes import ODD_MULTIPLIER, mix
+from tetralens.operators.python_tasks import Batches, Columns, map_batches
 from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
 
@@ -43,7 +43,7 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def buckets(self, elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """A row of bucket keys for each of the non-empty sets of hashes that begin at ``starts``."""
+        """A row of bucket keys for each non-empty set of hashes; they begin at ``starts``."""
         narrow = (mix(elements) >> np.uint64(32)).astype(np.uint32)
         seeds = mix(np.arange(self.bands * self.rows, dtype=np.uint64) + ODD_MULTIPLIER)
         keys = np.tile(seeds[: self.bands], (len(starts), 1))

@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import Columns, binary_column, map_texts, ranges, utf8
+from tetralens.llm.batches import binary_column, map_texts, ranges, utf8
 from tetralens.llm.documents import doc_id, possible_matches
 from tetralens.llm.packing_plan import Pattern, plan_sequences
 from tetralens.llm.tokenizing import share_encoder
 from tetralens.operators.frames import literal_frame
 from tetralens.operators.ordering import with_row_numbers, with_running_sums
+from tetralens.operators.python_tasks import Columns
 from tetralens.sources.scratch import materialize
 
 _PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
@@ -121,7 +122,7 @@ def _chunks(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> D
 
 
 def _seat(sized: DataFrame, plan: dict[Pattern, int]) -> DataFrame:
-    """Number the chunks of each size, and hand runs of them to the seats of the planned patterns."""
+    """Number the chunks of each size, and hand runs of them to the seats of the patterns."""
     seats, handed_out, first_sequence = [], Counter(), 0
     for pattern, repeats in sorted(plan.items(), reverse=True):
         for seat, size in enumerate(pattern):

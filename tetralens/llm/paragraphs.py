@@ -49,7 +49,7 @@ class ParagraphSearch:
         occurrences = sketches.selectExpr("doc", "inline(paragraphs)")
         distinct = materialize(
             occurrences.groupBy("item", "buckets")
-            .agg(F.min(F.struct("doc", "start", "end")).alias("first"), F.count("*").alias("copies"))
+            .agg(F.expr("min(struct(doc, start, end)) AS first"), F.count("*").alias("copies"))
             .selectExpr("item", "buckets", "copies", "first.*", "first.end - first.start AS size")
         )
         buckets = materialize(shared_buckets(distinct))

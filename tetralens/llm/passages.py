@@ -23,7 +23,7 @@ SKETCH = "runs array<struct<start: int, end: int, anchor: bigint, content: bigin
 
 
 def sketch_runs(words: Words, width: int) -> pa.Array:
-    """Per text, the words that each run of ``width``-word windows spans, its anchor and its hash."""
+    """Per text, the words, the anchor and the hash of each run of ``width``-word windows."""
     shingle_words = max(width // 3, 1)
     firsts, _ = words.windows(width)
     anchors = _sliding_minimum(words.rolling.windows(shingle_words), width - shingle_words + 1)

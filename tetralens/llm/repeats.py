@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tetralens.llm import paragraphs, passages
 from tetralens.llm.batches import (
-    Columns,
     covered,
     list_column,
     map_texts,
@@ -25,6 +24,7 @@ from tetralens.llm.batches import (
 from tetralens.llm.documents import DOC_KEY, annotate, doc_key, possible_matches
 from tetralens.llm.minhash import Banding
 from tetralens.llm.words import Words
+from tetralens.operators.python_tasks import Columns
 from tetralens.session import run_concurrently
 from tetralens.sources.scratch import materialize
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tetralens.llm.batches import Columns, map_texts, ranges, utf8
+from tetralens.llm.batches import map_texts, ranges, utf8
 from tetralens.llm.documents import DOC_KEY, annotate, doc_id, doc_key
 from tetralens.llm.vantage_trees import hamming_links
 from tetralens.llm.words import Words
 from tetralens.operators.graph import connected_components
+from tetralens.operators.python_tasks import Columns
 from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
 

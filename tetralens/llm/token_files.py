@@ -20,24 +20,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import (
-    Batches,
-    Columns,
-    binary_column,
-    map_batches,
-    offsets_of,
-    runs,
-    text_chunks,
-    utf8,
-)
+from tetralens.llm.batches import binary_column, offsets_of, runs, text_chunks, utf8
 from tetralens.llm.documents import doc_id
-from tetralens.llm.files import new_file, open_file
 from tetralens.llm.pfor import BLOCK_VALUES, decode_blocks, encode_blocks
 from tetralens.llm.tokenizing import share_encoder
 from tetralens.operators.ordering import with_running_sums
+from tetralens.operators.python_tasks import Batches, Columns, map_batches
 from tetralens.sources.filesystem import qualified
 from tetralens.sources.scratch import materialize
 from tetralens.sources.tables import ResultFolder, read_table
+from tetralens.sources.task_files import new_file, open_file
 
 MAGIC = b"TLPFOR01"
 MANIFEST_COLUMNS = {"file": "string", "documents": "bigint", "tokens": "bigint", "start": "bigint"}

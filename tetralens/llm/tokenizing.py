@@ -45,14 +45,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _splits_at_words(self._tokenizer)
+        self.cuts_words = _splits_at_words(self._tokenizer)
         self._cache = _PieceCache(CACHE_SLOTS, CACHE_IDS)
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The uint32 ids of all texts, with ``end_id`` after each, and the texts' offsets there."""
         buffer = b"".join([*texts, bytes(SPARE_BYTES)])
         text_offsets = offsets_of([len(text) for text in texts])
-        cuts = _word_cuts(buffer) if self._cuts_words else np.zeros(len(buffer), bool)
+        cuts = _word_cuts(buffer) if self.cuts_words else np.zeros(len(buffer), bool)
         cuts[text_offsets] = True
         edges = np.flatnonzero(cuts)
         slots = self._slots_of(buffer, edges[:-1], edges[1:])

@@ -21,8 +21,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import Batches, Columns, collect_arrays, map_batches
+from tetralens.llm.batches import collect_arrays
 from tetralens.llm.forests import SpanningForest
+from tetralens.operators.python_tasks import Batches, Columns, map_batches
 
 LEAF_POINTS = 256
 MIN_SHARD_POINTS, MAX_SHARD_POINTS = 2**13, 2**20
@@ -105,7 +106,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, trees: int = 3) ->
 
     dealt = map_batches(fingerprints.select("fingerprint"), deal, "tree int, shard int, point long")
     shards = dealt.repartition("tree", "shard").groupBy("tree", "shard")
-    return map_batches(shards.agg(F.collect_list("point").alias("points")), search, "a long, b long")
+    gathered = shards.agg(F.collect_list("point").alias("points"))
+    return map_batches(gathered, search, "a long, b long")
 
 
 def tree_views(max_distance: int, trees: int) -> list[tuple[View, View]]:
@@ -135,8 +137,8 @@ def link_points(points: np.ndarray, views: Sequence[View], max_distance: int) ->
             continue
         step = max(1, _COMPARISONS_AT_ONCE // len(members))
         for first in range(0, len(members), step):
-            close = np.bitwise_count(here[first : first + step, None] ^ here[first:]) <= max_distance
-            left, right = np.divmod(np.flatnonzero(close), close.shape[1])
+            distances = np.bitwise_count(here[first : first + step, None] ^ here[first:])
+            left, right = np.divmod(np.flatnonzero(distances <= max_distance), distances.shape[1])
             forest.join(members[first + left[left < right]], members[first + right[left < right]])
     return forest
 

@@ -11,14 +11,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import Batches, Columns, map_batches, text_chunks, utf8
+from tetralens.llm.batches import text_chunks, utf8
 from tetralens.llm.documents import sparse_left_join
-from tetralens.llm.files import new_file, open_file
 from tetralens.llm.warc_records import Archive, DamagedArchive, Record, base32, compress_record
+from tetralens.operators.python_tasks import Batches, Columns, flat_map, map_batches
 from tetralens.operators.skew import lookup_join
 from tetralens.sources.filesystem import qualified, require_input
 from tetralens.sources.scratch import materialize
 from tetralens.sources.tables import ResultFolder
+from tetralens.sources.task_files import new_file, open_file
 
 RECORD_SCHEMA = (
     "file string, offset bigint, record_type string, record_id string, refers_to_record string, "
@@ -26,9 +27,10 @@ RECORD_SCHEMA = (
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _NO_URL = "about:blank"
-_BATCH_BYTES = 4 * 2**20
 
 
 def write_warc(
@@ -83,12 +85,17 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int | None = None)
         "path", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
     )
 
-    def read(batches: Batches) -> Iterator[Columns]:
-        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-            yield from _read_split(split["path"], split["start"], split["start"] + split_bytes)
+    def read(path: str, start: int) -> Iterator[tuple]:
+        with open_file(path) as file:
+            try:
+                for record in Archive(file).records(start, start + split_bytes):
+                    yield path, *_columns_of(record)
+            except DamagedArchive as error:
+                error.add_note(f"Reading {path}")
+                raise
 
     tasks = min(max(splits.count(), 1), 16 * spark.sparkContext.defaultParallelism)
-    return map_batches(splits.repartitionByRange(tasks, "path", "start"), read, RECORD_SCHEMA)
+    return flat_map(splits.repartitionByRange(tasks, "path", "start"), read, RECORD_SCHEMA)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -149,23 +156,6 @@ def _record_id(page_id: int | None, digest: bytes) -> str:
     return f"<{uuid5(NAMESPACE_URL, f'{page_id}/{digest.hex()}').urn}>"
 
 
-def _read_split(path: str, start: int, end: int) -> Iterator[Columns]:
-    rows, size = [], 0
-    with open_file(path) as file:
-        try:
-            for record in Archive(file).records(start, end):
-                rows.append((path, *_columns_of(record)))
-                size += len(record.block) + record.end - record.start
-                if size >= _BATCH_BYTES:
-                    yield list(zip(*rows, strict=True))
-                    rows, size = [], 0
-        except DamagedArchive as error:
-            error.add_note(f"Reading {path}")
-            raise
-    if rows:
-        yield list(zip(*rows, strict=True))
-
-
 def _columns_of(record: Record) -> tuple:
     header, payload = record.headers.get, record.payload
     if header("warc-type") == "revisit":

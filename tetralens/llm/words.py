@@ -52,7 +52,7 @@ class Words:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every window that lies within a text, and the texts' offsets in them."""
+        """The first word of every window within a text, and the texts' offsets in them."""
         per_text = np.maximum(self.counts - width + 1, 0)
         return ranges(self.offsets[:-1], per_text), offsets_of(per_text)
 
