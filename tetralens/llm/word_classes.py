@@ -10,19 +10,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tetralens.llm.batches import (
-    Batches,
-    Columns,
-    binary_column,
-    collect_arrays,
-    map_batches,
-    runs,
-    slices,
-)
+
+from tetralens.llm.batches import binary_column, collect_arrays, runs, slices
 from tetralens.llm.hashes import mix
 from tetralens.llm.tallies import partial_counts
+from tetralens.operators.python_tasks import Batches, Columns, map_batches
 from tetralens.sources.scratch import materialize
 
 MAX_UNITS = 2**16
@@ -114,7 +106,8 @@ def move_gains(
     loops = loops[:, None]
     cells[:, diagonal, diagonal] = _x_log_x(within + after + before + loops) - _x_log_x(within)
     gains = cells.sum(axis=2)
-    for margin, added in ((rest.sum(axis=2), after), (rest.sum(axis=1), before)):
+    # The neighbours' own totals stay as they are, wherever the unit goes.
+    for margin, added in ((rest.sum(axis=2) + before, after), (rest.sum(axis=1) + after, before)):
         gains -= _x_log_x(margin + added.sum(axis=1, keepdims=True) + loops) - _x_log_x(margin)
     return gains
 
