@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import Columns, map_texts, runs, utf8
+from tetralens.llm.batches import map_texts, runs, utf8
 from tetralens.llm.documents import doc_id
 from tetralens.llm.hashes import SortedHashes
 from tetralens.llm.words import NOT_PUNCTUATION, Words
+from tetralens.operators.python_tasks import Columns
 
 # Short forms in the patterns: the optional word "version", and a gap of up to twelve words.
 _SHORT_FORMS = {"<v>": "(?:v ?|ver |version )?", "<gap>": "(?: [^ ]+){0,12}?"}
@@ -103,14 +104,15 @@ class Scanner:
         spaced = b" " + joined
         for label, priority, _, pattern in (self._rules[number] for number in rule_numbers):
             for match in compile_pattern(pattern).finditer(spaced):
-                yield Detection(pattern, label, *places.searchsorted(match.span()).tolist(), priority)
+                start, end = places.searchsorted(match.span()).tolist()
+                yield Detection(pattern, label, start, end, priority)
 
 
 def settle_overlaps(detections: list[Detection]) -> list[Detection]:
     """Mark the detections that give way, and return all in the order of the text.
 
     They are taken by priority, then by length, then in the order given. One is suppressed if it
-    lies within one that stands, or if it overlaps one of higher priority that stands.
+    lies within one taken before it, or if it overlaps one of higher priority that stands.
     """
     size = max((detection.end for detection in detections), default=0)
     top_priority, furthest_end = np.zeros(size, int), np.zeros(size, int)
@@ -121,7 +123,7 @@ def settle_overlaps(detections: list[Detection]) -> list[Detection]:
         suppressed = bool(contained or top_priority[words].max() > found.priority)
         if not suppressed:
             top_priority[words] = found.priority
-            furthest_end[words] = np.maximum(furthest_end[words], found.end)
+        furthest_end[words] = np.maximum(furthest_end[words], found.end)
         settled.append(found._replace(suppressed=suppressed))
     return sorted(settled, key=lambda found: (found.start, -found.end))
 
@@ -129,7 +131,7 @@ def settle_overlaps(detections: list[Detection]) -> list[Detection]:
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """``doc_id``, ``n_words``, ``detections``, ``labels`` and ``score`` for every row.
 
-    ``detections`` lists every match, suppressed ones too. ``labels`` are the sorted, distinct labels
+    ``detections`` lists every match, suppressed ones too. ``labels`` is the sorted set of labels
     of those that stand, and ``score`` is their highest priority over 100. A text without any, such
     as a null or empty one, has empty lists and scores 0. Null and repeated ids are carried along.
     """
