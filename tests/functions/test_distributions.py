@@ -53,3 +53,9 @@ def test_omnibus_statistic_of_a_textbook_sample():
 
 def test_omnibus_statistic_needs_eight_observations():
     assert distributions.omnibus_statistic(7, 0.1, 3.0) is None
+
+
+def test_digamma_is_the_slope_of_log_gamma():
+    values = np.array([0.05, 1 / 3, 1, 7.5, 1e3])
+    slopes = [(math.lgamma(x * 1.00001) - math.lgamma(x * 0.99999)) / (2e-5 * x) for x in values]
+    assert distributions.digamma(values) == pytest.approx(slopes, rel=1e-8)

@@ -3,6 +3,8 @@
 import math
 from statistics import NormalDist
 
+import numpy as np
+
 _MAX_FRACTION_TERMS = 100_000
 _TINY = 1e-300
 
@@ -54,6 +56,14 @@ def omnibus_statistic(n: int, skewness: float, kurtosis: float) -> float | None:
     return _skewness_score(n, skewness) ** 2 + kurtosis_score**2
 
 
+def digamma(values: np.ndarray) -> np.ndarray:
+    """The slope of the log gamma function at positive values, to nine decimals (DLMF 5.11.2)."""
+    shifted = values + 6
+    square = shifted**-2.0
+    series = square * (1 / 12 - square * (1 / 120 - square * (1 / 252 - square / 240)))
+    return np.log(shifted) - 0.5 / shifted - series - sum(1 / (values + step) for step in range(6))
+
+
 def _skewness_score(n: int, skewness: float) -> float:
     scaled = skewness * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
     peak = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))

@@ -1,100 +1,157 @@
-"""Themes in a corpus, by latent Dirichlet allocation."""
+"""Themes in a corpus, by latent Dirichlet allocation with batch variational Bayes.
 
-from dataclasses import dataclass
+See Blei, Ng and Jordan (2003). The reviews are dealt into blocks of bounded size. In each pass a
+block gets the topic weights of just its own terms, and shares every one of its counts out among the
+topics; adding these up by term gives the next weights. The topic-term matrix is only ever a table.
+"""
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tetralens.operators.frames import literal_frame
+from tetralens.functions.distributions import digamma
+from tetralens.operators.python_tasks import ship_package
 from tetralens.operators.ranking import top_k_per_group
-from tetralens.operators.skew import lookup_join
-from tetralens.operators.training import training_layout
 from tetralens.reviews.terms import Corpus
-from tetralens.sources.scratch import materialize
+from tetralens.sources.scratch import materialize, release
+
+# A block has up to about this many non-zero counts; a small corpus gets a few smaller blocks.
+BLOCK_CELLS = 500_000
+_SMALL_BLOCK_CELLS, _SMALL_BLOCKS = 10_000, 8
 
-# Variational inference sends the topic-term matrix to every executor; this many cells are 160 MB.
-MAX_SHARED_CELLS = 20_000_000
+_REVIEW_UPDATES = 25
+_PASSES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
 class Topics:
-    """A fitted topic model. ``model`` is None if the vocabulary was empty."""
+    """A fitted topic model.
+
+    ``cells`` is the term matrix with each review's ``block``. ``shares`` has, for each block and
+    term, the part of its count that each topic explains, and the block's totals under a null term.
+    """
 
-    model: LDAModel | None
     topic_count: int
-    vocabulary: DataFrame
-    documents: DataFrame
+    vocabulary_size: int
+    blocks: int
+    cells: DataFrame
+    shares: DataFrame
+
+    def term_masses(self) -> DataFrame:
+        """``term, topic, mass``: how many of the term's occurrences the topic explains."""
+        masses = F.posexplode(F.array(*_topic_columns(self.topic_count))).alias("place", "mass")
+        return (
+            self.shares.where("term IS NOT NULL")
+            .select("term", masses)
+            .groupBy("term", (F.col("place") + 1).alias("topic"))
+            .agg(F.sum("mass").alias("mass"))
+        )
 
     def top_words(self, n: int = 8) -> DataFrame:
         """``topic, term_rank, term, weight``: each topic's ``n`` most probable terms."""
-        if self.model is None:
-            schema = "topic int, term_rank int, term string, weight double"
-            return literal_frame(self.vocabulary.sparkSession, [], schema)
-        n_per_topic = self.model.describeTopics(n).selectExpr(
-            "topic + 1 AS topic",
-            "inline(arrays_zip(termIndices, termWeights)) AS (term_index, weight)",
+        smoothed = self.term_masses().withColumn("mass", F.col("mass") + 1 / self.topic_count)
+        totals = smoothed.groupBy("topic").agg(F.sum("mass").alias("total"))
+        ranked = top_k_per_group(smoothed, ["topic"], "mass", ["term"], n, "term_rank")
+        return ranked.join(F.broadcast(totals), "topic").selectExpr(
+            "topic", "term_rank", "term", "mass / total AS weight"
         )
-        named = self.vocabulary.join(F.broadcast(n_per_topic), "term_index")
-        ranked = top_k_per_group(named, ["topic"], "weight", ["term"], n, "term_rank")
-        return ranked.select("topic", "term_rank", "term", "weight")
 
     def document_mix(self) -> DataFrame:
         """Each review's share of every topic, and the number of its main one."""
-        if self.model is None:
-            mixed = self.documents.withColumn("shares", F.lit(None).cast("array<double>"))
-        else:
-            shares = vector_to_array("topicDistribution")
-            mixed = self.model.transform(self.documents).withColumn("shares", shares)
-        return mixed.selectExpr(
-            "review_id",
-            "term_total",
-            *[f"shares[{index}] AS topic_{index + 1}" for index in range(self.topic_count)],
-            "CAST(array_position(shares, array_max(shares)) AS int) AS main_topic",
-        )
+        mixes = self._on_blocks(_mix_reviews, "review_id bigint, term_total bigint")
+        shares = F.array(*_topic_columns(self.topic_count))
+        main_topic = F.array_position(shares, F.array_max(shares))
+        return mixes.withColumn("main_topic", main_topic.cast("int"))
+
+    def after_pass(self) -> "Topics":
+        """The model after one more pass over all reviews; nothing is computed yet."""
+        return replace(self, shares=self._on_blocks(_share_counts, "block int, term string"))
+
+    def _on_blocks(self, function: Callable, leading_columns: str) -> DataFrame:
+        topics, size = _topic_columns(self.topic_count), self.vocabulary_size
+        # A term has one row per block, however frequent it is.
+        sums = [f"sum({topic}) OVER (PARTITION BY term) AS {topic}" for topic in topics]
+        masses = self.shares.selectExpr("block", "term", *sums)
+        left, right = (side.repartitionById(self.blocks, "block") for side in (self.cells, masses))
+        paired = left.groupBy("block").cogroup(right.groupBy("block"))
+        schema = ", ".join([leading_columns, *[f"{topic} double" for topic in topics]])
+        return paired.applyInArrow(lambda cells, masses: function(cells, masses, size), schema)
 
 
 def fit_topics(corpus: Corpus, topic_count: int = 3, seed: int = 42, passes: int = 10) -> Topics:
-    """Fit topics to the corpus's term matrix; topics are numbered from 1."""
-    vocabulary = materialize(corpus.vocabulary().select("term", "term_index"))
-    size = vocabulary.count()
-    documents = _count_vectors(corpus.term_counts, vocabulary, size)
-    if not size:
-        return Topics(None, topic_count, vocabulary, documents)
-    learner = LDA(k=topic_count, seed=seed, maxIter=passes)
-    if size * topic_count <= MAX_SHARED_CELLS:
-        # Batch variational Bayes: every pass uses a full-size batch and replaces the last estimate.
-        learner.setParams(
-            optimizer="online",
-            subsamplingRate=1.0,
-            learningDecay=1e-9,
-            optimizeDocConcentration=False,
-        )
-    else:
-        # Expectation maximisation is slower, but keeps the topic-term matrix distributed.
-        learner.setParams(optimizer="em")
-    model = learner.fit(training_layout(documents, "review_id"))
-    return Topics(model, topic_count, vocabulary, documents)
-
-
-def _count_vectors(term_counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """Build sparse vectors in their stored form, without gathering the vocabulary."""
-    cell = F.expr("struct(CAST(term_index AS int) AS index, CAST(term_count AS double) AS value)")
-    stored = (
-        lookup_join(term_counts, vocabulary, ["term"])
-        .groupBy("review_id")
-        .agg(
-            F.sum("term_count").alias("term_total"),
-            F.sort_array(F.collect_list(cell)).alias("cells"),
-        )
-        .selectExpr(
-            "review_id",
-            "term_total",
-            f"struct(0Y type, {size} size, cells.index indices, cells.value values) AS features",
-        )
-    )
-    as_vectors = StructType([*stored.schema.fields[:-1], StructField("features", VectorUDT())])
-    return materialize(stored, as_vectors)
+    """Fit topics, numbered from 1, to all counts of the term matrix; both priors are 1 / topics."""
+    ship_package(corpus.terms.sparkSession)
+    terms, size = corpus.terms.selectExpr("count(*)", "zeroifnull(sum(doc_count))").first()
+    blocks = max(min(size // _SMALL_BLOCK_CELLS + 1, _SMALL_BLOCKS), math.ceil(size / BLOCK_CELLS))
+    block = F.pmod(F.xxhash64("review_id"), blocks).cast("int")
+    cells = materialize(corpus.term_matrix().withColumn("block", block))
+    model = Topics(topic_count, terms, blocks, cells, _random_shares(cells, topic_count, seed))
+    for done in range(0, passes, _PASSES_PER_CHECKPOINT):
+        earlier = model.shares
+        for _ in range(min(passes - done, _PASSES_PER_CHECKPOINT)):
+            model = model.after_pass()
+        model = replace(model, shares=materialize(model.shares))
+        release(earlier)
+    return model
+
+
+def _topic_columns(topic_count: int) -> list[str]:
+    return [f"topic_{number}" for number in range(1, topic_count + 1)]
+
+
+def _random_shares(cells: DataFrame, topic_count: int, seed: int) -> DataFrame:
+    """Split each term's count almost evenly, by lots that depend only on the term and the seed."""
+    topics = _topic_columns(topic_count)
+    lots = [f"(4 + xxhash64({seed}, '{topic}', term) / {2**63}D)" for topic in topics]
+    shares = [
+        F.expr(f"sum(term_count * {lot} / ({' + '.join(lots)})) AS {topic}")
+        for lot, topic in zip(lots, topics, strict=True)
+    ]
+    return cells.groupingSets([["block", "term"], ["block"]], "block", "term").agg(*shares)
+
+
+def _share_counts(cells: pa.Table, masses: pa.Table, vocabulary_size: int) -> pa.Table:
+    _, terms, explained = _explain_counts(cells, masses, vocabulary_size)
+    shares = np.array([np.bincount(terms, row, len(masses)) for row in explained])
+    shares[:, _totals_row(masses)] = explained.sum(axis=1)
+    return pa.table([masses["block"], masses["term"], *shares], masses.column_names)
+
+
+def _mix_reviews(cells: pa.Table, masses: pa.Table, vocabulary_size: int) -> pa.Table:
+    reviews, _, explained = _explain_counts(cells, masses, vocabulary_size)
+    weights = _review_weights(reviews, explained)
+    totals = np.bincount(reviews, cells["term_count"].to_numpy()).astype(np.int64)
+    columns = [np.unique(cells["review_id"].to_numpy()), totals, *(weights / weights.sum(axis=0))]
+    return pa.table(columns, ["review_id", "term_total", *masses.column_names[2:]])
+
+
+def _explain_counts(
+    cells: pa.Table, masses: pa.Table, vocabulary_size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each cell: its review's number, its term's row, and its count split among the topics."""
+    reviews = np.unique(cells["review_id"].to_numpy(), return_inverse=True)[1]
+    terms = pc.index_in(cells["term"], masses["term"].combine_chunks()).to_numpy()
+    counts = cells["term_count"].to_numpy()
+    by_topic = np.array([column.to_numpy() for column in masses.columns[2:]])
+    prior = 1 / len(by_topic)
+    totals = by_topic[:, [_totals_row(masses)]] + prior * vocabulary_size
+    affinities = np.exp(digamma(by_topic + prior) - digamma(totals))[:, terms]
+    explained = affinities * (counts / affinities.sum(axis=0))
+    for _ in range(_REVIEW_UPDATES):
+        explained = np.exp(digamma(_review_weights(reviews, explained)))[:, reviews] * affinities
+        explained *= counts / explained.sum(axis=0)
+    return reviews, terms, explained
+
+
+def _review_weights(reviews: np.ndarray, explained: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(reviews, row) for row in explained]) + 1 / len(explained)
+
+
+def _totals_row(masses: pa.Table) -> int:
+    return pc.index(masses["term"].is_null(), True).as_py()
