@@ -3,10 +3,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, write_files
 from tetralens.operators import dictionary, frames
 from tetralens.operators.frames import collect_if_small, literal_frame, with_columns_once
 from tetralens.operators.histogram import histogram
+from tetralens.sources.csv_files import read_text_columns
 
 
 def test_a_column_computed_once_is_not_copied_into_filters(spark):
@@ -19,15 +20,24 @@ def test_collecting_is_refused_beyond_the_bound(spark):
     assert collect_if_small(spark.range(4), 3) is None
 
 
+def test_a_large_file_that_cannot_be_split_is_spread_over_the_cores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "ROW_GROUP_BYTES", 100)
+    cores = spark.sparkContext.defaultParallelism
+    text = read_text_columns(spark, write_files(tmp_path, {"1.csv": "x\n" + '"a\nb"\n' * 999}))
+    assert (text.rdd.getNumPartitions(), frames.spread(text).rdd.getNumPartitions()) == (1, cores)
+    assert "Exchange" not in physical_plan(frames.spread(spark.range(999, numPartitions=cores)))
+
+
 def test_shape_and_preview(spark):
     table = spark.range(9).selectExpr("id", "nullif(-id, -8) AS place")
     assert_rows(frames.shape(table), [(9, 2)])
     assert frames.preview(table, "place", 2).collect() == [(7, -7), (6, -6)]
 
 
-@pytest.mark.parametrize("max_inline_words", [100, 1], ids=["inline", "joined"])
-def test_dictionary_entries_line_up_with_their_tokens(spark, monkeypatch, max_inline_words):
-    monkeypatch.setattr(dictionary, "MAX_INLINE_WORDS", max_inline_words)
+@pytest.mark.parametrize(("words", "size"), [(100, 99), (1, 99), (100, 30)])
+def test_dictionary_entries_line_up_with_their_tokens(spark, monkeypatch, words, size):
+    monkeypatch.setattr(dictionary, "MAX_INLINE_WORDS", words)
+    monkeypatch.setattr(dictionary, "MAX_INLINE_ENTRY_BYTES", size)
     weights = {f"w{i}": i / 7 for i in range(30)} | {'a"b\\': 1.0, "café": 2.0}
     texts = [(["w3", "none", "café", "w3"],), (list(weights),), ([],), ([],)]
     found = dictionary.with_entries(
@@ -38,6 +48,7 @@ def test_dictionary_entries_line_up_with_their_tokens(spark, monkeypatch, max_in
     )
     expected = [(tokens, [weights.get(token) for token in tokens]) for (tokens,) in texts]
     assert_rows(found.select("tokens", "entries.weight"), expected)
+    assert ("Join" in physical_plan(found)) == ((words, size) != (100, 99))
 
 
 def test_every_edge_falls_into_the_bin_that_it_starts(spark):

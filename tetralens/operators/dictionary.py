@@ -8,8 +8,8 @@ from tetralens.operators.frames import collect_if_small, with_columns_once
 from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
 
-# A table of up to this many words, about 10 MB, travels to the tasks inside the plan.
-MAX_INLINE_WORDS = 200_000
+# A table within both bounds, which make 50 MB, travels to the tasks inside the plan.
+MAX_INLINE_WORDS, MAX_INLINE_ENTRY_BYTES = 200_000, 250
 
 
 def with_entries(df: DataFrame, tokens: str, dictionary: DataFrame, output: str) -> DataFrame:
@@ -17,18 +17,16 @@ def with_entries(df: DataFrame, tokens: str, dictionary: DataFrame, output: str)
 
     ``dictionary`` has a unique ``word`` column. One of checked, small size becomes a constant hash
     table, so that texts are never exploded or shuffled, and streams work too. A larger one is
-    joined token by token.
+    joined token by token, which a stream must do batch by batch (``StreamJob.relay_batches``).
     """
     values = [name for name in dictionary.columns if name != "word"]
     entries = dictionary.select("word", F.struct(*values).alias("entry"))
-    members = collect_if_small(
-        entries.selectExpr("hash(word)", "to_json(map(word, entry))"), MAX_INLINE_WORDS
-    )
+    as_json = F.expr("to_json(map(word, entry))")
+    if_short = F.when(F.octet_length(as_json) <= MAX_INLINE_ENTRY_BYTES, as_json)
+    members = collect_if_small(entries.select(F.hash("word"), if_short), MAX_INLINE_WORDS)
     entry_type = entries.schema["entry"].dataType
-    if members is not None:
+    if members is not None and all(json_object for _, json_object in members):
         return with_columns_once(df, **{output: _inline_lookup(tokens, members, entry_type)})
-    if df.isStreaming:
-        raise ValueError(f"A stream can use a word table of at most {MAX_INLINE_WORDS} words")
     return _joined_lookup(df, tokens, entries, output)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # The size of a Parquet row group, which a single task must read.
-_ONE_TASK_BYTES = 128 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -43,13 +43,17 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal an input too small to be split over all cores, ahead of heavy work on each row.
+    """Deal rows over all cores ahead of heavy work on each, unless they are spread already.
 
-    Larger inputs already have enough partitions and are not shuffled.
+    They aren't if they lie in fewer partitions than there are cores, as a file does that can't be
+    split, or if they are so few that one row group may hold them all.
     """
-    if df.isStreaming or estimated_bytes(df) > _ONE_TASK_BYTES:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    if estimated_bytes(df) > ROW_GROUP_BYTES and df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:

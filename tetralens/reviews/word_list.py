@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tetralens.operators.frames import literal_frame, union_all
 from tetralens.reviews.cues import BOOST
 
-# The English degree adverbs and negations of the sentiment method.
+# The English degree adverbs and negations of the sentiment method of Hutto and Gilbert (2014).
 STRENGTHENERS = """
     absolutely amazingly awfully completely considerably decidedly deeply effing enormously entirely
     especially exceptionally extremely fabulously flippin flipping frickin fricking friggin frigging

@@ -1,11 +1,16 @@
 """Running streams into stored tables, so that a stopped job resumes where it was."""
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from tetralens.operators.frames import literal_frame
 from tetralens.session import settings
+from tetralens.sources.filesystem import exists, make_own_folder, publish_folder
+from tetralens.sources.scratch import scratch_scope
 from tetralens.streaming.arrivals import follow_parquet
 from tetralens.streaming.upsert_table import UpsertTable
 
@@ -58,10 +63,31 @@ class StreamJob:
         Queries that share the returned stream don't each repeat the work that made its rows.
         """
         self.append(name, rows)
-        if "availableNow" in self._trigger:
-            # A query that runs once sees only what is there when it starts.
-            self.wait()
-        return follow_parquet(self._spark, f"{self._folder}/{name}", rows.schema)
+        return self._follow_own_table(name, rows.schema)
+
+    def relay_batches(
+        self, name: str, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Like ``relay``, for a transform that needs more than streams allow, such as a regrouping.
+
+        Each batch is written as a hidden draft and then renamed, and a repeated batch is skipped.
+        """
+        path = f"{self._folder}/{name}"
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            folder, draft = f"{path}/{batch_id:012d}", f"{path}/_draft-{uuid4().hex}"
+            if not exists(self._spark, folder):
+                with scratch_scope():
+                    transform(batch).write.parquet(draft)
+                publish_folder(self._spark, draft, folder)
+
+        with scratch_scope():
+            schema = transform(literal_frame(self._spark, [], rows.schema.toDDL())).schema
+        make_own_folder(self._spark, path)
+        self._start(name, rows.writeStream.foreachBatch(store))
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+        self._readers[name] = lambda: reader.parquet(path)
+        return self._follow_own_table(name, schema)
 
     def upsert(self, name: str, aggregates: DataFrame, keys: Sequence[str]) -> None:
         """Start keeping the table ``name`` equal to a streaming aggregation."""
@@ -69,6 +95,10 @@ class StreamJob:
         self._start(name, aggregates.writeStream.outputMode("update").foreachBatch(table.upsert))
         self._readers[name] = table.read
 
+    def view(self, name: str, read: Callable[[], DataFrame]) -> None:
+        """Offer as the table ``name`` what ``read`` derives from the others on demand."""
+        self._readers[name] = read
+
     def table(self, name: str) -> DataFrame:
         """The present content of one of the job's tables."""
         return self._readers[name]()
@@ -86,6 +116,12 @@ class StreamJob:
         for query in self._queries:
             query.stop()
 
+    def _follow_own_table(self, name: str, schema: StructType) -> DataFrame:
+        if "availableNow" in self._trigger:
+            # A query that runs once sees only what is there when it starts.
+            self.wait()
+        return follow_parquet(self._spark, f"{self._folder}/{name}", schema)
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         checkpointed = writer.option("checkpointLocation", f"{self._folder}/checkpoints/{name}")
         # A query copies the session's settings when it starts.

@@ -12,9 +12,12 @@ from tetralens.streaming.job import StreamJob
 def monitor_reviews(job: StreamJob, reviews: DataFrame, word_list: DataFrame) -> None:
     """Score arriving reviews into ``scored_reviews``, and keep ``restaurant_sentiment`` current.
 
-    Each negative review is also appended, once, to ``complaints``.
+    Each negative review is also appended, once, to ``complaints``. The word table may be of any
+    size.
     """
-    scored = job.relay("scored_reviews", with_sentiment(reviews, "review", word_list))
+    scored = job.relay_batches(
+        "scored_reviews", reviews, lambda batch: with_sentiment(batch, "review", word_list)
+    )
     standing = by_restaurant(scored).agg(
         *score_summary(),
         F.count_if(is_negative()).alias("complaint_count"),
