@@ -20,8 +20,6 @@ MIN_POINTS_PER_SIDE = 6
 # The rule of thumb for a triangular kernel, and the interquartile range of a standard normal law.
 _PILOT_FACTOR = 2.576
 _NORMAL_IQR = 1.349
-# No fit spans more interquartile ranges than this; a wild outlier would make it singular.
-_MAX_EXTENT = 1_000
 # The order in which tasks finish moves the last bits of a sum, but not this many digits.
 _SIGNIFICANT_DIGITS = 6
 
@@ -43,7 +41,6 @@ def choose_bandwidths(noisy: DataFrame) -> Bandwidths:
     if min(n_left, n_right) < MIN_POINTS_PER_SIDE:
         return Bandwidths(n_left, n_right)
     interquartile_range, narrowest = _order_statistics(noisy, n_left, n_right)
-    extents = [min(extent, _MAX_EXTENT * max(interquartile_range, narrowest)) for extent in extents]
 
     def usable(bandwidth: float) -> float:
         return min(max(float(f"{bandwidth:.{_SIGNIFICANT_DIGITS}g}"), narrowest), max(extents))
@@ -79,16 +76,19 @@ def _balance(
 
     Regularising counts the uncertainty of the bias as bias. Without it, two sides that happen to
     bend alike would ask for an endless bandwidth.
+
+    A few points very far from all others make a wide fit singular. It then says nothing about the
+    bias, which that side takes from its pilot fit instead.
     """
     variance = sum(
         side.bandwidth ** (2 * power + 1) * side.variance(order, power) for side in pilot
     )
     biases, uncertainty = [], 0.0
     for side, wide in zip(pilot, wider, strict=True):
-        leakage = side.leakage(order, power)
-        biases.append(leakage * wide.coefficient(order + 1, order + 1))
+        leakage, fit = side.leakage(order, power), side if wide.is_singular(order + 1) else wide
+        biases.append(leakage * fit.coefficient(order + 1, order + 1))
         if regularised:
-            uncertainty += 3 * leakage**2 * wide.variance(order + 1, order + 1)
+            uncertainty += 3 * leakage**2 * fit.variance(order + 1, order + 1)
     squared_bias = (biases[1] - biases[0]) ** 2 + uncertainty
     if not 0 < squared_bias < math.inf:
         return math.inf

@@ -19,6 +19,9 @@ from tetralens.sources.scratch import materialize
 NEIGHBOURS = 3
 TIE_TOLERANCE = 1e-9
 
+# Beyond this condition number, rounding leaves a coefficient fewer than about three digits.
+_MAX_CONDITION = 1e13
+
 
 def pooled_points(observations: DataFrame, x: str, y: str) -> DataFrame:
     """Pool the observations that share a value of ``x``; each still counts in every fit."""
@@ -58,6 +61,12 @@ class Moments:
     response: np.ndarray
     noise: np.ndarray
 
+    def is_singular(self, order: int) -> bool:
+        """Whether the points fail to determine a fit of that order in floating point."""
+        gram = _hankel(self.design, order)
+        sizes = np.sqrt(np.diag(gram))
+        return not sizes.all() or np.linalg.cond(gram / sizes / sizes[:, None]) > _MAX_CONDITION
+
     def inverse_gram(self, order: int) -> np.ndarray:
         """Row k holds the polynomial in u that, times the kernel, weighs y in coefficient k."""
         gram = _hankel(self.design, order)
