@@ -1,19 +1,22 @@
 """The damaged records in this module are made up for the tests."""
 
+import io
 import random
+from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
 
 from tests.support import assert_rows, physical_plan, staged
-from tetralens.sources.delimited import Layout, malformed_records, read_records, typed_rows
+from tetralens.sources.delimited import Layout, cut_records, read_records, typed_columns
 
 TEXTS = {"a": "string", "b": "string"}
 
 
 def read(spark, content, layout):
-    records = read_records(staged(spark, {"feed/1": content, "feeds/2": "h\nx"}), {"feed": layout})
-    return typed_rows(records, layout), malformed_records(records).drop("path")
+    records = read_records(staged(spark, {"feed/1": content}), layout)
+    rejects = records.where("reason IS NOT NULL").select("record_no", "reason", "field_no", "raw")
+    return records.where("reason IS NULL").selectExpr(*typed_columns(layout)), rejects
 
 
 def scan_records(content, separator):
@@ -42,7 +45,7 @@ def test_random_files_match_a_character_scanner(spark, separator):
     rng = random.Random(separator)
     pieces = ["a", "é😀", " ", "\\", '"', '""', '"x"', separator, separator, "\n", "\r\n", "\r"]
     files = {f"feed/{n}": "h\n" + "".join(rng.choices(pieces, k=n % 25)) for n in range(3_000)}
-    records = read_records(staged(spark, files), {"feed": Layout(TEXTS, separator)})
+    records = read_records(staged(spark, files), Layout(TEXTS, separator))
     expected = [
         (path, number, fields if fields and len(fields) == 2 else None)
         for path, content in files.items()
@@ -52,6 +55,14 @@ def test_random_files_match_a_character_scanner(spark, separator):
     assert "Exchange" not in physical_plan(found)
     assert_rows(found, expected)
 
+    cut_whole = defaultdict(list)
+    for path, _, raw in sorted(records.select("path", "record_no", "raw").collect()):
+        cut_whole[path].append(raw.encode())
+    for path, content in files.items():
+        for size in (1, 3, 100):
+            streamed = cut_records(io.BytesIO(content.encode()), Layout(TEXTS, separator), size)
+            assert list(streamed) == cut_whole[path]
+
 
 def test_text_arrives_unchanged(spark):
     content = 'A,B\r\n"x, ""y""\r\nz", p \r\n\r\nc:\\d\\,NULL\n"",\n5" disk,"open end"'

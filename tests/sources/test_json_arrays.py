@@ -1,9 +1,14 @@
 """The broken files in this module are made up for the tests."""
 
+import io
 import json
 from datetime import datetime
 
+import pytest
+
 from tests.support import assert_rows, staged
+from tetralens.plans.queries import load_comments_json
+from tetralens.session import settings
 from tetralens.sources import json_arrays
 from tetralens.sources.scratch import materialize
 
@@ -15,14 +20,38 @@ NOT_ONE_ARRAY = [
 
 def landed(spark, *contents):
     files = staged(spark, {f"feed/{number}": text for number, text in enumerate(contents)})
-    return materialize(json_arrays.array_elements(json_arrays.read_arrays(files, "feed")))
+    with settings(spark, json_arrays.VERBATIM_VARIANTS):
+        return materialize(json_arrays.landed_elements(json_arrays.read_elements(files)))
 
 
 def test_only_one_whole_array_is_accepted(spark):
     contents = [*NOT_ONE_ARRAY, "[]", " [\n 1\n]\r\n"]
-    arrays = json_arrays.read_arrays(staged(spark, {f"feed/{t}": t for t in contents}), "feed")
-    assert_rows(json_arrays.broken_files(arrays).select("raw"), [(text,) for text in NOT_ONE_ARRAY])
-    assert json_arrays.array_elements(arrays).count() == 1
+    records = json_arrays.read_elements(staged(spark, {f"feed/{t}": t for t in contents}))
+    broken = records.where("reason = 'bad_json' AND record_no = 0")
+    assert_rows(broken.select("raw"), [(text,) for text in NOT_ONE_ARRAY])
+    assert json_arrays.landed_elements(records).count() == 1
+
+
+@pytest.mark.parametrize("size", [1, 2, 7])
+def test_an_array_can_be_read_a_few_bytes_at_a_time(size):
+    def cut(text):
+        return [raw for raw, _ in json_arrays.cut_elements(io.BytesIO(text.encode()), size)]
+
+    elements = ["12345", "-1.5e+10", '"é😀,]"', '{"a": [1, {"b": "\\""}]}', "[]", "true"]
+    assert cut(" [ " + " ,\n".join(elements) + " ] ") == elements
+    for text in NOT_ONE_ARRAY:
+        with pytest.raises(ValueError):
+            cut(text)
+
+
+def test_values_that_a_variant_cannot_hold_land_unchanged(spark, tmp_path):
+    elements = ['{"a": 1e400}', f'{{"a": {"1234567" * 6}8}}', r'{"a": "x\ud83dy"}', "9" * 5_000]
+    files = staged(spark, {"comments/1": f"[{', '.join(elements)}]"})
+    files.write.parquet(f"{tmp_path}/stage_files.parquet")
+    before = spark.conf.getAll
+    rows = sorted(load_comments_json(spark, str(tmp_path)).collect())
+    assert [(row.v, row.key_count) for row in rows] == list(zip(elements, [1, 1, 1, None]))
+    assert spark.conf.getAll == before
 
 
 def test_elements_survive_a_stored_table(spark):

@@ -1,45 +1,78 @@
 """From staged files to the rows of the forum's tables, and to the records that can't be loaded."""
 
-from collections.abc import Collection
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralens.forum.schema import (
     BADGE_CLASSES,
-    COMMENT_COLUMNS,
     COMMENTS_FEED,
-    FEEDS,
+    COMMENT_COLUMNS,
+    FEED_FOLDERS,
     LAYOUTS,
     UNKNOWN_BADGE_CLASS,
 )
 from tetralens.functions.numeric import decode
+from tetralens.functions.quoting import sql_name
 from tetralens.operators.frames import union_all
 from tetralens.sources import delimited, json_arrays
+from tetralens.sources.stage import in_feed
+
+_VERDICT = ("path", "record_no", "reason", "field_no")
+
+
+@dataclass(frozen=True)
+class ParsedFeed:
+    """All records of a feed, each of which is either one of its rows or one of its rejects.
+
+    As a context manager it caches the records, so that writing both takes a single parse.
+    """
 
+    feed: str
+    records: DataFrame
 
-def feed_rows(files: DataFrame, feed: str) -> DataFrame:
-    """The well-formed rows of a feed, repeats included, as its table holds them."""
-    if feed == COMMENTS_FEED:
-        return json_arrays.array_elements(json_arrays.read_arrays(files, feed))
-    return as_table_rows(delimited.read_records(files, {feed: LAYOUTS[feed]}), feed)
+    @classmethod
+    def of_files(
+        cls, files: DataFrame, feed: str, prefixes: Mapping[str, str] = FEED_FOLDERS
+    ) -> "ParsedFeed":
+        """Parse those of the staged files that belong to the feed."""
+        own = files.where(in_feed(feed, prefixes))
+        if feed == COMMENTS_FEED:
+            return cls(feed, json_arrays.read_elements(own))
+        return cls(feed, _typed(delimited.read_records(own, LAYOUTS[feed]), feed))
 
+    @classmethod
+    def of_lines(cls, spark: SparkSession, path: str, feed: str) -> "ParsedFeed":
+        """Parse files with one record per line, which Spark can split among tasks."""
+        if feed == COMMENTS_FEED:
+            return cls(feed, json_arrays.read_json_lines(spark, path))
+        return cls(feed, _typed(delimited.read_line_records(spark, path, LAYOUTS[feed]), feed))
 
-def as_table_rows(records: DataFrame, feed: str, *keep: str) -> DataFrame:
-    """Type and decode the checked records of a delimited feed; ``keep`` adds SQL columns."""
-    rows = delimited.typed_rows(records, LAYOUTS[feed], *keep)
-    return decode_badge_class(rows) if feed == "badges" else rows
+    def __enter__(self) -> "ParsedFeed":
+        self.records.persist()
+        return self
 
+    def __exit__(self, *_: object) -> None:
+        self.records.unpersist()
 
-def rejects(files: DataFrame, feeds: Collection[str] = FEEDS) -> DataFrame:
-    """Everything that ``feed_rows`` leaves out, as ``path, record_no, reason, field_no, raw``."""
-    found = []
-    layouts = {feed: LAYOUTS[feed] for feed in feeds if feed != COMMENTS_FEED}
-    if layouts:
-        found.append(delimited.malformed_records(delimited.read_records(files, layouts)))
-    if COMMENTS_FEED in feeds:
-        found.append(json_arrays.broken_files(json_arrays.read_arrays(files, COMMENTS_FEED)))
-    return union_all(found)
+    def rows(self, *keep: str) -> DataFrame:
+        """The well-formed rows, repeats too, as the feed's table holds them; ``keep`` adds SQL."""
+        if self.feed == COMMENTS_FEED:
+            return json_arrays.landed_elements(self.records).selectExpr("*", *keep)
+        columns = map(sql_name, LAYOUTS[self.feed].columns)
+        rows = self.records.where("reason IS NULL").selectExpr(*columns, *keep)
+        return decode_badge_class(rows) if self.feed == "badges" else rows
+
+    def rejects(self) -> DataFrame:
+        """Everything else, as ``path, record_no, reason, field_no, raw``."""
+        return self.records.where("reason IS NOT NULL").select(*_VERDICT, "raw")
+
+
+def rejects_by_feed(parsed: Iterable[ParsedFeed]) -> DataFrame:
+    """The rejects of several feeds, with the ``feed`` as the last column."""
+    return union_all(each.rejects().withColumn("feed", F.lit(each.feed)) for each in parsed)
 
 
 def decode_badge_class(badges: DataFrame) -> DataFrame:
@@ -57,3 +90,8 @@ def comment_key_profile(elements: DataFrame) -> DataFrame:
     """Show schema drift: the keys and JSON types that occur, and whether the view has the key."""
     in_view = F.col("json_key").isin(*COMMENT_COLUMNS)
     return json_arrays.key_profile(elements).withColumn("in_view", in_view)
+
+
+def _typed(records: DataFrame, feed: str) -> DataFrame:
+    raw_if_rejected = "IF(reason IS NULL, NULL, raw) AS raw"
+    return records.selectExpr(*delimited.typed_columns(LAYOUTS[feed]), *_VERDICT, raw_if_rejected)

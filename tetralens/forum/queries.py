@@ -3,25 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tetralens.forum import activity, audits, feeds, links, metrics, threads
-from tetralens.forum.schema import COMMENTS_FEED, FEEDS, LAYOUTS
+from tetralens.forum.schema import COMMENTS_FEED, FEED_FOLDERS, LAYOUTS, LOADED_TABLES
 from tetralens.reviews.schema import WORD_LIST_COLUMNS
-from tetralens.sources.stage import list_stage, read_stage
+from tetralens.sources.stage import feed_of, read_stage
 from tetralens.sources.tables import read_table, table_path
 
-# The tables that a folder holds besides ``stage_files``, and the feed whose columns each has.
-LOADED_TABLES = {
-    "forum_users": "users",
-    "posts": "posts",
-    "post_history": "post_history",
-    "post_links": "post_links",
-    "votes": "votes",
-    "badges": "badges",
-}
-
 
 def stage_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files with their feed and size."""
-    return list_stage(spark, table_path(data_dir, "stage_files"), FEEDS)
+    files = read_stage(spark, table_path(data_dir, "stage_files"))
+    return files.select("path", feed_of(FEED_FOLDERS).alias("feed"), "size_bytes")
 
 
 def comments_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,4 +187,5 @@ def _loaded_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _staged(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return feeds.feed_rows(read_stage(spark, table_path(data_dir, "stage_files")), feed)
+    files = read_stage(spark, table_path(data_dir, "stage_files"))
+    return feeds.ParsedFeed.of_files(files, feed).rows()

@@ -123,3 +123,16 @@ COMMENT_COLUMNS = {
 }
 
 FEEDS = (*LAYOUTS, COMMENTS_FEED)
+
+# What the paths of a feed's files start with, unless a load names other prefixes.
+FEED_FOLDERS = {feed: f"{feed}/" for feed in FEEDS}
+
+# The tables that a folder holds besides ``stage_files``, and the feed whose columns each has.
+LOADED_TABLES = {
+    "forum_users": "users",
+    "posts": "posts",
+    "post_history": "post_history",
+    "post_links": "post_links",
+    "votes": "votes",
+    "badges": "badges",
+}

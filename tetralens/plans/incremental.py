@@ -12,14 +12,13 @@ from functools import partial
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tetralens.forum.feeds import as_table_rows
-from tetralens.forum.schema import LAYOUTS
+from tetralens.forum.feeds import ParsedFeed
+from tetralens.forum.schema import FEED_FOLDERS
 from tetralens.operators.frames import literal_frame
 from tetralens.session import run_concurrently
-from tetralens.sources import delimited
 from tetralens.sources.catalog import replace_partition
-from tetralens.sources.scratch import materialize
-from tetralens.sources.stage import in_feeds, read_stage
+from tetralens.sources.scratch import materialize, release
+from tetralens.sources.stage import in_feed, read_stage
 
 RUN_COLUMN = "load_run"
 
@@ -32,7 +31,7 @@ def load_new_files(
     A file is known by its path alone: equal content under a new path loads again, and a new path
     loads however old it is. Rows carry their ``source_path`` and ``load_run``.
     """
-    files = read_stage(spark, stage).where(in_feeds([feed]))
+    files = read_stage(spark, stage).where(in_feed(feed, FEED_FOLDERS))
     if arrived_before is not None:
         files = files.where(F.col("modified_at") < arrived_before.isoformat())
     run = _last_finished_run(spark, table) + 1
@@ -45,14 +44,12 @@ def load_new_files(
 
     # The bound on the time reaches the scan, so that long-loaded files are not read again.
     new_files = files.where(F.col("modified_at") >= oldest).join(arrivals, "path", "left_semi")
-    records = delimited.read_records(new_files, {feed: LAYOUTS[feed]})
-    written = {
-        table: as_table_rows(records, feed, "path AS source_path"),
-        f"{table}_rejects": delimited.malformed_records(records),
-        f"{table}_files": arrivals,
-    }
-    writes = [partial(replace_partition, df, name, RUN_COLUMN, run) for name, df in written.items()]
-    run_concurrently(spark, writes)
+    with ParsedFeed.of_files(new_files, feed) as parsed:
+        replace_partition(parsed.rows("path AS source_path"), table, RUN_COLUMN, run)
+        logs = {f"{table}_rejects": parsed.rejects(), f"{table}_files": arrivals}
+        write = partial(replace_partition, column=RUN_COLUMN, value=run)
+        run_concurrently(spark, [partial(write, df, name) for name, df in logs.items()])
+    release(arrivals)
     finished = literal_frame(spark, [(file_count,)], "file_count bigint")
     replace_partition(finished, f"{table}_runs", RUN_COLUMN, run)
     return file_count

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tetralens.forum.feeds import ParsedFeed
 from tetralens.forum.metrics import TENURE_COLUMN, tenure
 from tetralens.forum.schema import LAYOUTS
-from tetralens.sources import catalog, delimited
-from tetralens.sources.scratch import materialize
+from tetralens.sources import catalog
 from tetralens.sources.stage import read_stage
 
 _FEED = "users"
@@ -31,12 +31,12 @@ def upsert_users(spark: SparkSession, stage: str, table: str) -> DataFrame:
     ``<table>_without_id``. Merging the same files again changes no user's values.
     """
     catalog.recover_table(spark, table)
-    records = materialize(delimited.read_records(read_stage(spark, stage), {_FEED: _LAYOUT}))
     loaded = spark.table(table).select(*_LAYOUT.columns)
-    staged = delimited.typed_rows(records, _LAYOUT)
-    catalog.append_missing(delimited.malformed_records(records), f"{table}_rejects")
-    catalog.append_missing(loaded.union(staged).where("user_id IS NULL"), f"{table}_without_id")
-    catalog.rewrite_table(merge_users(loaded, staged), table)
+    with ParsedFeed.of_files(read_stage(spark, stage), _FEED) as parsed:
+        staged = parsed.rows()
+        catalog.append_missing(parsed.rejects(), f"{table}_rejects")
+        catalog.append_missing(loaded.union(staged).where("user_id IS NULL"), f"{table}_without_id")
+        catalog.rewrite_table(merge_users(loaded, staged), table)
     return spark.table(table)
 
 

@@ -4,22 +4,24 @@ Every step of a run replaces what it writes, so a second run, or a run after a s
 ends with the same tables.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralens.forum import metrics
-from tetralens.forum.feeds import as_table_rows, feed_rows, rejects
-from tetralens.forum.schema import COMMENT_COLUMNS, COMMENTS_FEED, FEEDS, LAYOUTS
+from tetralens.forum.feeds import ParsedFeed, rejects_by_feed
+from tetralens.forum.schema import COMMENTS_FEED, COMMENT_COLUMNS, FEEDS, FEED_FOLDERS
 from tetralens.functions.quoting import sql_name
 from tetralens.operators.frames import union_all
 from tetralens.plans.users import migrate_tenure
-from tetralens.session import run_concurrently
-from tetralens.sources import delimited, json_arrays
-from tetralens.sources.catalog import append_rows, create_database, replace_table
-from tetralens.sources.stage import feed_name, list_stage, read_stage
+from tetralens.session import run_concurrently, settings
+from tetralens.sources import json_arrays
+from tetralens.sources.catalog import create_database, replace_partitions, replace_table
+from tetralens.sources.scratch import materialize
+from tetralens.sources.stage import compressed_files, feed_of, in_feed, read_stage
 
 COMMENTS_TABLE = "comments_json"
 COMMENTS_VIEW = "structured_comments"
@@ -52,50 +54,62 @@ def run_warehouse(spark: SparkSession, stage: str, database: str) -> DataFrame:
 
 
 def load_feeds(
-    spark: SparkSession, stage: str, database: str, feeds: Collection[str] = FEEDS
+    spark: SparkSession,
+    stage: str,
+    database: str,
+    feeds: Collection[str] = FEEDS,
+    prefixes: Mapping[str, str] = FEED_FOLDERS,
 ) -> None:
-    """Replace the tables of the given feeds, and the quarantine table, from the staged files."""
+    """Replace the tables of the given feeds, and their part of the quarantine, from a stage.
+
+    A feed's files are those whose path starts with its prefix. Each may be plain or gzip.
+    """
     files = read_stage(spark, stage)
-    create_database(spark, database)
+    with ExitStack() as cache:
+        parses = [partial(ParsedFeed.of_files, files, feed, prefixes) for feed in feeds]
+        parsed = [cache.enter_context(feed) for feed in run_concurrently(spark, parses)]
+        _store(spark, parsed, database)
+
 
-    def load(feed: str) -> None:
-        replace_table(feed_rows(files, feed), f"{database}.{table_name(feed)}")
+def load_by_prefix(
+    spark: SparkSession, stage: str, database: str, feed: str, prefix: str
+) -> DataFrame:
+    """Replace one feed's table and rejects from the staged files whose name starts with a prefix.
 
-    quarantine = partial(validate_stage, spark, stage, database, feeds)
-    run_concurrently(spark, [quarantine, *[partial(load, feed) for feed in feeds]])
-    if COMMENTS_FEED in feeds:
-        columns = ", ".join(json_arrays.typed_fields(COMMENT_COLUMNS))
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {database}.{COMMENTS_VIEW} AS "
-            f"SELECT {columns} FROM {database}.{COMMENTS_TABLE}"
+    Returns each such file's ``path``, ``table_name``, ``loaded_rows`` and ``rejected``.
+    """
+    files = read_stage(spark, stage).where(in_feed(feed, {feed: prefix}))
+    with ParsedFeed.of_files(files, feed, {feed: prefix}) as parsed:
+        _store(spark, [parsed], database)
+        counts = parsed.records.groupBy("path").agg(
+            F.expr("count_if(reason IS NULL) AS loaded_rows"), F.count("reason").alias("rejected")
         )
+        named = files.select("path", F.lit(table_name(feed)).alias("table_name"))
+        return materialize(named.join(counts, "path", "left").fillna(0))
 
 
-def append_line_files(spark: SparkSession, path: str, database: str, feed: str) -> None:
-    """Append files of any size, with one record per line, to a feed's table and the quarantine.
+def load_line_files(spark: SparkSession, path: str, database: str, feed: str) -> None:
+    """Replace one feed's table and rejects from files with a record per line, read in splits.
 
-    A staged file is read whole, because only a reader that starts at the top can tell whether a
-    line break is inside quotes. Use this for exports too large for that, with comments as JSON
-    Lines. It keeps no record of the files, so a second call appends them again.
+    A staged file is read by one task, because only a reader that starts at the top can tell whether
+    a line break is inside quotes. This is faster for a few huge files; comments are JSON Lines.
     """
-    if feed == COMMENTS_FEED:
-        lines = json_arrays.read_json_lines(spark, path)
-        rows, refused = json_arrays.array_elements(lines), json_arrays.broken_files(lines)
-    else:
-        records = delimited.read_line_records(spark, path, LAYOUTS[feed])
-        rows, refused = as_table_rows(records, feed), delimited.malformed_records(records)
-    create_database(spark, database)
-    append_rows(refused, f"{database}.{QUARANTINE_TABLE}")
-    append_rows(rows, f"{database}.{table_name(feed)}")
+    with ParsedFeed.of_lines(spark, path, feed) as parsed:
+        _store(spark, [parsed], database)
 
 
 def validate_stage(
-    spark: SparkSession, stage: str, database: str, feeds: Collection[str] = FEEDS
+    spark: SparkSession,
+    stage: str,
+    database: str,
+    feeds: Collection[str] = FEEDS,
+    prefixes: Mapping[str, str] = FEED_FOLDERS,
 ) -> DataFrame:
     """Write the malformed records and files, with their raw text, to the quarantine table."""
     files = read_stage(spark, stage)
     create_database(spark, database)
-    return replace_table(rejects(files, feeds), f"{database}.{QUARANTINE_TABLE}")
+    _quarantine([ParsedFeed.of_files(files, feed, prefixes) for feed in feeds], database)
+    return spark.table(f"{database}.{QUARANTINE_TABLE}")
 
 
 def publish_metrics(spark: SparkSession, database: str) -> dict[str, DataFrame]:
@@ -123,19 +137,31 @@ def publish_metrics(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     return dict(zip(reports, run_concurrently(spark, writes), strict=True))
 
 
-def load_report(spark: SparkSession, stage: str, database: str) -> DataFrame:
-    """Describe each table of a full load: its files, rows, rejects, distinct ids and null cells."""
+def load_report(
+    spark: SparkSession, stage: str, database: str, prefixes: Mapping[str, str] = FEED_FOLDERS
+) -> DataFrame:
+    """Describe each table of a full load: its files, rows, rejects, distinct ids and null cells.
+
+    ``gzip_files`` counts compressed files, and ``unreadable_files`` those of them that are damaged.
+    """
+    files, feed = read_stage(spark, stage), feed_of(prefixes).alias("feed")
+    unreadable = F.col("reason") == "bad_archive"
     tallies = [
-        list_stage(spark, stage, FEEDS).groupBy("feed").agg(F.count("*").alias("file_count")),
+        files.groupBy(feed).agg(F.count("*").alias("file_count")),
+        compressed_files(files).groupBy(feed).agg(F.count("*").alias("gzip_files")),
         spark.table(f"{database}.{QUARANTINE_TABLE}")
-        .groupBy(feed_name().alias("feed"))
-        .agg(F.count("*").alias("rejected")),
+        .groupBy("feed")
+        .agg(
+            F.count_if(unreadable).alias("unreadable_files"),
+            F.count_if(~unreadable).alias("rejected"),
+        ),
     ]
     report = union_all(_describe_table(spark, database, feed) for feed in FEEDS)
     for tally in tallies:
         report = report.join(tally, "feed", "left")
+    files_read = ("file_count", "gzip_files", "unreadable_files")
     return report.fillna(0).select(
-        "table_name", "file_count", "loaded_rows", "rejected", "distinct_ids", "null_cells"
+        "table_name", *files_read, "loaded_rows", "rejected", "distinct_ids", "null_cells"
     )
 
 
@@ -144,6 +170,27 @@ def table_name(feed: str) -> str:
     return COMMENTS_TABLE if feed == COMMENTS_FEED else feed
 
 
+def _store(spark: SparkSession, parsed: Sequence[ParsedFeed], database: str) -> None:
+    def write(feed: ParsedFeed) -> None:
+        replace_table(feed.rows(), f"{database}.{table_name(feed.feed)}")
+        if feed.feed == COMMENTS_FEED:
+            columns = ", ".join(json_arrays.typed_fields(COMMENT_COLUMNS))
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {database}.{COMMENTS_VIEW} AS "
+                f"SELECT {columns} FROM {database}.{COMMENTS_TABLE}"
+            )
+
+    create_database(spark, database)
+    with settings(spark, json_arrays.VERBATIM_VARIANTS):
+        run_concurrently(spark, [partial(write, feed) for feed in parsed])
+    _quarantine(parsed, database)
+
+
+def _quarantine(parsed: Sequence[ParsedFeed], database: str) -> None:
+    feeds = [each.feed for each in parsed]
+    replace_partitions(rejects_by_feed(parsed), f"{database}.{QUARANTINE_TABLE}", "feed", feeds)
+
+
 def _describe_table(spark: SparkSession, database: str, feed: str) -> DataFrame:
     rows = spark.table(f"{database}.{COMMENTS_VIEW if feed == COMMENTS_FEED else feed}")
     columns = [sql_name(name) for name in rows.columns]

@@ -5,14 +5,15 @@ the place of the original by renaming, so a stop at any step leaves the old rows
 and never a mix. Only one job may write to a table at a time.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tetralens.functions.quoting import sql_name, sql_string
 from tetralens.sources.filesystem import child_names
-from tetralens.sources.scratch import scratch_folder
+from tetralens.sources.scratch import is_single_machine, scratch_folder
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -20,6 +21,8 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     if spark.catalog.databaseExists(database):
         return
     folder = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database.lower()}.db"
+    if re.match("file:.*/spark-warehouse/", folder) and not is_single_machine(spark):
+        raise RuntimeError("Set spark.sql.warehouse.dir to a folder that every executor can reach")
     if child_names(spark, folder):
         raise FileExistsError(
             f"{folder} holds files, but the catalog has no database {database}. To work on it from "
@@ -76,6 +79,14 @@ def replace_partition(df: DataFrame, table: str, column: str, value: int) -> Non
     )
 
 
+def replace_partitions(df: DataFrame, table: str, column: str, values: Collection[str]) -> None:
+    """Empty some partitions of a table, and append ``df``, whose last column names them."""
+    create_table(df, table, column)
+    named = ", ".join(f"PARTITION ({sql_name(column)} = {sql_string(value)})" for value in values)
+    df.sparkSession.sql(f"ALTER TABLE {table} DROP IF EXISTS {named}")
+    df.write.insertInto(table)
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a table if it exists."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")

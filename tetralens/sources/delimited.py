@@ -5,12 +5,14 @@ separators, line breaks and doubled quotes. Nothing is trimmed, and an empty fie
 
 Spark's CSV source repairs bad quoting silently and can't say where a bad record was. A load must
 account for every record, so records and fields are cut with regular expressions instead. Each file
-is handled where it is read, and nothing is shuffled.
+is handled where it is read, and no record is shuffled.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +21,11 @@ from tetralens.functions.parsing import TEXT_PATTERNS, parse_text
 from tetralens.functions.quoting import sql_name, sql_string, sql_strings
 from tetralens.operators.frames import with_columns_once
 from tetralens.sources.filesystem import require_input
-from tetralens.sources.stage import feed_name, in_feeds
+from tetralens.sources.stage import MAX_RECORD_BYTES, READ_BYTES, StagedFile, map_files
 
 # Every repeated group is possessive, so matching takes linear time and constant stack on any text.
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_LINE_BREAKS = r"(?:\r?\n)*+"
 
 _UNQUOTED_FIELDS = """
     transform(written, field -> CASE
@@ -47,10 +50,10 @@ class Layout:
 
     @property
     def record_pattern(self) -> str:
-        """Captures the next record, well-formed or not, after the header and any empty lines."""
+        """Captures one record, well-formed or not, without its line break."""
         separator = re.escape(self.separator)
         field = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^{separator}\r\n]+|\r(?!\n))*+'
-        return rf"\G(?:\A[^\n]*+)?+(?:\r?\n)*+(?!\z)({field}(?:{separator}{field})*+)"
+        return f"({field}(?:{separator}{field})*+)"
 
     @property
     def field_pattern(self) -> str:
@@ -59,25 +62,44 @@ class Layout:
         return rf'\G("{_INSIDE_QUOTES}"|(?!")[^{separator}]*){separator}'
 
 
-def read_records(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """Cut the staged files of the given feeds into records and check each, in a single scan.
+def read_records(files: DataFrame, layout: Layout) -> DataFrame:
+    """Cut staged files into records and check each, in a single scan.
 
     Returns ``path, record_no, raw, fields, reason, field_no``. ``reason`` is null for a well-formed
     record, ``bad_shape`` if its quoting or number of fields is wrong, and ``bad_value`` if the
-    field at ``field_no`` doesn't fit its type. Records and fields count from 1.
+    field at ``field_no`` doesn't fit its type. Records and fields count from 1. A compressed file
+    that can't be unpacked to its end gives only the record 0, as ``bad_archive``.
     """
-    cut = f"posexplode({_per_feed(layouts, _split_records)}) AS (position, raw)"
-    records = (
-        files.where(in_feeds(layouts))
-        .withColumn("feed", feed_name())
-        .selectExpr("path", "feed", cut)
-        .selectExpr("path", "feed", "position + 1L AS record_no", "raw")
-    )
-    return _check_records(records, layouts)
+    if "content" in files.columns:
+        after_header = rf"\G(?:\A[^\n]*+)?+{_LINE_BREAKS}(?!\z){layout.record_pattern}"
+        cut = F.posexplode(F.regexp_extract_all("content", F.lit(after_header)))
+        records = files.select("path", cut).selectExpr("path", "pos + 1L record_no", "col raw")
+    else:
+        schema = "path string, record_no bigint, raw binary"
+        records = map_files(files, partial(_read_file, layout), schema)
+    return _check_records(records.withColumn("raw", F.col("raw").cast("string")), layout)
+
+
+def cut_records(stream: BinaryIO, layout: Layout, read_bytes: int = READ_BYTES) -> Iterator[bytes]:
+    """Yield the records after the header of a stream, holding little more than one at a time."""
+    record = re.compile(f"{_LINE_BREAKS}{layout.record_pattern}".encode())
+    pattern, rest = re.compile(rb"[^\n]*+()"), b""
+    while more := stream.read(max(read_bytes, len(rest))):
+        window, place = rest + more, 0
+        # Whatever touches the end of the window may go on beyond it.
+        while (found := pattern.match(window, place)).end() < len(window):
+            if found[1]:
+                yield found[1]
+            pattern, place = record, found.end()
+        rest = window[place:]
+        if len(rest) > MAX_RECORD_BYTES:
+            raise ValueError(f"A quote seems never to be closed after {rest[:200]!r}")
+    if last := pattern.match(rest)[1]:
+        yield last
 
 
 def read_line_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Like ``read_records``, for files of any size in which no field holds a line break.
+    """Like ``read_records``, for files in which no field holds a line break.
 
     Spark splits such files among tasks, so a record's number isn't known and ``record_no`` is null.
     """
@@ -85,32 +107,32 @@ def read_line_records(spark: SparkSession, path: str, layout: Layout) -> DataFra
     # The CSV source, unlike the text source, can skip the header of a file that it splits. With a
     # separator that no line holds and quoting turned off, it passes each line on whole.
     lines = spark.read.csv(path, "raw string", sep="\n", quote="", header=True)
-    records = lines.selectExpr(
-        "_metadata.file_path AS path", "'lines' AS feed", "bigint(NULL) AS record_no", "raw"
-    )
-    return _check_records(records, {"lines": layout})
+    records = lines.selectExpr("_metadata.file_path AS path", "bigint(NULL) AS record_no", "raw")
+    return _check_records(records, layout)
 
 
-def typed_rows(records: DataFrame, layout: Layout, *keep: str) -> DataFrame:
-    """The well-formed records of one feed as typed columns, followed by the columns in ``keep``."""
-    columns = [
+def typed_columns(layout: Layout) -> list[str]:
+    """A SQL select list that gives the ``fields`` of a well-formed record their names and types."""
+    return [
         f"try_cast(get(fields, {position}) AS {type_name}) AS {sql_name(name)}"
         for position, (name, type_name) in enumerate(layout.columns.items())
     ]
-    return records.where("reason IS NULL").selectExpr(*columns, *keep)
 
 
-def malformed_records(records: DataFrame) -> DataFrame:
-    """The rejected records as ``path, record_no, reason, field_no, raw``."""
-    rejected = records.where("reason IS NOT NULL")
-    return rejected.select("path", "record_no", "reason", "field_no", "raw")
+def _read_file(layout: Layout, file: StagedFile) -> Iterator[tuple]:
+    if file.is_damaged_archive():
+        yield file.path, 0, None
+        return
+    with file.open() as stream:
+        for number, raw in enumerate(cut_records(stream, layout), 1):
+            yield file.path, number, raw
 
 
-def _check_records(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    types = _per_feed(layouts, lambda layout: f"array({sql_strings(layout.columns.values())})")
-    records = with_columns_once(records, written=F.expr(_per_feed(layouts, _split_fields)))
+def _check_records(records: DataFrame, layout: Layout) -> DataFrame:
+    types = f"array({sql_strings(layout.columns.values())})"
+    records = with_columns_once(records, written=F.expr(_split_fields(layout)))
     records = with_columns_once(
-        records, fields=F.expr(_UNQUOTED_FIELDS), shaped=F.expr(_per_feed(layouts, _is_well_shaped))
+        records, fields=F.expr(_UNQUOTED_FIELDS), shaped=F.expr(_is_well_shaped(layout))
     )
     records = with_columns_once(records, misfit=F.expr(f"IF(shaped, {_first_misfit(types)}, 0)"))
     return records.selectExpr(
@@ -118,20 +140,12 @@ def _check_records(records: DataFrame, layouts: Mapping[str, Layout]) -> DataFra
         "record_no",
         "raw",
         "fields",
-        "CASE WHEN NOT shaped THEN 'bad_shape' WHEN misfit > 0 THEN 'bad_value' END AS reason",
+        """CASE WHEN raw IS NULL THEN 'bad_archive' WHEN NOT shaped THEN 'bad_shape'
+                WHEN misfit > 0 THEN 'bad_value' END AS reason""",
         "CAST(nullif(misfit, 0) AS int) AS field_no",
     )
 
 
-def _per_feed(layouts: Mapping[str, Layout], sql: Callable[[Layout], str]) -> str:
-    branches = [f"WHEN {sql_string(feed)} THEN {sql(layout)}" for feed, layout in layouts.items()]
-    return f"CASE feed {' '.join(branches)} END"
-
-
-def _split_records(layout: Layout) -> str:
-    return f"regexp_extract_all(content, {sql_string(layout.record_pattern)})"
-
-
 def _split_fields(layout: Layout) -> str:
     terminated = f"concat(raw, {sql_string(layout.separator)})"
     return f"""IF(

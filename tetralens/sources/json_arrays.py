@@ -1,6 +1,10 @@
-"""Staged files that each hold one JSON array, landed as one ``variant`` row per element."""
+"""Staged files that each hold one JSON array, landed as one row per element."""
 
-from collections.abc import Mapping
+import codecs
+import json
+import re
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,52 +12,53 @@ from pyspark.sql import functions as F
 from tetralens.functions.parsing import json_type, parse_json_field
 from tetralens.functions.quoting import sql_name
 from tetralens.operators.frames import with_columns_once
+from tetralens.operators.python_tasks import flat_map
 from tetralens.sources.filesystem import require_input
-from tetralens.sources.stage import in_feeds
+from tetralens.sources.stage import MAX_RECORD_BYTES, READ_BYTES, StagedFile, map_files
 
-# Spark offers these only as session settings. The first lets the last of two equal keys win rather
-# than failing the file. The second stops the Parquet writer from storing the integers under a key
-# as decimals when that key also holds fractions.
-_VERBATIM_VARIANTS = {
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.sql.variant.inferShreddingSchema": "false",
-}
+# Without this setting, the Parquet writer stores the integers under a key as decimals when that key
+# also holds fractions.
+VERBATIM_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
 
+_RECORD_SCHEMA = "path string, record_no bigint, reason string, raw string, tidied string"
+_SPACE = re.compile(r"[ \t\r\n]*")
+_SEPARATOR = re.compile(r"[ \t\r\n]*([,\]])")
 
-def read_arrays(files: DataFrame, feed: str) -> DataFrame:
-    """Parse a feed's files into ``path, content, elements``.
 
-    ``elements`` is null unless the whole file is one valid JSON array. This changes two ``variant``
-    settings of the session, so that elements are parsed and stored as they were written.
+def read_elements(files: DataFrame) -> DataFrame:
+    """Cut staged files into the source texts of their elements, which count from 1.
+
+    Returns ``path, record_no, reason, field_no, raw`` and a column for ``landed_elements``. A file
+    that is not one valid JSON array gives only the record 0, with the reason ``bad_json`` and the
+    start of its text, or with ``bad_archive`` if it can't be unpacked.
     """
-    return _parse(files.where(in_feeds([feed])), "content")
+    return _as_records(map_files(files, _read_file, _RECORD_SCHEMA))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_arrays``, for files of any size with a JSON value on each line.
+    """Like ``read_elements``, for files with a JSON value on each line.
 
-    Spark splits such files among tasks, and each line stands for an array of its own.
+    Spark splits such files among tasks, so a line's number isn't known and ``record_no`` is null.
     """
     require_input(spark, path)
-    lines = spark.read.text(path).selectExpr("_metadata.file_path AS path", "value AS content")
-    return _parse(lines, "concat('[', content, ']')")
+    lines = spark.read.text(path).where(r"value RLIKE r'\S'")
+    lines = lines.selectExpr("_metadata.file_path AS path", "binary(value) AS line")
+    return _as_records(flat_map(lines, _read_line, _RECORD_SCHEMA))
+
 
+def landed_elements(records: DataFrame) -> DataFrame:
+    """``path, element_no, v, raw``: each element as a variant, and exactly as it was written.
 
-def array_elements(arrays: DataFrame) -> DataFrame:
-    """One row per element, as ``path, element_no, v``; elements count from 1."""
-    exploded = arrays.selectExpr("path", "posexplode(elements) AS (position, v)")
-    return exploded.selectExpr("path", "position + 1 AS element_no", "v")
+    A variant can't hold every JSON value; it rounds very long numbers, for one.
+    """
+    parsed = with_variants(records.where("reason IS NULL"))
+    return parsed.selectExpr("path", "int(record_no) AS element_no", "v", "raw")
 
 
-def broken_files(arrays: DataFrame) -> DataFrame:
-    """The files that are not one JSON array, in the shape of malformed delimited records."""
-    return arrays.where("elements IS NULL").selectExpr(
-        "path",
-        "0L AS record_no",
-        "'bad_json' AS reason",
-        "CAST(NULL AS int) AS field_no",
-        "content AS raw",
-    )
+def with_variants(records: DataFrame) -> DataFrame:
+    """Add each well-formed record as the variant ``v``. Of two equal keys, the last wins."""
+    text = F.expr("IF(reason IS NULL, coalesce(tidied, raw), NULL)")
+    return with_columns_once(records, v=F.try_parse_json(text))
 
 
 def typed_fields(columns: Mapping[str, str]) -> list[str]:
@@ -66,12 +71,8 @@ def typed_fields(columns: Mapping[str, str]) -> list[str]:
 
 def as_json_text(elements: DataFrame) -> DataFrame:
     """Show landed elements as JSON text, with the number of keys of those that are objects."""
-    return elements.selectExpr(
-        "path",
-        "element_no",
-        "to_json(v) AS v",
-        "array_size(map_keys(try_cast(v AS map<string, variant>))) AS key_count",
-    )
+    keys = F.expr("array_size(map_keys(try_cast(v AS map<string, variant>)))")
+    return elements.select("path", "element_no", F.col("raw").alias("v"), keys.alias("key_count"))
 
 
 def key_profile(elements: DataFrame) -> DataFrame:
@@ -84,15 +85,103 @@ def key_profile(elements: DataFrame) -> DataFrame:
     )
 
 
-def _parse(texts: DataFrame, array_text: str) -> DataFrame:
-    for setting, value in _VERBATIM_VARIANTS.items():
-        texts.sparkSession.conf.set(setting, value)
-    # Spark stops reading after the first JSON value, and "[1] junk" would pass. So the text is
-    # parsed inside an outer array that ends in its checksum, which only a clean parse reaches.
-    sealed = f"""from_json(
-        concat('[', {array_text}, ',[', crc32(content), ']]'),
-        'array<array<variant>>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    intact = "size(sealed) = 2 AND to_json(get(sealed, 1)) = concat('[', checksum, ']')"
-    parsed = with_columns_once(texts, sealed=F.expr(sealed), checksum=F.crc32("content"))
-    return parsed.selectExpr("path", "content", f"IF({intact}, sealed[0], NULL) AS elements")
+def cut_elements(stream: BinaryIO, read_bytes: int = READ_BYTES) -> Iterator[tuple[str, bool]]:
+    """Yield the text of each element of an array, and whether it repeats a key.
+
+    Raises ``ValueError`` as soon as the stream turns out not to be exactly one array.
+    """
+    reader = _ArrayReader(stream, read_bytes)
+    if not reader.take("["):
+        raise ValueError("Expected an array")
+    ended = reader.take("]")
+    while not ended:
+        text, ended = reader.take_element()
+        yield text, reader.saw_repeated_key
+    if not reader.take(""):
+        raise ValueError("Expected nothing after the array")
+
+
+class _ArrayReader:
+    """A window that moves over a stream of text, for the standard JSON decoder to work in."""
+
+    def __init__(self, stream: BinaryIO, read_bytes: int) -> None:
+        self._stream, self._read_bytes = stream, read_bytes
+        self._utf8 = codecs.getincrementaldecoder("utf-8")()
+        self._text, self._place, self.saw_repeated_key = "", 0, False
+        # Only the syntax matters here. Passing NaN and Infinity to int() rejects them.
+        self._decoder = json.JSONDecoder(
+            object_pairs_hook=self._note_keys, parse_int=len, parse_constant=int
+        )
+
+    def take(self, sign: str) -> bool:
+        """Pass over white space, and over the next sign if it is this one; "" is the end."""
+        self._place = _SPACE.match(self._text, self._place).end()
+        while self._place == len(self._text) and self._read_more():
+            self._place = _SPACE.match(self._text).end()
+        found = self._text[self._place : self._place + 1] == sign
+        self._place += len(sign) * found
+        return found
+
+    def take_element(self) -> tuple[str, bool]:
+        """The next element's text, and whether the array ends after it."""
+        self.saw_repeated_key = False
+        while True:
+            start = _SPACE.match(self._text, self._place).end()
+            try:
+                end = self._decoder.raw_decode(self._text, start)[1]
+            except (json.JSONDecodeError, RecursionError):
+                separator = None
+            else:
+                separator = _SEPARATOR.match(self._text, end)
+            if separator:
+                self._place = separator.end()
+                return self._text[start:end], separator[1] == "]"
+            if len(self._text) - start > MAX_RECORD_BYTES or not self._read_more():
+                raise ValueError("Expected an element")
+
+    def _read_more(self) -> bool:
+        rest = self._text[self._place :]
+        more = self._stream.read(max(self._read_bytes, len(rest)))
+        self._text, self._place = rest + self._utf8.decode(more, final=not more), 0
+        return bool(more)
+
+    def _note_keys(self, members: list[tuple]) -> None:
+        self.saw_repeated_key |= len(dict(members)) < len(members)
+
+
+def _read_file(file: StagedFile) -> Iterator[tuple]:
+    """Nothing is passed on before the file has proved valid, so a large one is cut twice."""
+    if file.is_damaged_archive():
+        yield file.path, 0, "bad_archive", None, None
+        return
+    held, size = [], 0
+    try:
+        for record in _records_of(file):
+            size += len(record[3]) + 1
+            if size <= READ_BYTES:
+                held.append(record)
+    except ValueError:
+        with file.open() as stream:
+            yield file.path, 0, "bad_json", stream.read(READ_BYTES).decode(errors="replace"), None
+    else:
+        yield from held if size <= READ_BYTES else _records_of(file)
+
+
+def _records_of(file: StagedFile) -> Iterator[tuple]:
+    with file.open() as stream:
+        for number, (text, repeats_key) in enumerate(cut_elements(stream), 1):
+            # Spark refuses an object with two equal keys.
+            tidied = json.dumps(json.loads(text)) if repeats_key else None
+            yield file.path, number, None, text, tidied
+
+
+def _read_line(path: str, line: bytes) -> list[tuple]:
+    try:
+        ((*_, text, tidied),) = _records_of(StagedFile(path, b"[%b]" % line))
+    except ValueError:
+        return [(path, None, "bad_json", line.decode(errors="replace"), None)]
+    return [(path, None, None, text, tidied)]
+
+
+def _as_records(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("field_no", F.lit(None).cast("int"))

@@ -1,86 +1,134 @@
-"""A stage: files waiting to be loaded, seen as rows of ``(path, modified_at, content)``.
+"""A stage: files waiting to be loaded, seen as a table with one row per file.
 
-Paths are relative to the stage, and the folder that a path starts with names its feed.
+Each row has the file's ``path`` within the stage, ``modified_at`` and ``size_bytes``. A file that
+was packed into a table also has its ``content``. A file in a folder has a ``uri`` instead, from
+which a task streams it, so it may be of any size, and compressed with gzip.
 """
 
-from collections.abc import Collection
+import gzip
+import io
+import math
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tetralens.operators.frames import literal_frame
+from tetralens.operators.frames import literal_frame, union_all
+from tetralens.operators.python_tasks import flat_map
 from tetralens.sources.filesystem import qualified, require_input
+from tetralens.sources.scratch import materialize
+from tetralens.sources.task_files import folder_entries, open_file
 
 STAGE_SCHEMA = "path string, modified_at timestamp_ntz, content string"
 
+# What reading a cut-off or corrupt gzip file raises.
+ARCHIVE_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
 
-def read_stage(spark: SparkSession, location: str) -> DataFrame:
-    """Read a folder of UTF-8 files, or a ``.parquet`` table into which such files were packed.
+# Files are read so much at a time. Only a single record or element has to fit in memory.
+READ_BYTES = 4 * 2**20
+MAX_RECORD_BYTES = 256 * 2**20
 
-    In a folder, a filter on ``path`` is applied to the listing, so other files are never opened.
-    """
-    require_input(spark, location)
-    if _is_packed(location):
-        return spark.read.schema(STAGE_SCHEMA).parquet(location)
-    return as_staged_files(_scan_folder(spark, location), location)
+_GZIP_MAGIC = b"\x1f\x8b"
+_TASK_BYTES, _OPEN_COST_BYTES = 32 * 2**20, 64 * 2**10
 
 
-def as_staged_files(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Turn a ``binaryFile`` scan or stream of a folder into staged files."""
-    return binary_files.select(
-        _relative_path(binary_files.sparkSession, "_metadata.file_path", folder).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").cast("string"),
-    )
-
+def read_stage(spark: SparkSession, location: str) -> DataFrame:
+    """The files below a folder, or those of a ``.parquet`` table into which they were packed.
 
-def list_stage(spark: SparkSession, location: str, feeds: Collection[str]) -> DataFrame:
-    """List every staged file as ``(path, feed, size_bytes)``; an unknown feed is null."""
+    Unlike in Spark's own sources, empty files and names that start with ``_`` or ``.`` count too.
+    """
     require_input(spark, location)
-    if _is_packed(location):
-        size = F.octet_length("content").cast("bigint").alias("size_bytes")
-        files = read_stage(spark, location).select("path", size)
-    else:
-        files = _list_folder(spark, location)
-    feed = F.when(in_feeds(feeds), feed_name())
-    return files.select("path", feed.alias("feed"), "size_bytes")
-
-
-def in_feeds(feeds: Collection[str]) -> Column:
-    """Whether a file belongs to one of the feeds, in a form that reaches the scan."""
-    belongs = F.lit(False)
-    for feed in feeds:
-        belongs |= F.col("path").startswith(f"{feed}/")
+    if location.rstrip("/").endswith(".parquet"):
+        packed = spark.read.schema(STAGE_SCHEMA).parquet(location)
+        return packed.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+    return _list_folder(spark, qualified(spark, location))
+
+
+def feed_of(prefixes: Mapping[str, str]) -> Column:
+    """The feed with the longest prefix that a file's path starts with; null if there is none."""
+    feed = F.lit(None).cast("string")
+    for name in sorted(prefixes, key=lambda name: len(prefixes[name])):
+        feed = F.when(F.col("path").startswith(prefixes[name]), name).otherwise(feed)
+    return feed
+
+
+def in_feed(feed: str, prefixes: Mapping[str, str]) -> Column:
+    """Whether ``feed_of`` gives this feed, in a form that reaches the scan."""
+    own, path = prefixes[feed], F.col("path")
+    belongs = path.startswith(own)
+    for other in prefixes.values():
+        if other != own and other.startswith(own):
+            belongs &= ~path.startswith(other)
     return belongs
 
 
-def feed_name() -> Column:
-    """The feed of a staged file."""
-    return F.substring_index("path", "/", 1)
-
-
-def _is_packed(location: str) -> bool:
-    return location.rstrip("/").endswith(".parquet")
-
-
-def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-
-
-def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A scan skips empty files, so it gives only the sizes; the names come from its listing."""
-    scan = _scan_folder(spark, folder)
-    listed = literal_frame(spark, [(uri,) for uri in scan.inputFiles()], "uri string")
-    names = listed.select(_relative_path(spark, "uri", folder).alias("path"))
-    sizes = scan.select(
-        _relative_path(spark, "_metadata.file_path", folder).alias("path"),
-        F.col("length").alias("size_bytes"),
-    )
-    return names.join(sizes, "path", "left").fillna(0, "size_bytes")
-
-
-def _relative_path(spark: SparkSession, uri: str, folder: str) -> Column:
-    root = qualified(spark, folder).split(":", 1)[1].strip("/")
-    # url_decode follows the rules of web forms, where a plus sign stands for a space.
-    path = F.url_decode(F.replace(F.regexp_replace(uri, "^[^:]*:/*", ""), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root) + 2))
+class StagedFile:
+    """One file as a task sees it."""
+
+    def __init__(self, path: str, content: bytes | None = None, uri: str | None = None) -> None:
+        self.path, self._content, self._uri = path, content, uri
+
+    def is_compressed(self) -> bool:
+        """Whether its first bytes, whatever its name, are those of gzip."""
+        with self.open() as stream:
+            return isinstance(stream, gzip.GzipFile)
+
+    @contextmanager
+    def open(self) -> Iterator[BinaryIO]:
+        """Its plain bytes."""
+        with open_file(self._uri) if self._uri else io.BytesIO(self._content) as stream:
+            compressed = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            stream.seek(0)
+            yield gzip.GzipFile(fileobj=stream, mode="rb") if compressed else stream
+
+    def is_damaged_archive(self) -> bool:
+        """Whether it is compressed and fails to unpack to its very end."""
+        with self.open() as stream:
+            try:
+                while isinstance(stream, gzip.GzipFile) and stream.read(READ_BYTES):
+                    pass
+            except ARCHIVE_ERRORS:
+                return True
+        return False
+
+
+def map_files(
+    files: DataFrame, read: Callable[[StagedFile], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows that ``read`` makes of each file. Files of a folder are first dealt over tasks."""
+    if "uri" in files.columns:
+        count, size = files.selectExpr("count(*)", "zeroifnull(sum(size_bytes))").first()
+        tasks = min(math.ceil((size + count * _OPEN_COST_BYTES) / _TASK_BYTES), count)
+        sources = files.select("path", "uri").repartition(max(tasks, 1))
+    else:
+        sources = files.select("path", F.col("content").cast("binary"))
+    return flat_map(sources, lambda **source: read(StagedFile(**source)), schema)
+
+
+def compressed_files(files: DataFrame) -> DataFrame:
+    """The ``path`` of each file that is compressed, whether or not it is whole."""
+    return map_files(files, lambda file: [(file.path,)] * file.is_compressed(), "path string")
+
+
+def _list_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Executors list the folders of one level at a time, so no name has to be gathered."""
+
+    def entries(path: str) -> Iterator[tuple]:
+        for entry in folder_entries(f"{root}/{path}"):
+            if entry.is_file:
+                yield path + entry.base_name, entry.mtime_ns // 1_000, entry.size
+            else:
+                yield f"{path}{entry.base_name}/", None, None
+
+    schema = "path string, modified_at timestamp_ntz, size_bytes bigint"
+    levels, folders, count = [], literal_frame(spark, [("",)], "path string"), 1
+    while count:
+        dealt = folders.repartition(min(count, spark.sparkContext.defaultParallelism))
+        levels.append(materialize(flat_map(dealt, entries, schema)))
+        folders = levels[-1].where("size_bytes IS NULL").select("path")
+        count = folders.count()
+    files = union_all(levels).where("size_bytes IS NOT NULL")
+    return files.withColumn("uri", F.concat(F.lit(f"{root}/"), "path"))

@@ -1,10 +1,10 @@
 """Folders into which files keep arriving, read as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tetralens.sources.filesystem import require_input
-from tetralens.sources.stage import as_staged_files
+from tetralens.sources.filesystem import qualified, require_input
 
 FILES_PER_BATCH = 10_000
 
@@ -14,9 +14,20 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def follow_stage(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The files that arrive in a stage folder, as ``(path, modified_at, content)``."""
+    """The files that arrive in a stage folder, as ``(path, modified_at, content)``.
+
+    A name that starts with ``_`` or ``.`` marks a file that is still being written, and is skipped.
+    """
     files = _follow(spark, folder, "binaryFile", _BINARY_FILE_SCHEMA, files_per_batch)
-    return as_staged_files(files, folder)
+    root = qualified(spark, folder).split(":", 1)[1].strip("/")
+    without_scheme = "regexp_replace(_metadata.file_path, '^[^:]*:/*', '')"
+    # url_decode follows the rules of web forms, where a plus sign stands for a space.
+    whole_path = f"url_decode(replace({without_scheme}, '+', '%2B'))"
+    return files.select(
+        F.expr(f"substr({whole_path}, {len(root) + 2}) AS path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
 
 
 def follow_parquet(
