@@ -2,32 +2,47 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, scratch_tables, write_files
 from tetralens.operators.frames import literal_frame
+from tetralens.session import settings
 from tetralens.sources import csv_files
-from tetralens.sources.scratch import materialize
-from tetralens.sources.stage import in_feeds, list_stage, read_stage
+from tetralens.sources.delimited import Layout, read_records
+from tetralens.sources.filesystem import make_own_folder, remove_own_folder
+from tetralens.sources.scratch import materialize, release, scratch_scope
+from tetralens.sources.stage import feed_of, in_feed, read_stage
 from tetralens.sources.tables import ResultFolder
 
 FILES = {"posts/a b+%é.csv": "é\r\n", "posts/2025/empty.csv": "", "Posts/c": "x", "votes": "xy"}
+PREFIXES = {"posts": "posts/", "votes": "votes/"}
 
 
-def test_a_stage_folder_is_listed_with_its_empty_files(spark, tmp_path):
-    listing = list_stage(spark, write_files(tmp_path / "my stage", FILES), ["posts", "votes"])
+def test_a_stage_folder_is_listed_with_its_empty_and_hidden_files(spark, tmp_path):
+    hidden = {"posts/_late": "x", "posts/._late.crc": "checksum", ".hidden/.crc": ""}
+    files = read_stage(spark, write_files(tmp_path / "my stage", FILES | hidden))
+    listing = files.select("path", feed_of(PREFIXES), "size_bytes")
     expected = [
         ("posts/a b+%é.csv", "posts", 4),
         ("posts/2025/empty.csv", "posts", 0),
         ("Posts/c", None, 1),
         ("votes", None, 2),
+        ("posts/_late", "posts", 1),
+        (".hidden/.crc", None, 0),
     ]
     assert_rows(listing, expected)
 
 
 def test_reading_one_feed_opens_no_other_file(spark, tmp_path):
-    files = read_stage(spark, write_files(tmp_path, FILES))
+    files = read_stage(spark, write_files(tmp_path, FILES | {"posts/a b+%é.csv": "h\né\r\n"}))
     (tmp_path / "votes").unlink()
-    found = files.where(in_feeds(["posts"])).select("path", "content")
-    assert_rows(found, [("posts/a b+%é.csv", "é\r\n")])
+    found = read_records(files.where(in_feed("posts", PREFIXES)), Layout({"a": "string"}))
+    assert_rows(found.select("path", "raw"), [("posts/a b+%é.csv", "é")])
+
+
+def test_the_longest_prefix_names_the_feed(spark):
+    files = literal_frame(spark, [("post1",), ("post_links1",), ("Post",)], "path string")
+    prefixes = {"links": "post_links", "posts": "post"}
+    assert [row[0] for row in files.select(feed_of(prefixes)).collect()] == ["posts", "links", None]
+    assert_rows(files.where(in_feed("posts", prefixes)), [("post1",)])
 
 
 @pytest.mark.parametrize("read", [read_stage, csv_files.read_inferred])
@@ -57,29 +72,60 @@ def test_types_are_inferred_around_missing_values(spark, tmp_path):
     content = "n,fixed.acidity,free text,blank\r\n-1,2,1,\r\nNA,1.5E-3,x,N/A\r\n3,NaN,null,\r\n"
     path = write_files(tmp_path, {"input.csv": content})
     assert csv_files.profile_columns(csv_files.read_text_columns(spark, path)) == [
-        ("n", 1, 3, 1, "integer"),
-        ("fixed.acidity", 2, 3, 1, "float"),
-        ("free text", 3, 3, 1, "text"),
-        ("blank", 4, 3, 3, None),
+        ("n", 1, 3, 1, "integer", "bigint"),
+        ("fixed.acidity", 2, 3, 1, "float", "double"),
+        ("free text", 3, 3, 1, "text", "string"),
+        ("blank", 4, 3, 3, None, "string"),
     ]
     inferred = csv_files.read_inferred(spark, path)
     assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "string", "string"]
     assert_rows(inferred, [(-1, 2.0, "1", None), (None, 0.0015, "x", None), (3, None, None, None)])
 
 
-def test_columns_are_picked_by_name(spark, tmp_path):
-    path = write_files(tmp_path, {"input.csv": "x,extra,week\n1.5,a,23.0\nNA,b,2.5\n"})
-    text = csv_files.read_text_columns(spark, path)
-    assert_rows(
-        csv_files.select_typed(text, {"week": "bigint", "x": "double"}), [(23, 1.5), (None, None)]
-    )
+def test_long_integers_keep_every_digit(spark, tmp_path):
+    path = write_files(tmp_path, {"input.csv": f"a,b\n{10**19 + 1},{10**40 + 1}\n-1,2\n"})
+    profile = csv_files.profile_columns(csv_files.read_text_columns(spark, path))
+    assert [column.inferred_kind for column in profile] == ["integer", "integer"]
+    assert sorted(csv_files.read_inferred(spark, path).collect()) == [
+        (-1, "2"),
+        (10**19 + 1, str(10**40 + 1)),
+    ]
+
+
+def test_columns_are_picked_by_name_and_unfit_rows_set_aside(spark, tmp_path):
+    content = 'x,extra,week\n1.5,a,23.0\nNA,"b,c",\n1,b,2.5\n2,good, but bad,3\n4,short\n'
+    path = write_files(tmp_path, {"input.csv": content})
+    rows, rejects = csv_files.read_typed(spark, path, {"week": "bigint", "x": "double"})
+    assert_rows(rows, [(23, 1.5), (None, None)])
+    expected = [
+        ("bad_value: week", '{"x":"1","extra":"b","week":"2.5"}'),
+        ("bad_shape", "2,good, but bad,3"),
+        ("bad_shape", "4,short"),
+    ]
+    assert_rows(rejects, expected)
     with pytest.raises(ValueError, match="fare"):
-        csv_files.select_typed(text, {"fare": "double"})
+        csv_files.read_typed(spark, path, {"fare": "double"})
+
+
+@pytest.mark.parametrize("row", ["A,good rice, but rude staff", "A"])
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_ragged_row_fails_a_read_that_has_no_place_for_it(spark, tmp_path, row, multi_line):
+    path = write_files(tmp_path, {"input.csv": f"restaurant,review\nB,fine\n{row}\n"})
+    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
+        csv_files.read_text_columns(spark, path, multi_line).select("restaurant").collect()
+
+
+@pytest.mark.parametrize(("last", "is_split"), [('"1,5",5" disk', True), ('5" x,"a\nb"', False)])
+def test_files_are_split_unless_a_field_spans_lines(spark, tmp_path, last, is_split):
+    path = write_files(tmp_path, {"input.csv": "a,b\n" + "1,2.5\n" * 1_000 + last})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        text = csv_files.read_text_columns(spark, path)
+        assert (text.rdd.getNumPartitions() > 1, text.count()) == (is_split, 1_001)
 
 
 def test_rows_without_a_key_are_numbered_in_file_order(spark, tmp_path):
     path = write_files(tmp_path, {"1.csv": "x\nz\ny\n", "2.csv": "x\nb\nc\na\n"})
-    keyed = csv_files.with_row_key(csv_files.read_text_columns(spark, path), "id")
+    keyed, _ = csv_files.read_typed(spark, path, {"x": "string", "id": "bigint"}, key="id")
     assert_rows(keyed, zip("zybca", range(1, 6), strict=True))
 
 
@@ -92,3 +138,19 @@ def test_results_never_overwrite(spark, tmp_path):
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_intermediate_tables_can_be_freed(spark):
+    before = scratch_tables(spark)
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        materialize(spark.range(3))
+    assert len(scratch_tables(spark) - before) == 1 and lasting.count() == 3
+    release(lasting, spark.range(3))
+    assert scratch_tables(spark) == before
+
+
+def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
+    make_own_folder(spark, str(tmp_path))
+    remove_own_folder(spark, str(tmp_path))
+    assert tmp_path.exists()

@@ -16,8 +16,7 @@ from tetralens.classify.models import (
 from tetralens.classify.samples import USABLE, Samples
 from tetralens.classify.validation import hold_out
 from tetralens.operators.frames import union_all
-from tetralens.sources.csv_files import read_text_columns, select_typed, with_row_key
-from tetralens.sources.scratch import materialize
+from tetralens.sources.csv_files import read_typed
 from tetralens.sources.tables import ResultFolder
 
 # The cells of the confusion matrix, as (actual, predicted).
@@ -34,11 +33,14 @@ def run_classifier_study(
 ) -> DataFrame:
     """Fit each learner to 75% of the samples, test it on the rest, and return one row per model.
 
-    Writes the ``unusable_samples`` with their status, and the models' ``test_scores``,
-    ``feature_importances``, ``roc_curves`` and the returned ``model_summary``.
+    Writes the ``rejected_rows`` that can't be read, the ``unusable_samples`` with their status, and
+    the models' ``test_scores``, ``feature_importances``, ``roc_curves`` and the returned
+    ``model_summary``. Files without the key column are numbered by row.
     """
     results = ResultFolder(spark, output)
-    samples = read_samples(spark, samples_csv, key, label)
+    rows, rejects = read_typed(spark, samples_csv, {key: "bigint", label: "int"}, "double", key)
+    samples = Samples.of(rows, key, label)
+    results.write("rejected_rows", rejects)
     checked = samples.rows.withColumn("status", samples.status())
     results.write("unusable_samples", checked.where(F.col("status") != USABLE))
 
@@ -82,10 +84,3 @@ def score_unlabelled(
     return results.write(
         "scores", scored.select(samples.key, "scorable", "probability", "predicted")
     )
-
-
-def read_samples(spark: SparkSession, path: str, key: str, label: str) -> Samples:
-    """Parse a CSV of numbers once; files without the key column are numbered by row."""
-    text = with_row_key(read_text_columns(spark, path, multi_line=False), key)
-    types = dict.fromkeys(text.columns, "double") | {key: "bigint", label: "int"}
-    return Samples.of(materialize(select_typed(text, types)), key, label)

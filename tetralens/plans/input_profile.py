@@ -13,7 +13,7 @@ from tetralens.sources.csv_files import profile_columns, read_text_columns
 logger = logging.getLogger(__name__)
 
 _PROFILE_SCHEMA = """source_name string, column_name string, column_no int, row_count bigint,
-    missing_count bigint, inferred_kind string"""
+    missing_count bigint, inferred_kind string, type_name string"""
 
 
 def profile_inputs(
@@ -31,4 +31,5 @@ def profile_inputs(
         return [(source, *column) for column in profile_columns(text)]
 
     profiles = run_concurrently(spark, [partial(profile, source) for source in paths])
-    return literal_frame(spark, [row for rows in profiles for row in rows], _PROFILE_SCHEMA)
+    columns = [column for profile in profiles for column in profile]
+    return literal_frame(spark, columns, _PROFILE_SCHEMA).drop("type_name")

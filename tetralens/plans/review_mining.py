@@ -11,7 +11,7 @@ from tetralens.reviews.sentiment import POSITIVE, with_sentiment
 from tetralens.reviews.terms import build_corpus
 from tetralens.reviews.topics import fit_topics
 from tetralens.session import run_concurrently
-from tetralens.sources.csv_files import read_text_columns, select_typed, with_row_key
+from tetralens.sources.csv_files import read_typed
 from tetralens.sources.tables import ResultFolder
 
 
@@ -26,11 +26,12 @@ def run_review_mining(
 
     Writes ``scored_reviews``, the ``complaints`` of one restaurant, the ``topic_words`` of the
     positive reviews, ``aspect_mentions`` and the returned ``restaurant_summary``. Files without a
-    ``review_id`` column are numbered by row.
+    ``review_id`` column are numbered by row. Rows that can't be read go to ``rejected_rows``.
     """
-    text = read_text_columns(spark, reviews_csv)
     results = ResultFolder(spark, output)
-    reviews = spread(select_typed(with_row_key(text, "review_id"), REVIEW_COLUMNS))
+    parsed = read_typed(spark, reviews_csv, REVIEW_COLUMNS, key="review_id")
+    results.write("rejected_rows", parsed.rejects)
+    reviews = spread(parsed.rows)
     cleaned = with_clean_tokens(with_sentiment(reviews, "review", word_list), "review", word_list)
     mined = results.write("scored_reviews", aspects.with_aspect_counts(cleaned))
 

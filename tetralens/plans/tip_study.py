@@ -10,8 +10,7 @@ from tetralens.causal.local_polynomial import single_points, with_noise
 from tetralens.causal.schema import RIDE_COLUMNS
 from tetralens.operators.frames import literal_frame
 from tetralens.session import run_concurrently
-from tetralens.sources.csv_files import read_text_columns, select_typed
-from tetralens.sources.scratch import materialize
+from tetralens.sources.csv_files import read_typed
 from tetralens.sources.tables import ResultFolder
 
 _ESTIMATE_SCHEMA = """n_left bigint, n_right bigint, h double, b double, n_effective bigint,
@@ -25,12 +24,11 @@ def run_tip_study(
     """Estimate the jump in tip share at bandwidths chosen from the data, and return it as one row.
 
     Writes ``margin_means``, ``binned_points``, ``side_trends``, the ``fare_histogram`` that checks
-    for manipulated fares, and the returned ``estimate``. With too few distinct fares on a side,
-    only the numbers of points are reported.
+    for manipulated fares, the ``rejected_rows`` that can't be read, and the returned ``estimate``.
+    With too few distinct fares on a side, only the numbers of points are reported.
     """
-    text = read_text_columns(spark, rides_csv, multi_line=False)
     results = ResultFolder(spark, output)
-    rides = materialize(select_typed(text, RIDE_COLUMNS))
+    rides, rejects = read_typed(spark, rides_csv, RIDE_COLUMNS)
     means = results.write("margin_means", tips.margin_means(rides, cutoff))
     binned = tips.binned_points(means)
     charts = {
@@ -41,7 +39,7 @@ def run_tip_study(
     points = single_points(means, "margin", "tip_pct")
     steps = [
         lambda: results.write("estimate", _estimate(points)),
-        lambda: results.write_all(charts),
+        lambda: results.write_all(charts | {"rejected_rows": rejects}),
     ]
     return run_concurrently(spark, steps)[0]
 

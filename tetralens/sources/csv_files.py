@@ -3,22 +3,31 @@
 from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tetralens.functions.parsing import matches_whole
-from tetralens.functions.quoting import sql_name, sql_strings
+from tetralens.functions.quoting import sql_name, sql_string, sql_strings
 from tetralens.operators.ordering import with_row_numbers
 from tetralens.sources.filesystem import require_input
+from tetralens.sources.scratch import materialize
 
 # Besides an empty field, these stand for a missing value.
 MISSING_MARKERS = ("NA", "N/A", "NaN", "null")
 
-# From the narrowest to the widest; a column is of the widest kind among its values.
-_KINDS = ("integer", "float", "text")
-_KIND_TYPES = {"integer": "bigint", "float": "double", "text": "string", None: "string"}
 _INTEGER = r"-?\d++"
 _NUMBER = r"[-+]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?|(?i:inf|infinity))"
+_LINE_ENDING_IN_QUOTES = r'(?:(?:"(?:[^"]+|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]+|"")*+'
+
+# Kinds and the types that hold them, narrowest first; a column takes the widest among its values.
+_KINDS = (
+    ("integer", "bigint"),
+    ("integer", "decimal(38, 0)"),
+    ("integer", "string"),
+    ("float", "double"),
+    ("text", "string"),
+)
+_RAGGED = "_ragged_row"
 
 
 class ColumnProfile(NamedTuple):
@@ -28,17 +37,70 @@ class ColumnProfile(NamedTuple):
     column_no: int
     row_count: int
     missing_count: int
-    inferred_kind: str | None
+    inferred_kind: str | None = None
+    type_name: str = "string"
+
+
+class TypedInput(NamedTuple):
+    """The ``rows`` that could be read, and the ``rejects`` with their ``reason`` and ``raw``."""
 
+    rows: DataFrame
+    rejects: DataFrame
 
-def read_text_columns(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+
+def read_text_columns(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read CSV with every column as untrimmed text; an empty field is null.
 
-    Quoted fields may span lines only if ``multi_line`` is on, and a file is then read by one task.
-    Turn it off for large files of numbers, which Spark can split.
+    A row with more or fewer fields than the header fails the read. If quoted fields span lines,
+    each file must be read by one task, and otherwise Spark splits it. Unless ``multi_line`` says
+    which is the case, a scan finds out.
     """
-    require_input(spark, path)
-    return spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    return _reader(spark, path, multi_line).csv(path, mode="FAILFAST")
+
+
+def read_typed(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    other_columns: str | None = None,
+    key: str | None = None,
+    multi_line: bool | None = None,
+) -> TypedInput:
+    """Parse CSV once into the named columns, setting aside the rows that don't fit.
+
+    Those are rows with the wrong number of fields, and rows with a value that is neither of its
+    type nor marked as missing. ``other_columns`` is a type in which to keep the columns that aren't
+    named. If the files lack the column ``key``, it is filled with each row's position, from 1.
+    """
+    reader = _reader(spark, path, multi_line)
+    schema = reader.csv(path).schema.add(_RAGGED, "string")
+    text = reader.csv(path, schema, columnNameOfCorruptRecord=_RAGGED)
+    if key is not None and key not in text.columns:
+        text = _with_positions(text, key)
+    names = [name for name in text.columns if name != _RAGGED]
+    if absent := [name for name in types if name not in names]:
+        raise ValueError(f"The input lacks the columns {absent}; it has {names}")
+    if other_columns is not None:
+        types = dict.fromkeys(names, other_columns) | dict(types)
+    values = {name: _converted(sql_name(name), type_name) for name, type_name in types.items()}
+    markers = sql_strings(["", *MISSING_MARKERS])
+    misfits = " ".join(
+        f"WHEN {value} IS NULL AND string({sql_name(name)}) NOT IN ({markers}) "
+        f"THEN {sql_string(f'bad_value: {name}')}"
+        for name, value in values.items()
+    )
+    fields = f"to_json(struct({', '.join(map(sql_name, names))}))"
+    checked = materialize(
+        text.selectExpr(
+            *[f"{value} AS {sql_name(name)}" for name, value in values.items()],
+            f"CASE WHEN {_RAGGED} IS NOT NULL THEN 'bad_shape' {misfits} END AS _reason",
+            f"IF(_reason IS NULL, NULL, coalesce({_RAGGED}, {fields})) AS _raw",
+        )
+    )
+    return TypedInput(
+        checked.where("_reason IS NULL").drop("_reason", "_raw"),
+        checked.where("_reason IS NOT NULL").selectExpr("_reason AS reason", "_raw AS raw"),
+    )
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -59,12 +121,16 @@ def profile_columns(
     summaries = []
     for name in map(sql_name, text.columns):
         absent = f"({name} IS NULL OR {name} IN ({sql_strings(['', *missing])}))"
-        kind = f"""CASE WHEN {absent} THEN NULL WHEN {matches_whole(name, _INTEGER)} THEN 0
-                        WHEN {matches_whole(name, _NUMBER)} THEN 1 ELSE 2 END"""
+        kind = f"""CASE
+            WHEN {absent} THEN NULL
+            WHEN {matches_whole(name, _INTEGER)} THEN CASE
+                WHEN try_cast({name} AS bigint) IS NOT NULL THEN 0
+                WHEN try_cast({name} AS decimal(38, 0)) IS NOT NULL THEN 1 ELSE 2 END
+            WHEN {matches_whole(name, _NUMBER)} THEN 3 ELSE 4 END"""
         summaries.append(f"struct(count_if({absent}), max({kind}))")
     row_count, *found = text.selectExpr("count(*)", *summaries).first()
     return [
-        ColumnProfile(name, number, row_count, absent, None if kind is None else _KINDS[kind])
+        ColumnProfile(name, number, row_count, absent, *(() if kind is None else _KINDS[kind]))
         for number, (name, (absent, kind)) in enumerate(zip(text.columns, found, strict=True), 1)
     ]
 
@@ -72,38 +138,41 @@ def profile_columns(
 def read_inferred(
     spark: SparkSession,
     path: str,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     missing: Collection[str] = MISSING_MARKERS,
 ) -> DataFrame:
-    """Read CSV with types inferred from all of its rows, and missing values as null."""
+    """Read CSV with types inferred from all of its rows, and missing values as null.
+
+    Whole numbers never lose a digit: beyond 64 bits they are decimals, and beyond 38 digits text.
+    """
     text = read_text_columns(spark, path, multi_line)
     columns = []
     for profile in profile_columns(text, missing):
         name = sql_name(profile.column_name)
         present = f"IF({name} IN ({sql_strings(['', *missing])}), NULL, {name})"
-        columns.append(f"CAST({present} AS {_KIND_TYPES[profile.inferred_kind]}) AS {name}")
+        columns.append(f"CAST({present} AS {profile.type_name}) AS {name}")
     return text.selectExpr(*columns)
 
 
-def select_typed(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Pick text columns by name and convert them; a value that doesn't fit becomes null."""
-    absent = [name for name in types if name not in text.columns]
-    if absent:
-        raise ValueError(f"The input lacks the columns {absent}; it has {text.columns}")
-    columns = []
-    for name, type_name in types.items():
-        value = sql_name(name)
-        if type_name in ("int", "bigint"):
-            # Exports often write a column of whole numbers as 23.0 once it has a missing value.
-            value = rf"regexp_replace({value}, r'\.0*$', '')"
-        columns.append(f"try_cast({value} AS {type_name}) AS {sql_name(name)}")
-    return text.selectExpr(*columns)
+def _reader(spark: SparkSession, path: str, multi_line: bool | None) -> DataFrameReader:
+    require_input(spark, path)
+    if multi_line is None:
+        with_quotes = spark.read.text(path).where(F.col("value").contains('"'))
+        multi_line = not with_quotes.where(matches_whole("value", _LINE_ENDING_IN_QUOTES)).isEmpty()
+    # A parser that skips the columns which a query doesn't need can't count a row's fields.
+    return spark.read.options(
+        header=True, escape='"', multiLine=multi_line, enforceSchema=False, columnPruning=False
+    )
+
+
+def _converted(text: str, type_name: str) -> str:
+    if type_name in ("int", "bigint"):
+        # Exports often write a column of whole numbers as 23.0 once it has a missing value.
+        text = rf"regexp_replace({text}, r'\.0*$', '')"
+    return f"try_cast({text} AS {type_name})"
 
 
-def with_row_key(text: DataFrame, key: str) -> DataFrame:
-    """Give freshly read files a key column, unless they have it: the row's position, from 1."""
-    if key in text.columns:
-        return text
+def _with_positions(text: DataFrame, key: str) -> DataFrame:
     place = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
