@@ -7,8 +7,9 @@ from itertools import count
 
 import pytest
 
-from tests.support import assert_rows, forum_table, word_table, write_files
+from tests.support import assert_rows, forum_table, scratch_tables, word_table, write_files
 from tetralens.causal.tips import bin_means
+from tetralens.operators import dictionary
 from tetralens.operators.frames import literal_frame
 from tetralens.sources.tables import read_table
 from tetralens.streaming import forum, monitors
@@ -72,15 +73,19 @@ def test_a_repeated_entry_counts_once_but_moves_the_last_update(spark, deliver):
     assert_rows(job.table("post_updates"), [(1, "b", 2, late), (3, "c", 0, None)])
 
 
-def test_complaints_are_passed_on_once(spark, deliver):
+@pytest.mark.parametrize("max_inline_words", [100, 0], ids=["inline", "joined"])
+def test_complaints_are_passed_on_once(spark, deliver, monkeypatch, max_inline_words):
     def reviews(*rows):
         return literal_frame(spark, rows, "review_id bigint, restaurant string, review string")
 
+    monkeypatch.setattr(dictionary, "MAX_INLINE_WORDS", max_inline_words)
+    before = scratch_tables(spark)
     words = word_table(spark, [("bad", -1.0, None, False, False, None)])
     deliver(monitors.monitor_reviews, reviews((9, "A", "bad"), (2, None, "bad")), words)
     job = deliver(monitors.monitor_reviews, reviews((3, "A", "bad"), (4, "B", None)), words)
     assert_rows(job.table("restaurant_sentiment"), [("A", 2, -0.25, 2, 9), ("B", 1, 0.0, 0, None)])
     assert_rows(job.table("complaints").select("review_id"), [(2,), (3,), (9,)])
+    assert scratch_tables(spark) == before
 
 
 def test_a_job_with_an_interval_keeps_following_its_input(spark, tmp_path):
@@ -124,3 +129,7 @@ def test_readers_need_nothing_older_than_a_snapshot(spark, tmp_path):
         table.upsert(changes((batch_id, 0), (9, -batch_id)), batch_id)
     assert_rows(table.read(), [(0, 0), (1, 0), (2, 0), (3, 0), (9, -3)])
     assert not any("0-changes" in file or "1-changes" in file for file in table.read().inputFiles())
+    for batch_id in (4, 5, 6):
+        table.upsert(changes((9, -batch_id)), batch_id)
+    assert_rows(table.read(), [(0, 0), (1, 0), (2, 0), (3, 0), (9, -6)])
+    assert sorted(int(folder.name[:12]) for folder in tmp_path.iterdir()) == [4, 5, 6]

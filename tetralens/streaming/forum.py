@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.forum.feeds import typed_comments
+from tetralens.forum.feeds import ParsedFeed, typed_comments
 from tetralens.forum.metrics import flags
-from tetralens.forum.schema import COMMENT_COLUMNS, COMMENTS_FEED, OFFENSIVE_VOTE, SPAM_VOTE
+from tetralens.forum.schema import COMMENTS_FEED, COMMENT_COLUMNS, OFFENSIVE_VOTE, SPAM_VOTE
 from tetralens.functions.hashing import row_fingerprint
 from tetralens.sources import json_arrays
-from tetralens.sources.scratch import materialize
 from tetralens.streaming.job import StreamJob
 
 
@@ -52,10 +51,12 @@ def track_daily_flags(job: StreamJob, votes: DataFrame) -> None:
 
 
 def track_post_updates(job: StreamJob, history: DataFrame, posts: DataFrame) -> None:
-    """Keep the table ``post_updates``: each titled post's distinct entries and last update."""
-    titles = materialize(
-        posts.where("title IS NOT NULL").groupBy("post_id").agg(F.max("title").alias("title"))
-    )
+    """Keep the table ``post_updates``: each titled post's distinct entries and last update.
+
+    A batch only upserts the changed rows of ``post_counts``. Titles are attached on reading, so no
+    batch has to scan the posts.
+    """
+    titles = posts.where("title IS NOT NULL").groupBy("post_id").agg(F.max("title").alias("title"))
     entries = history.where("post_id IS NOT NULL")
     # Dates bypass the deduplication, because an entry may come again with a later one.
     facts = entries.select("post_id", "post_history_id").distinct().unionByName(
@@ -65,22 +66,17 @@ def track_post_updates(job: StreamJob, history: DataFrame, posts: DataFrame) ->
         F.count("post_history_id").alias("update_count"),
         F.max("creation_date").alias("last_update"),
     )
-    # Joined after counting: a busy post is one row by then, and titles stay out of the state.
-    job.upsert("post_updates", titles.join(counts, "post_id"), ["post_id"])
+    job.upsert("post_counts", counts, ["post_id"])
+    job.view("post_updates", lambda: titles.join(job.table("post_counts"), "post_id"))
 
 
 def _parse_comment_files(files: DataFrame) -> DataFrame:
     """A row per element and per broken file; ``reason`` and ``raw`` are null for good comments."""
-    elements = (
-        json_arrays.read_arrays(files, COMMENTS_FEED)
-        .selectExpr("path", "elements", "IF(elements IS NULL, content, NULL) AS broken")
-        .selectExpr("path", "broken", "posexplode_outer(elements) AS (position, v)")
-        .where("position IS NOT NULL OR broken IS NOT NULL")
-    )
-    return typed_comments(elements, "*").selectExpr(
+    records = json_arrays.with_variants(ParsedFeed.of_files(files, COMMENTS_FEED).records)
+    return typed_comments(records, "*").selectExpr(
         *COMMENT_COLUMNS,
         "path",
-        "coalesce(position + 1L, 0) AS record_no",
-        "IF(comment_id IS NULL, IF(broken IS NULL, 'no_id', 'bad_json'), NULL) AS reason",
-        "IF(comment_id IS NULL, coalesce(broken, to_json(v)), NULL) AS raw",
+        "record_no",
+        "IF(comment_id IS NULL, coalesce(reason, 'no_id'), NULL) AS reason",
+        "IF(comment_id IS NULL, raw, NULL) AS raw",
     )

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tetralens.operators.frames import literal_frame
-from tetralens.sources.filesystem import child_names
+from tetralens.sources.filesystem import child_names, make_own_folder, remove_own_folder
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Rows stored by micro-batch; for each key, readers see the row of the latest batch.
 
-    Files are only ever added. A batch that is replayed after a stop adds the same rows again under
+    No file is ever changed. A batch that is replayed after a stop adds the same rows again under
     the same number, which changes nothing. Every ``snapshot_every``-th batch stores the whole
-    table, so that a reader needs only the folders from one snapshot on; older ones may be expired.
+    table, so that a reader needs only the folders from one snapshot on. Those before the previous
+    snapshot are then removed, as far as this application wrote them.
     """
 
     spark: SparkSession
@@ -32,18 +33,27 @@ class UpsertTable:
         rows, kind = changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), "changes"
         if batch_id and batch_id % self.snapshot_every == 0:
             rows, kind = self._latest(self._versions(changes.sparkSession).union(rows)), "snapshot"
-        rows.write.mode("append").parquet(f"{self.folder}/{batch_id:012d}-{kind}")
+        folder = f"{self.folder}/{batch_id:012d}-{kind}"
+        make_own_folder(self.spark, folder)
+        rows.write.mode("append").parquet(folder)
+        if kind == "snapshot":
+            self._expire(before=batch_id - self.snapshot_every)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._latest(self._versions(self.spark)).drop("_batch")
 
+    def _batch_folders(self) -> list[str]:
+        names = child_names(self.spark, self.folder)
+        return sorted(name for name in names if re.fullmatch(r"\d+-(changes|snapshot)", name))
+
+    def _expire(self, before: int) -> None:
+        names, snapshot = self._batch_folders(), f"{before:012d}-snapshot"
+        for name in names[: names.index(snapshot)] if snapshot in names else ():
+            remove_own_folder(self.spark, f"{self.folder}/{name}")
+
     def _versions(self, spark: SparkSession) -> DataFrame:
-        names = sorted(
-            name
-            for name in child_names(spark, self.folder)
-            if re.fullmatch(r"\d+-(changes|snapshot)", name)
-        )
+        names = self._batch_folders()
         # A snapshot is known to be complete once a later batch has begun.
         complete = [place for place, name in enumerate(names[:-1]) if name.endswith("snapshot")]
         needed = [f"{self.folder}/{name}" for name in names[max(complete, default=0) :]]
