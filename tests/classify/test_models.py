@@ -10,6 +10,14 @@ from tetralens.classify.validation import cross_validate, hold_out
 from tetralens.sources.tables import read_table
 
 
+def test_the_default_settings_of_both_learners(spark):
+    forest, boosting = (learner() for learner in LEARNERS.values())
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getSeed()) == (100, 30, 1)
+    assert (forest.getFeatureSubsetStrategy(), forest.getBootstrap()) == ("sqrt", True)
+    assert (boosting.getMaxIter(), boosting.getMaxDepth(), boosting.getStepSize()) == (100, 3, 0.1)
+    assert (boosting.getSubsamplingRate(), boosting.getSeed()) == (1, 1)
+
+
 @pytest.fixture(scope="module")
 def wine(spark, data_dir):
     return Samples.of(read_table(spark, data_dir, "wine"))

@@ -21,14 +21,18 @@ from tetralens.session import run_concurrently
 
 Learner = Callable[[], Estimator]
 
+# The deepest tree that MLlib can grow.
+MAX_TREE_DEPTH = 30
+
 # Declaring both classes saves MLlib a pass, and keeps two probabilities if only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def random_forest(trees: int = 100, max_depth: int = 8, seed: int = 1) -> Estimator:
+def random_forest(trees: int = 100, max_depth: int = MAX_TREE_DEPTH, seed: int = 1) -> Estimator:
     """Bootstrapped trees that try the square root of the features at each split.
 
-    The depth is limited so that the size of the model doesn't grow with the data.
+    By default they grow until their leaves are pure, so the model grows with the data. Limit the
+    depth for large inputs.
     """
     return RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=seed
@@ -42,10 +46,13 @@ def gradient_boosting(
     return GBTClassifier(maxIter=trees, maxDepth=max_depth, stepSize=learning_rate, seed=seed)
 
 
-LEARNERS: Mapping[str, Learner] = {
-    "random_forest": random_forest,
-    "gradient_boosting": gradient_boosting,
-}
+def standard_learners(forest_depth: int = MAX_TREE_DEPTH) -> dict[str, Learner]:
+    """Both learners by name."""
+    forest = partial(random_forest, max_depth=forest_depth)
+    return {"random_forest": forest, "gradient_boosting": gradient_boosting}
+
+
+LEARNERS: Mapping[str, Learner] = standard_learners()
 
 
 @dataclass(frozen=True)
@@ -57,12 +64,7 @@ class Classifier:
     @classmethod
     def fit(cls, learner: Learner, training: Samples) -> "Classifier":
         """Fit to usable samples. The same samples give the same model, however they are stored."""
-        inputs = [sql_name(name) for name in training.features]
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        label = F.col(sql_name(training.label)).cast("double").alias("label", metadata=_TWO_CLASSES)
-        key = F.col(sql_name(training.key)).alias("key")
-        vectors = assembler.transform(training.rows).select(key, label, "features")
-        return cls(PipelineModel([assembler, learner().fit(training_layout(vectors, "key"))]))
+        return fit_all({"only": learner}, training)["only"]
 
     @classmethod
     def load(cls, path: str) -> "Classifier":
@@ -103,9 +105,16 @@ class Classifier:
 
 
 def fit_all(learners: Mapping[str, Learner], training: Samples) -> dict[str, Classifier]:
-    """Fit several learners to the same samples, side by side."""
-    fits = [partial(Classifier.fit, learner, training) for learner in learners.values()]
-    return dict(zip(learners, run_concurrently(training.rows.sparkSession, fits), strict=True))
+    """Fit several learners side by side, to one stored copy of the samples."""
+    inputs = [sql_name(name) for name in training.features]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    label = F.col(sql_name(training.label)).cast("double").alias("label", metadata=_TWO_CLASSES)
+    key = F.col(sql_name(training.key)).alias("key")
+    vectors = assembler.transform(training.rows).select(key, label, "features")
+    laid_out = training_layout(vectors, "key")
+    fits = [partial(learner().fit, laid_out) for learner in learners.values()]
+    models = zip(learners, run_concurrently(laid_out.sparkSession, fits), strict=True)
+    return {name: Classifier(PipelineModel([assembler, model])) for name, model in models}
 
 
 def importance_table(

@@ -4,16 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tetralens.classify import evaluation
-from tetralens.classify.models import LEARNERS, importance_table
+from tetralens.classify.dependence import DEPENDENCE_SCHEMA, partial_dependence
+from tetralens.classify.models import (
+    Learner,
+    gradient_boosting,
+    importance_table,
+    standard_learners,
+)
 from tetralens.classify.samples import Samples
 from tetralens.classify.validation import cross_validate, hold_out
 from tetralens.forum.threads import question_features
 from tetralens.functions.numeric import is_finite
-from tetralens.operators.frames import shape
+from tetralens.operators.frames import literal_frame, shape
 from tetralens.operators.splitting import train_test_split
+from tetralens.operators.training import NoTrainingRows
 from tetralens.sources.scratch import materialize
 from tetralens.sources.tables import read_table
 
+# Reports run on tables of any size, so their forests get a depth that bounds the model.
+REPORT_FOREST_DEPTH = 8
+
 
 def wine_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of samples and of columns, key and label included."""
@@ -31,29 +41,48 @@ def wine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_test_split(usable, "sample_id").select("sample_id", "quality", "subset")
 
 
-def wine_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def wine_random_forest(
+    spark: SparkSession, data_dir: str, forest_depth: int = REPORT_FOREST_DEPTH
+) -> DataFrame:
     """The usable samples scored by a random forest that never saw a quarter of them."""
-    return _scores(_wine(spark, data_dir), "random_forest")
+    return _scores(_wine(spark, data_dir), standard_learners(forest_depth)["random_forest"])
 
 
 def wine_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable samples scored by boosted trees that never saw a quarter of them."""
-    return _scores(_wine(spark, data_dir), "gradient_boosting")
+    return _scores(_wine(spark, data_dir), gradient_boosting)
 
 
-def wine_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def wine_feature_importance(
+    spark: SparkSession, data_dir: str, forest_depth: int = REPORT_FOREST_DEPTH
+) -> DataFrame:
     """The features ranked by their importance in each of the two models."""
-    return importance_table(spark, hold_out(_wine(spark, data_dir)).models)
+    holdout = hold_out(_wine(spark, data_dir), standard_learners(forest_depth))
+    return importance_table(spark, holdout.models)
 
 
-def wine_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def wine_cross_validation(
+    spark: SparkSession, data_dir: str, forest_depth: int = REPORT_FOREST_DEPTH
+) -> DataFrame:
     """The two models compared over three folds."""
-    return cross_validate(_wine(spark, data_dir))
+    return cross_validate(_wine(spark, data_dir), standard_learners(forest_depth))
 
 
-def wine_roc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def wine_roc_comparison(
+    spark: SparkSession, data_dir: str, forest_depth: int = REPORT_FOREST_DEPTH
+) -> DataFrame:
     """The held-out ROC curves of both models beside the chance line."""
-    return evaluation.roc_comparison(hold_out(_wine(spark, data_dir)).test_scores(), "quality")
+    holdout = hold_out(_wine(spark, data_dir), standard_learners(forest_depth))
+    return evaluation.roc_comparison(holdout.test_scores(), "quality")
+
+
+def wine_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the boosted trees' chance of good quality moves as each feature goes from low to high."""
+    try:
+        holdout = hold_out(_wine(spark, data_dir), {"model": gradient_boosting})
+    except NoTrainingRows:
+        return literal_frame(spark, [], DEPENDENCE_SCHEMA)
+    return partial_dependence(holdout.models["model"], _wine(spark, data_dir).usable().rows)
 
 
 def wine_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +107,17 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_acceptance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forum questions scored by boosted trees for whether they end with an accepted answer."""
     questions = materialize(question_features(read_table(spark, data_dir, "posts")))
-    return _scores(Samples.of(questions, "post_id", "label"), "gradient_boosting")
+    return _scores(Samples.of(questions, "post_id", "label"), gradient_boosting)
 
 
 def _wine(spark: SparkSession, data_dir: str) -> Samples:
     return Samples.of(read_table(spark, data_dir, "wine"))
 
 
-def _scores(samples: Samples, model: str) -> DataFrame:
-    return hold_out(samples, {model: LEARNERS[model]}).scores(model)
+def _scores(samples: Samples, learner: Learner) -> DataFrame:
+    try:
+        return hold_out(samples, {"model": learner}).scores("model")
+    except NoTrainingRows:
+        # At most one sample is usable, and it is held out.
+        undecided = ("'test' AS subset", "0.5D AS probability", "0 AS predicted")
+        return samples.usable().rows.selectExpr(samples.key, samples.label, *undecided)

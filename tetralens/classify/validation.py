@@ -56,12 +56,14 @@ def cross_validate(
     """
     dealt = samples.with_rows(with_folds(samples.usable().rows, samples.key, folds, seed))
 
-    def score_fold(model: str, fold: int) -> DataFrame:
-        fitted = Classifier.fit(learners[model], dealt.where(f"fold != {fold}"))
-        scored = fitted.score(dealt.rows.where(f"fold = {fold}"))
-        return scored.select(F.lit(model).alias("model"), "fold", samples.label, "probability")
+    def score_fold(fold: int) -> DataFrame:
+        held_out = dealt.rows.where(f"fold = {fold}")
+        return union_all(
+            model.score(held_out).withColumn("model", F.lit(name))
+            for name, model in fit_all(learners, dealt.where(f"fold != {fold}")).items()
+        ).select("model", "fold", samples.label, "probability")
 
-    jobs = [partial(score_fold, model, fold) for model in learners for fold in range(1, folds + 1)]
+    jobs = [partial(score_fold, fold) for fold in range(1, folds + 1)]
     scores = union_all(run_concurrently(samples.rows.sparkSession, jobs))
     n_test = F.col("positives") + F.col("negatives")
     return roc_auc(scores, samples.label, "probability", by=["model", "fold"]).select(

@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 
 from tetralens.sources.scratch import checkpoint
 
-# Small inputs get a few partitions at most, since every pass of a learner pays for each task.
-_SMALL_PARTITION_ROWS, _SMALL_PARTITIONS = 1_500, 8
-_FULL_PARTITION_ROWS = 500_000
+# Every pass of a learner pays for each task, so partitions grow before they multiply. Each step
+# gives the rows per partition, and the most partitions of that size.
+_PARTITION_STEPS = ((1_500, 8), (25_000, 512), (500_000, math.inf))
+
+
+class NoTrainingRows(ValueError):
+    """There is nothing to fit a model to."""
 
 
 def training_layout(rows: DataFrame, key: str) -> DataFrame:
@@ -19,9 +23,6 @@ def training_layout(rows: DataFrame, key: str) -> DataFrame:
     """
     row_count = rows.count()
     if not row_count:
-        raise ValueError("There are no usable rows to train on")
-    partitions = max(
-        min(math.ceil(row_count / _SMALL_PARTITION_ROWS), _SMALL_PARTITIONS),
-        math.ceil(row_count / _FULL_PARTITION_ROWS),
-    )
+        raise NoTrainingRows("There are no usable rows to train on")
+    partitions = max(min(math.ceil(row_count / size), most) for size, most in _PARTITION_STEPS)
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
