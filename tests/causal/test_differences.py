@@ -92,3 +92,17 @@ def test_fixed_effects_of_the_whole_panel_match_a_regression_on_dummies(spark, d
     )
     found = queries.did_fixed_effects(spark, data_dir).drop("std_error")
     assert_rows(found, [(np.linalg.lstsq(design, y)[0][0], len(y), len(set(markets)), d.sum())])
+
+
+@pytest.mark.parametrize("report", [queries.did_lasting_effect, queries.did_parallel_trends])
+def test_the_other_two_market_regressions_match_dense_solutions(spark, data_dir, report):
+    weeks = queries.did_trends(spark, data_dir).dropna().toPandas()
+    since = weeks.week_num - weeks.week_num[weeks.is_event_week].iloc[0]
+    lasting = report is queries.did_lasting_effect
+    timing, used = (since >= 0, since.notna()) if lasting else (since, since < 0)
+    treat = weeks.arm == "treated"
+    design = np.column_stack([np.ones(len(weeks)), timing, treat, timing * treat])
+    expected = np.linalg.lstsq(design[used], weeks.log_spend[used])[0]
+    found = report(spark, data_dir).collect()
+    assert found[-1].term == ("post:treat" if lasting else "week:treat")
+    assert [row.coef for row in found] == pytest.approx(expected)

@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from tests.support import assert_rows, open_duckdb
+from tests.support import assert_matches_sql, assert_rows, open_duckdb
 from tetralens.causal import discontinuity, queries, tips
 from tetralens.causal.bandwidth import choose_bandwidths
+from tetralens.causal.density import density_test
 from tetralens.causal.local_polynomial import pooled_points, with_noise
 from tetralens.definitions import definition
 from tetralens.operators.frames import literal_frame
@@ -90,6 +91,36 @@ def test_inference_matches_a_dense_solution(spark, x, h, b):
     assert robust.ci_high - robust.estimate == pytest.approx(1.959964 * robust.std_error)
 
 
+@pytest.mark.parametrize("each_ride", [False, True])
+def test_inference_on_the_rides_table_matches_a_dense_solution(spark, data_dir, each_ride):
+    rides = f"({definition('causal/usable_rides')})"
+    sql = f"SELECT margin, y FROM {rides}" if each_ride else f"SELECT margin, avg(y) FROM {rides}"
+    x, y = np.transpose(open_duckdb(data_dir).sql(sql + " GROUP BY 1" * (not each_ride)).fetchall())
+    report = queries.rd_ride_level_inference if each_ride else queries.rd_robust_inference
+    found = report(spark, data_dir)
+    assert found.columns == "method estimate std_error z_value p_value ci_low ci_high".split()
+    assert_rows(found.select(found.columns[:3]), dense_inference(x, y, 5, 10))
+
+
+def test_the_density_test_matches_its_statement(spark, data_dir):
+    found = queries.rd_density_test(spark, data_dir)
+    assert_matches_sql(found.drop("p_value"), definition("causal/fare_density"), data_dir)
+    assert found.first().p_value == round(math.erfc(abs(found.first().z_value) / 2**0.5), 6)
+
+
+def test_the_density_test_sees_bunching_and_needs_both_sides(spark):
+    def tested(fares):
+        rides = literal_frame(spark, [(fare,) for fare in fares], "fare double")
+        return density_test(rides, "fare", 15).first()
+
+    below, above = np.arange(10, 15, 0.25).tolist(), np.arange(15, 20, 0.25).tolist()
+    bunched = tested([*below * 50, *above * 100, 20.0, None, math.nan, math.inf])
+    assert bunched[:3] == (3_001, 1_000, 2_000) and bunched.p_value == 0
+    assert bunched.log_ratio == pytest.approx(math.log(2))
+    assert_rows([tested(above)], [(20, 0, 20, 0.0, 0.2, *[None] * 4)])
+    assert tested([]) == (0, 0, 0, *[None] * 6)
+
+
 def test_inference_needs_four_points_on_each_side(spark):
     x = np.array([-9, -5, -3, -2, -1, 0, 1, 2, 3.0])
     for rows in (x, x[5:], x[:0]):
@@ -106,6 +137,13 @@ def test_bandwidths_match_a_dense_solution_at_any_scale_of_the_outcome(spark):
     assert doubled == chosen
 
 
+def test_far_points_take_part_in_the_choice_of_bandwidths(spark):
+    x = np.append(np.random.default_rng(4).uniform(-0.01, 0.01, 300), [12, 14, 16, 19, 22, 25])
+    y = curve(x) + 5e3 * x**2 * (x < 0) + 1e5 * np.cos(x) * (x > 1)
+    chosen = choose_bandwidths(with_noise(points(spark, x, y)))
+    assert (chosen.h, chosen.b) == pytest.approx(dense_bandwidths(x, y), rel=1e-4)
+
+
 @pytest.mark.parametrize("outcome", [np.zeros_like, np.sin], ids=["constant", "varying"])
 def test_bandwidths_stay_usable_beside_a_far_outlier(spark, outcome):
     x = np.append(GRID, 1e200)

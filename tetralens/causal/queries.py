@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tetralens.causal import all_markets, discontinuity, tips
 from tetralens.causal.bandwidth import choose_bandwidths
+from tetralens.causal.density import density_test
 from tetralens.causal.local_polynomial import pooled_points, single_points, with_noise
 from tetralens.causal.market_pair import PANEL_ORDER, MarketPair, pair_markets
 from tetralens.causal.schema import RIDE_COLUMNS, SPEND_COLUMNS
@@ -120,6 +121,11 @@ def rd_fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return tips.fare_histogram(_rides(spark, data_dir))
 
 
+def rd_density_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A test of whether the density of fares jumps at the cutoff."""
+    return density_test(_rides(spark, data_dir), "fare", tips.CUTOFF)
+
+
 def approx_tip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of tip share in each one-dollar bin."""
     return tips.bin_quartiles(_rides(spark, data_dir))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tetralens.causal.market_pair import CONTROL_MARKET, PANEL_ORDER, TREATED_MARKET, pair_markets
 from tetralens.causal.schema import SPEND_COLUMNS
-from tetralens.sources.csv_files import read_text_columns, select_typed
+from tetralens.causal.synthetic_control import synthetic_control
+from tetralens.sources.csv_files import read_typed
 from tetralens.sources.scratch import materialize
 from tetralens.sources.tables import ResultFolder
 
@@ -21,11 +22,12 @@ def run_hotel_study(
 
     The simple estimate uses the event week and the week before it, and the regression every week,
     so the two generally differ. Writes ``coefficients``, ``fit_summary``, ``residual_diagnostics``,
-    ``trends`` and the returned ``estimates``. Fails before writing anything unless there is an
-    event week, and both markets have exactly one row for it and for the week before.
+    ``trends``, the ``rejected_rows`` that can't be read, and the returned ``estimates``. Fails
+    before writing anything unless there is an event week, and both markets have exactly one row for
+    it and for the week before.
     """
-    spend = select_typed(read_text_columns(spark, spend_csv, multi_line=False), SPEND_COLUMNS)
     results = ResultFolder(spark, output)
+    spend, rejects = read_typed(spark, spend_csv, SPEND_COLUMNS)
     both_markets = materialize(spend.where(F.col("cbsa_code").isin(treated, control)))
     pair = pair_markets(both_markets, treated, control)
     cells = pair.two_by_two()
@@ -45,5 +47,18 @@ def run_hotel_study(
         "fit_summary": fit.fit_summary(),
         "residual_diagnostics": fit.residual_diagnostics(PANEL_ORDER),
         "trends": pair.trends(),
+        "rejected_rows": rejects,
     }
     return results.write_all(tables)["estimates"]
+
+
+def run_synthetic_control(
+    spend: DataFrame, output: str, treated: int = TREATED_MARKET
+) -> DataFrame:
+    """Compare a market with a fitted blend of all markets without a concert.
+
+    Writes the ``donor_weights``, and the returned ``weekly_spend`` up to the event week.
+    """
+    results = ResultFolder(spend.sparkSession, output)
+    weights, weeks = synthetic_control(spend, treated)
+    return results.write_all({"donor_weights": weights, "weekly_spend": weeks})["weekly_spend"]
