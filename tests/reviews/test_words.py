@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from tests.support import assert_rows, word_table, write_files
+from tests.support import assert_rows, scratch_tables, word_table, write_files
 from tetralens.operators.frames import literal_frame
-from tetralens.reviews import aspects, cleaning, terms, topics
+from tetralens.reviews import aspects, cleaning, queries, terms, topics
 from tetralens.reviews import word_list as word_files
 
 THEMES = [[f"{theme}{number}" for number in range(8)] for theme in ("fish", "price", "staff")]
@@ -69,12 +69,8 @@ def themed_corpus(spark):
     return terms.build_corpus(documents(spark, [*texts, "", "unique"]))
 
 
-@pytest.mark.parametrize(
-    ("max_cells", "passes"), [(1_000, 10), (1, 30)], ids=["shared", "distributed"]
-)
-def test_planted_themes_are_found(themed_corpus, monkeypatch, max_cells, passes):
-    monkeypatch.setattr(topics, "MAX_SHARED_CELLS", max_cells)
-    fitted = topics.fit_topics(themed_corpus, passes=passes)
+def test_planted_themes_are_found(themed_corpus):
+    fitted = topics.fit_topics(themed_corpus)
     words = sorted(fitted.top_words().collect())
     by_topic = {
         topic: sorted(row.term for row in words if row.topic == topic) for topic in (1, 2, 3)
@@ -89,6 +85,43 @@ def test_planted_themes_are_found(themed_corpus, monkeypatch, max_cells, passes)
         assert by_topic[row.main_topic] == THEMES[row.review_id % 3]
 
 
+def test_every_count_is_explained_whatever_the_number_of_blocks(spark, monkeypatch):
+    texts = [f"pair{n // 2} pair{n // 2} {THEMES[n % 3][n % 8]} x" for n in range(600)]
+    corpus = terms.build_corpus(documents(spark, texts))
+    whole = topics.fit_topics(corpus, passes=2)
+    monkeypatch.setattr(topics, "BLOCK_CELLS", 250)
+    before, split = scratch_tables(spark), topics.fit_topics(corpus, passes=2)
+    assert (whole.blocks, split.blocks) == (1, 5) and len(scratch_tables(spark) - before) == 2
+    explained = split.term_masses().groupBy("term").sum("mass")
+    assert_rows(explained, corpus.terms.select("term", "total_count").collect())
+    assert_rows(split.document_mix(), whole.document_mix().collect())
+
+
+def test_pairs_cross_dropped_words_but_not_reviews(spark):
+    pairs = terms.collocations(documents(spark, ["aa x bb aa bb", "aa bb", "cc", "", "cc cc cc"]))
+    assert_rows(pairs, [("aa", "bb", 2, 3, 1.0)])
+
+
+def test_the_frequent_terms_of_the_reviews_table(spark, data_dir):
+    texts = queries.review_clean_text(spark, data_dir).collect()
+    exact = Counter(token for row in texts for token in row.clean_review.split())
+    found, total = queries.approx_frequent_terms(spark, data_dir), exact.total()
+    assert found.dtypes == [("term", "string"), ("approx_count", "bigint")]
+    counts = dict(found.collect())
+    assert {term for term, count in exact.items() if count >= total / 200} <= set(counts)
+    for term, count in counts.items():
+        assert exact[term] >= total / 250 and abs(exact[term] - count) <= total / 1_000
+
+
+def test_the_full_rules_change_only_some_reviews(spark, data_dir):
+    basic, full = (
+        sorted(report(spark, data_dir).collect())
+        for report in (queries.review_sentiment, queries.review_sentiment_full_rules)
+    )
+    assert [row.review_id for row in basic] == [row.review_id for row in full]
+    assert 0 < len(set(basic) - set(full)) < len(basic) / 2
+
+
 def test_an_empty_vocabulary_gives_no_topics(spark):
     fitted = topics.fit_topics(terms.build_corpus(documents(spark, ["aa", "aa"])))
     assert fitted.top_words().isEmpty() and fitted.document_mix().isEmpty()

@@ -102,6 +102,11 @@ def positive_term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _positive_corpus(spark, data_dir).term_matrix()
 
 
+def positive_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-word phrases of the positive reviews, and how closely their words are tied."""
+    return terms.collocations(_in_category(spark, data_dir, POSITIVE))
+
+
 def positive_topic_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight heaviest words of each of three themes in the positive reviews."""
     return fit_topics(_positive_corpus(spark, data_dir)).top_words()

@@ -45,6 +45,28 @@ def build_corpus(cleaned: DataFrame, min_docs: int = 2, max_doc_share: float = 0
     return Corpus(term_counts, materialize(terms))
 
 
+def collocations(cleaned: DataFrame, min_docs: int = 2) -> DataFrame:
+    """The pairs of neighbouring terms that at least ``min_docs`` reviews have.
+
+    ``pmi`` is log2 of how much more often a pair occurs than its two terms would by chance.
+    """
+    neighbours = "slice(arrays_zip(array_prepend(_terms, ''), _terms), 2, size(_terms) - 1)"
+    pairs = materialize(
+        with_columns_once(cleaned, _terms=F.expr(_TERMS))
+        .where("size(_terms) > 1")
+        .selectExpr("review_id", f"inline({neighbours}) AS (first_term, second_term)")
+        .groupBy("first_term", "second_term")
+        .agg(F.count_distinct("review_id").alias("doc_count"), F.count("*").alias("pair_count"))
+    )
+    (total,) = pairs.selectExpr("zeroifnull(sum(pair_count))").first()
+    listed = pairs.where(F.col("doc_count") >= min_docs)
+    for place in ("first_term", "second_term"):
+        uses = pairs.groupBy(place).agg(F.sum("pair_count").alias(f"{place}_uses"))
+        listed = lookup_join(listed, uses, [place], keys_like=pairs)
+    pmi = f"round(log2(pair_count * {total}D / first_term_uses / second_term_uses), 6) AS pmi"
+    return listed.selectExpr(*pairs.columns, pmi)
+
+
 def top_terms_per_restaurant(cleaned: DataFrame, k: int = 8) -> DataFrame:
     """For each restaurant, the ``k`` terms that most of the given reviews use."""
     counts = (
