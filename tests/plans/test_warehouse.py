@@ -1,15 +1,21 @@
 """The staged files in this module, damaged ones included, are made up for the tests."""
 
+import gzip
+import json
 import os
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 
 import pytest
 
-from tests.support import assert_rows, forum_table, write_files
+from tests.support import assert_rows, forum_table, staged, write_files
+from tetralens.forum.feeds import ParsedFeed
+from tetralens.forum.schema import FEEDS
 from tetralens.plans import incremental, users, warehouse
+from tetralens.plans.daily_activity import ACTIVITIES, build_daily_activity, refresh_daily_activity
 from tetralens.session import settings
 from tetralens.sources import catalog
+from tetralens.sources.stage import READ_BYTES, read_stage
 
 STAGE = {
     "badges/1.csv": "h\n1,7,Helper,2020-01-01 00:00:00,1\n2,7,Helper,,gold\n",
@@ -59,15 +65,106 @@ def test_a_run_after_a_stop_gives_the_whole_warehouse(spark, database, tmp_path,
     feeds, view_and_quarantine, metrics = 8, 2, 13
     assert len(table_names(spark, database)) == feeds + view_and_quarantine + metrics
     report = {row[0]: row[1:] for row in warehouse.load_report(spark, stage, database).collect()}
-    assert report["badges"] == (1, 1, 1, 1, 0)
-    assert report["comments_json"] == (2, 2, 1, 1, 9)
-    assert report["tags"] == (0, 0, 0, 0, 0)
-    assert report["votes"] == (3, 2, 0, 1, 0)
+    assert report["badges"] == (1, 0, 0, 1, 1, 1, 0)
+    assert report["comments_json"] == (2, 0, 0, 2, 1, 1, 9)
+    assert report["tags"] == (0, 0, 0, 0, 0, 0, 0)
+    assert report["votes"] == (3, 0, 0, 2, 0, 1, 0)
+
+
+def test_a_real_folder_loads_like_the_packed_table(spark, data_root, tmp_path):
+    packed = str(data_root / "sf0.001" / "stage_files.parquet")
+    odd = {"votes/_late.psv": "h\n1|||\n", "votes/.x/y": "h\nbad", "comments/empty.json": ""}
+    files = dict(spark.read.parquet(packed).select("path", "content").collect()) | odd
+    staged(spark, files).write.parquet(str(tmp_path / "packed.parquet"))
+    found = []
+    for stage in (str(tmp_path / "packed.parquet"), write_files(tmp_path / "folder", files)):
+        database = catalog.scratch_database(spark)
+        warehouse.load_feeds(spark, stage, database)
+        names = [*map(warehouse.table_name, FEEDS), "structured_comments", "stage_rejects"]
+        tables = [spark.table(f"{database}.{name}").drop("v") for name in names]
+        found.append([read_stage(spark, stage).select("path", "size_bytes"), *tables])
+    for of_packed, of_folder in zip(*found, strict=True):
+        assert_rows(of_folder, of_packed.collect())
+
+
+def test_flat_files_load_by_name_and_keep_each_others_rejects(spark, database, tmp_path):
+    files = {
+        "badges.csv": STAGE["badges/1.csv"],
+        "badges.csv_empty": "",
+        "badgesXcsv": STAGE["badges/1.csv"],
+        "comments.json": STAGE["comments/1.json"],
+        "comments.json_2": STAGE["comments/2.json"],
+    }
+    stage = write_files(tmp_path, files)
+    warehouse.load_by_prefix(spark, stage, database, "comments", "comments.json")
+    for _ in range(2):
+        report = warehouse.load_by_prefix(spark, stage, database, "badges", "badges.csv")
+    assert_rows(report, [("badges.csv", "badges", 1, 1), ("badges.csv_empty", "badges", 0, 0)])
+    assert_rows(spark.table(f"{database}.badges").select("badge_id", "class"), [(1, "Gold")])
+    assert spark.table(f"{database}.structured_comments").count() == 2
+    expected = [("badges.csv", "badges"), ("comments.json_2", "comments")]
+    assert_rows(spark.table(f"{database}.stage_rejects").select("path", "feed"), expected)
+    warehouse.load_by_prefix(spark, stage, database, "badges", "badges.csv_")
+    assert_rows(spark.table(f"{database}.stage_rejects").select("path", "feed"), expected[1:])
+
+
+def test_large_and_compressed_files_load_whole_or_not_at_all(spark, database, tmp_path):
+    text, count = "word\n" * 2_000, 2 * READ_BYTES // 10_000
+    tags = "h\n" + f'1\t"{text}"\t\t\t\n' * count + "bad\n"
+    comments = json.dumps([{"text": text}] * count)
+    files = {
+        "tags/plain": tags,
+        "tags/without_suffix": gzip.compress(tags.encode()),
+        "tags/cut.gz": gzip.compress(tags.encode())[:-8],
+        "comments/whole.gz": gzip.compress(comments.encode()),
+        "comments/cut.gz": gzip.compress(b"[1]")[:-8],
+        "comments/unclosed": comments[:-1],
+    }
+    warehouse.load_feeds(spark, write_files(tmp_path, files), database, ["tags", "comments"])
+    assert_rows(spark.table(f"{database}.tags").groupBy("tag_name").count(), [(text, 2 * count)])
+    landed = spark.table(f"{database}.structured_comments")
+    assert_rows(landed.groupBy("text").count(), [(text, count)])
+    expected = [
+        ("tags/plain", count + 1, "bad_shape"),
+        ("tags/without_suffix", count + 1, "bad_shape"),
+        ("tags/cut.gz", 0, "bad_archive"),
+        ("comments/cut.gz", 0, "bad_archive"),
+        ("comments/unclosed", 0, "bad_json"),
+    ]
+    rejects = spark.table(f"{database}.stage_rejects")
+    assert_rows(rejects.select("path", "record_no", "reason"), expected)
+
+
+def test_rows_and_rejects_come_from_one_reading_of_the_files(spark, tmp_path):
+    files = read_stage(spark, write_files(tmp_path, STAGE))
+    with ParsedFeed.of_files(files, "badges") as parsed:
+        assert parsed.rows().count() == 1
+        write_files(tmp_path, {"badges/1.csv": ""})
+        assert parsed.rejects().count() == 1
+
+
+@pytest.mark.parametrize("step", ["append_missing", "rename_table"])
+def test_late_records_move_events_back_even_after_a_stop(
+    spark, database, tmp_path, monkeypatch, step
+):
+    first, second, third = (date(2020, 1, day) for day in (1, 2, 3))
+    tables = {feed: forum_table(spark, feed, "", []) for feed in ACTIVITIES}
+    tables["votes"] = forum_table(spark, "votes", "vote_id creation_date", [(1, third), (2, first)])
+    table = f"{database}.daily"
+    build_daily_activity(tables, table)
+    records = f"h\n1|||{second}\n2|||{third}\n3|||{first}\n3|||{first}\n|||{first}\nbad\n"
+    stage = write_files(tmp_path, {"votes/1": records})
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_from_call(patch, catalog, step, int(step == "rename_table"))
+        refresh_daily_activity(spark, stage, table)
+    expected = [("vote", first, 1, 2, 2), ("vote", second, 0, 1, 3), ("vote", third, 1, 0, 3)]
+    assert_rows(refresh_daily_activity(spark, stage, table), expected)
+    assert spark.table(f"{table}_rejects").count() == 1
 
 
 def test_the_comments_view_shows_rows_landed_later(spark, database, tmp_path):
     warehouse.load_feeds(spark, write_files(tmp_path, STAGE), database, ["comments"])
-    late = spark.sql("""SELECT 'late', 1, parse_json('{"comment_id": 3}')""")
+    late = spark.sql("""SELECT 'late', 1, parse_json('{"comment_id": 3}'), 'raw'""")
     late.write.insertInto(f"{database}.comments_json")
     assert_rows(
         spark.table(f"{database}.structured_comments").select("comment_id"), [(1,), (1,), (3,)]
@@ -86,8 +183,9 @@ def test_large_line_files_are_split_among_tasks(spark, database, tmp_path):
     }
     folder = write_files(tmp_path, files)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        warehouse.append_line_files(spark, f"{folder}/tags.tsv", database, "tags")
-        warehouse.append_line_files(spark, f"{folder}/comments.jsonl", database, "comments")
+        for _ in range(2):
+            warehouse.load_line_files(spark, f"{folder}/tags.tsv", database, "tags")
+        warehouse.load_line_files(spark, f"{folder}/comments.jsonl", database, "comments")
     tags = spark.table(f"{database}.tags")
     assert len(tags.inputFiles()) > 5
     assert_rows(tags.groupBy("tag_id", "tag_name").count(), [(1, 'a\t"b', 500), (None, "\\ ", 500)])

@@ -12,7 +12,11 @@ COMMAND_LINES = [
     "warehouse stage forum",
     "validate-stage stage forum",
     "load-new stage forum.votes votes",
-    "append-lines votes.psv forum votes",
+    "load-prefix stage badges.csv forum badges",
+    "load-lines votes.psv forum votes",
+    "build-activity forum forum.daily",
+    "refresh-activity stage forum.daily",
+    "synthetic-control spend.parquet out --treated 1",
     "migrate-users forum.users",
     "upsert-users stage forum.users",
     "follow-comments stage job --interval 1minute",
@@ -21,7 +25,7 @@ COMMAND_LINES = [
     "reviews reviews.csv words out --restaurant Deli",
     "hotel-study spend.csv out --treated 1 --control 2",
     "tip-study tips.csv out --cutoff 12.5",
-    "classifier-study wine.csv out --key id --label good",
+    "classifier-study wine.csv out --key id --label good --forest-depth 12",
     "report tables user_count --output out",
 ]
 
@@ -43,11 +47,12 @@ def test_a_report_is_shown_and_stored(spark, data_dir, tmp_path, capsys):
 
 
 def test_a_plain_review_file_is_mined(spark, data_dir, tmp_path):
-    content = 'restaurant,review\nDeli,We ate.\nDeli,"Awful,\njust awful"\n,bad\n'
+    content = 'restaurant,review\nDeli,We ate.\nDeli,"Awful,\njust awful"\n,bad\nDeli,good, bad\n'
     reviews, output = write_files(tmp_path / "in", {"1.csv": content}), str(tmp_path / "out")
     main(["reviews", reviews, f"{data_dir}/word_list.parquet", output, "--restaurant", "Deli"])
     assert_rows(read_table(spark, output, "complaints"), [(1, 2, "Awful,\njust awful")])
     assert read_table(spark, output, "topic_words").isEmpty()
+    assert_rows(read_table(spark, output, "rejected_rows").select("reason"), [("bad_shape",)])
 
 
 @pytest.mark.usefixtures("spark")

@@ -7,15 +7,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tetralens.classify.models import MAX_TREE_DEPTH, standard_learners
 from tetralens.forum.schema import FEEDS, LAYOUTS
 from tetralens.plans.classifier_study import run_classifier_study
-from tetralens.plans.hotel_study import run_hotel_study
+from tetralens.plans.daily_activity import ACTIVITIES, build_daily_activity, refresh_daily_activity
+from tetralens.plans.hotel_study import run_hotel_study, run_synthetic_control
 from tetralens.plans.incremental import load_new_files
 from tetralens.plans.input_profile import profile_inputs
 from tetralens.plans.review_mining import run_review_mining
 from tetralens.plans.tip_study import run_tip_study
 from tetralens.plans.users import migrate_tenure, upsert_users
-from tetralens.plans.warehouse import append_line_files, run_warehouse, validate_stage
+from tetralens.plans.warehouse import load_by_prefix, load_line_files, run_warehouse, validate_stage
 from tetralens.reports import all_reports
 from tetralens.reviews import word_list
 from tetralens.session import build_session
@@ -59,23 +61,30 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in positional:
             added.add_argument(argument)
         for argument, kind in optional.items():
-            added.add_argument(f"--{argument}", type=kind)
+            added.add_argument(f"--{argument.replace('_', '-')}", type=kind)
         return added
 
     command("warehouse", run_warehouse, "stage", "database")
     command("validate-stage", validate_stage, "stage", "database")
     command("load-new", load_new_files, "stage", "table").add_argument("feed", choices=LAYOUTS)
-    lines = command("append-lines", append_line_files, "path", "database")
-    lines.add_argument("feed", choices=FEEDS)
+    for single_feed in (
+        command("load-prefix", load_by_prefix, "stage", "prefix", "database"),
+        command("load-lines", load_line_files, "path", "database"),
+    ):
+        single_feed.add_argument("feed", choices=FEEDS)
     command("migrate-users", migrate_tenure, "table")
     command("upsert-users", upsert_users, "stage", "table")
+    command("build-activity", _build_activity, "database", "table")
+    command("refresh-activity", refresh_daily_activity, "stage", "table")
     command("follow-comments", _follow_comments, "stage", "folder", interval=str)
     command("profile", _profile).add_argument("paths", nargs="+")
     command("word-list", _word_list, "lexicon", "stopwords", "nouns", "irregular_plurals", "output")
     command("reviews", _mine_reviews, "reviews_csv", "words", "output", restaurant=str)
     command("hotel-study", run_hotel_study, "spend_csv", "output", treated=int, control=int)
+    command("synthetic-control", _synthetic_control, "panel", "output", treated=int)
     command("tip-study", run_tip_study, "rides_csv", "output", cutoff=float)
-    command("classifier-study", run_classifier_study, "samples_csv", "output", key=str, label=str)
+    study_options = {"key": str, "label": str, "forest_depth": int}
+    command("classifier-study", _classifier_study, "samples_csv", "output", **study_options)
     report = command("report", _report, "data_dir", output=str)
     report.add_argument("name", choices=all_reports(), metavar="name", help="%(choices)s")
     return parser
@@ -116,6 +125,24 @@ def _mine_reviews(spark: SparkSession, words: str, **options: str) -> DataFrame:
     return run_review_mining(spark, word_list=spark.read.parquet(words), **options)
 
 
+def _build_activity(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Start a table of daily activity from the tables of a warehouse."""
+    tables = {feed: spark.table(f"{database}.{feed}") for feed in ACTIVITIES}
+    return build_daily_activity(tables, table)
+
+
+def _synthetic_control(spark: SparkSession, panel: str, output: str, **options: int) -> DataFrame:
+    """Compare a market with a fitted blend of those without a concert; ``panel`` is Parquet."""
+    return run_synthetic_control(spark.read.parquet(panel), output, **options)
+
+
+def _classifier_study(
+    spark: SparkSession, forest_depth: int = MAX_TREE_DEPTH, **options: str
+) -> DataFrame:
+    """Train a random forest and boosted trees on 75% of the samples, and test them on the rest."""
+    return run_classifier_study(spark, learners=standard_learners(forest_depth), **options)
+
+
 def _follow_comments(
     spark: SparkSession, stage: str, folder: str, interval: str | None = None
 ) -> None:

@@ -5,13 +5,19 @@ Each writes to a scratch database or folder of its own, which lasts as long as t
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tetralens.causal.schema import SPEND_COLUMNS
 from tetralens.classify.samples import Samples
-from tetralens.forum.schema import COMMENTS_FEED
+from tetralens.forum.feeds import ParsedFeed, typed_comments
+from tetralens.forum.schema import COMMENTS_FEED, LAYOUTS, LOADED_TABLES
+from tetralens.forum.thread_table import question_threads
 from tetralens.plans import warehouse
 from tetralens.plans.classifier_study import score_unlabelled
-from tetralens.sources.catalog import scratch_database
+from tetralens.plans.daily_activity import build_daily_activity, refresh_daily_activity
+from tetralens.plans.hotel_study import run_synthetic_control
+from tetralens.sources.catalog import replace_table, scratch_database
 from tetralens.sources.json_arrays import as_json_text
 from tetralens.sources.scratch import scratch_folder
+from tetralens.sources.stage import read_stage
 from tetralens.sources.tables import read_table, table_path
 
 
@@ -24,12 +30,14 @@ def forum_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all eight feeds, and describe each written table."""
     database = scratch_database(spark)
     warehouse.load_feeds(spark, _stage(data_dir), database)
-    return warehouse.load_report(spark, _stage(data_dir), database)
+    report = warehouse.load_report(spark, _stage(data_dir), database)
+    return report.drop("gzip_files", "unreadable_files")
 
 
 def stage_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the stage without loading it: where each malformed record is, and why."""
-    return warehouse.validate_stage(spark, _stage(data_dir), scratch_database(spark)).drop("raw")
+    rejects = warehouse.validate_stage(spark, _stage(data_dir), scratch_database(spark))
+    return rejects.drop("raw", "feed")
 
 
 def load_posts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +70,29 @@ def structured_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, COMMENTS_FEED, warehouse.COMMENTS_VIEW)
 
 
+def forum_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the table of daily activity from the loaded tables, and fold in the staged records."""
+    table = f"{scratch_database(spark)}.daily_activity"
+    build_daily_activity(_loaded_feeds(spark, data_dir), table)
+    return refresh_daily_activity(spark, _stage(data_dir), table)
+
+
+def question_thread_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one record per question, with its answers, comments, votes, edits and links."""
+    loaded, files = _loaded_feeds(spark, data_dir), read_stage(spark, _stage(data_dir))
+    comments = typed_comments(ParsedFeed.of_files(files, COMMENTS_FEED).rows())
+    threads = question_threads(
+        loaded["posts"], comments, loaded["votes"], loaded["post_history"], loaded["post_links"]
+    )
+    return replace_table(threads, f"{scratch_database(spark)}.question_threads")
+
+
+def did_synthetic_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The concert market's weekly spend beside that of a blend of markets without a concert."""
+    spend = read_table(spark, data_dir, "hotel_spend", SPEND_COLUMNS)
+    return run_synthetic_control(spend, scratch_folder(spark))
+
+
 def wine_score_untasted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store boosted trees, and predict the quality of the wines nobody has tasted."""
     return score_unlabelled(Samples.of(read_table(spark, data_dir, "wine")), scratch_folder(spark))
@@ -71,6 +102,13 @@ def _stage(data_dir: str) -> str:
     return table_path(data_dir, "stage_files")
 
 
+def _loaded_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {
+        feed: read_table(spark, data_dir, name, LAYOUTS[feed].columns)
+        for name, feed in LOADED_TABLES.items()
+    }
+
+
 def _load(spark: SparkSession, data_dir: str, feed: str, view: str | None = None) -> DataFrame:
     database = scratch_database(spark)
     warehouse.load_feeds(spark, _stage(data_dir), database, [feed])
