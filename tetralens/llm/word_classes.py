@@ -23,6 +23,7 @@ _SIDES = ("successors", "predecessors")
 _PARTIAL = np.dtype([("unit", "<u2"), ("count", "<u4")])
 _TOTAL = np.dtype([("unit", "<u2"), ("count", "<f4")])
 _UNITS_AT_ONCE = 64
+_LEAST_GAIN = 1e-6
 _SLICE_BYTES = 4 * 2**20
 
 Bigrams = Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -59,24 +60,24 @@ def exchange_clustering(
 ) -> np.ndarray:
     """The class of each of ``units`` units, of which the most frequent should come first.
 
-    Moves that are good alone can be bad together. A round that lowers the likelihood is therefore
-    undone, and only half as many units may move in the next.
+    Moves that are good alone can be bad together. A class therefore takes no more units in a round
+    once it has doubled. A round that still lowers the likelihood is undone, and the next tries only
+    the better half of its moves; a single move never fails.
     """
-    assigned, share = np.arange(units) % classes, 1.0
+    assigned, allowance, moves = np.arange(units) % classes, units, None
     bigrams = _class_bigrams(neighbours, assigned, classes)
-    wishes = None
-    for number in range(rounds):
-        if wishes is None:
-            wishes = _best_classes(neighbours, assigned, bigrams)
-        if np.array_equal(wishes, assigned):
+    for _ in range(rounds):
+        moves = _best_moves(neighbours, assigned, bigrams) if moves is None else moves
+        movers, targets = moves[:, :allowance]
+        if not len(movers):
             break
-        lots = mix(np.arange(units, dtype=np.uint64) + np.uint64(number * units)) / 2**64
-        proposed = np.where(lots <= share, wishes, assigned)
+        proposed = assigned.copy()
+        proposed[movers] = targets
         proposed_bigrams = _class_bigrams(neighbours, proposed, classes)
         if log_likelihood(proposed_bigrams) > log_likelihood(bigrams):
-            assigned, bigrams, wishes = proposed, proposed_bigrams, None
+            assigned, bigrams, allowance, moves = proposed, proposed_bigrams, 2 * len(movers), None
         else:
-            share /= 2
+            allowance = len(movers) // 2
     return assigned
 
 
@@ -127,7 +128,9 @@ def _class_bigrams(neighbours: DataFrame, assigned: np.ndarray, classes: int) ->
     return np.bincount(cells, counts, classes**2).reshape(classes, classes).astype(float)
 
 
-def _best_classes(neighbours: DataFrame, assigned: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+def _best_moves(neighbours: DataFrame, assigned: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+    """The units that would gain by moving, the greatest gain first, and their best classes."""
+
     def choose(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for first in range(0, len(batch), _UNITS_AT_ONCE):
@@ -136,13 +139,15 @@ def _best_classes(neighbours: DataFrame, assigned: np.ndarray, bigrams: np.ndarr
                 after, loops = _by_class(rows, "successors", assigned, len(bigrams))
                 before, _ = _by_class(rows, "predecessors", assigned, len(bigrams))
                 gains = move_gains(bigrams, own, after, before, loops)
-                better = gains.max(axis=1) > gains[np.arange(len(own)), own]
-                yield rows["unit"], np.where(better, gains.argmax(axis=1), own)
-
-    units, best = collect_arrays(map_batches(neighbours, choose, "unit int, class int"))
-    wishes = assigned.copy()
-    wishes[units] = best
-    return wishes
+                gain = gains.max(axis=1) - gains[np.arange(len(own)), own]
+                yield rows["unit"], gains.argmax(axis=1), gain, after.sum(axis=1) + loops
+
+    moves = map_batches(neighbours, choose, "unit int, target int, gain double, tokens double")
+    wanted = moves.where(f"gain > {_LEAST_GAIN}").toArrow().to_pandas()
+    wanted = wanted.sort_values(["gain", "unit"], ascending=[False, True])
+    arrived_before = wanted.groupby("target").tokens.cumsum() - wanted.tokens
+    admitted = wanted[arrived_before <= bigrams.sum(axis=0)[wanted.target]]
+    return admitted[["unit", "target"]].to_numpy().T
 
 
 def _by_class(
