@@ -79,7 +79,7 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: float) -> Dat
     the stored ``sets`` give each such item's distinct ``elements``.
 
     Members are first compared with their pivot, which settles a tight group of any size in linear
-    time. Each member that fails is then compared with all others of its bucket, tile by tile.
+    time. Only those that fail, the strays, are then compared with all others of their bucket.
     """
     pairs = members.where("item != pivot").select("item", "pivot").distinct().join(sets, "item")
     pivots = sets.selectExpr("item AS pivot", "elements AS others")
@@ -91,32 +91,35 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: float) -> Dat
     )
     failed = checked.where("NOT linked").selectExpr("item", "pivot", "true AS stray")
     crowded = materialize(members.where("members > 2").join(failed, ["item", "pivot"], "left"))
-    unsettled = crowded.where("stray").select("bucket").distinct()
+    stray_tiles = F.expr("ceil(count(*) * max(tiles) / max(members)) AS stray_tiles")
+    unsettled = crowded.where("stray").groupBy("bucket").agg(stray_tiles)
     tiled = lookup_join(crowded, unsettled, ["bucket"]).join(sets, "item")
     to_pivots = checked.where("linked").selectExpr("item AS a", "pivot AS b")
     return to_pivots.union(materialize(_link_strays(tiled, threshold)))
 
 
 def _link_strays(members: DataFrame, threshold: float) -> DataFrame:
+    """Give each tile of a bucket's strays and each tile of its members to a task together."""
+
     def link(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             edges = []
             for group in batch["members"]:
                 items, strays, sets = group.values.flatten()
                 elements, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
-                strays = np.flatnonzero(np.array(strays.is_valid()))
+                strays = np.flatnonzero(np.array(strays))
                 forest = SpanningForest(len(items))
                 forest.join(*_similar_pairs(elements, sizes, strays, threshold))
                 edges.append(items.to_numpy()[np.array(forest.edges())])
             yield np.hstack(edges)
 
-    dealt = members.selectExpr(
-        "bucket",
-        "pmod(xxhash64(item), tiles) AS own",
-        "explode(sequence(0, tiles - 1)) AS other",
-        "struct(item, stray, elements) AS member",
-    ).selectExpr("bucket", "least(own, other) AS low", "greatest(own, other) AS high", "member")
-    keys = ("bucket", "low", "high")
+    own_row = "IF(stray, pmod(xxhash64(item, 1), stray_tiles), -1) AS own_row"
+    columns = "IF(row = own_row, sequence(0, tiles - 1), array(pmod(xxhash64(item), tiles)))"
+    in_rows = members.selectExpr("*", own_row, "explode(sequence(0, stray_tiles - 1)) AS row")
+    dealt = in_rows.selectExpr(
+        "*", f"explode({columns}) AS column", "struct(item, row = own_row, elements) AS member"
+    )
+    keys = ("bucket", "row", "column")
     groups = dealt.repartition(*keys).groupBy(*keys).agg(F.collect_list("member").alias("members"))
     return map_batches(groups.select("members"), link, "a long, b long")
 
