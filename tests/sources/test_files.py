@@ -4,11 +4,11 @@ import pytest
 
 from tests.support import assert_rows, scratch_tables, write_files
 from tetralens.operators.frames import literal_frame
-from tetralens.session import settings
+from tetralens.session import run_concurrently, settings
 from tetralens.sources import csv_files
 from tetralens.sources.delimited import Layout, read_records
 from tetralens.sources.filesystem import make_own_folder, remove_own_folder
-from tetralens.sources.scratch import materialize, release, scratch_scope
+from tetralens.sources.scratch import materialize, materialize_result, release, scratch_scope
 from tetralens.sources.stage import feed_of, in_feed, read_stage
 from tetralens.sources.tables import ResultFolder
 
@@ -142,9 +142,9 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 def test_intermediate_tables_can_be_freed(spark):
     before = scratch_tables(spark)
-    lasting = materialize(spark.range(3))
+    lasting = materialize_result(spark, lambda: materialize(spark.range(3)))
     with scratch_scope():
-        materialize(spark.range(3))
+        run_concurrently(spark, [lambda: materialize_result(spark, lambda: spark.range(3))])
     assert len(scratch_tables(spark) - before) == 1 and lasting.count() == 3
     release(lasting, spark.range(3))
     assert scratch_tables(spark) == before

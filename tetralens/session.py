@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,9 +44,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once and return their results in order.
 
-    One action's last slow tasks then overlap with the next one's first. Job groups and scheduler
-    pools carry over, and a failure is raised only once every action has ended.
+    One action's last slow tasks then overlap with the next one's first. Job groups, scheduler
+    pools and scratch scopes carry over, and a failure is raised only once every action has ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

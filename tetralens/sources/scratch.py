@@ -2,15 +2,19 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tetralens.session import settings
 from tetralens.sources.filesystem import new_temporary_folder, remove_own_folder
 
+# Otherwise a finished query's shuffle files stay until its plan happens to be garbage-collected.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
 
@@ -63,7 +67,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free, at the end of a ``with`` block, every table that this thread materialized in it."""
+    """Free, at the end of a ``with`` block, every table that was materialized in it."""
     made: list[DataFrame] = []
     token = _tables_in_scope.set(made)
     try:
@@ -73,6 +77,15 @@ def scratch_scope() -> Iterator[None]:
         release(*made)
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a long computation, and free what it stored and shuffled on the way."""
+    with scratch_scope(), settings(spark, _PROMPT_SHUFFLE_CLEANUP):
+        table = materialize(compute())
+        _tables_in_scope.get().remove(table)
+    _tables_in_scope.get([]).append(table)
+    return table
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage on shared storage, keeping the partitions and the order within them."""
     context = df.sparkSession.sparkContext
