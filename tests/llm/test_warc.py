@@ -90,8 +90,8 @@ def test_the_round_trip_of_odd_pages_and_of_the_pages_table(spark, data_dir, tmp
 
 def test_archives_are_ordinary_gzip_and_can_be_read_in_small_splits(spark, tmp_path):
     folder, date = tmp_path / "my crawl%", datetime(2030, 1, 2, 3, 4, 5, tzinfo=UTC)
-    files = write_warc(pages(spark, PAGES), str(folder), 11, date, file_bytes=30_000).collect()
-    assert len(files) > 6 and sum(file.records for file in files) == len(PAGES)
+    files = write_warc(pages(spark, PAGES), str(folder), 11, date).collect()
+    assert len(files) > 2 and sum(file.records for file in files) == len(PAGES)
     plain = b"".join(gzip.decompress((folder / file.file).read_bytes()) for file in files)
     assert plain.count(b"\r\nWARC-Date: 2030-01-02T03:04:05Z\r\n") == len(PAGES)
     assert b"WARC-Target-URI: https://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9\r\n" in plain

@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import text_chunks, utf8
+from tetralens.llm.batches import CHUNK_BYTES, slices, utf8
 from tetralens.llm.documents import sparse_left_join
 from tetralens.llm.warc_records import Archive, DamagedArchive, Record, base32, compress_record
 from tetralens.operators.python_tasks import Batches, Columns, flat_map, map_batches
@@ -38,7 +38,6 @@ def write_warc(
     folder: str,
     min_revisit_bytes: int = 0,
     date: datetime | None = None,
-    file_bytes: int = 2**30,
     level: int = 4,
 ) -> DataFrame:
     """Write a record for every ``page_id, url, html`` row to a new folder; return its file list.
@@ -47,22 +46,21 @@ def write_warc(
     stored as a response, and the others as revisits that point to it. A null ``html`` is empty, a
     null ``url`` becomes ``about:blank``, and characters that a URI can't hold are escaped. A null
     id counts as the greatest. A row that repeats a response's id and payload is a response again.
+
+    Each task writes one file, which a retry replaces whole. No pages give no files.
     """
     spark = pages.sparkSession
     output, target = ResultFolder(spark, folder), qualified(spark, folder)
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Batches) -> Iterator[Columns]:
-        rows = chain.from_iterable(chunk.to_pylist() for chunk, _ in text_chunks(batches))
-        members = (compress_record(*_record_of(stamp, **row), level) for row in rows)
-        for number, first in zip(count(), members):
-            name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}.warc.gz"
-            records = size = 0
+        rows = (row for chunk in slices(batches, "text", CHUNK_BYTES) for row in chunk.to_pylist())
+        if first := next(rows, None):
+            name, records, size = f"part-{TaskContext.get().partitionId():08d}.warc.gz", 0, 0
             with new_file(f"{target}/{name}") as file:
-                for member in chain([first], members):
-                    records, size = records + 1, size + file.write(member)
-                    if size >= file_bytes:
-                        break
+                for row in chain([first], rows):
+                    size += file.write(compress_record(*_record_of(stamp, **row), level))
+                    records += 1
             yield [name], [records], [size]
 
     rows = _with_originals(pages, min_revisit_bytes)
