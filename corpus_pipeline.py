@@ -6,6 +6,7 @@ in the first stage; what later stages do with them, and with null or repeated id
 operator that each one calls. No rows give no rows.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from tetralens.llm.repeats import drop_repeats, find_repeats
 from tetralens.llm.schema import read_corpus_table
 from tetralens.llm.simhash import drop_near_duplicates
 from tetralens.llm.tokenizing import tokenizer_path
-from tetralens.sources.scratch import materialize
+from tetralens.session import build_session
+from tetralens.sources.scratch import scratch_folder, scratch_scope
+from tetralens.sources.tables import ResultFolder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -48,8 +51,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and return the place of each piece in the training sequences."""
-    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID).pieces()
+    """Tokenize the documents and return each piece's ids and its place in a training sequence."""
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID).pieces_with_ids()
 
 
 STAGES: list[tuple[str, Stage]] = [
@@ -61,9 +64,28 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet on shared storage."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return what the last one gives.
+
+    Each result is written as ``<stage>.parquet`` to the new folder ``output``, by default a scratch
+    folder, and read back from there. What else a stage stored is freed when it ends.
+    """
+    results = ResultFolder(spark, output or scratch_folder(spark))
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = results.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.corpus, options.output)
+
+
+if __name__ == "__main__":
+    main()

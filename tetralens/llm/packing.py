@@ -18,7 +18,6 @@ from tetralens.operators.python_tasks import Columns
 from tetralens.sources.scratch import materialize
 
 _PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-_PIECE_IDS = "substring(ids, int(4 * skip + 1), int(4 * length))"
 # Chunks that tie in this order are equal, so it doesn't matter which goes where.
 _CHUNK_ORDER = ["doc_id", "start", "ids_crc32", "chunk"]
 
@@ -36,23 +35,24 @@ class Packing:
 
         The columns are ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
         """
-        cut = self.placements.where("ids_crc32 IS NULL")
-        ids = possible_matches(self.chunks.select("chunk", "ids"), cut, "chunk")
-        summed = cut.join(ids, "chunk").withColumn("ids_crc32", F.crc32(F.expr(_PIECE_IDS)))
         whole = self.placements.where("ids_crc32 IS NOT NULL")
-        return whole.select(*_PIECE_COLUMNS).union(summed.select(*_PIECE_COLUMNS))
+        cut = self.placements.where("ids_crc32 IS NULL")
+        summed = _with_ids(cut, possible_matches(self.chunks, cut, "chunk"))
+        return whole.select(*_PIECE_COLUMNS).union(summed.drop("ids"))
+
+    def pieces_with_ids(self) -> DataFrame:
+        """The pieces with their ``ids``, as little-endian unsigned 32-bit integers."""
+        return _with_ids(self.placements, self.chunks)
 
     def sequences(self, pad_id: int = 0) -> DataFrame:
         """Per ``sequence_id``: the ``doc_ids`` and ``lengths`` of its pieces, and its ``ids``.
 
-        The ids are little-endian unsigned 32-bit integers. They are padded to the window, unless
-        their number is a power of two and so already suits a shorter batch.
+        The ids are padded to the window, unless their number is a power of two and so already suits
+        a shorter batch.
         """
-        piece = F.expr(f"struct(offset, doc_id, length, {_PIECE_IDS} AS ids)")
-        gathered = (
-            self.placements.join(self.chunks.select("chunk", "ids"), "chunk")
-            .groupBy("sequence_id")
-            .agg(F.array_sort(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("used"))
+        pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+        gathered = self.pieces_with_ids().groupBy("sequence_id").agg(
+            pieces.alias("pieces"), F.sum("length").alias("used")
         )
         ids = F.expr("aggregate(pieces.ids, X'', (before, next) -> concat(before, next))")
         padded_bytes = F.expr(f"int(4 * IF(bit_count(used) = 1, used, {self.window}))")
@@ -102,6 +102,12 @@ def pack_documents(
     return Packing(chunks, materialize(whole.select(cut.columns).union(cut)), window)
 
 
+def _with_ids(placements: DataFrame, chunks: DataFrame) -> DataFrame:
+    ids = F.expr("substring(ids, int(4 * skip + 1), int(4 * length))")
+    placed = placements.join(chunks.select("chunk", "ids"), "chunk")
+    return placed.withColumn("ids_crc32", F.crc32(ids)).select(*_PIECE_COLUMNS, ids.alias("ids"))
+
+
 def _chunks(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> DataFrame:
     encoder = share_encoder(docs.sparkSession, tokenizer_file)
 
