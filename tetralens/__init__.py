@@ -1,3 +1,3 @@
-"""Forum warehousing, review mining, causal studies and classifier evaluation on PySpark."""
+"""Forum warehousing, review mining, causal studies, classifiers and corpora on PySpark."""
 
 __version__ = "0.1.0"
