@@ -4,7 +4,7 @@ import json
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import chain
 from pathlib import Path
 from uuid import uuid4
@@ -23,7 +23,7 @@ CACHE_IDS = 2**23
 _PIECES_PER_CALL = 256
 _STOPS = b" \n.,!?;:"
 _IS_STOP = bytes(value in _STOPS for value in range(256))
-_IS_LETTER = bytes(bytes([value]).isalnum() for value in range(256))
+_NO_CUT, _CUT_BEFORE_SPACE, _CUT_BEFORE_STOP = range(3)
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
@@ -35,9 +35,9 @@ _LOCAL_NORMALIZERS = (
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    The usual pre-tokenizers always split between a visible ASCII character and a space, and between
-    an ASCII letter or digit and a line break or punctuation mark. Texts are cut at those places,
-    and the ids of the pieces are cached. A tokenizer of any other make gets whole texts.
+    The usual pre-tokenizers always split between a visible character and a space, and between a
+    letter and a line break or punctuation mark. Texts are cut at those places, and the ids of the
+    pieces are cached. A tokenizer of any other make gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -47,13 +47,17 @@ class Encoder:
         self._tokenizer.no_padding()
         self.cuts_words = _splits_at_words(self._tokenizer)
         self._cache = _PieceCache(CACHE_SLOTS, CACHE_IDS)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [token.content.encode().lower() for token in added]
+        normalizers = _steps(self._tokenizer.normalizer, "normalizers")
+        self._ignores_case = self.cuts_words and {"type": "Lowercase"} in normalizers
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The uint32 ids of all texts, with ``end_id`` after each, and the texts' offsets there."""
         buffer = b"".join([*texts, bytes(SPARE_BYTES)])
         text_offsets = offsets_of([len(text) for text in texts])
-        cuts = _word_cuts(buffer) if self.cuts_words else np.zeros(len(buffer), bool)
-        cuts[text_offsets] = True
+        cuts = np.zeros(len(buffer), bool)
+        cuts[text_offsets] = cuts[_word_cuts(buffer) if self.cuts_words else []] = True
         edges = np.flatnonzero(cuts)
         slots = self._slots_of(buffer, edges[:-1], edges[1:])
         starts, sizes = self._cache.spans.take(slots, axis=0).T
@@ -65,12 +69,22 @@ class Encoder:
         if not self._cache.has_room(len(starts)):
             slots = max(CACHE_SLOTS, 2 ** (len(starts).bit_length() + 1))
             self._cache = _PieceCache(slots, CACHE_IDS)
-        slots, fresh = self._cache.claim(hash_spans(buffer, starts, ends))
+        slots, fresh = self._cache.claim(hash_spans(self._spelling(buffer), starts, ends))
         spans = zip(starts[fresh].tolist(), ends[fresh].tolist(), strict=True)
         pieces = [buffer[start:end].decode(errors="replace") for start, end in spans]
         self._cache.store(slots[fresh], *self._tokenize(pieces))
         return slots
 
+    def _spelling(self, buffer: bytes) -> bytes:
+        """The bytes by which pieces are told apart: in lower case, where case changes no id.
+
+        It does in an added token, and may before a combining accent, whose bytes start with CC.
+        """
+        if not self._ignores_case or b"\xcc" in buffer:
+            return buffer
+        lower = buffer.lower()
+        return buffer if any(token in lower for token in self._added_tokens) else lower
+
     def _tokenize(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         firsts = range(0, len(pieces), _PIECES_PER_CALL)
         encodings = self._tokenizer.encode_batch(
@@ -143,12 +157,25 @@ def _encoder_of_job(_job: str, definition: str) -> Encoder:
 
 
 def _word_cuts(buffer: bytes) -> np.ndarray:
-    data = np.frombuffer(buffer, np.uint8)
-    letter, stop = (np.frombuffer(buffer.translate(kind), bool) for kind in (_IS_LETTER, _IS_STOP))
-    visible = (data > ord(" ")) & (data <= ord("~"))
-    cuts = np.zeros(len(buffer), bool)
-    cuts[1:] = (letter[:-1] & stop[1:]) | (visible[:-1] & (data[1:] == ord(" ")))
-    return cuts
+    stops = np.flatnonzero(np.frombuffer(buffer.translate(_IS_STOP), bool, offset=2))
+    before = np.ndarray(len(buffer) - 1, ">u2", buffer, strides=(1,))[stops]
+    is_space = np.frombuffer(buffer, np.uint8, offset=2)[stops] == ord(" ")
+    return stops[_cuts_by_ending().take(before) + is_space >= _CUT_BEFORE_STOP] + 2
+
+
+@cache
+def _cuts_by_ending() -> np.ndarray:
+    """For the last two bytes of a piece, what may follow a cut after them."""
+    table = np.full((256, 256), _NO_CUT, np.uint8)
+    table[:, ord("!") : ord("~") + 1] = table[0x80:, 0x80:0xC0] = _CUT_BEFORE_SPACE
+    for character in map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1)):
+        *others, last = character.encode()
+        ending = (others[-1] if others else slice(None), last)
+        if character.isspace():
+            table[ending] = _NO_CUT
+        elif len(others) <= 1 and character.lower().isalpha():
+            table[ending] = _CUT_BEFORE_STOP
+    return table
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
