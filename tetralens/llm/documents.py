@@ -39,7 +39,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def sparse_left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """A left join of wide rows to a stored table that matches few of them.
 
-    Rows that certainly have no match go around the shuffle. The price is a second scan.
+    Rows that certainly have no match go around the shuffle. The price is a second scan. Both sides
+    are plain scans, so adaptive execution splits a hot key.
     """
     marked = _mark_possible_matches(rows, table, key)
     joined = marked.where("_possible").join(table, key, "left")

@@ -26,7 +26,7 @@ from tetralens.llm.minhash import Banding
 from tetralens.llm.words import Words
 from tetralens.operators.python_tasks import Columns
 from tetralens.session import run_concurrently
-from tetralens.sources.scratch import materialize
+from tetralens.sources.scratch import materialize, materialize_result
 
 MIN_WORDS = 50
 SHINGLE_WORDS = 5
@@ -54,9 +54,32 @@ def find_repeats(
     ``removed_spans`` as half-open ranges of words. Repeats within one id stay, and so do null and
     empty texts. A null id counts as the greatest.
     """
-    spark, banding = docs.sparkSession, Banding.tuned(threshold, recall)
-    texts = docs.select(doc_key(), utf8())
+    texts, banding = docs.select(doc_key(), utf8()), Banding.tuned(threshold, recall)
+    return materialize_result(
+        docs.sparkSession, lambda: _edits(texts, min_words, threshold, shingle_words, banding)
+    )
+
+
+def repeat_report(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``doc_id``, remaining ``text``, ``removed_words`` and ``removed_spans`` for every row."""
+    return annotate(docs, repeats).selectExpr(
+        "bigint(row.doc_id) AS doc_id",
+        "coalesce(text, row.text) AS text",
+        "zeroifnull(removed_words) AS removed_words",
+        "coalesce(removed_spans, array()) AS removed_spans",
+    )
+
+
+def drop_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The rows with ``find_repeats`` applied to their texts; a row that loses every word goes."""
+    edited = annotate(docs, repeats).where("text IS DISTINCT FROM ''")
+    row = F.col("row").withField("text", F.coalesce("text", "row.text"))
+    return edited.select(row.alias("row")).select("row.*")
+
 
+def _edits(
+    texts: DataFrame, min_words: int, threshold: float, shingle_words: int, banding: Banding
+) -> DataFrame:
     def sketch(rows: pa.RecordBatch, chunk: list[bytes]) -> Columns:
         words = Words(chunk)
         lines = paragraphs.sketch_paragraphs(words, min_words, shingle_words, banding)
@@ -65,7 +88,7 @@ def find_repeats(
     schema = f"{DOC_KEY}, {paragraphs.SKETCH}, {passages.SKETCH}"
     sketches = materialize(map_texts(texts, sketch, schema))
     similar, exact = run_concurrently(
-        spark,
+        texts.sparkSession,
         [
             lambda: paragraphs.ParagraphSearch.of(sketches),
             lambda: passages.PassageSearch.of(sketches, min_words),
@@ -76,7 +99,7 @@ def find_repeats(
     schema = f"{DOC_KEY}, start int, item bigint, hashes array<bigint>"
     read = materialize(map_texts(_with_spans(texts, wanted), _hash_windows, schema))
     near_spans, exact_spans = run_concurrently(
-        spark,
+        texts.sparkSession,
         [
             lambda: similar.repeats(read.where("item IS NOT NULL"), threshold),
             lambda: exact.repeats(read.where("item IS NULL")),
@@ -85,24 +108,7 @@ def find_repeats(
     spans = "removed_spans array<struct<start: int, end: int>>"
     schema = f"{DOC_KEY}, text binary, removed_words bigint, {spans}"
     cut = map_texts(_with_spans(texts, near_spans.union(exact_spans)), _cut_spans, schema)
-    return materialize(cut.withColumn("text", F.col("text").cast("string")))
-
-
-def repeat_report(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """``doc_id``, remaining ``text``, ``removed_words`` and ``removed_spans`` for every row."""
-    return annotate(docs, repeats).selectExpr(
-        "bigint(row.doc_id) AS doc_id",
-        "coalesce(text, row.text) AS text",
-        "zeroifnull(removed_words) AS removed_words",
-        "coalesce(removed_spans, array()) AS removed_spans",
-    )
-
-
-def drop_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
-    """The rows with ``find_repeats`` applied to their texts; a row that loses every word goes."""
-    edited = annotate(docs, repeats).where("text IS DISTINCT FROM ''")
-    row = F.col("row").withField("text", F.coalesce("text", "row.text"))
-    return edited.select(row.alias("row")).select("row.*")
+    return cut.withColumn("text", F.col("text").cast("string"))
 
 
 def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
