@@ -21,7 +21,7 @@ def test_collecting_is_refused_beyond_the_bound(spark):
 
 
 def test_a_large_file_that_cannot_be_split_is_spread_over_the_cores(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(frames, "ROW_GROUP_BYTES", 100)
+    monkeypatch.setattr(frames, "ROW_GROUP_BYTES", 1)
     cores = spark.sparkContext.defaultParallelism
     text = read_text_columns(spark, write_files(tmp_path, {"1.csv": "x\n" + '"a\nb"\n' * 999}))
     assert (text.rdd.getNumPartitions(), frames.spread(text).rdd.getNumPartitions()) == (1, cores)

@@ -46,12 +46,12 @@ def spread(df: DataFrame) -> DataFrame:
     """Deal rows over all cores ahead of heavy work on each, unless they are spread already.
 
     They aren't if they lie in fewer partitions than there are cores, as a file does that can't be
-    split, or if they are so few that one row group may hold them all.
+    split, or in fewer row groups, which leaves the other partitions of a scan empty.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming:
         return df
-    if estimated_bytes(df) > ROW_GROUP_BYTES and df.rdd.getNumPartitions() >= cores:
+    if estimated_bytes(df) > cores * ROW_GROUP_BYTES and df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
