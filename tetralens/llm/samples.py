@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tetralens.llm.batches import utf8
-from tetralens.operators.ranking import top_k, top_k_per_group
+from tetralens.operators.frames import literal_frame
+from tetralens.operators.ranking import top_k
 from tetralens.sources.scratch import materialize
 
 MAX_LABELS = 256
-MAX_TEXTS_PER_LABEL = 5_000
+
+# A shorter text is charged this much, which bounds the number of texts too.
+_LEAST_BYTES = 64
 
 
 def labelled_sample(
@@ -16,23 +19,27 @@ def labelled_sample(
 ) -> tuple[list[str], DataFrame]:
     """Draw distinct, non-empty texts of at most ``max_bytes`` in all, in equal shares by label.
 
-    Returns the labels, of which the ``MAX_LABELS`` most frequent count, and ``label, text`` rows in
-    which the label is a place in that list. ``among`` limits the draw to its ``doc_id`` values.
+    Returns the labels, of which the ``MAX_LABELS`` with most text count, and ``label, text`` rows
+    in which the label is a place in that list. ``among`` limits the draw to its ``doc_id`` values.
     Texts are taken in the order of their hashes, so the layout of the table doesn't matter.
     """
     rows = docs.select("doc_id", F.col(label).cast("string").alias("name"), utf8())
-    rows = rows.withColumns({"draw": F.xxhash64("text"), "size": F.length("text")})
-    candidates = rows.where("name IS NOT NULL AND size > 0").drop("text")
+    rows = rows.where("name IS NOT NULL AND text != X''").withColumn("draw", F.xxhash64("text"))
+    size = F.greatest(F.length("text"), F.lit(_LEAST_BYTES)).alias("size")
+    candidates = rows.select("doc_id", "name", "draw", size).where(F.col("size") <= max_bytes)
     if among is not None:
         candidates = candidates.join(among.select("doc_id"), "doc_id", "semi")
-    candidates = materialize(candidates.select("name", "draw", "size").distinct())
-    frequent = top_k(candidates.groupBy("name").count(), "count", ["name"], MAX_LABELS)
-    labels = sorted(row.name for row in frequent.collect())
-    share = max_bytes // max(len(labels), 1)
-    fitting = candidates.where(F.col("name").isin(labels) & (F.col("size") <= share))
+    candidates = materialize(candidates.drop("doc_id").distinct())
+    by_label = candidates.groupBy("name").agg(F.sum("size").alias("bytes"))
+    totals = dict(top_k(by_label, "bytes", ["name"], MAX_LABELS).collect())
+    labels, share = sorted(totals), max_bytes // max(len(totals), 1)
+    # Only the hashes that should hold twice a label's share are put in order, however many it has.
+    limits = [(name, min(2**65 * share // totals[name], 2**64 - 1) - 2**63) for name in labels]
+    limit_table = literal_frame(docs.sparkSession, limits, "name string, last_draw bigint")
     drawn = (
-        top_k_per_group(fitting, ["name"], "draw", [], MAX_TEXTS_PER_LABEL, "place")
-        .withColumn("spent", F.sum("size").over(Window.partitionBy("name").orderBy("place")))
+        candidates.join(F.broadcast(limit_table), "name")
+        .where(f"draw <= last_draw AND size <= {share}")
+        .withColumn("spent", F.sum("size").over(Window.partitionBy("name").orderBy("draw")))
         .where(F.col("spent") <= share)
         .select("name", "draw")
     )
