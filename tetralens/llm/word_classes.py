@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tetralens.llm.batches import binary_column, collect_arrays, runs, slices
-from tetralens.llm.hashes import mix
 from tetralens.llm.tallies import partial_counts
 from tetralens.operators.python_tasks import Batches, Columns, map_batches
 from tetralens.sources.scratch import materialize
