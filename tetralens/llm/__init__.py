@@ -1,7 +1,10 @@
 """Turning a raw corpus into training data for language models.
 
-Unless an operator says otherwise, it takes a DataFrame with ``doc_id`` and ``text``, ignores any
-other column, and reads a null text as an empty one. Spark partitions, counts and joins; inside a
-task, whole batches of texts are handled with NumPy. Words and word sequences travel as 64-bit
-hashes.
+Spark partitions, counts and joins; inside a task, whole batches of texts are handled with NumPy.
+Words and word sequences travel as 64-bit hashes. Unless an operator says otherwise:
+
+- it takes a DataFrame with ``doc_id`` and ``text``, and other columns may have any name;
+- it reads a null text as an empty one;
+- it handles every text whole, in about thirty times the text's size of memory;
+- no rows give no rows, with the usual columns.
 """

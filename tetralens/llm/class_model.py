@@ -126,7 +126,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``score`` (the log10
     probability of the text), ``perplexity``, and for comparison ``base_score``, the log10
-    probability under word frequencies alone with add-one smoothing.
+    probability under word frequencies alone with add-one smoothing. Other columns are ignored, and
+    no rows give no rows.
     """
     tables = (model.lexicon, model.class_of_unit, np.log10(model.transitions / _class_mass(model)))
     shared = docs.sparkSession.sparkContext.broadcast(tables)

@@ -97,7 +97,9 @@ def find_contamination(
     The columns are ``doc_id, item_id, item_words, covered_words, coverage``, the ``tiles`` with
     their first words in the item and in the document, and the document's key ``doc``. A null or
     empty text matches nothing, and neither does an item shorter than a tile. Null and repeated ids
-    are carried along. The corpus is not shuffled; it is read once for each block of the benchmark.
+    are carried along, other columns are ignored, and an empty table on either side gives no rows.
+
+    The corpus is not shuffled; it is read once for each block of the benchmark.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), utf8())
     return union_all(

@@ -78,7 +78,8 @@ def identify_languages(
 
     A row is not kept if the confidence is too low or its language is ``UNDETERMINED``, as it is for
     null texts and those without a letter. A null address and a declared language that the model
-    lacks say nothing. Null and repeated ids are carried along.
+    lacks say nothing. A tie goes to the language that sorts first. Null and repeated ids are
+    carried along, other columns are ignored, and no rows give no rows.
     """
     languages = model.languages
     rows = materialize(_evidence(docs, model, address, markup))

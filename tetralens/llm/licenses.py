@@ -133,7 +133,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 
     ``detections`` lists every match, suppressed ones too. ``labels`` is the sorted set of labels
     of those that stand, and ``score`` is their highest priority over 100. A text without any, such
-    as a null or empty one, has empty lists and scores 0. Null and repeated ids are carried along.
+    as a null or empty one, has empty lists and scores 0. Null and repeated ids are carried along,
+    other columns are ignored, and no rows give no rows.
     """
     scanner = Scanner(standard_rules() if rules is None else rules)
 

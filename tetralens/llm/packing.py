@@ -81,7 +81,8 @@ def pack_documents(
     zero never cuts a document that fits into a window.
 
     Every row is packed, also with a null or repeated id. A null or empty text is just ``end_id``.
-    The result doesn't depend on how the input is partitioned.
+    Other columns are ignored, and no rows give no sequences. The result doesn't depend on how the
+    input is partitioned.
     """
     step = -(-window // max_sizes)
     capacity = window // step

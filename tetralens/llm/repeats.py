@@ -52,7 +52,8 @@ def find_repeats(
 
     The columns are the key ``doc``, the remaining ``text``, ``removed_words``, and the
     ``removed_spans`` as half-open ranges of words. Repeats within one id stay, and so do null and
-    empty texts. A null id counts as the greatest.
+    empty texts. A null id counts as the greatest, and repeated rows are edited alike. Other columns
+    are ignored, and no rows give no rows.
     """
     texts, banding = docs.select(doc_key(), utf8()), Banding.tuned(threshold, recall)
     return materialize_result(

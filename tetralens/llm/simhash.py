@@ -53,7 +53,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the least id that can be reached over links. Null and empty texts all have
     the fingerprint zero and form a group like any other. Repeated rows come back repeated. A null
-    id never names a group; a group without any id has a null ``component_id``.
+    id never names a group; a group without any id has a null ``component_id``. Other columns are
+    ignored, and no rows give no rows.
     """
     grouped = _group(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", "component_id")
