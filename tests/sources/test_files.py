@@ -154,3 +154,13 @@ def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     make_own_folder(spark, str(tmp_path))
     remove_own_folder(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_overlapping_changes_of_a_setting_end_with_its_own_value(spark):
+    name = "spark.sql.shuffle.partitions"
+    first, second = settings(spark, {name: "3"}), settings(spark, {name: "5"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name) == "8"

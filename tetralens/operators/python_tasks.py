@@ -39,6 +39,7 @@ def map_batches(
         for columns in function(batches):
             arrays = [pa.array(c, field.type) for c, field in zip(columns, fields, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
+        pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(run, struct)
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,10 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# For each changed setting of a session, its original value and then those of the open blocks.
+_wanted: dict[tuple[SparkSession, str], list[str | None]] = {}
+_changing = Lock()
+
 
 def build_session(name: str = "tetralens", **config: str) -> SparkSession:
     """Start or fetch a session; the cluster's own configuration supplies everything not named."""
@@ -27,18 +32,27 @@ def build_session(name: str = "tetralens", **config: str) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
+    """Change settings of the session for the length of a ``with`` block.
+
+    Blocks of several threads may overlap; a setting is restored when the last of them ends.
+    """
+    with _changing:
         for name, value in values.items():
+            _wanted.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _changing:
+            for name, value in values.items():
+                original, *others = _wanted.pop((spark, name))
+                others.remove(value)
+                if others:
+                    _wanted[spark, name] = [original, *others]
+                if (restored := others[-1] if others else original) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, restored)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

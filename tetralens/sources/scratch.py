@@ -14,6 +14,8 @@ from tetralens.sources.filesystem import new_temporary_folder, remove_own_folder
 
 # Otherwise a finished query's shuffle files stay until its plan happens to be garbage-collected.
 _PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch for Python is held several times over, outside the heap; Spark's default is 64 MB.
+_SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 _folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
@@ -51,7 +53,8 @@ def materialize(df: DataFrame) -> DataFrame:
     the columns they need and tells the optimizer the true size.
     """
     folder = scratch_folder(df.sparkSession)
-    df.write.parquet(f"{folder}/rows")
+    with settings(df.sparkSession, _SMALL_ARROW_BATCHES):
+        df.write.parquet(f"{folder}/rows")
     table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
     _folder_of_table[table] = folder
     _tables_in_scope.get([]).append(table)
