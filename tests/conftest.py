@@ -16,8 +16,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         # Without native Hadoop libraries every local file costs a chmod process; vfork is cheapest.
+        # Queries this small end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+            "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork "
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
         "spark.ui.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
