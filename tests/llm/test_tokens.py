@@ -21,7 +21,7 @@ from tetralens.llm.tokenizing import Encoder, tokenizer_path
 from tetralens.sources.tables import read_table
 
 PARTS = [*"aZ7 \n\t\r.,!'s<|>é̸́ \x1c\x00Σİ😀", "  ", "'ll", "<|endoftext|>", "word"]
-PARTS += ["<|ENDOFTEXT|>", "Word", "J\u030c", "j\u030c", *"×яß中\u3000\u2028\x85"]
+PARTS += ["<|ENDOFTEXT|>", "Word", "J\u030c", "j\u030c", *"×яßÑ#(中\u3000\u2028\x85"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join) | st.text(), max_size=6)
 
 

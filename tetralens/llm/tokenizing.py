@@ -5,7 +5,6 @@ import os
 import re
 from collections.abc import Callable
 from functools import cache, lru_cache
-from itertools import chain
 from pathlib import Path
 from uuid import uuid4
 
@@ -20,8 +19,8 @@ from tetralens.llm.hashes import SPARE_BYTES, hash_spans
 CACHE_SLOTS = 2**21
 CACHE_IDS = 2**23
 
-_PIECES_PER_CALL = 256
-_STOPS = b" \n.,!?;:"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_STOPS = b' \n!"#$%&()*+,.:;=?@'
 _IS_STOP = bytes(value in _STOPS for value in range(256))
 _NO_CUT, _CUT_BEFORE_SPACE, _CUT_BEFORE_STOP = range(3)
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -51,6 +50,7 @@ class Encoder:
         self._added_tokens = [token.content.encode().lower() for token in added]
         normalizers = _steps(self._tokenizer.normalizer, "normalizers")
         self._ignores_case = self.cuts_words and {"type": "Lowercase"} in normalizers
+        self._letters = _letters_as_modelled(self._tokenizer) if self.cuts_words else None
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The uint32 ids of all texts, with ``end_id`` after each, and the texts' offsets there."""
@@ -86,16 +86,16 @@ class Encoder:
         return buffer if any(token in lower for token in self._added_tokens) else lower
 
     def _tokenize(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        firsts = range(0, len(pieces), _PIECES_PER_CALL)
-        encodings = self._tokenizer.encode_batch(
-            [pieces[first : first + _PIECES_PER_CALL] for first in firsts],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), "<u4")
-        owners = np.fromiter(chain.from_iterable(each.word_ids for each in encodings), np.int64)
-        owners += np.repeat(np.array(firsts, np.int64), [len(each) for each in encodings])
-        return ids, np.bincount(owners, minlength=len(pieces))
+        """A plain word is one pre-token, and goes to the model directly at a third of the cost."""
+        model, letters, ids, sizes = self._tokenizer.model, self._letters, [], []
+        for piece in pieces:
+            if letters and _PLAIN_WORD.fullmatch(piece):
+                own = [token.id for token in model.tokenize(piece.translate(letters))]
+            else:
+                own = self._tokenizer.encode(piece, add_special_tokens=False).ids
+            ids += own
+            sizes.append(len(own))
+        return np.array(ids, "<u4"), np.array(sizes, np.int64)
 
 
 class _PieceCache:
@@ -180,18 +180,27 @@ def _cuts_by_ending() -> np.ndarray:
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer is of a make for which ``_word_cuts`` is known to change no id."""
-    first = [*_steps(tokenizer.pre_tokenizer, "pretokenizers"), {}][0]
-    by_bytes = first.get("use_regex") and not first.get("add_prefix_space")
+    first, *others = _steps(tokenizer.pre_tokenizer, "pretokenizers") or [{}]
     by_words = first.get("pattern") == {"Regex": _WORD_PATTERN} and first["behavior"] == "Removed"
     added = tokenizer.get_added_tokens_decoder().values()
     return bool(
-        (by_bytes or by_words)
+        (first.get("use_regex") or by_words)
+        and all(step["type"] == "ByteLevel" for step in others)
+        and not any(step.get("add_prefix_space") for step in (first, *others))
         and all(step in _LOCAL_NORMALIZERS for step in _steps(tokenizer.normalizer, "normalizers"))
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         and not any(re.search(b"[" + _STOPS + b"]", token.content.encode()) for token in added)
     )
 
 
+def _letters_as_modelled(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the steps before the model make of each character of a plain word."""
+    words = filter(_PLAIN_WORD.fullmatch, (f"{chr(code)}a" for code in range(256)))
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    return {ord(word[0]): split(normalize(word))[0][0].removesuffix("a") for word in words}
+
+
 def _steps(component: object, sequence_key: str) -> list[dict]:
     if component is None:
         return []
