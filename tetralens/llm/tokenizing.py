@@ -4,9 +4,9 @@ import json
 import os
 import re
 from collections.abc import Callable
-from functools import cache, lru_cache
+from dataclasses import dataclass
+from functools import cache, cached_property
 from pathlib import Path
-from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -145,15 +145,21 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
-    """A function by which tasks get their worker's encoder. Executors don't need the file."""
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    job = uuid4().hex
-    return lambda: _encoder_of_job(job, definition.value)
+    """A function by which tasks get their worker's encoder. Executors don't need the file.
 
+    A worker keeps the encoder from task to task, and drops it when it turns to other work.
+    """
+    shared = spark.sparkContext.broadcast(_Definition(Path(tokenizer_file).read_text("utf-8")))
+    return lambda: shared.value.encoder
+
+
+@dataclass
+class _Definition:
+    text: str
 
-@lru_cache(maxsize=1)
-def _encoder_of_job(_job: str, definition: str) -> Encoder:
-    return Encoder(definition)
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.text)
 
 
 def _word_cuts(buffer: bytes) -> np.ndarray:
