@@ -1,11 +1,12 @@
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from tetralens.operators import ordering, ranking
 from tetralens.operators.frames import literal_frame
 
@@ -46,6 +47,24 @@ def test_running_sums_carry_over_between_slices(frame, groups):
     assert_rows(summed.drop("amount"), expected)
 
 
+def test_many_small_groups_beside_a_large_one(spark):
+    rows = spark.range(900).selectExpr("id", "IF(id < 300, 150, id DIV 3) AS team", "id AS amount")
+    expected = rows.selectExpr(
+        "*", "sum(id) OVER (PARTITION BY team ORDER BY id)", "sum(id) OVER (PARTITION BY team)"
+    )
+    summed = ordering.with_running_sums(rows, ["id"], ["amount"], by=["team"])
+    assert_rows(summed, [tuple(row) for row in expected.collect()])
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_stored_slices_are_not_shuffled_again(spark, frame):
+    tables = spark.catalog.listTables()
+    summed = ordering.with_running_sums(frame, ["position"], ["amount"], by=["team"])
+    shuffle_keys = re.findall(r"Exchange \w+partitioning\((\w+)", physical_plan(summed))
+    assert shuffle_keys == ["_group"]
+    assert spark.catalog.listTables() == tables
+
+
 @pytest.mark.parametrize("block_rows", [1, 7, 1000])
 def test_neighbours_cross_block_edges(frame, groups, monkeypatch, block_rows):
     monkeypatch.setattr(ordering, "NEIGHBOUR_BLOCK_ROWS", block_rows)

@@ -1,8 +1,9 @@
 """Row numbers, running sums and neighbours along an order of any length.
 
 A window function gives a whole group to one task. Here the rows are range-partitioned into
-consecutive *slices* instead. Windows run inside a slice, and a summary with one row per slice and
-group carries over what came before, so a group may be as large as the table.
+consecutive *slices* instead. Windows run inside a slice, and a small summary carries over what came
+before, so a group may be as large as the table. The slices are stored as buckets, so the rows are
+shuffled only once.
 
 The order must be total within a group: aggregate tied rows first, or break ties with a key.
 """
@@ -23,13 +24,15 @@ def with_row_numbers(
     df: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each ``by`` group from 1, without gaps, as the bigint column ``name``."""
-    rows = _sort_into_slices(df, order, by)
+    if by:
+        counted = with_running_sums(df.withColumn("_one", F.lit(1)), order, ["_one"], by)
+        numbered = counted.withColumn(name, F.col("running__one"))
+        return numbered.drop("_one", "running__one", "total__one")
+    # A single group needs no window: seats count up within a slice, and each slice has one shift.
+    rows = materialize(_sort_into_slices(df, order, by))
     runs = rows.groupBy(*_RUN).agg(F.count("*").alias("_rows"), F.min("_seat").alias("_first"))
     shifts = runs.select(*_RUN, (_in_earlier_slices("_rows") - F.col("_first") + 1).alias("_shift"))
-    if not by:
-        # With a single group there is one shift per partition.
-        shifts = F.broadcast(shifts)
-    numbered = rows.join(shifts, _RUN).withColumn(name, F.col("_seat") + F.col("_shift"))
+    numbered = rows.join(F.broadcast(shifts), _RUN).withColumn(name, F.expr("_seat + _shift"))
     return numbered.drop(*_RUN, "_seat", "_shift")
 
 
@@ -40,22 +43,20 @@ def with_running_sums(
 
     Both start afresh in every ``by`` group.
     """
-    rows = _sort_into_slices(df, order, by)
-    runs = rows.groupBy(*_RUN).agg(*[F.sum(name).alias(name) for name in columns])
-    carried = runs.select(
-        *_RUN,
-        *[_in_earlier_slices(name).alias(f"_earlier_{name}") for name in columns],
-        *[
-            F.sum(name).over(Window.partitionBy("_group")).alias(f"total_{name}")
-            for name in columns
-        ],
-    )
-    so_far = Window.partitionBy(*_RUN).orderBy("_seat").rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.withColumns({f"running_{name}": F.sum(name).over(so_far) for name in columns})
-    summed = within.join(carried, _RUN).withColumns(
-        {f"running_{name}": F.expr(f"running_{name} + _earlier_{name}") for name in columns}
-    )
-    return summed.drop(*_RUN, "_seat", *[f"_earlier_{name}" for name in columns])
+    rows = materialize(_sort_into_slices(df, order, by), bucket_by="_slice")
+    run = Window.partitionBy(*_RUN).orderBy("_seat")
+    so_far = run.rowsBetween(Window.unboundedPreceding, 0)
+    whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {
+        f"running_{name}": F.sum(name).over(so_far) + F.zeroifnull(f"_earlier_{name}")
+        for name in columns
+    }
+    totals = {
+        f"total_{name}": F.coalesce(f"_total_{name}", F.sum(name).over(whole)) for name in columns
+    }
+    carried = _carried_sums(rows, columns)
+    summed = rows.join(F.broadcast(carried), _RUN, "left").withColumns(running | totals)
+    return summed.drop("_seat", *carried.columns)
 
 
 def with_neighbours(
@@ -84,7 +85,7 @@ def with_neighbours(
 
 
 def _sort_into_slices(df: DataFrame, order: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
-    """Store the rows in order, since the sampled slice bounds would differ if computed twice."""
+    """The rows in order. Store them: the sampled slice bounds would differ if computed twice."""
     ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     places = {
         "_slice": F.spark_partition_id(),
@@ -92,7 +93,20 @@ def _sort_into_slices(df: DataFrame, order: Sequence[Column | str], by: Sequence
         # Structs compare null fields as equal, so a null key is a group like any other.
         "_group": F.struct(*by) if by else F.lit(0),
     }
-    return materialize(ordered.withColumns(places))
+    return ordered.withColumns(places)
+
+
+def _carried_sums(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sums for the groups that cross an edge of a slice, which gives at most two rows per slice."""
+    group = Window.partitionBy("_group")
+    runs = rows.groupBy(*_RUN).agg(*[F.sum(name).alias(name) for name in columns])
+    sums = runs.select(
+        *_RUN,
+        *[_in_earlier_slices(name).alias(f"_earlier_{name}") for name in columns],
+        *[F.sum(name).over(group).alias(f"_total_{name}") for name in columns],
+        F.count("*").over(group).alias("_slices"),
+    )
+    return sums.where("_slices > 1").drop("_slices")
 
 
 def _in_earlier_slices(amount: str) -> Column:

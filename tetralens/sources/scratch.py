@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +47,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return new_temporary_folder(spark, shared_folder(spark), "tetralens")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Compute a DataFrame once, as a scratch Parquet table, and return a scan of that table.
 
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, it lets later steps read only
     the columns they need and tells the optimizer the true size.
+
+    With ``bucket_by``, later windows and groups whose keys include that column need no shuffle.
+    A task writes a file for each bucket that it meets, so it should hold few of those values.
     """
     folder = scratch_folder(df.sparkSession)
     with settings(df.sparkSession, _SMALL_ARROW_BATCHES):
-        df.write.parquet(f"{folder}/rows")
-    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+        table = _store(df, f"{folder}/rows", bucket_by)
     _folder_of_table[table] = folder
     _tables_in_scope.get([]).append(table)
     return table
@@ -95,3 +98,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def _store(df: DataFrame, path: str, bucket_by: str | None) -> DataFrame:
+    spark = df.sparkSession
+    if bucket_by is None:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    # Only the catalog can tell a scan about buckets. The scan keeps them once it is resolved, and
+    # the files of an external table outlast its entry.
+    name = f"tetralens_{uuid4().hex}"
+    buckets = min(spark._jconf.numShufflePartitions(), spark._jconf.bucketingMaxBuckets())
+    df.write.bucketBy(buckets, bucket_by).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
