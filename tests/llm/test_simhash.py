@@ -28,6 +28,13 @@ def plain_components(points, distance):
     return list(components(range(len(points)), links).values())
 
 
+def spark_components(spark, points):
+    numbers = {point: number for number, point in enumerate(points.view(np.int64).tolist())}
+    table = literal_frame(spark, [(point,) for point in numbers], "fingerprint bigint")
+    links = [(numbers[a], numbers[b]) for a, b in vantage_trees.hamming_links(table, 4).collect()]
+    return list(components(range(len(points)), links).values())
+
+
 def plain_groups(rows):
     fingerprints = [plain_fingerprint(text) for _, text in rows]
     labels, ids = plain_components(np.array(fingerprints, np.uint64), 4), defaultdict(list)
@@ -65,13 +72,50 @@ def test_shards_overlap_and_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(vantage_trees, "MAX_SHARD_POINTS", 200)
     points = scattered_points(4)
     top = vantage_trees.ShardTree(points[::5], vantage_trees.tree_views(4, 3)[0], 40)
-    shards = np.concatenate([reached for reached, _ in top.deal(points)])
+    shards = np.concatenate([reached for reached, _, _ in top.deal(points)])
     assert len(np.unique(shards)) > 40 and len(points) < len(shards) < 8 * len(points)
+    assert spark_components(spark, points) == plain_components(points, 4)
 
-    numbers = {point: number for number, point in enumerate(points.view(np.int64).tolist())}
-    table = literal_frame(spark, [(point,) for point in numbers], "fingerprint bigint")
-    links = [(numbers[a], numbers[b]) for a, b in vantage_trees.hamming_links(table, 4).collect()]
-    assert list(components(range(len(points)), links).values()) == plain_components(points, 4)
+
+def tight_family():
+    """Points that differ in 12 bits only, and a fringe that is linked to them or just too far."""
+    rng = np.random.default_rng(0)
+    bits = np.zeros((4_000, 64), bool)
+    bits[:, 0:60:5] = rng.random((4_000, 12)) < 0.5
+    for number, row in enumerate(bits[:30]):
+        row[rng.choice(np.arange(1, 64, 5), 4 + number % 2, replace=False)] = True
+    return np.unique(np.packbits(bits, axis=1, bitorder="little").view(np.uint64))
+
+
+def test_a_family_that_no_split_parts_is_dealt_in_small_parts(monkeypatch):
+    monkeypatch.setattr(vantage_trees, "_WORTHWHILE", 0)
+    points, parts = tight_family(), defaultdict(list)
+    top = vantage_trees.ShardTree(points[::5], vantage_trees.tree_views(4, 3)[0], 40)
+    for _, numbers, dealt in top.deal(points):
+        for number, place in zip(numbers, np.searchsorted(points, dealt), strict=True):
+            parts[number].append(place)
+    met = np.zeros((len(points), len(points)), bool)
+    for places in parts.values():
+        met[np.ix_(places, places)] = True
+    assert met.all() and max(map(len, parts.values())) < 500 < len(points) / 4
+
+
+def test_a_tight_family_loses_no_link(spark, monkeypatch):
+    points = tight_family()
+    expected = plain_components(points, 4)
+    assert len(set(expected)) > 1
+    monkeypatch.setattr(vantage_trees, "MAX_SHARD_POINTS", 200)
+    assert spark_components(spark, points) == expected
+    monkeypatch.setattr(vantage_trees, "_WORTHWHILE", 0)
+    assert spark_components(spark, points) == expected
+
+
+@pytest.mark.parametrize("points", [tight_family(), scattered_points(4)])
+def test_a_leaf_of_any_size_is_searched_exactly(points, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "_WORTHWHILE", 0)
+    forest = vantage_trees.link_points(points, vantage_trees.tree_views(4, 1)[0], 4)
+    found = components(range(len(points)), np.transpose(forest.edges()).tolist())
+    assert list(found.values()) == plain_components(points, 4)
 
 
 def chain_of_edits(length):

@@ -12,6 +12,9 @@ and its nodes measure on that slice wherever this splits better than the whole f
 
 The tops of the trees are grown from a sample and deal the fingerprints into shards. Each task grows
 its shard on to small leaves. The sample affects only the balance, never the result.
+
+A large family of near copies may be too tight for any split. Its shard is cut into tiles, of which
+a task holds two, and the task stops comparing a point with its family once it has been linked.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tetralens.llm.batches import collect_arrays
 from tetralens.llm.forests import SpanningForest
+from tetralens.llm.hashes import mix
 from tetralens.operators.python_tasks import Batches, Columns, map_batches
 
 LEAF_POINTS = 256
@@ -60,27 +64,43 @@ class ShardTree:
     """The top of a tree, as flat arrays. Its leaves are the shards."""
 
     def __init__(self, sample: np.ndarray, views: Sequence[View], leaf_points: int) -> None:
-        splits, children, waiting = [], [], [sample]
+        splits, children, sizes, waiting = [], [], [], [sample]
         for number, points in enumerate(waiting):
             split = _choose_split(points, views) if len(points) > leaf_points else None
             splits.append(split or Split(0, 0, 0, 0))
             children.append(len(waiting) if split else 0)
+            sizes.append(max(len(points), 1))
             waiting.extend(points[side] for side in (split.sides(points) if split else ()))
             waiting[number] = None
         self._splits, self._inner_children = np.array(splits, np.uint64), np.array(children)
+        self._tiles = np.ceil(np.array(sizes) / leaf_points).astype(np.int64)
 
-    def deal(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pass points down, level by level, and yield the shards reached with their points."""
+    def deal(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pass points down, level by level, and yield the shards, their parts and the points."""
         nodes = np.zeros(len(points), np.int64)
         while len(points):
             arrived = self._inner_children[nodes] == 0
-            yield nodes[arrived], points[arrived]
+            yield from self._into_parts(nodes[arrived], points[arrived])
             nodes, points = nodes[~arrived], points[~arrived]
             inner, outer = Split(*self._splits[nodes].T).sides(points)
             below = self._inner_children[nodes]
             nodes = np.concatenate([below[inner], below[outer] + 1])
             points = np.concatenate([points[inner], points[outer]])
 
+    def _into_parts(
+        self, shards: np.ndarray, points: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Any two tiles of a shard make a part; a shard of the usual size is a single part."""
+        tiles = self._tiles[shards]
+        own = mix(points).view(np.int64) % tiles
+        step = 1
+        while len(points):
+            other = (own + step) % tiles
+            yield shards, np.minimum(own, other) * tiles + np.maximum(own, other), points
+            step += 1
+            more = step < tiles
+            shards, points, tiles, own = shards[more], points[more], tiles[more], own[more]
+
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, trees: int = 3) -> DataFrame:
     """Edges ``a, b`` that connect exactly what the pairs within ``max_distance`` connect.
@@ -94,8 +114,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, trees: int = 3) ->
     def deal(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for tree, top in enumerate(tops.value):
-                for shards, points in top.deal(batch[0].to_numpy().view(np.uint64)):
-                    yield np.full(len(shards), tree), shards, points.view(np.int64)
+                for shards, parts, points in top.deal(batch[0].to_numpy().view(np.uint64)):
+                    yield np.full(len(shards), tree), shards, parts, points.view(np.int64)
 
     def search(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -104,9 +124,9 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, trees: int = 3) ->
                 forest = link_points(points.view(np.uint64), views[tree], max_distance)
                 yield [points[ends] for ends in forest.edges()]
 
-    dealt = map_batches(fingerprints.select("fingerprint"), deal, "tree int, shard int, point long")
-    shards = dealt.repartition("tree", "shard").groupBy("tree", "shard")
-    gathered = shards.agg(F.collect_list("point").alias("points"))
+    schema, keys = "tree int, shard int, part long, point long", ("tree", "shard", "part")
+    dealt = map_batches(fingerprints.select("fingerprint"), deal, schema)
+    gathered = dealt.repartition(*keys).groupBy(*keys).agg(F.collect_list("point").alias("points"))
     return map_batches(gathered, search, "a long, b long")
 
 
@@ -129,20 +149,51 @@ def link_points(points: np.ndarray, views: Sequence[View], max_distance: int) ->
     forest, waiting = SpanningForest(len(points)), [np.arange(len(points))]
     while waiting:
         members = waiting.pop()
-        if len(members) < 2 or np.ptp(forest.roots(members)) == 0:
+        if len(members) < 2:
             continue
-        here = points[members]
-        if len(members) > LEAF_POINTS and (split := _choose_split(here, views)):
-            waiting.extend(members[side] for side in split.sides(here))
+        # A root that most members share is their median, and pairs under it can add nothing.
+        roots, middle = forest.roots(members), len(members) // 2
+        outsiders = members[roots != np.partition(roots, middle)[middle]]
+        if len(outsiders) <= LEAF_POINTS:
+            links = _close_pairs(points, outsiders, members, max_distance)
+        elif split := _choose_split(points[members], views):
+            waiting.extend(members[side] for side in split.sides(points[members]))
             continue
-        step = max(1, _COMPARISONS_AT_ONCE // len(members))
-        for first in range(0, len(members), step):
-            distances = np.bitwise_count(here[first : first + step, None] ^ here[first:])
-            left, right = np.divmod(np.flatnonzero(distances <= max_distance), distances.shape[1])
-            forest.join(members[first + left[left < right]], members[first + right[left < right]])
+        else:
+            links = _flood(points, members, max_distance)
+        for left, right in links:
+            forest.join(left, right)
     return forest
 
 
+def _close_pairs(
+    points: np.ndarray, some: np.ndarray, members: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Compare a few members of a leaf with all of them."""
+    step, here = max(1, _COMPARISONS_AT_ONCE // len(members)), points[members]
+    for first in range(0, len(some), step):
+        block = some[first : first + step]
+        close = np.bitwise_count(points[block, None] ^ here) <= max_distance
+        left, right = np.divmod(np.flatnonzero(close), len(members))
+        yield block[left], members[right]
+
+
+def _flood(
+    points: np.ndarray, members: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Spread from a point over its component, comparing only with the points not yet reached."""
+    unreached = members
+    while len(unreached) > 1:
+        origin, frontier, unreached = unreached[0], unreached[:1], unreached[1:]
+        while len(frontier) and len(unreached):
+            step = max(1, _COMPARISONS_AT_ONCE // len(unreached))
+            distances = np.bitwise_count(points[frontier[:step], None] ^ points[unreached])
+            close = distances.min(axis=0) <= max_distance
+            reached, unreached = unreached[close], unreached[~close]
+            frontier = np.concatenate([frontier[step:], reached])
+            yield np.full(len(reached), origin), reached
+
+
 def _grow_tops(fingerprints: DataFrame, views: list[tuple[View, View]]) -> list[ShardTree]:
     count = max(fingerprints.count(), 1)
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
