@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tetralens.operators.frames import estimated_bytes
+
 DOC_KEY = "doc struct<id: bigint, text_hash: bigint>"
 
 # The bitmap that is broadcast has at most this many rows, of 64 bits each.
@@ -39,9 +41,12 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 def sparse_left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """A left join of wide rows to a stored table that matches few of them.
 
-    Rows that certainly have no match go around the shuffle. The price is a second scan. Both sides
-    are plain scans, so adaptive execution splits a hot key.
+    Rows that certainly have no match go around the shuffle. The price is a second scan, so a table
+    with too many keys for the bitmap is joined plainly. Both sides are plain scans, so adaptive
+    execution splits a hot key.
     """
+    if _fills_bitmap(table):
+        return rows.join(table, key, "left")
     marked = _mark_possible_matches(rows, table, key)
     joined = marked.where("_possible").join(table, key, "left")
     return joined.unionByName(marked.where("NOT _possible"), True).drop("_possible")
@@ -49,9 +54,17 @@ def sparse_left_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 def possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """All rows whose key is in the stored table, and some others, without shuffling them."""
+    if _fills_bitmap(table):
+        return rows
     return _mark_possible_matches(rows, table, key).where("_possible").drop("_possible")
 
 
+def _fills_bitmap(table: DataFrame) -> bool:
+    """Whether most rows would pass the bitmap anyway. A table of few bytes needn't be counted."""
+    bits = 64 * BITMAP_WORDS
+    return estimated_bytes(table) > bits and table.count() > bits
+
+
 def _mark_possible_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Test keys against a bitmap of fixed size. As it fills up it saves less, but never errs."""
     word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {BITMAP_WORDS})").alias("_word")
