@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 from itertools import combinations
 
@@ -8,6 +9,7 @@ from tests.llm.corpus import components, documents, edited, odd_rows, prose, win
 from tests.support import assert_rows
 from tetralens.llm import minhash
 from tetralens.llm.minhash import Banding
+from tetralens.llm.prefix_filter import split_buckets
 from tetralens.llm.queries import repeated_text
 from tetralens.llm.repeats import drop_repeats, find_repeats, repeat_report
 from tetralens.operators.frames import literal_frame
@@ -113,6 +115,59 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     assert components(range(len(sets)), links) == components(range(len(sets)), similar_pairs(sets))
 
 
+def filled_templates():
+    """Sets that share too much to part in a bucket, and too little to be similar; and some odd."""
+    rng, template = random.Random(5), range(90)
+    sets = [
+        {*rng.sample(template, 76), *range(1_000 + 14 * n, 1_014 + 14 * n)} for n in range(150)
+    ]
+    on_the_threshold = [set(sorted(sets[0])[:72]), {*sorted(sets[1])[:80], *range(500, 510)}]
+    just_below = [set(sorted(sets[2])[:71]), {*sorted(sets[3])[:79], *range(600, 611)}]
+    longer, same_fields = sets[4] | set(range(700, 722)), set(sorted(sets[5])[3:])
+    return [set(template), *sets, *on_the_threshold, *just_below, longer, same_fields]
+
+
+def compared_pairs(members):
+    buckets = defaultdict(list)
+    for member in members:
+        buckets[member.bucket].append(member)
+    return [
+        tuple(sorted((a.item, b.item)))
+        for bucket in buckets.values()
+        for a, b in combinations(bucket, 2)
+        if a.stray or b.stray
+    ]
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_splitting_keeps_every_similar_pair_and_never_adds_work(spark):
+    loose = filled_templates()
+    tight = [{*range(9_000, 9_090), -n} for n in range(1, 21)]
+    rows = list(enumerate(map(sorted, loose + tight)))
+    sets = literal_frame(spark, rows, "item long, elements array<long>")
+    members = sets.selectExpr(
+        f"IF(item < {len(loose)}, 1L, 2L) AS bucket", "item", "size(elements) >= 90 AS stray"
+    )
+    split = split_buckets(members, members.select("bucket").distinct(), sets, 0.8).collect()
+    assert len(similar_pairs(loose)) >= 5
+    assert set(similar_pairs(loose + tight)) <= set(compared_pairs(split))
+    assert set(combinations(range(1, 151), 2)).isdisjoint(compared_pairs(split))
+    assert sum(row.bucket == 2 for row in split) == len(tight)
+
+
+def test_a_bucket_of_filled_templates_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "TILE_ELEMENTS", 500)
+    sets = filled_templates()
+    rows = [(n, len(elements), 1, [7], sorted(elements)) for n, elements in enumerate(sets)]
+    schema = "item long, size int, copies long, buckets array<long>, elements array<long>"
+    items = literal_frame(spark, rows, schema)
+    buckets = minhash.shared_buckets(items)
+    assert buckets.first().tiles > 2 * minhash.FEW_STRAY_TILES
+    members = items.selectExpr("item", "explode(buckets) AS bucket").join(buckets, "bucket")
+    links = minhash.verified_links(members, items.select("item", "elements"), 0.8).collect()
+    assert components(range(len(sets)), links) == components(range(len(sets)), similar_pairs(sets))
+
+
 def test_tuned_bands_reach_their_recall():
     banding, pairs = Banding.tuned(0.8, 0.99), 5_000
     assert banding.recall(0.8) >= 0.99 and banding.recall(0.3) < 0.1

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tetralens.llm.forests import SpanningForest
 from tetralens.llm.hashes import ODD_MULTIPLIER, mix
+from tetralens.llm.prefix_filter import split_buckets
 from tetralens.operators.python_tasks import Batches, Columns, map_batches
 from tetralens.operators.skew import lookup_join
 from tetralens.sources.scratch import materialize
@@ -18,6 +19,8 @@ MAX_HASHES = 48
 
 # A crowded bucket is cut into tiles of about this many elements, and a task holds two at a time.
 TILE_ELEMENTS = 40_000
+# Each tile of strays costs a copy of its bucket. Beyond this many, splitting it is tried first.
+FEW_STRAY_TILES = 8
 
 _COLUMNS_AT_ONCE = 2**11
 
@@ -79,7 +82,8 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: float) -> Dat
     the stored ``sets`` give each such item's distinct ``elements``.
 
     Members are first compared with their pivot, which settles a tight group of any size in linear
-    time. Only those that fail, the strays, are then compared with all others of their bucket.
+    time. Only those that fail, the strays, are then compared with all others of their bucket, or,
+    where they are many, with those that share one of their rarest elements.
     """
     pairs = members.where("item != pivot").select("item", "pivot").distinct().join(sets, "item")
     pivots = sets.selectExpr("item AS pivot", "elements AS others")
@@ -91,13 +95,28 @@ def verified_links(members: DataFrame, sets: DataFrame, threshold: float) -> Dat
     )
     failed = checked.where("NOT linked").selectExpr("item", "pivot", "true AS stray")
     crowded = materialize(members.where("members > 2").join(failed, ["item", "pivot"], "left"))
-    stray_tiles = F.expr("ceil(count(*) * max(tiles) / max(members)) AS stray_tiles")
-    unsettled = crowded.where("stray").groupBy("bucket").agg(stray_tiles)
-    tiled = lookup_join(crowded, unsettled, ["bucket"]).join(sets, "item")
+    unsettled = materialize(_count_tiles(crowded))
+    costly = unsettled.where(F.col("stray_tiles") > FEW_STRAY_TILES)
+    if not costly.isEmpty():
+        crowded = materialize(split_buckets(crowded, costly, sets, threshold))
+        unsettled = materialize(_count_tiles(crowded))
+    tiled = lookup_join(crowded.drop("tiles"), unsettled, ["bucket"]).join(sets, "item")
     to_pivots = checked.where("linked").selectExpr("item AS a", "pivot AS b")
     return to_pivots.union(materialize(_link_strays(tiled, threshold)))
 
 
+def _count_tiles(members: DataFrame) -> DataFrame:
+    """The ``tiles`` and ``stray_tiles`` of each bucket in which something is left to compare."""
+    counted = members.groupBy("bucket").agg(
+        F.count("*").alias("rows"),
+        F.count_if("stray").alias("strays"),
+        F.expr("max(tiles / members) AS share"),
+    )
+    return counted.where("rows > 1 AND strays > 0").selectExpr(
+        "bucket", "ceil(rows * share) AS tiles", "ceil(strays * share) AS stray_tiles"
+    )
+
+
 def _link_strays(members: DataFrame, threshold: float) -> DataFrame:
     """Give each tile of a bucket's strays and each tile of its members to a task together."""
 
