@@ -33,6 +33,7 @@ CASES = {
     "suffix": (page(NEUTRAL), "https://unseen.at/", "de"),
     "markup": (page(NEUTRAL, "ES-mx"), None, "es"),
     "meta tag": (f'<meta http-equiv="Content-Language" content="de">{NEUTRAL}', None, "de"),
+    "content first": (f"<meta content='es' http-equiv=content-language>{NEUTRAL}", None, "es"),
     "text against all": (page(prose(1, 40), "de"), "https://de.shop.example.com/", "en"),
     "unknown script": (page("бу ки ло ме на по ру са ти", "en"), "https://example.org/", "und"),
     "no letters": (page("12 + 34 &lt; 56", "en"), "https://example.org/", "und"),

@@ -54,7 +54,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:]*?)\.?(?:[/?#:]|$)"
 _DOMAIN = r"(?:^|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.(?=..$))?[^.]+)$"
 _DECLARED = re.compile(
     rb"""<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
-    rb"""|<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
+    rb"""|<meta\b(?=[^<>]*?content-language)[^<>]*?content\s*=\s*["']?([a-z]{2,3})(?![a-z])""",
     re.IGNORECASE,
 )
 _INVISIBLE = re.compile(
