@@ -1,14 +1,17 @@
 import random
 from datetime import datetime, timedelta
 from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan
+from tetralens.operators import skew
 from tetralens.operators.frames import literal_frame
 from tetralens.operators.sessions import sessions
 from tetralens.operators.skew import hot_key_test, lookup_join
+from tetralens.sources.scratch import materialize
 
 GAP = timedelta(minutes=30)
 
@@ -36,6 +39,18 @@ def test_even_and_empty_tables_have_no_hot_keys(skewed):
     assert hot_key_test(skewed.where("id < 0"), ["id"]) is None
 
 
+@pytest.mark.usefixtures("large_scale")
+def test_an_input_is_sampled_once_for_each_of_its_keys(skewed, monkeypatch):
+    sampled = Mock(wraps=skew._frequent_keys)
+    monkeypatch.setattr(skew, "_frequent_keys", sampled)
+    stored, even = materialize(skewed), materialize(skewed.selectExpr("id", "id AS key"))
+    for _ in range(3):
+        assert hot_key_test(stored.where("id > 0"), ["key"]) is not None
+        assert hot_key_test(stored.where("id > 0"), ["id"]) is None
+        assert hot_key_test(even.where("id > 0"), ["key"]) is None
+    assert sampled.call_count == 3
+
+
 @pytest.fixture(scope="module")
 def events():
     rng, rows = random.Random(3), []

@@ -1,5 +1,6 @@
 """Finding the keys that hold a large share of the rows, and joining in spite of them."""
 
+from collections import deque
 from collections.abc import Sequence
 from typing import Literal
 
@@ -16,6 +17,9 @@ MIN_HOT_ROWS = 100_000
 _SIGHTINGS = 200
 _MAX_HOT_KEYS = 10_000
 
+# The hot keys of the latest inputs, so that a loop over one table samples it only once.
+_recent_findings: deque[tuple[tuple, list[int]]] = deque(maxlen=64)
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that would each fill over half a shuffle partition; None without any.
@@ -23,20 +27,19 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     The keys come from a sketch of a sample. They only steer where rows are processed, so a key
     that is judged wrongly costs time and never changes a result.
     """
-    if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+    size = estimated_bytes(rows)
+    if size <= SMALL_TABLE_BYTES:
         return None
     most = min(2 * _shuffle_partitions(rows), _MAX_HOT_KEYS)
-    fraction = min(1.0, _SIGHTINGS / MIN_HOT_ROWS)
     key_hash = f"xxhash64({', '.join(keys)})"
-    seen, frequent = (
-        rows.selectExpr(f"{key_hash} AS key")
-        .sample(fraction, seed=0)
-        .selectExpr("count(*)", f"approx_top_k(key, {most}, {20 * most})")
-        .first()
-    )
-    threshold = max(MIN_HOT_ROWS * fraction, seen / most)
-    hot = [f"{key}L" for key, count in frequent if count > threshold]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    hashes = rows.selectExpr(f"{key_hash} AS key")
+    question = (hashes.semanticHash(), size, most)
+    hot = dict(_recent_findings.copy()).get(question)
+    if hot is None:
+        hot = _frequent_keys(hashes, most)
+        _recent_findings.append((question, hot))
+    listed = ", ".join(f"{key}L" for key in hot)
+    return F.expr(f"{key_hash} IN ({listed})") if hot else None
 
 
 def lookup_join(
@@ -67,5 +70,13 @@ def lookup_join(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _frequent_keys(hashes: DataFrame, most: int) -> list[int]:
+    fraction = min(1.0, _SIGHTINGS / MIN_HOT_ROWS)
+    sketch = f"approx_top_k(key, {most}, {20 * most})"
+    seen, frequent = hashes.sample(fraction, seed=0).selectExpr("count(*)", sketch).first()
+    threshold = max(MIN_HOT_ROWS * fraction, seen / most)
+    return [key for key, count in frequent if count > threshold]
+
+
 def _shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
