@@ -33,18 +33,24 @@ def plain_removals(rows):
             places[hash(window)].append((row, start, start + 50))
         start = 0
         for words in map(words_of, (text or "").split("\n")):
-            if len(words) >= 50:
-                paragraphs[frozenset(windows(words, 5))].append((row, start, start + len(words)))
+            if words:
+                shingles = frozenset(windows(words, 5) or [tuple(words)])
+                paragraphs[shingles].append((row, start, start + len(words)))
             start += len(words)
     labels = components(range(len(paragraphs)), similar_pairs(list(paragraphs)))
     for number, spans in enumerate(paragraphs.values()):
         places["paragraph", labels[number]] += spans
-    removed = [set() for _ in rows]
+    matches = [[] for _ in rows]
     for spans in places.values():
         first = min(ranks[row] for row, _, _ in spans)
         for row, start, end in spans:
-            removed[row].update(range(start, end) if ranks[row] > first else ())
-    return removed
+            matches[row].append(range(start, end) if ranks[row] > first else ())
+    return [long_enough(spans) for spans in matches]
+
+
+def long_enough(spans):
+    stretches = [w for w in windows(sorted(set().union(*spans)), 50) if w[-1] - w[0] == 49]
+    return set().union(*stretches, *[span for span in spans if len(span) >= 20])
 
 
 def assert_matches_plain_version(report, rows):
@@ -90,7 +96,8 @@ def test_removals_match_a_plain_version_and_leave_tidy_text(spark):
     assert_matches_plain_version(report, ROWS)
 
     texts = {row.doc_id: row.text for row in report}
-    assert all(texts[n] == dict(ROWS)[n] for n in (0, 1, 5, 7, 9_000, 9_001, 9_002))
+    assert all(texts[n] == dict(ROWS)[n] for n in (0, 1, 7, 9_000, 9_001, 9_002))
+    assert texts[5] == "D"
     assert texts[2] == " first line\nlast  line\n"
     assert texts[3] == f"{prose('a', 70)} A B {prose('b', 70)}"
     assert (texts[4], texts[6], texts[250]) == ("C", "", f"{prose(250, 45)} E250")
@@ -101,6 +108,31 @@ def test_removals_match_a_plain_version_and_leave_tidy_text(spark):
     assert_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_short_paragraphs_go_from_twenty_words_alone_or_fifty_together(spark):
+    line = {words: prose(f"line {words}", words) for words in (2, 14, 15, 16, 17, 19, 20, 30)}
+    near = {words: f"{text.rpartition(' ')[0]} changed" for words, text in line.items()}
+    going = [
+        [line[20]],
+        [near[30]],
+        [line[15], near[16], line[2], line[17]],
+        [near[19], line[30], line[2]],
+    ]
+    staying = [
+        [line[19]],
+        [line[14], near[16], line[2], line[17]],
+        [line[15], near[16], "unmatched", line[19]],
+    ]
+    rows = [(0, "\nbetween\n".join(line.values()))]
+    rows += [(n, "\n".join([f"A{n}", *part, f"B{n}"])) for n, part in enumerate(going + staying, 1)]
+    found = find_repeats(documents(spark, rows)).select("doc.id", "text", "removed_words")
+    assert_rows(found, [(n, f"A{n}\nB{n}", words) for n, words in enumerate([20, 30, 50, 51], 1)])
+
+
+def test_a_tile_of_tiny_sets_has_few_members(spark):
+    items = spark.range(8_000).selectExpr("id AS item", "5 size", "1 copies", "array(7L) buckets")
+    assert minhash.shared_buckets(items).first().tiles == 10
+
+
 def test_a_crowded_bucket_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(minhash, "TILE_ELEMENTS", 500)
     starts = [*range(0, 400, 10), *range(430, 600, 11), *range(1_000, 1_200, 12)]

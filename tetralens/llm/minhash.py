@@ -19,6 +19,8 @@ MAX_HASHES = 48
 
 # A crowded bucket is cut into tiles of about this many elements, and a task holds two at a time.
 TILE_ELEMENTS = 40_000
+# A task also holds a count for each pair of sets, so a smaller set is charged this many elements.
+LEAST_ELEMENTS = 50
 # Each tile of strays costs a copy of its bucket. Beyond this many, splitting it is tried first.
 FEW_STRAY_TILES = 8
 
@@ -69,7 +71,7 @@ def shared_buckets(items: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("members"),
             F.min_by("item", "rank").alias("pivot"),
-            F.ceil(F.sum("size") / TILE_ELEMENTS).alias("tiles"),
+            F.ceil(F.sum(F.greatest("size", F.lit(LEAST_ELEMENTS))) / TILE_ELEMENTS).alias("tiles"),
         )
         .where("members > 1")
     )

@@ -18,20 +18,23 @@ from tetralens.sources.scratch import materialize
 SKETCH = "paragraphs array<struct<start: int, end: int, item: bigint, buckets: array<bigint>>>"
 
 
-def sketch_paragraphs(words: Words, min_words: int, width: int, banding: Banding) -> pa.Array:
-    """Per text, its lines of at least ``min_words`` words with their hash and their buckets."""
+def sketch_paragraphs(words: Words, width: int, banding: Banding) -> pa.Array:
+    """Per text, every line that has a word, with its hash and its buckets.
+
+    A line too short for a shingle has no buckets, and so matches only its exact copies.
+    """
     line_breaks = np.flatnonzero(np.frombuffer(words.buffer, np.uint8) == ord("\n"))
     edges = np.searchsorted(words.starts, line_breaks)
-    long_enough = np.diff(edges) >= max(min_words, width)
-    starts, ends = edges[:-1][long_enough], edges[1:][long_enough]
-    sizes = ends - starts - width + 1
+    filled = np.diff(edges) > 0
+    starts, ends = edges[:-1][filled], edges[1:][filled]
+    sizes = np.maximum(ends - starts - width + 1, 0)
     shingles = words.rolling.windows(width)[ranges(starts, sizes)]
-    buckets = banding.buckets(shingles, offsets_of(sizes)[:-1])
+    buckets = banding.buckets(shingles, offsets_of(sizes)[:-1][sizes > 0])
     return words.spans_by_text(
         starts,
         ends,
         item=words.rolling.between(starts, ends).view(np.int64),
-        buckets=list_column(np.arange(len(starts) + 1) * banding.bands, buckets.ravel()),
+        buckets=list_column(offsets_of(sizes > 0) * banding.bands, buckets.ravel()),
     )
 
 
@@ -52,9 +55,12 @@ class ParagraphSearch:
             .agg(F.expr("min(struct(doc, start, end)) AS first"), F.count("*").alias("copies"))
             .selectExpr("item", "buckets", "copies", "first.*", "first.end - first.start AS size")
         )
-        buckets = materialize(shared_buckets(distinct))
-        entries = distinct.selectExpr("item", "doc", "start", "end", "explode(buckets) AS bucket")
-        members = lookup_join(possible_matches(entries, buckets, "bucket"), buckets, ["bucket"])
+        entries = distinct.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        # Nearly all buckets have one member, and bare keys are the cheapest way to rule them out.
+        shared = materialize(entries.groupBy("bucket").count().where("count > 1").drop("count"))
+        entries = possible_matches(entries, shared, "bucket")
+        buckets = materialize(shared_buckets(entries.withColumn("buckets", F.array("bucket"))))
+        members = lookup_join(entries.drop("copies", "size"), buckets, ["bucket"])
         return cls(occurrences.drop("buckets"), distinct.drop("buckets"), materialize(members))
 
     def spans_to_read(self) -> DataFrame:

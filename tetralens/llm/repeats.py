@@ -24,11 +24,12 @@ from tetralens.llm.batches import (
 from tetralens.llm.documents import DOC_KEY, annotate, doc_key, possible_matches
 from tetralens.llm.minhash import Banding
 from tetralens.llm.words import Words
-from tetralens.operators.python_tasks import Columns
+from tetralens.operators.python_tasks import Columns, map_batches
 from tetralens.session import run_concurrently
 from tetralens.sources.scratch import materialize, materialize_result
 
 MIN_WORDS = 50
+MIN_PARAGRAPH_WORDS = 20
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.99
@@ -40,15 +41,19 @@ def find_repeats(
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
     recall: float = RECALL,
+    min_paragraph_words: int = MIN_PARAGRAPH_WORDS,
 ) -> DataFrame:
     """A stored table with a row for each document that loses text.
 
-    Two kinds of text go, if they have ``min_words`` words or more:
+    Two kinds of text match:
 
-    - a paragraph (a line) that is connected to one under a smaller ``doc_id``. Paragraphs are
-      linked if the Jaccard similarity of their shingles is at least ``threshold``; a link is found
-      with a chance of at least ``recall``, and always if they are equal.
-    - a passage that a document with a smaller ``doc_id`` has word for word.
+    - a paragraph (a line) of any length that is connected to one under a smaller ``doc_id``.
+      Paragraphs are linked if the Jaccard similarity of their shingles is at least ``threshold``; a
+      link is found with a chance of at least ``recall``, and always if they are equal.
+    - a passage of ``min_words`` or more that a smaller ``doc_id`` has word for word.
+
+    A match of ``min_paragraph_words`` or more goes. A shorter one goes where matches that touch or
+    overlap reach ``min_words`` together, so a common short line amid new text stays.
 
     The columns are the key ``doc``, the remaining ``text``, ``removed_words``, and the
     ``removed_spans`` as half-open ranges of words. Repeats within one id stay, and so do null and
@@ -57,7 +62,8 @@ def find_repeats(
     """
     texts, banding = docs.select(doc_key(), utf8()), Banding.tuned(threshold, recall)
     return materialize_result(
-        docs.sparkSession, lambda: _edits(texts, min_words, threshold, shingle_words, banding)
+        docs.sparkSession,
+        lambda: _edits(texts, min_words, min_paragraph_words, threshold, shingle_words, banding),
     )
 
 
@@ -79,11 +85,16 @@ def drop_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
 
 
 def _edits(
-    texts: DataFrame, min_words: int, threshold: float, shingle_words: int, banding: Banding
+    texts: DataFrame,
+    min_words: int,
+    min_paragraph_words: int,
+    threshold: float,
+    shingle_words: int,
+    banding: Banding,
 ) -> DataFrame:
     def sketch(rows: pa.RecordBatch, chunk: list[bytes]) -> Columns:
         words = Words(chunk)
-        lines = paragraphs.sketch_paragraphs(words, min_words, shingle_words, banding)
+        lines = paragraphs.sketch_paragraphs(words, shingle_words, banding)
         return [rows["doc"], lines, passages.sketch_runs(words, min_words)]
 
     schema = f"{DOC_KEY}, {paragraphs.SKETCH}, {passages.SKETCH}"
@@ -98,7 +109,7 @@ def _edits(
     wanted = similar.spans_to_read().withColumn("width", F.lit(shingle_words))
     wanted = wanted.unionByName(exact.spans_to_read().withColumn("width", F.lit(min_words)), True)
     schema = f"{DOC_KEY}, start int, item bigint, hashes array<bigint>"
-    read = materialize(map_texts(_with_spans(texts, wanted), _hash_windows, schema))
+    read = materialize(map_texts(_with_spans(texts, _span_lists(wanted)), _hash_windows, schema))
     near_spans, exact_spans = run_concurrently(
         texts.sparkSession,
         [
@@ -106,16 +117,41 @@ def _edits(
             lambda: exact.repeats(read.where("item IS NULL")),
         ],
     )
+    cuts = _long_enough(_span_lists(near_spans.union(exact_spans)), min_paragraph_words, min_words)
     spans = "removed_spans array<struct<start: int, end: int>>"
     schema = f"{DOC_KEY}, text binary, removed_words bigint, {spans}"
-    cut = map_texts(_with_spans(texts, near_spans.union(exact_spans)), _cut_spans, schema)
+    cut = map_texts(_with_spans(texts, cuts), _cut_spans, schema)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each text that has spans, once, with the list of them, which its length bounds."""
+def _span_lists(spans: DataFrame) -> DataFrame:
+    """Each ``doc`` with the list of its ``spans``, which the length of its text bounds."""
     span = F.struct(*[name for name in spans.columns if name != "doc"])
-    lists = materialize(spans.groupBy("doc").agg(F.collect_set(span).alias("spans")))
+    return spans.groupBy("doc").agg(F.collect_set(span).alias("spans"))
+
+
+def _long_enough(lists: DataFrame, alone: int, together: int) -> DataFrame:
+    """Keep the spans of ``alone`` words, and those in an unbroken stretch of ``together`` words."""
+
+    def choose(rows: pa.RecordBatch) -> Columns:
+        spans, owners = rows["spans"].flatten(), rows["spans"].value_parent_indices().to_numpy()
+        # Places have 31 bits, so the spans of two documents never touch.
+        starts, ends = (spans.field(end).to_numpy() + (owners << 32) for end in ("start", "end"))
+        reached = np.maximum.accumulate(ends)
+        heads, counts = runs(np.cumsum(starts > np.roll(reached, 1)))
+        stretches = np.repeat(reached[heads + counts - 1] - starts[heads], counts)
+        chosen = (ends - starts >= alone) | (stretches >= together)
+        offsets = offsets_of(np.bincount(owners[chosen], minlength=len(rows)))
+        return [rows["doc"], list_column(offsets, spans.filter(chosen))]
+
+    ordered = lists.withColumn("spans", F.sort_array("spans"))
+    schema = f"{DOC_KEY}, spans array<struct<start: int, end: int>>"
+    return map_batches(ordered, lambda rows: map(choose, rows), schema).where("size(spans) > 0")
+
+
+def _with_spans(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each text that has a list of spans, once, with that list."""
+    lists = materialize(lists)
     once = F.expr("row_number() OVER (PARTITION BY doc ORDER BY doc)")
     wanted = possible_matches(texts, lists, "doc").withColumn("copy", once).where("copy = 1")
     return wanted.drop("copy").join(lists, "doc")
