@@ -59,6 +59,20 @@ def test_exchange_finds_the_parts_of_speech(spark):
     assert fluent.perplexity == pytest.approx(80 ** (6 / 19) * (6**6 / 5**5) ** (1 / 19), rel=0.05)
 
 
+def test_every_word_seen_often_enough_is_placed_by_its_own_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "MAX_BROADCAST_WORDS", 100)
+    # More words than 16 bits can number. All end alike, so only neighbours tell the kinds apart.
+    words = [f"w{n}xx" for n in range(66_000)]
+    phrases = [f"the {word} runs" if n % 2 else f"we {word} it" for n, word in enumerate(words)]
+    rows = [(n, " ".join(phrases[n % 11 :: 11])) for n in range(55)]
+    model = fit_class_model(documents(spark, rows), classes=8, order=2)
+    units, _ = model.lexicon.look_up(class_model.hash_tokens([" ".join(words).encode()])[0][:-1])
+    assert len(set(units.tolist())) == len(words)
+    verbs, nouns = (set(model.class_of_unit[units[kind::2]].tolist()) for kind in (0, 1))
+    assert verbs.isdisjoint(nouns)
+    assert model.class_words.sum() == len(words) + 5
+
+
 @pytest.mark.usefixtures("large_scale")
 def test_counts_are_exact_whether_words_are_broadcast_or_joined(spark, monkeypatch):
     monkeypatch.setattr(class_model, "MAX_BROADCAST_WORDS", 100)

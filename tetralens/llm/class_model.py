@@ -3,8 +3,9 @@
 A token's probability is that of its class after the classes before it, times that of the word in
 its class. Tokens are the words of a text, lower-cased from A to Z, and then one end mark.
 
-Classes are given to *units*. Each frequent word is a unit. Any other word, seen or not, is too rare
-to be placed by its own neighbours, and shares a unit with the words that end like it.
+Classes are given to *units*. Each word that reaches a least count is a unit, however many do. Any
+other word, seen or not, is too rare to be placed by its own neighbours, and shares a unit with the
+words that end like it.
 """
 
 from collections.abc import Iterator
@@ -27,11 +28,11 @@ from tetralens.llm.batches import (
 from tetralens.llm.documents import doc_id
 from tetralens.llm.hashes import SortedHashes, hash_spans
 from tetralens.llm.tallies import partial_counts
-from tetralens.llm.word_classes import MAX_UNITS, exchange_clustering, neighbour_table
+from tetralens.llm.word_classes import exchange_clustering, neighbour_table
 from tetralens.llm.words import Words
 from tetralens.operators.python_tasks import Batches, Columns, map_batches
 from tetralens.operators.skew import lookup_join
-from tetralens.sources.scratch import materialize
+from tetralens.sources.scratch import materialize, materialize_result
 
 ENDING_BYTES, ENDING_UNITS = 2, 2**10
 
@@ -43,18 +44,29 @@ _END = 0
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The count and the unit of each of the most frequent words."""
+    """The counts of the most ``common`` words, and the units of all that are ``placed`` alone."""
 
     common: SortedHashes
-    first_ending_unit: int
+    placed: SortedHashes
+
+    @property
+    def first_ending_unit(self) -> int:
+        """The units of endings follow those of words."""
+        return len(self.placed)
+
+    def units(self, tokens: np.ndarray) -> np.ndarray:
+        """The unit of each token."""
+        units = self.first_ending_unit + (tokens.view(np.int64) & (ENDING_UNITS - 1))
+        found, places = self.placed.find(tokens)
+        units[found] = self.placed.columns[0][places]
+        return units
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each token, and its count if it is a common word, else zero."""
-        units = self.first_ending_unit + (tokens.view(np.int64) & (ENDING_UNITS - 1))
         counts = np.zeros(len(tokens), np.int64)
         found, places = self.common.find(tokens)
-        counts[found], units[found] = (column[places] for column in self.common.columns)
-        return units, counts
+        counts[found] = self.common.columns[0][places]
+        return self.units(tokens), counts
 
 
 @dataclass(frozen=True)
@@ -73,27 +85,28 @@ def fit_class_model(
     docs: DataFrame,
     classes: int = 32,
     order: int = 3,
-    frequent_words: int = 7_168,
+    min_count: int = 5,
     rounds: int = 6,
 ) -> ClassModel:
     """Count all words, cluster them, and count the class n-grams, all over every text of ``docs``.
 
+    Every word seen ``min_count`` times or more is clustered by its own neighbours.
+
     Transitions are interpolated with those of shorter contexts (Witten and Bell, 1991). Emissions
     add one to each word's count, and each class keeps one more for words never seen. Without any
     text the model is uniform.
     """
-    if frequent_words + ENDING_UNITS > MAX_UNITS:
-        raise ValueError(f"At most {MAX_UNITS - ENDING_UNITS} words can be units of their own")
     texts = docs.select(utf8())
     vocabulary = materialize(_count_words(texts))
     common = F.col("count") >= _least_common_count(vocabulary)
-    lexicon = _lexicon(*collect_arrays(vocabulary.where(common)), frequent_words)
+    lexicon = _lexicon(vocabulary.where(common), vocabulary.where(F.col("count") >= min_count))
+    n_units = lexicon.first_ending_unit + ENDING_UNITS
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def unit_texts(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _, chunk in text_chunks(batches):
             tokens, offsets = hash_tokens(chunk)
-            yield shared.value.look_up(tokens)[0], offsets
+            yield shared.value.units(tokens), offsets
 
     def bigrams(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         # An end mark stands before every text, too.
@@ -105,8 +118,10 @@ def fit_class_model(
             table += np.bincount(_cells(assigned[units], offsets, shape), minlength=len(table))
         yield np.flatnonzero(table), table[table > 0]
 
-    neighbours = neighbour_table(texts, bigrams)
-    assigned = exchange_clustering(neighbours, frequent_words + ENDING_UNITS, classes, rounds)
+    neighbours = materialize_result(
+        docs.sparkSession, lambda: neighbour_table(texts, bigrams, n_units)
+    )
+    assigned = exchange_clustering(neighbours, n_units, classes, rounds)
     shape = (classes + 1,) * (order - 1) + (classes,)
     ngrams = map_batches(texts, class_ngrams, "cell long, count long").groupBy("cell").sum("count")
     counts = np.bincount(*collect_arrays(ngrams), np.prod(shape)).reshape(shape)
@@ -197,11 +212,10 @@ def _least_common_count(vocabulary: DataFrame) -> int:
     return 1
 
 
-def _lexicon(words: np.ndarray, counts: np.ndarray, frequent_words: int) -> Lexicon:
-    units = frequent_words + (words & (ENDING_UNITS - 1))
-    frequent = np.lexsort((words, -counts))[:frequent_words]
-    units[frequent] = np.arange(len(frequent))
-    return Lexicon(SortedHashes(words, counts, units.astype(np.uint16)), frequent_words)
+def _lexicon(common: DataFrame, placed: DataFrame) -> Lexicon:
+    words, counts = collect_arrays(placed)
+    ranked, units = words[np.lexsort((words, -counts))], np.arange(len(words), dtype=np.int32)
+    return Lexicon(SortedHashes(*collect_arrays(common)), SortedHashes(ranked, units))
 
 
 def _cells(classes: np.ndarray, offsets: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
@@ -222,10 +236,15 @@ def _witten_bell(counts: np.ndarray) -> np.ndarray:
 def _words_per_class(
     lexicon: Lexicon, rare_words: DataFrame, assigned: np.ndarray, classes: int
 ) -> np.ndarray:
-    unit = F.col("word").bitwiseAND(ENDING_UNITS - 1) + lexicon.first_ending_unit
-    units, words = collect_arrays(rare_words.groupBy(unit).agg(F.count("*")))
-    common = np.bincount(assigned[lexicon.common.columns[1]], minlength=classes)
-    return common + np.bincount(assigned[units], words, classes)
+    def by_class(words: np.ndarray) -> np.ndarray:
+        return np.bincount(assigned[lexicon.units(words.view(np.uint64))], minlength=classes)
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        return ((np.arange(classes), by_class(rows["word"].to_numpy())) for rows in batches)
+
+    partial = map_batches(rare_words.select("word"), count, "class int, words long")
+    rare = np.bincount(*collect_arrays(partial.groupBy("class").sum("words")), classes)
+    return by_class(lexicon.common.hashes) + rare
 
 
 def _class_mass(model: ClassModel) -> np.ndarray:

@@ -16,11 +16,9 @@ from tetralens.llm.tallies import partial_counts
 from tetralens.operators.python_tasks import Batches, Columns, map_batches
 from tetralens.sources.scratch import materialize
 
-MAX_UNITS = 2**16
-
 _SIDES = ("successors", "predecessors")
-_PARTIAL = np.dtype([("unit", "<u2"), ("count", "<u4")])
-_TOTAL = np.dtype([("unit", "<u2"), ("count", "<f4")])
+_PARTIAL = np.dtype([("unit", "<u4"), ("count", "<u4")])
+_TOTAL = np.dtype([("unit", "<u4"), ("count", "<f4")])
 _UNITS_AT_ONCE = 64
 _LEAST_GAIN = 1e-6
 _SLICE_BYTES = 4 * 2**20
@@ -28,17 +26,17 @@ _SLICE_BYTES = 4 * 2**20
 Bigrams = Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
-def neighbour_table(texts: DataFrame, bigrams: Bigrams) -> DataFrame:
-    """Count all bigrams, as one stored row per ``unit`` with its packed neighbours on both sides.
+def neighbour_table(texts: DataFrame, bigrams: Bigrams, units: int) -> DataFrame:
+    """Count all bigrams, as one row per ``unit`` with its packed neighbours on both sides.
 
-    ``bigrams`` turns batches of ``texts`` into arrays of left and right units, below ``MAX_UNITS``.
+    ``bigrams`` turns batches of ``texts`` into arrays of left and right units, below ``units``.
     A task sends one row per unit, so even the most frequent word makes no hot key.
     """
 
     def count(batches: Batches) -> Iterator[Columns]:
-        keys = ((left * MAX_UNITS + right).astype(np.uint32) for left, right in bigrams(batches))
+        keys = ((left << 32) | right for left, right in bigrams(batches))
         for pairs, counts in partial_counts(keys):
-            yield _rows_by_unit(pairs >> 16, pairs & 0xFFFF, counts, _PARTIAL)
+            yield _rows_by_unit(pairs >> 32, pairs & 0xFFFFFFFF, counts, _PARTIAL)
 
     def transpose(batches: Batches) -> Iterator[Columns]:
         for rows in slices(batches, "packed", _SLICE_BYTES):
@@ -48,10 +46,10 @@ def neighbour_table(texts: DataFrame, bigrams: Bigrams) -> DataFrame:
             yield _rows_by_unit(entries["unit"][order], lefts, entries["count"][order], _TOTAL)
 
     schema = "unit int, packed binary"
-    successors = materialize(_add_up(map_batches(texts, count, schema), _PARTIAL))
-    predecessors = _add_up(map_batches(successors, transpose, schema), _TOTAL)
+    successors = materialize(_add_up(map_batches(texts, count, schema), _PARTIAL, units))
+    predecessors = _add_up(map_batches(successors, transpose, schema), _TOTAL, units)
     sides = [table.toDF("unit", name) for table, name in zip((successors, predecessors), _SIDES)]
-    return materialize(sides[0].join(sides[1], "unit", "full"))
+    return sides[0].join(sides[1], "unit", "full")
 
 
 def exchange_clustering(
@@ -160,14 +158,16 @@ def _by_class(
     return table[:, :classes], table[:, classes]
 
 
-def _add_up(partial: DataFrame, entry_type: np.dtype) -> DataFrame:
+def _add_up(partial: DataFrame, entry_type: np.dtype, units: int) -> DataFrame:
     def add(batches: Batches) -> Iterator[Columns]:
-        unit, totals = None, np.zeros(MAX_UNITS)
+        unit, totals, met = None, np.zeros(units), []
 
         def finish() -> tuple[int, bytes]:
-            others = np.flatnonzero(totals > 0)
-            entries = np.rec.fromarrays([others, totals[others]], dtype=_TOTAL)
+            others = np.sort(np.concatenate(met))
+            entries = np.empty(len(others), _TOTAL)
+            entries["unit"], entries["count"] = others, totals[others]
             totals[others] = 0
+            met.clear()
             return unit, entries.tobytes()
 
         for batch in batches:
@@ -176,7 +176,10 @@ def _add_up(partial: DataFrame, entry_type: np.dtype) -> DataFrame:
                 if unit not in (None, next_unit):
                     finished.append(finish())
                 unit, entries = next_unit, np.frombuffer(packed.as_buffer(), entry_type)
-                totals[entries["unit"].astype(np.intp)] += entries["count"]
+                others = entries["unit"].astype(np.intp)
+                so_far = totals[others]
+                met.append(others[so_far == 0])
+                totals[others] = so_far + entries["count"]
             if finished:
                 yield list(zip(*finished, strict=True))
         if unit is not None:
