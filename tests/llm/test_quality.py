@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import documents, edited, odd_rows, prose, windows, words_of
 from tests.support import assert_rows
+from tetralens.llm import kneser_ney
 from tetralens.llm.kneser_ney import FALLBACK_DISCOUNTS, OPEN_VOCABULARY, fit_kneser_ney
 from tetralens.llm.quality import fit_quality_model, judge_quality
 from tetralens.llm.queries import perplexity_quality
@@ -118,6 +119,25 @@ def test_both_bands_reject_and_a_huge_group_of_copies_does_not_narrow_them(verdi
     assert found["no model"].perplexity is None
 
 
+@pytest.mark.usefixtures("large_scale")
+def test_shards_give_the_verdicts_of_the_whole_arrays(spark, verdicts, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(kneser_ney, "SHARD_ENTRIES", 100_000)
+    docs = documents(spark, ROWS)
+    model = fit_quality_model(docs, trusted=docs.where("doc_id BETWEEN 0 AND 599"))
+    assert model.halves.shards > 2
+    assert_rows(judge_quality(docs, model), [tuple(row) for row in verdicts])
+
+
+def test_every_trusted_document_is_counted(spark):
+    # Long made-up words give 8 MB of text with few n-grams.
+    texts = [" ".join(f"{n}-{k}" + "x" * 4_000 for k in range(20)) for n in range(100)]
+    model = fit_quality_model(documents(spark, [(n, text, "en") for n, text in enumerate(texts)]))
+    words = Words([text.encode() for text in texts])
+    scores = [model.halves.log_perplexities(words, np.full(100, half)) for half in (0, 1)]
+    assert np.minimum(*scores).max() < 1 < np.maximum(*scores).min()
+
+
 def test_no_rows_give_no_verdicts(spark):
     docs = documents(spark, [])
     assert judge_quality(docs, fit_quality_model(docs)).collect() == []

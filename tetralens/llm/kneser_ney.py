@@ -2,9 +2,12 @@
 
 Spark counts the n-grams and derives the discounts. The result is kept in sorted hash arrays.
 Several models share the arrays, because the number of its model is part of each n-gram's hash.
+
+Small arrays are broadcast. Larger ones stay on the executors, in shards: each chunk of texts asks
+the shards for the entries that it needs, and gets the scores that the whole arrays would give.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tetralens.llm.batches import collect_arrays, map_texts, segment_sums
+from tetralens.llm.batches import binary_column, collect_arrays, map_texts, runs, segment_sums
 from tetralens.llm.hashes import ODD_MULTIPLIER, SortedHashes, mix
 from tetralens.llm.words import Words
 from tetralens.operators.frames import union_all
-from tetralens.operators.python_tasks import Columns
-from tetralens.sources.scratch import materialize
+from tetralens.operators.python_tasks import Batches, Columns, map_batches
+from tetralens.sources.scratch import materialize, materialize_result
 
 # Below the unigrams lies a uniform distribution over this many words, seen or not.
 OPEN_VOCABULARY = 10**7
@@ -25,7 +28,18 @@ OPEN_VOCABULARY = 10**7
 # The discounts for counts of 1, 2 and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# This many n-grams and contexts are broadcast, in about 80 MB. More are dealt into shards.
+MAX_BROADCAST_ENTRIES = 2**22
+SHARD_ENTRIES = 2**20
+
 _END = 0
+# An n-gram has its discounted count and a total of zero; a context its discounted mass and total.
+_ENTRY = np.dtype([("key", "<i8"), ("mass", "<f4"), ("total", "<f4")])
+
+# For a chunk of rows, some arrays that each name a model for every row.
+ModelChoice = Callable[[pa.RecordBatch], list[np.ndarray]]
+# Result columns from a chunk of rows, its words, and its log10 perplexities under each choice.
+ScoreReport = Callable[[pa.RecordBatch, Words, list[np.ndarray]], Columns]
 
 
 @dataclass(frozen=True)
@@ -36,6 +50,33 @@ class KneserNeyModels:
     ngrams: SortedHashes
     contexts: SortedHashes
 
+    @classmethod
+    def of(cls, order: int, entries: np.ndarray) -> "KneserNeyModels":
+        """The arrays for some entries, in any order."""
+        ngrams, contexts = entries[entries["total"] == 0], entries[entries["total"] > 0]
+        return cls(
+            order,
+            SortedHashes(ngrams["key"], ngrams["mass"]),
+            SortedHashes(contexts["key"], contexts["total"], contexts["mass"]),
+        )
+
+    def entries_for(self, keys: np.ndarray) -> np.ndarray:
+        """The entries of the n-grams and contexts that have one of these hashes."""
+        (seen, ngram), (known, context) = self.ngrams.find(keys), self.contexts.find(keys)
+        totals, reserves = self.contexts.columns
+        entries = np.zeros(len(seen) + len(known), _ENTRY)
+        entries["key"] = keys.view(np.int64)[np.append(seen, known)]
+        entries["mass"] = np.append(self.ngrams.columns[0][ngram], reserves[context])
+        entries["total"][len(seen) :] = totals[context]
+        return entries
+
+    def score(
+        self, texts: DataFrame, choose: ModelChoice, report: ScoreReport, schema: str
+    ) -> DataFrame:
+        """Score each ``text`` under the chosen models, and return what ``report`` makes of it."""
+        shared = texts.sparkSession.sparkContext.broadcast(self)
+        return map_texts(texts, lambda rows, _: _score(shared.value, rows, choose, report), schema)
+
     def log_perplexities(self, words: Words, models: np.ndarray) -> np.ndarray:
         """The log10 perplexity of each text, its end included, under the model of that number."""
         offsets = words.offsets + np.arange(len(words.offsets))
@@ -53,22 +94,129 @@ class KneserNeyModels:
         return -segment_sums(np.log10(probability), offsets, float) / np.diff(offsets)
 
 
-def fit_kneser_ney(texts: DataFrame, order: int) -> KneserNeyModels:
-    """Fit one model for each number in ``model`` to the bytes in ``text``.
+@dataclass(frozen=True)
+class ShardedModels:
+    """Models whose stored ``entries`` no single machine has to hold."""
+
+    order: int
+    entries: DataFrame
+    shards: int
+
+    def score(
+        self, texts: DataFrame, choose: ModelChoice, report: ScoreReport, schema: str
+    ) -> DataFrame:
+        """As ``KneserNeyModels.score``. A chunk asks for a key once, so none is hot."""
+        order, shards = self.order, self.shards
+
+        def deal(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                entries = _pack([column.to_numpy() for column in batch.columns])
+                yield _by_shard(entries["key"], entries, shards)
+
+        def ask(batches: Batches) -> Iterator[Columns]:
+            for chunk, packed in _each_row(batches):
+                rows = pa.ipc.open_stream(packed).read_next_batch()
+                keys = _needed_keys(Words(rows["text"].to_pylist()), choose(rows), order)
+                places, lists = _by_shard(keys, keys, shards)
+                yield places, np.full(len(places), chunk), lists
+
+        def answer(shard: KneserNeyModels, chunk: int, packed: bytes) -> Columns:
+            return [chunk], [shard.entries_for(np.frombuffer(packed, np.uint64)).tobytes()]
+
+        def finish(needed: KneserNeyModels, chunk: int, packed: bytes) -> Columns:
+            return _score(needed, pa.ipc.open_stream(packed).read_next_batch(), choose, report)
+
+        chunks = map_texts(texts, lambda rows, _: [[_serialize(rows)]], "packed binary")
+        chunks = materialize(chunks.selectExpr("monotonically_increasing_id() AS chunk", "packed"))
+        dealt = map_batches(self.entries, deal, "place long, packed binary")
+        questions = map_batches(chunks, ask, "place long, chunk long, packed binary")
+        answers = self._serve(dealt, questions, answer, "place long, packed binary")
+        return self._serve(answers, chunks.selectExpr("chunk AS place", "*"), finish, schema)
+
+    def _serve(
+        self,
+        entries: DataFrame,
+        requests: DataFrame,
+        function: Callable[[KneserNeyModels, int, bytes], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Gather the packed entries of one ``place`` at a time, and stream its requests past."""
+        order = self.order
+
+        def serve(batches: Batches) -> Iterator[Columns]:
+            current, held, models = None, [], None
+            for place, chunk, packed in _each_row(batches):
+                if place != current:
+                    current, held, models = place, [], None
+                if chunk is None:
+                    held.append(packed)
+                    continue
+                if models is None:
+                    models = KneserNeyModels.of(order, np.frombuffer(b"".join(held), _ENTRY))
+                yield function(models, chunk, packed)
 
-    The arrays take at most 40 bytes per word and order, so the caller must bound the texts.
-    """
-    counts = materialize(_adjusted_counts(texts, order))
+        rows = requests.unionByName(entries, True).repartition(2 * self.shards, "place")
+        in_order = rows.sortWithinPartitions("place", F.asc_nulls_first("chunk"))
+        return map_batches(in_order, serve, schema)
+
+
+def fit_kneser_ney(texts: DataFrame, order: int) -> KneserNeyModels | ShardedModels:
+    """Fit one model for each number in ``model`` to all the bytes in ``text``."""
+    entries = materialize_result(texts.sparkSession, lambda: _entries(texts, order))
+    size = entries.count()
+    if size > MAX_BROADCAST_ENTRIES:
+        return ShardedModels(order, entries, size // SHARD_ENTRIES + 1)
+    return KneserNeyModels.of(order, _pack(collect_arrays(entries)))
+
+
+def _entries(texts: DataFrame, order: int) -> DataFrame:
+    counts = materialize_result(texts.sparkSession, lambda: _adjusted_counts(texts, order))
     discounted = counts.join(F.broadcast(_discounts(counts)), ["model", "n"]).withColumn(
         "discount", F.expr("element_at(discounts, int(least(count, 3)))")
     )
-    ngrams = discounted.selectExpr("ngram", "float(count - discount)")
+    ngrams = discounted.selectExpr("ngram", "float(count - discount)", "float(0)")
     contexts = discounted.groupBy("context").agg(
-        F.sum("count").cast("float"), F.sum("discount").cast("float")
-    )
-    return KneserNeyModels(
-        order, SortedHashes(*collect_arrays(ngrams)), SortedHashes(*collect_arrays(contexts))
+        F.sum("discount").cast("float"), F.sum("count").cast("float")
     )
+    return ngrams.union(contexts).toDF(*_ENTRY.names)
+
+
+def _score(
+    models: KneserNeyModels, rows: pa.RecordBatch, choose: ModelChoice, report: ScoreReport
+) -> Columns:
+    words = Words(rows["text"].to_pylist())
+    return report(rows, words, [models.log_perplexities(words, chosen) for chosen in choose(rows)])
+
+
+def _needed_keys(words: Words, choices: list[np.ndarray], order: int) -> np.ndarray:
+    pairs = [pair for models in choices for pair in _hash_ngrams(words, models, order)]
+    keys = np.sort(np.array(pairs).view(np.int64), axis=None)
+    return keys[runs(keys)[0]]
+
+
+def _by_shard(keys: np.ndarray, values: np.ndarray, shards: int) -> Columns:
+    """One row for each shard that some keys fall into, with the values of those keys packed."""
+    places = (keys % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(places, kind="stable")
+    starts, _ = runs(places[order])
+    offsets = np.append(starts, len(keys)) * values.itemsize
+    return places[order[starts]], binary_column(offsets, values[order].view(np.uint8))
+
+
+def _pack(columns: list[np.ndarray]) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays(columns, dtype=_ENTRY))
+
+
+def _serialize(rows: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _each_row(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*batch.to_pydict().values(), strict=True)
 
 
 def _hash_ngrams(
