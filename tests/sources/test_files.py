@@ -1,3 +1,4 @@
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from tetralens.sources.filesystem import make_own_folder, remove_own_folder
 from tetralens.sources.scratch import materialize, materialize_result, release, scratch_scope
 from tetralens.sources.stage import feed_of, in_feed, read_stage
 from tetralens.sources.tables import ResultFolder
+from tetralens.sources.task_files import folder_entries
 
 FILES = {"posts/a b+%é.csv": "é\r\n", "posts/2025/empty.csv": "", "Posts/c": "x", "votes": "xy"}
 PREFIXES = {"posts": "posts/", "votes": "votes/"}
@@ -31,6 +33,19 @@ def test_a_stage_folder_is_listed_with_its_empty_and_hidden_files(spark, tmp_pat
     assert_rows(listing, expected)
 
 
+def test_a_large_folder_is_listed_without_holding_its_names(tmp_path):
+    for number in range(5_000):
+        (tmp_path / f"posts_{number}.csv").touch()
+    tracemalloc.start()
+    try:
+        listed = sum(entry.is_file for entry in folder_entries(f"file:{tmp_path}"))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert listed == 5_000
+    assert peak < 200_000
+
+
 def test_reading_one_feed_opens_no_other_file(spark, tmp_path):
     files = read_stage(spark, write_files(tmp_path, FILES | {"posts/a b+%é.csv": "h\né\r\n"}))
     (tmp_path / "votes").unlink()
