@@ -9,7 +9,8 @@ import pytest
 
 from tests.llm.corpus import documents, edited, odd_rows, prose, windows, words_of
 from tests.support import assert_rows
-from tetralens.llm import kneser_ney
+from tetralens.llm import kneser_ney, ngram_counts
+from tetralens.llm.batches import map_texts
 from tetralens.llm.kneser_ney import FALLBACK_DISCOUNTS, OPEN_VOCABULARY, fit_kneser_ney
 from tetralens.llm.quality import fit_quality_model, judge_quality
 from tetralens.llm.queries import perplexity_quality
@@ -154,6 +155,37 @@ def test_passes_over_compact_shards_give_the_textbook_scores(spark, monkeypatch,
     assert np.array(sorted(found.collect()))[:, 1:] == pytest.approx(np.array(expected), rel=1e-6)
 
 
+def test_short_ngrams_are_shuffled_in_passes_and_scoring_passes_share_a_scan(spark, monkeypatch):
+    def recorded(records, shards, part, n):
+        shuffled[n].append(part)
+        return finish(records, shards, part, n)
+
+    def counted(rows, _):
+        reads.add(len(rows))
+        return rows.columns
+
+    shuffled, finish = defaultdict(list), ngram_counts._finish
+    monkeypatch.setattr(ngram_counts, "_finish", recorded)
+    monkeypatch.setattr(ngram_counts, "MIN_PASS_SHARDS", 2)
+    monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", 0)
+    monkeypatch.setattr(kneser_ney, "SHARD_ENTRIES", 1_600)
+    corpora = [[prose(f"{half} {n}", 100) for n in range(20)] for half in (0, 1)]
+    rows = [(model, text.encode()) for model, texts in enumerate(corpora) for text in texts]
+    fitted = fit_kneser_ney(literal_frame(spark, rows, "model int, text binary"), 3)
+    assert [len(part) for part in shuffled[1]] == [2, 1]
+
+    probes, reads = ["", *corpora[0], prose("new", 60)], spark.sparkContext.accumulator(0)
+    rows, columns = [(n, 0, p.encode()) for n, p in enumerate(probes)], "id int, p int, text binary"
+    texts = map_texts(literal_frame(spark, rows, columns), counted, columns)
+    monkeypatch.setattr(kneser_ney, "MIN_PASS_BYTES", estimated_bytes(texts) // 3)
+    schema = "id int, even double, odd double"
+    found = fitted.score(texts, "p", lambda rows, _, scores: [rows["id"], *scores], schema)
+    textbooks = [TextbookModel(corpus, 3) for corpus in corpora]
+    expected = [[model.log_perplexity(text) for model in textbooks] for text in probes]
+    assert np.array(sorted(found.collect()))[:, 1:] == pytest.approx(np.array(expected), rel=1e-6)
+    assert reads.value == 2 * len(probes)
+
+
 def test_every_trusted_document_is_counted(spark):
     # Long made-up words give 8 MB of text with few n-grams.
     texts = [" ".join(f"{n}-{k}" + "x" * 4_000 for k in range(20)) for n in range(100)]
