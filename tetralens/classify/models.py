@@ -1,4 +1,4 @@
-"""Random forests and gradient-boosted trees, fitted by MLlib on all the samples given."""
+"""Random forests and gradient-boosted trees, fitted to all the samples given."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tetralens.classify.ensembles import fit_ensemble
 from tetralens.classify.evaluation import classify
 from tetralens.classify.samples import Samples, all_finite
 from tetralens.functions.quoting import sql_name
@@ -112,7 +113,8 @@ def fit_all(learners: Mapping[str, Learner], training: Samples) -> dict[str, Cla
     key = F.col(sql_name(training.key)).alias("key")
     vectors = assembler.transform(training.rows).select(key, label, "features")
     laid_out = training_layout(vectors, "key")
-    fits = [partial(learner().fit, laid_out) for learner in learners.values()]
+    row_count = laid_out.count()
+    fits = [partial(fit_ensemble, learner(), laid_out, row_count) for learner in learners.values()]
     models = zip(learners, run_concurrently(laid_out.sparkSession, fits), strict=True)
     return {name: Classifier(PipelineModel([assembler, model])) for name, model in models}
 
